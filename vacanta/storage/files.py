@@ -1,0 +1,101 @@
+"""Small operations on the cluster's file system, through Hadoop, so any URI scheme works."""
+
+from collections.abc import Sequence
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from vacanta.session import overridden
+
+
+class FileSystem:
+    """The file system that holds ``root``: HDFS, an object store, or a local disk in tests."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def qualified(self, path: str) -> str:
+        """The path as an absolute URI."""
+        return self._files.makeQualified(self._path(path)).toString()
+
+    def exists(self, path: str) -> bool:
+        return self._files.exists(self._path(path))
+
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of everything in a folder."""
+        return self._files.getContentSummary(self._path(path)).getLength()
+
+    def matches_any(self, pattern: str) -> bool:
+        """Whether a glob pattern matches a file or folder."""
+        return bool(self._files.globStatus(self._path(pattern)))
+
+    def children(self, folder: str) -> list[str]:
+        """The names in a folder, without hidden ones; none if the folder is absent."""
+        if not self.exists(folder):
+            return []
+        names = [entry.getPath().getName() for entry in self._files.listStatus(self._path(folder))]
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def make_folder(self, folder: str) -> None:
+        self._files.mkdirs(self._path(folder))
+
+    def make_temporary_folder(self, parent: str, prefix: str) -> str:
+        """Make a uniquely named folder, which is removed when this application ends."""
+        folder = f"{parent}/{prefix}-{uuid4().hex}"
+        self.make_folder(folder)
+        self._files.deleteOnExit(self._path(folder))
+        return folder
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a name that must still be free."""
+        if self.exists(target):
+            raise FileExistsError(target)
+        if not self._files.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not move {source} to {target}")
+
+    def read_text(self, path: str) -> str:
+        stream = self._files.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, path: str, text: str) -> None:
+        """Create a small file that readers see whole or not at all. It must not exist yet."""
+        folder = path.rpartition("/")[0]
+        draft = f"{folder}/_draft-{uuid4().hex}"
+        stream = self._files.create(self._path(draft))
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.move(draft, path)
+
+
+def write_partitioned(
+    rows: DataFrame,
+    path: str,
+    partition_by: Sequence[str],
+    file_format: str = "parquet",
+    mode: str = "errorifexists",
+    sort_by: Sequence[str] = (),
+) -> None:
+    """Write rows into one folder per partition. Mode "overwrite" replaces only those written.
+
+    Rebalancing splits a large partition over many tasks and gives a small one a single file.
+    """
+    # Every folder costs requests to the store however few its bytes, so all cores take part.
+    all_cores = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+    arranged = rows.hint("rebalance", *partition_by)
+    if sort_by:
+        arranged = arranged.sortWithinPartitions(*partition_by, *sort_by)
+    with overridden(rows.sparkSession, all_cores if partition_by else {}):
+        arranged.write.save(
+            path,
+            format=file_format,
+            mode=mode,
+            partitionBy=list(partition_by),
+            partitionOverwriteMode="dynamic",
+            ignoreNullFields=False,
+        )

@@ -1,0 +1,42 @@
+"""Intermediate results in the cluster's shared checkpoint folder.
+
+What is written there outlives any executor, unlike cached blocks and shuffle files.
+"""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from vacanta.storage.files import FileSystem
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder that the session names. Only a local session may do without one."""
+    context = spark.sparkContext
+    named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if named:
+        return named.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="vacanta-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty shared folder that lasts as long as the application."""
+    root = checkpoint_root(spark)
+    return FileSystem(spark, root).make_temporary_folder(root, f"vacanta-{purpose}")
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage, by writing them as Parquet and reading back.
+
+    Compared with ``checkpoint()``, later steps read only the columns they need, and the
+    planner knows the true size.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, purpose)
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
