@@ -154,7 +154,7 @@ def skill_salary_premium(jobs: DataFrame, min_jobs: int = 10) -> DataFrame:
 def skill_alias_discovery(
     jobs: DataFrame,
     known: Collection[str] = KNOWN_SKILLS,
-    min_similarity: float = 0.8,
+    min_similarity: float = 0.9,
     min_expected: float = 3.0,
     max_together: float = 0.2,
 ) -> DataFrame:

@@ -37,8 +37,8 @@ _RUN = record(run_date=DATE, collector=STRING)
 ARCHIVED_POSTING = record(_RUN, _ORDER, RAW_POSTING)
 CLEAN_POSTING = record(_RUN, _ORDER, JOB, description=STRING)
 
-# The order of postings within one run.
-RUN_ORDER = ("collector", "seq", "position")
+# The order of postings within one run: by number if they have one, else collector by collector.
+RUN_ORDER = ("seq", "collector", "position")
 
 _LINE_FILES = "{part-*,*.jsonl}"
 _EMPTY_FOLDER_NAME = "__HIVE_DEFAULT_PARTITION__"
