@@ -1,11 +1,14 @@
 """Find listed terms in text, and label text by ordered rules.
 
-These functions compare exactly. Callers lower-case the text once and reuse it for every rule.
+These functions compare exactly, and most read the text once per term. Callers therefore put the
+lower-case text in a column of its own, so that it is computed only once.
 """
 
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,17 +16,14 @@ from pyspark.sql import functions as F
 from vacanta.functions.constants import text_array, text_map
 from vacanta.vocabulary import UNKNOWN, Rule
 
-_WORD_CHARACTERS = r"\p{L}\p{N}_"
-_NEVER = "(?!)"
-
-
-def _any_of(terms: Iterable[str]) -> str:
-    return "|".join(map(re.escape, terms)) or _NEVER
+# Java looks behind by whole code points only in a pattern that has a character beyond U+FFFF,
+# so the class names one such letter besides its categories.
+_WORD_CHARACTER = "[\\p{L}\\p{N}_\U00010400]"
 
 
 def contains_any(text: Column, terms: Iterable[str]) -> Column:
     """Whether the text has one of ``terms`` as a plain substring; null for null text."""
-    return text.rlike(_any_of(terms))
+    return reduce(or_, map(text.contains, terms), F.lit(False))
 
 
 def contained_terms(text: Column, terms: Sequence[str]) -> Column:
@@ -39,16 +39,24 @@ def whole_terms(text: Column, terms: Sequence[str]) -> Column:
     once for the whole list rather than once per term.
     """
     scans = [
-        F.regexp_extract_all(
-            text,
-            F.lit(f"(?:^|[^{_WORD_CHARACTERS}])(?=({_any_of(layer)})(?![{_WORD_CHARACTERS}]))"),
-        )
+        F.regexp_extract_all(text, F.lit(_whole_term_pattern(layer)))
         for layer in _unambiguous_layers(terms)
     ]
     found = F.concat(*scans) if scans else text_array()
     return F.array_intersect(text_array(terms), F.coalesce(found, text_array()))
 
 
+def _whole_term_pattern(terms: Sequence[str]) -> str:
+    """Capture a term without consuming it. Most places fail the first, cheapest test."""
+    endings = defaultdict(list)
+    for term in terms:
+        endings[re.escape(term[0])].append(re.escape(term[1:]))
+    by_initial = "|".join(f"{initial}(?:{'|'.join(rests)})" for initial, rests in endings.items())
+    return (
+        f"(?=[{''.join(endings)}])(?<!{_WORD_CHARACTER})(?=({by_initial})(?!{_WORD_CHARACTER}))"
+    )
+
+
 def _unambiguous_layers(terms: Sequence[str]) -> list[list[str]]:
     """Separate terms that can start at one place, like "sql" and "sql server".
 

@@ -13,7 +13,7 @@ from vacanta.functions.text import (
     INLINE_SPACES,
     LINE_BREAKS,
     WHITE_SPACE,
-    character_ranges,
+    character_class,
     trim,
 )
 from vacanta.vocabulary import Rule
@@ -23,15 +23,15 @@ MAX_TITLE_LENGTH = 120
 MAX_COMPANY_LENGTH = 100
 MIN_AMOUNT = 100
 
-_BREAK = character_ranges(LINE_BREAKS)
-_SPACE = character_ranges(WHITE_SPACE)
-_INDENT = f"[{character_ranges(INLINE_SPACES)}]*+"
+_BREAK = character_class(LINE_BREAKS)
+_SPACE = character_class(WHITE_SPACE)
+_INDENT = f"[{character_class(INLINE_SPACES)}]*+"
 _HEADLINE = (
     rf"(?:\A|[{_BREAK}]){_INDENT}[{vocabulary.HEADLINE_MARKS}]*+{_INDENT}"
     rf"([^{_BREAK}]{{{MIN_TITLE_LENGTH - 1},}}[^{_SPACE}])"
 )
 # Four or more characters from digit to digit, with spaces allowed between: "1 200 000".
-_AMOUNT = f"[0-9][0-9{character_ranges(HORIZONTAL_SPACES)}]{{2,}}[0-9]"
+_AMOUNT = f"[0-9][0-9{character_class(HORIZONTAL_SPACES)}]{{2,}}[0-9]"
 
 
 def headline(text: Column) -> Column:
@@ -40,12 +40,17 @@ def headline(text: Column) -> Column:
     return F.nullif(F.substring(line, 1, MAX_TITLE_LENGTH), F.lit(""))
 
 
-def company(text: Column, labels: Sequence[str] = vocabulary.COMPANY_LABELS) -> Column:
-    """The rest of the line after a label such as "Company:". Earlier ``labels`` win."""
+def company(
+    text: Column, lowered: Column, labels: Sequence[str] = vocabulary.COMPANY_LABELS
+) -> Column:
+    """The rest of the line after a label such as "Company:". Earlier ``labels`` win.
+
+    The lower-case text shows cheaply which labels are worth searching for.
+    """
 
     def after(label: str) -> Column:
         rest = F.regexp_extract(text, rf"(?iu:{re.escape(label)})[:{_SPACE}]++([^\n]+)", 1)
-        return F.nullif(rest, F.lit(""))
+        return F.nullif(F.when(lowered.contains(label), rest), F.lit(""))
 
     return F.substring(trim(F.coalesce(*map(after, labels))), 1, MAX_COMPANY_LENGTH)
 

@@ -27,3 +27,8 @@ def canonical_skills(listed: Column, aliases: Mapping[str, str] = SKILL_ALIASES)
 def skill_set(skills: Column | str = "skills") -> Column:
     """A stored list as a set: sorted, without nulls or repeats, and never null itself."""
     return F.sort_array(F.array_except(or_empty(skills), F.array(F.lit(None).cast("string"))))
+
+
+def has_skills(skills: Column | str = "skills") -> Column:
+    """Whether a stored list names any skill."""
+    return F.array_max(skills).isNotNull()

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 # Unicode white space, by kind. The separators U+001C to U+001F count as white space too.
 LINE_BREAKS = "\n\v\f\r\x1c\x1d\x1e\x85\u2028\u2029"
-HORIZONTAL_SPACES = (
-    " \t\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+_SPACE_SEPARATORS = (
+    " \xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u202f\u205f\u3000"
 )
+_SEPARATORS = _SPACE_SEPARATORS + "\u2028\u2029"
+HORIZONTAL_SPACES = _SPACE_SEPARATORS + "\t"
 INLINE_SPACES = HORIZONTAL_SPACES + "\x1f"
 WHITE_SPACE = INLINE_SPACES + LINE_BREAKS
 
@@ -19,18 +21,23 @@ WHITE_SPACE = INLINE_SPACES + LINE_BREAKS
 MISSING_MARKERS = ("nan", "None")
 
 
-def character_ranges(characters: Iterable[str]) -> str:
-    """The inside of a regex class for ``characters``, with neighbours merged into ranges."""
-    codes = set(map(ord, characters))
-    starts = sorted(code for code in codes if code - 1 not in codes)
-    ends = sorted(code for code in codes if code + 1 not in codes)
-    return "".join(rf"\x{{{start:x}}}-\x{{{end:x}}}" for start, end in zip(starts, ends))
+def character_class(characters: Iterable[str]) -> str:
+    """The inside of a regex class for ``characters``.
 
+    Java tests each listed character beyond Latin-1 in turn, but a category at once, so Unicode's
+    separators are named by their category where all of them are wanted.
+    """
+    wanted = set(characters)
+    for category, members in (("Z", _SEPARATORS), ("Zs", _SPACE_SEPARATORS)):
+        if wanted >= set(members):
+            return rf"\p{{{category}}}" + character_class(wanted - set(members))
+    return "".join(rf"\x{{{ord(character):x}}}" for character in sorted(wanted))
 
-_SPACE = f"[{character_ranges(WHITE_SPACE)}]"
-# A lone plain space is already tidy; not matching it spares most of the replacements.
-_UNTIDY_SPACE = f"(?! (?!{_SPACE})){_SPACE}+"
-_TAG = "<[^>]++>"
+
+_SPACE = f"[{character_class(WHITE_SPACE)}]"
+# Any run but a lone plain space, which is tidy already and by far the most common.
+_UNTIDY_SPACE = f"{_SPACE}(?:{_SPACE}+|(?<! ))"
+_TAG = "<[^>]+>"
 
 
 def trim(text: Column) -> Column:

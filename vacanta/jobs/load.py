@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from vacanta.functions.identity import has_fields, missing_field
 from vacanta.functions.text import clean_field
+from vacanta.operators.costly import where_computed
 from vacanta.operators.joins import with_keys_of
 from vacanta.operators.ranking import first_per
 from vacanta.plans.transform import with_labels
@@ -84,7 +85,7 @@ def reclassify(warehouse: Warehouse) -> DataFrame:
         remembered = stored.withColumns(
             {"old": current, "old_title": F.col("title"), "title": clean_field(F.col("title"))}
         )
-        changed = with_labels(remembered).where(current != F.col("old"))
+        changed = where_computed(with_labels(remembered), current != F.col("old"))
         return materialize(changed.withColumn("title", F.col("old_title")), "changes")
 
     before_and_after = [

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vacanta import vocabulary
 from vacanta.functions.dates import utc_day
-from vacanta.functions.skills import canonical_skills, skill_set
+from vacanta.functions.skills import canonical_skills, has_skills, skill_set
 from vacanta.functions.text import strip_html, with_word_pairs, words
 from vacanta.models.training import fold, tagged, with_prediction, with_probabilities
 from vacanta.operators.ranking import first_per
@@ -46,8 +46,8 @@ def role_model(jobs: DataFrame, test_from: date) -> DataFrame:
     """(job_id, fold, label, predicted, confidence): the data role nearest to a job's skills."""
     role = F.col("role_category")
     examples = (
-        jobs.withColumn("tokens", skill_set())
-        .where(F.size("tokens") > 0)
+        jobs.where(has_skills())
+        .withColumn("tokens", skill_set())
         .withColumn("label", F.when(role.isin(*vocabulary.DATA_ROLES), role))
         .withColumn("fold", fold("label", utc_day("collected_at") < test_from))
         .select("job_id", "fold", "label", "tokens")

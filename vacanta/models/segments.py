@@ -4,7 +4,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacanta.functions.skills import skill_set
+from vacanta.functions.skills import has_skills, skill_set
 from vacanta.models.training import token_encoder
 from vacanta.plans.skills import skill_baskets
 from vacanta.storage.scratch import materialize
@@ -18,7 +18,7 @@ def skill_segments(jobs: DataFrame, segments: int = 12, seed: int = 0) -> DataFr
 
     The model learns from each distinct skill set once, weighted by the number of its jobs.
     """
-    skilled = jobs.select("job_id", skill_set().alias("tokens")).where(F.size("tokens") > 0)
+    skilled = jobs.where(has_skills()).select("job_id", skill_set().alias("tokens"))
     columns = ("job_id", F.size("tokens").alias("skill_count"), "segment")
     sets = materialize(skill_baskets(jobs).withColumnRenamed("items", "tokens"), "skill-sets")
     if sets.isEmpty():

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vacanta.storage.scratch import materialize
+
 MAX_BROADCAST_BYTES = 64 * 1024**2
 
 
@@ -32,6 +34,14 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
     return table.hint("broadcast" if fits_broadcast(table, max_bytes) else "merge")
 
 
+def precomputed(table: DataFrame, purpose: str) -> DataFrame:
+    """Compute an aggregate ahead of its join, and broadcast it if it turns out small.
+
+    Left to itself, Spark would shuffle the large side before learning that there was no need.
+    """
+    return broadcast_if_small(materialize(table, purpose))
+
+
 def with_keys_of(
     stored: DataFrame, batch: DataFrame, keys: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES
 ) -> DataFrame:

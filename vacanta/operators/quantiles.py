@@ -1,9 +1,9 @@
 """Exact quantiles of groups of any size.
 
-Spark's ``percentile`` keeps all values of a group in one task's memory. Here equal values are
-counted first, then counted again in narrow logarithmic buckets. The running total over a
-group's buckets shows which of them hold the wanted ranks, and only those are sorted, each on
-its own. No task sees more than one group's bucket counts or one bucket's distinct values.
+Spark's ``percentile`` keeps all values of a group in one task's memory. Here a first pass counts
+values in narrow logarithmic buckets, and the running total over a group's buckets shows which of
+them hold the wanted ranks. A second pass sorts only those buckets, each on its own. No task sees
+more than one group's bucket counts, or the distinct values of one bucket.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,9 +13,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vacanta.operators.joins import lookup
+from vacanta.operators.joins import lookup, precomputed
 
-_BUCKETS_PER_DOUBLING = 4096
+_BUCKETS_PER_DOUBLING = 1024
 _BELOW_SMALLEST_EXPONENT = -1075
 
 
@@ -34,18 +34,21 @@ def exact_quantiles(
     column is named, and ``count_as`` names a column for n. Null keys form groups like any other.
     """
     values = (
-        rows.withColumn("_value", F.col(value) if isinstance(value, str) else value)
+        rows.select(*keys, value, weight or F.lit(1))
+        .toDF(*keys, "_value", "_count")
         .where(F.isnotnull("_value"))
-        .groupBy(*keys, "_value")
-        .agg((F.sum(weight) if weight else F.count("*")).alias("_count"))
         .withColumn("_bucket", _bucket(F.col("_value")))
     )
     places = {name: p * (F.col("_total") - 1) for name, p in quantiles.items()}
-    buckets = _buckets_holding(values, keys, list(places.values()))
+    wanted = precomputed(_buckets_holding(values, keys, list(places.values())), "buckets")
 
-    within_bucket = Window.partitionBy(*keys, "_bucket").orderBy("_value")
-    ranked = lookup(values, buckets, [*keys, "_bucket"], "inner").withColumn(
-        "_through", F.col("_before") + F.sum("_count").over(within_bucket)
+    bucket = [*keys, "_bucket"]
+    so_far = F.sum("_count").over(Window.partitionBy(*bucket).orderBy("_value"))
+    ranked = (
+        lookup(values, wanted, bucket, "inner")
+        .groupBy(*bucket, "_value", "_before", "_total")
+        .agg(F.sum("_count").alias("_count"))
+        .withColumn("_through", F.col("_before") + so_far)
     )
     results = [_value_at(place).alias(name) for name, place in places.items()]
     if count_as:
@@ -61,19 +64,18 @@ def _bucket(value: Column) -> Column:
 
 def _buckets_holding(values: DataFrame, keys: Sequence[str], places: Sequence[Column]) -> DataFrame:
     """The buckets next to one of ``places``, with the group's size and the count before them."""
-    group = Window.partitionBy(*keys)
+    in_order = Window.partitionBy(*keys).orderBy("_bucket")
+    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     size, before = F.col("_size"), F.col("_before")
     holds = [(place > before - 1) & (place < before + size) for place in places]
     return (
         values.groupBy(*keys, "_bucket")
         .agg(F.sum("_count").alias("_size"))
         .withColumns(
-            {
-                "_total": F.sum(size).over(group),
-                "_before": F.sum(size).over(group.orderBy("_bucket")) - size,
-            }
+            {"_total": F.sum(size).over(whole_group), "_before": F.sum(size).over(in_order) - size}
         )
         .where(reduce(or_, holds))
+        .drop("_size")
     )
 
 

@@ -7,6 +7,7 @@ from vacanta.functions.identity import duplicate_key, has_fields
 from vacanta.functions.labels import comparable
 from vacanta.functions.text import words
 from vacanta.operators.components import link_by_key, with_component
+from vacanta.operators.costly import where_computed
 from vacanta.operators.joins import lookup
 from vacanta.operators.similarity import similar_partner
 from vacanta.plans.transform import first_sightings, identifiable, with_clean_names
@@ -49,13 +50,16 @@ def _with_job_name(rows: DataFrame) -> DataFrame:
     return rows.withColumns(names).withColumn("job", F.concat("title", F.lit("|"), "company"))
 
 
+def _named_jobs(rows: DataFrame) -> DataFrame:
+    return where_computed(_with_job_name(rows), F.isnotnull("job"))
+
+
 def source_overlap(raw: DataFrame) -> DataFrame:
     """Per source: its jobs, those only it has, those also on the board, and those it had first."""
     carried = (
-        _with_job_name(raw.where(F.isnotnull("source")))
+        _named_jobs(raw.where(F.isnotnull("source")))
         .groupBy("job", "source")
-        .agg(F.min(F.when(F.isnotnull("job"), F.col("run_date"))).alias("first_day"))
-        .where(F.isnotnull("first_day"))
+        .agg(F.min("run_date").alias("first_day"))
     )
     is_board = F.col("source") == BOARD_COLLECTOR
     debuts = carried.groupBy("job", "first_day").agg(
@@ -109,7 +113,7 @@ def reworded_titles(raw: DataFrame, threshold: float = 0.75) -> DataFrame:
     Every title that has a match gets a row.
     """
     spellings = raw.select("company", "title").distinct()
-    titles = _with_job_name(spellings).select("company", "title").dropna().distinct()
+    titles = _named_jobs(spellings).select("company", "title").distinct()
     word_sets = titles.toDF("group", "name").withColumn(
         "words", F.array_distinct(words(F.col("name")))
     )

@@ -9,6 +9,7 @@ from vacanta.functions.money import usable_salary
 from vacanta.functions.skills import or_empty
 from vacanta.functions.text import words
 from vacanta.operators.components import link_by_key, with_component
+from vacanta.operators.costly import spread_if_small
 from vacanta.operators.joins import lookup
 from vacanta.operators.quantiles import exact_quantiles
 from vacanta.operators.ranking import most_frequent, top_per
@@ -91,11 +92,8 @@ def employer_aliases(jobs: DataFrame) -> DataFrame:
         "spellings",
     )
     names = F.filter(words(F.col("company")), lambda word: ~word.isin(*LEGAL_FORMS))
-    keyed = (
-        spellings.withColumn("core", F.array_join(names, " "))
-        .where(F.col("core") != "")
-        .select("company", F.explode(_typo_patterns(F.col("core"))).alias("pattern"))
-    )
+    cores = spread_if_small(spellings).withColumn("core", F.array_join(names, " "))
+    keyed = cores.select("company", F.explode(_typo_patterns(F.col("core"))).alias("pattern"))
     links = link_by_key(keyed, "company", "pattern")
     members = materialize(with_component(spellings, "company", links), "spelling-groups")
     groups = members.groupBy("component").agg(
@@ -106,7 +104,7 @@ def employer_aliases(jobs: DataFrame) -> DataFrame:
 
 
 def _typo_patterns(core: Column) -> Column:
-    """Digests that two names share exactly if they are equal or one edit apart.
+    """Digests that two non-empty names share exactly if they are equal or one edit apart.
 
     A wildcard replaces each character in turn and is inserted at each gap. Names that differ by
     a replacement meet in the first kind; a name meets its longer twin's first kind in its second.
@@ -119,4 +117,5 @@ def _typo_patterns(core: Column) -> Column:
 
     length = F.length(core)
     patterns = F.transform(F.sequence(F.lit(0), 2 * length), pattern)
-    return F.when(length >= MIN_LENGTH_FOR_TYPOS, patterns).otherwise(F.array(core.cast("binary")))
+    only_itself = F.array(core.cast("binary"))
+    return F.when(length >= MIN_LENGTH_FOR_TYPOS, patterns).when(length > 0, only_itself)

@@ -61,11 +61,11 @@ def channel_yield(
     messages: DataFrame, settings: channels.ChannelSettings = channels.DEFAULT_SETTINGS
 ) -> DataFrame:
     """Per channel, the funnel from all its messages to those collected despite the limit."""
-    sightings = messages.select(
-        *channels.SIGHTING_KEY,
-        (F.col("text") != "").alias("has_text"),
-        channels.is_relevant(settings).alias("is_relevant"),
-    ).distinct()
+    sightings = (
+        channels.with_keywords(messages, settings)
+        .select(*channels.SIGHTING_KEY, (F.col("text") != "").alias("has_text"), "is_relevant")
+        .distinct()
+    )
     ranked = channels.newest(sightings, settings.limit)
     per_message = (
         sightings.unionByName(ranked, allowMissingColumns=True)

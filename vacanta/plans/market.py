@@ -64,13 +64,16 @@ def market_cube(jobs: DataFrame) -> DataFrame:
 
 
 def _count_in_every_subset(labelled: DataFrame, value: str) -> DataFrame:
-    """Count each value per finest cell first, so that only counts are copied to the subtotals."""
+    """Count each value per finest cell first, so that only counts are copied to the subtotals.
+
+    All counts of a value meet in one partition, so the copies need no shuffle to be summed.
+    """
     subsets = F.sequence(F.lit(0), F.lit(2 ** len(CUBE_DIMENSIONS) - 1))
     shown = {
         name: F.when(F.bit_get("rolled_up", F.lit(bit)) == 1, ALL).otherwise(F.col(name))
         for bit, name in enumerate(reversed(CUBE_DIMENSIONS))
     }
-    finest = labelled.groupBy(*CUBE_DIMENSIONS, value).count()
+    finest = labelled.groupBy(*CUBE_DIMENSIONS, value).count().repartition(value)
     return finest.withColumn("rolled_up", F.explode(subsets)).withColumns(shown)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from vacanta.functions.dates import MICROS_PER_DAY, floor_div, micros_between
 from vacanta.operators.calendar import with_every_day
+from vacanta.operators.costly import where_computed
 from vacanta.operators.ranking import top_per
 from vacanta.vocabulary import BOARD_COLLECTOR, CHANNEL_COLLECTOR
 
@@ -74,12 +75,12 @@ def archive_gaps(objects: DataFrame) -> DataFrame:
         .withColumns(dates)
         .groupBy(day.alias("run_date"))
         .agg(*[F.count_if(F.col(name) != "").alias(name) for name in dates])
-        .where(F.year("run_date") > 0)
     )
+    real_days = where_computed(daily, F.year("run_date") > 0)
     state = (
         F.when(F.col("raw_objects") == 0, "no_raw")
         .when(F.col("processed_objects") == 0, "needs_replay")
         .when(F.col("report_objects") == 0, "needs_report")
         .otherwise("complete")
     )
-    return with_every_day(daily, "run_date").fillna(0).withColumn("state", state)
+    return with_every_day(real_days, "run_date").fillna(0).withColumn("state", state)

@@ -11,8 +11,10 @@ from vacanta.functions.documents import HTTP_OK, elements_at, is_object, parse_d
 from vacanta.functions.identity import fingerprint, has_fields, missing_field
 from vacanta.functions.skills import skill_set
 from vacanta.functions.text import with_word_pairs, words
+from vacanta.operators.costly import where_computed
 from vacanta.schemas import LONG, REQUIRED_RAW_COLUMNS, STRING, complete, record
 from vacanta.storage.quarantine import as_rejects
+from vacanta.storage.scratch import materialize
 from vacanta.vocabulary import UNKNOWN
 
 
@@ -78,20 +80,18 @@ def frequent_unclassified_terms(raw: DataFrame, min_share: float = 0.01) -> Data
 
     The counts are exact. Equal titles are counted first, so the rules run once per title.
     """
-    titles = (
-        raw.where(F.isnotnull("title"))
-        .groupBy("title")
-        .count()
-        .withColumn("comparable", labels.comparable(F.col("title")))
-    )
+    titles = raw.where(F.isnotnull("title")).groupBy("title").count()
+    judged = titles.withColumn("comparable", labels.comparable(F.col("title")))
     missed = labels.role_category(F.col("comparable")) == vocabulary.OTHER_ROLE
-    # Filtering on the count keeps the optimizer from moving the rules below the aggregation.
-    unclassified = titles.where(F.when(missed, F.col("count")) > 0)
-    total = unclassified.agg(F.sum("count")).scalar()
-    return (
-        unclassified.withColumn("words", words(F.col("title")))
-        .select(F.explode(with_word_pairs(F.col("words"))).alias("term"), "count")
+    # Every title also gets the empty term, whose count is then the total.
+    terms = F.array_append(with_word_pairs(F.col("words")), "")
+    counts = materialize(
+        where_computed(judged, missed)
+        .withColumn("words", words(F.col("title")))
+        .select(F.explode(terms).alias("term"), "count")
         .groupBy("term")
-        .agg(F.sum("count").alias("estimated_rows"))
-        .where(F.col("estimated_rows") / total >= min_share)
+        .agg(F.sum("count").alias("estimated_rows")),
+        "terms",
     )
+    total = counts.agg(F.max("estimated_rows")).scalar()
+    return counts.where((F.col("term") != "") & (F.col("estimated_rows") / total >= min_share))

@@ -7,7 +7,7 @@ from vacanta.functions import money
 from vacanta.functions.dates import utc_day, utc_period
 from vacanta.functions.labels import or_unknown
 from vacanta.operators.calendar import carry_forward
-from vacanta.operators.joins import broadcast_if_small, lookup
+from vacanta.operators.joins import broadcast_if_small, lookup, precomputed
 from vacanta.operators.quantiles import exact_quantiles
 from vacanta.plans.transform import with_usd_salaries
 from vacanta.schemas import USD_SALARY_COLUMNS
@@ -57,11 +57,13 @@ def reprice_salaries(jobs: DataFrame, rate_documents: DataFrame) -> DataFrame:
     )
 
 
-def peer_medians(jobs: DataFrame) -> DataFrame:
-    """The ``peer_median_usd`` of each role and seniority, and how many ``peer_salaries`` it has."""
-    return exact_quantiles(
-        jobs, PEERS, money.usable_salary(), {"peer_median_usd": 0.5}, count_as="peer_salaries"
+def with_peer_median(jobs: DataFrame, min_peers: int = 1) -> DataFrame:
+    """Add ``peer_median_usd``, the median of at least ``min_peers`` salaries of that role and level."""
+    medians = exact_quantiles(
+        jobs, PEERS, money.usable_salary(), {"peer_median_usd": 0.5}, count_as="peers"
     )
+    reliable = medians.where(F.col("peers") >= min_peers).drop("peers")
+    return lookup(jobs, precomputed(reliable, "medians"), PEERS)
 
 
 def suspect_salaries(
@@ -72,7 +74,6 @@ def suspect_salaries(
     A range is wide if its top is over ``max_spread`` times its bottom. A salary is an outlier
     if it is off the median of its role and seniority by over ``max_deviation`` times.
     """
-    medians = peer_medians(jobs).where(F.col("peer_salaries") >= min_peers)
     low, high = F.col("salary_from"), F.col("salary_to")
     salary, median = money.usable_salary(), F.col("peer_median_usd")
     flags = {
@@ -82,7 +83,7 @@ def suspect_salaries(
         "outlier": (salary > max_deviation * median) | (max_deviation * salary < median),
     }
     return (
-        lookup(jobs, medians, PEERS)
+        with_peer_median(jobs, min_peers)
         .withColumns({name: F.coalesce(flag, F.lit(False)) for name, flag in flags.items()})
         .where(F.greatest(*flags))
         .select("job_id", *flags, "peer_median_usd")

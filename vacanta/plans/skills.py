@@ -15,13 +15,13 @@ from vacanta.functions.constants import text_array
 from vacanta.functions.dates import utc_period
 from vacanta.functions.labels import or_unknown
 from vacanta.functions.money import usable_salary
-from vacanta.functions.skills import skill_set
+from vacanta.functions.skills import has_skills, skill_set
 from vacanta.operators.itemsets import frequent_itemsets, item_counts
 from vacanta.operators.joins import lookup
 from vacanta.operators.pagerank import pagerank
 from vacanta.operators.quantiles import exact_quantiles
 from vacanta.operators.ranking import first_per, top_per
-from vacanta.plans.salaries import PEERS, peer_medians
+from vacanta.plans.salaries import PEERS, with_peer_median
 from vacanta.storage.scratch import materialize
 
 KNOWN_SKILLS = frozenset(vocabulary.POSTING_SKILLS) | frozenset(vocabulary.SKILL_ALIASES.values())
@@ -34,11 +34,8 @@ def skill_mentions(jobs: DataFrame) -> DataFrame:
 
 def skill_baskets(jobs: DataFrame) -> DataFrame:
     """(items, weight): each distinct non-empty skill set, and how many jobs have exactly it."""
-    return (
-        jobs.groupBy(skill_set().alias("items"))
-        .agg(F.count("*").alias("weight"))
-        .where(F.size("items") > 0)
-    )
+    skilled = jobs.where(has_skills())
+    return skilled.groupBy(skill_set().alias("items")).agg(F.count("*").alias("weight"))
 
 
 def _co_occurrences(baskets: DataFrame, min_jobs: int = 1) -> DataFrame:
@@ -137,7 +134,7 @@ def skill_salary_premium(jobs: DataFrame, min_jobs: int = 10) -> DataFrame:
     paid = jobs.withColumn("salary", usable_salary()).where(F.isnotnull("salary"))
     ratio = F.col("salary") / F.col("peer_median_usd")
     measures = F.create_map(F.lit("median_usd"), "salary", F.lit("premium"), ratio)
-    observations = skill_mentions(lookup(paid, peer_medians(jobs), PEERS)).select(
+    observations = skill_mentions(with_peer_median(paid)).select(
         "skill", F.explode(measures).alias("measure", "value")
     )
     medians = exact_quantiles(

@@ -4,7 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacanta import vocabulary
-from vacanta.functions.documents import HTTP_OK, elements_at, number_at, response_document, text_at
+from vacanta.functions.documents import (
+    HTTP_OK,
+    elements_at,
+    number_at,
+    response_document,
+    text_at,
+    value_at,
+)
 from vacanta.functions.identity import position
 from vacanta.functions.matching import translate
 from vacanta.functions.skills import or_empty
@@ -31,10 +38,12 @@ def search_items(pages: DataFrame) -> DataFrame:
     A search is read from page 0 up. It stops before a page that is missing, failed, malformed
     or empty, and after the page that calls itself the last. Repeated pages count once.
     """
-    in_reach = (F.col("page") >= 0) & (F.col("page") < F.col("pages_read"))
-    read = lookup(pages, _search_lengths(pages), ["search_id"], "inner").where(in_reach)
+    # Bodies are shuffled once only: removing repeats leaves them partitioned for the join.
+    numbers = lookup(pages.select(*PAGE_KEY).distinct(), _search_lengths(pages), ["search_id"])
+    reached = numbers.where(F.col("page").between(0, F.col("pages_read") - 1))
+    read = pages.dropDuplicates(list(PAGE_KEY)).join(reached, list(PAGE_KEY)).drop("pages_read")
     item = F.col("item")
-    return page_items(read.drop("pages_read").dropDuplicates(list(PAGE_KEY))).withColumns(
+    return page_items(read).withColumns(
         {"title": text_at(item, "$.name"), "company": text_at(item, "$.employer.name")}
     )
 
@@ -55,7 +64,7 @@ def _search_lengths(pages: DataFrame) -> DataFrame:
     announced = F.coalesce(text_at(document, "$.pages").try_cast("double"), F.lit(1.0))
     reports = F.array(
         report(F.lit(0).cast("long"), no, no),
-        report(page, F.coalesce(F.array_size(elements_at(document, "$.items")) > 0, no), no),
+        report(page, value_at(document, "$.items[0]").isNotNull(), no),
         report(page + 1, no, page + 1 >= announced),
     )
     return (

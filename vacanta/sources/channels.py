@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacanta import vocabulary
 from vacanta.functions import messages as parse
 from vacanta.functions.identity import position
-from vacanta.functions.matching import classify, contained_terms, contains_any, whole_terms
+from vacanta.functions.matching import classify, contained_terms, whole_terms
 from vacanta.functions.text import trim
 from vacanta.operators.ranking import top_per
 
@@ -26,17 +26,27 @@ class ChannelSettings:
     limit: int = 100
     link_base: str = "https://chat.example/"
 
-    @property
-    def terms(self) -> list[str]:
-        return [keyword.lower() for keyword in self.keywords]
-
 
 DEFAULT_SETTINGS = ChannelSettings()
 
 
-def is_relevant(settings: ChannelSettings = DEFAULT_SETTINGS) -> Column:
-    """Whether ``text`` contains a keyword, whatever its case; false for null text."""
-    return F.coalesce(contains_any(F.lower("text"), settings.terms), F.lit(False))
+def with_keywords(messages: DataFrame, settings: ChannelSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Add the ``keywords`` that ``text`` contains in any case, and ``is_relevant`` if there is one."""
+    terms = [keyword.lower() for keyword in settings.keywords]
+    return (
+        _with_lowered(messages)
+        .withColumn("keywords", contained_terms(F.col("lowered"), terms))
+        .withColumn("is_relevant", F.size("keywords") > 0)
+        .drop("lowered")
+    )
+
+
+def without_irrelevant_text(
+    messages: DataFrame, settings: ChannelSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Like ``with_keywords``, and text without one becomes null, to be neither parsed nor shuffled."""
+    marked = with_keywords(messages, settings)
+    return marked.withColumn("text", F.when(F.col("is_relevant"), F.col("text")))
 
 
 def distinct_sightings(messages: DataFrame) -> DataFrame:
@@ -58,12 +68,8 @@ def relevant_messages(
     """
     if settings.channels is not None:
         messages = messages.where(F.col("channel").isin(*settings.channels))
-    has_keyword = F.size("keywords") > 0
-    # Other messages only hold a place in the ranking, so their text is not shuffled.
-    marked = messages.withColumn(
-        "keywords", contained_terms(F.lower("text"), settings.terms)
-    ).withColumn("text", F.when(has_keyword, F.col("text")))
-    return newest(distinct_sightings(marked), settings.limit).where(has_keyword)
+    sightings = distinct_sightings(without_irrelevant_text(messages, settings))
+    return newest(sightings, settings.limit).where("is_relevant").drop("is_relevant")
 
 
 def with_headers(messages: DataFrame) -> DataFrame:
@@ -71,7 +77,7 @@ def with_headers(messages: DataFrame) -> DataFrame:
     text = F.col("text")
     headers = {
         "title": parse.headline(text),
-        "company": parse.company(text),
+        "company": parse.company(text, F.col("lowered")),
         "location": parse.location(F.col("lowered")),
     }
     return _with_lowered(messages).withColumns(headers).drop("lowered")

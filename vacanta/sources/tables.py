@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType
 
+from vacanta.operators.costly import spread_if_small
 from vacanta.schemas import (
     BOOLEAN,
     DATE,
@@ -63,8 +64,6 @@ TABLES = {
     "store_objects": record(object_key=STRING, size_bytes=LONG, modified_at=TIMESTAMP),
 }
 
-_SMALLEST_SPLIT_BYTES = 4 * 1024**2
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -88,12 +87,5 @@ def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFr
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose text is about to be parsed, which costs far more than reading it.
-
-    A table too small to give every core a split is dealt out to all cores. A larger one is
-    read as it is, without a shuffle.
-    """
-    rows = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    size = FileSystem(spark, data_dir).size(table_path(data_dir, name))
-    return rows.repartition(cores) if size < cores * _SMALLEST_SPLIT_BYTES else rows
+    """Read a table whose text is about to be parsed, so that all cores take part."""
+    return spread_if_small(read_table(spark, data_dir, name))

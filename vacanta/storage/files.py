@@ -22,10 +22,6 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
-    def size(self, path: str) -> int:
-        """The bytes of a file, or of everything in a folder."""
-        return self._files.getContentSummary(self._path(path)).getLength()
-
     def matches_any(self, pattern: str) -> bool:
         """Whether a glob pattern matches a file or folder."""
         return bool(self._files.globStatus(self._path(pattern)))

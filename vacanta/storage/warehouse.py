@@ -7,7 +7,7 @@ so those filters skip most of the table by folder names and Parquet statistics.
 from collections.abc import Callable
 from contextlib import suppress
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacanta.functions.dates import utc_day
@@ -42,12 +42,6 @@ class ConstraintError(ValueError):
     """A row lacks a required column. Nothing of its batch was stored."""
 
 
-def published_month() -> Column:
-    """The UTC month of ``published_at`` as yyyy-MM, or "none"."""
-    month = F.regexp_replace(utc_day("published_at").cast("string"), r"-\d\d$", "")
-    return F.coalesce(month, F.lit("none"))
-
-
 class Warehouse:
     """The table at ``path``. Of two writers at the same time, the slower one fails cleanly."""
 
@@ -77,7 +71,13 @@ class Warehouse:
 
     def import_jobs(self, jobs: DataFrame) -> DataFrame:
         """Move in the rows of an earlier warehouse with their ids and values unchanged."""
-        return self._add_unseen(conform(jobs, STORED_JOB), ["job_id"], as_new=False)
+        version, rows = self._current(), conform(jobs, STORED_JOB)
+        _require_keys(rows)
+        # An export rarely repeats a fingerprint, and looking is cheaper than shuffling whole rows.
+        is_unique = rows.groupBy("fingerprint").count().where("count > 1").isEmpty()
+        firsts = rows if is_unique else first_per(rows, ["fingerprint"], ["job_id"])
+        unseen = firsts.join(_stored_fingerprints(version, rows), "fingerprint", "left_anti")
+        return version.write(_by_month(unseen)).since(version)
 
     def insert(self, batch: DataFrame, order: Columns) -> DataFrame:
         """Add the rows whose fingerprint is not stored yet, and return them as stored.
@@ -86,7 +86,11 @@ class Warehouse:
         wins. Absent columns become null, extra ones are dropped, and ``run_date`` is kept as
         ``loaded_on``. The batch is read more than once, so it should be a table or cached.
         """
-        return self._add_unseen(complete(batch, record(JOB, run_date=DATE)), order, as_new=True)
+        version, rows = self._current(), complete(batch, JOB)
+        _require_keys(rows)
+        firsts = first_per(rows, ["fingerprint"], order)
+        unseen = firsts.join(_stored_fingerprints(version, rows), "fingerprint", "left_anti")
+        return version.write(_by_month(_as_new_jobs(unseen, version.read()))).since(version)
 
     def revise(self, revision: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Store the rows that ``revision`` derives from the stored jobs, and return them.
@@ -103,7 +107,7 @@ class Warehouse:
         months = set(replacements.agg(F.collect_set("published_month")).first()[0])
         untouched = version.read(months.__contains__).join(replacements, "fingerprint", "left_anti")
         rows = untouched.unionByName(replacements).unionByName(conform(additions, STORED_JOB))
-        version.write(rows.withColumn("published_month", published_month()), months.__contains__)
+        version.write(_by_month(rows), months.__contains__)
         return revised
 
     def compact(self) -> None:
@@ -117,17 +121,17 @@ class Warehouse:
             raise WarehouseUnusableError(f"no warehouse was created at {self._table.path}")
         return version
 
-    def _add_unseen(self, rows: DataFrame, order: Columns, as_new: bool) -> DataFrame:
-        version = self._current()
-        _require_keys(rows)
-        stored = version.read()
-        unseen = first_per(rows, ["fingerprint"], order)
-        if version.folders:
-            known = with_keys_of(stored.select("fingerprint"), rows, ["fingerprint"])
-            unseen = unseen.join(known, "fingerprint", "left_anti")
-        if as_new:
-            unseen = _as_new_jobs(unseen, stored)
-        return version.write(unseen.withColumn("published_month", published_month())).since(version)
+
+def _by_month(rows: DataFrame) -> DataFrame:
+    """Add ``published_month``, the UTC month of ``published_at`` as yyyy-MM, or "none"."""
+    month = F.substring_index(utc_day("published_at").cast("string"), "-", 2)
+    return rows.withColumn("published_month", F.coalesce(month, F.lit("none")))
+
+
+def _stored_fingerprints(version: Version, batch: DataFrame) -> DataFrame:
+    """The stored fingerprints that a batch must be checked against."""
+    stored = version.read().select("fingerprint")
+    return with_keys_of(stored, batch, ["fingerprint"]) if version.folders else stored
 
 
 def _require_keys(rows: DataFrame) -> None:

@@ -41,10 +41,8 @@ class ChannelPosts(StreamingJob):
         self._posts = KeyedTable(spark, f"{folder}/posts", POST, channels.MESSAGE_KEY)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        relevant_text = F.when(channels.is_relevant(self._settings), F.col("text"))
-        parsed = channels.with_salary(
-            channels.with_headers(messages.withColumn("text", relevant_text))
-        )
+        relevant = channels.without_irrelevant_text(messages, self._settings)
+        parsed = channels.with_salary(channels.with_headers(relevant))
         fields = [name for name in POST.names if name not in channels.MESSAGE_KEY]
         version = F.struct(*fields, F.isnull("text").alias("deleted"))
         # Spark 4.1 fails to cache a batch that is still sorted by its plain grouping columns.
