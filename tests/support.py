@@ -1,14 +1,17 @@
 """Helpers for building small tables and comparing results."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import AbstractContextManager
 from datetime import UTC, date, datetime, timedelta
 from math import isclose, isnan
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from vacanta.queries.sql import statement
@@ -34,6 +37,11 @@ def table(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), TABLES[name])
 
 
+def frame(spark: SparkSession, rows: Iterable[tuple], *names: str) -> DataFrame:
+    """A table of the given rows, typed by their values."""
+    return spark.createDataFrame(pa.table(dict(zip(names, zip(*rows), strict=True))))
+
+
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write the given input tables, and return their data folder."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -60,6 +68,27 @@ def evaluate(spark: SparkSession, expression: Column, **inputs: pa.Array | list)
     return rows.select(expression.alias("result")).toArrow()["result"].to_pylist()
 
 
+def check_cases(spark: SparkSession, function: Callable[[Column], Column], cases: Mapping) -> None:
+    """The function of one column maps each key of ``cases`` to its value."""
+    assert dict(zip(cases, evaluate(spark, function(F.col("input")), input=list(cases)))) == cases
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+def stopping_at(owner: type, method: str, after: bool = False) -> AbstractContextManager:
+    """Raise ``Stop`` in place of a method, or just ``after`` it has done its work."""
+    original = getattr(owner, method)
+
+    def stop(*arguments: object, **keywords: object) -> None:
+        if after:
+            original(*arguments, **keywords)
+        raise Stop
+
+    return patch.object(owner, method, stop)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
@@ -81,8 +110,8 @@ def assert_matches_sql(rows: DataFrame, name: str, data_dir: str) -> None:
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     """Equal as multisets, with floats allowed to differ in their last few bits."""
     for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
-        different = {name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])}
-        assert not different, f"(got, wanted) {different} in {wanted}"
+        different = {name: value for name, value in got.items() if not _same(value, wanted[name])}
+        assert not different, f"got {different} where {wanted} was expected"
     assert len(actual) == len(expected)
 
 

@@ -37,7 +37,9 @@ def character_class(characters: Iterable[str]) -> str:
 _SPACE = f"[{character_class(WHITE_SPACE)}]"
 # Any run but a lone plain space, which is tidy already and by far the most common.
 _UNTIDY_SPACE = f"{_SPACE}(?:{_SPACE}+|(?<! ))"
-_TAG = "<[^>]+>"
+# Each match starts where the last one ended, so the first "<" that is never closed ends the
+# search. Trying every later "<" as well would take quadratic time.
+_TEXT_THEN_TAG = r"\G([^<]*+(?:<>[^<]*+)*+)<[^>]++>"
 
 
 def trim(text: Column) -> Column:
@@ -57,7 +59,7 @@ def clean_field(text: Column) -> Column:
 
 def strip_html(html: Column) -> Column:
     """Replace tags by spaces and tidy. Entities stay as they are, and null gives ''."""
-    return F.coalesce(tidy(F.regexp_replace(html, _TAG, " ")), F.lit(""))
+    return F.coalesce(tidy(F.regexp_replace(html, _TEXT_THEN_TAG, "$1 ")), F.lit(""))
 
 
 def words(text: Column) -> Column:

@@ -1,6 +1,10 @@
-"""Added collectors, which deliver files holding one JSON array of postings."""
+"""Added collectors, which deliver postings as files holding one JSON array, or as Python dicts."""
 
-from pyspark.sql import Column, DataFrame
+import json
+from collections.abc import Iterable, Mapping
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -38,3 +42,20 @@ def feed_postings(files: DataFrame) -> DataFrame:
         .withColumn("position", position(F.lit(""), F.col("file_id"), F.lit(0), F.col("record_no")))
         .drop("posting")
     )
+
+
+def from_records(
+    spark: SparkSession, records: Iterable[Mapping], collector: str, run_date: date
+) -> DataFrame:
+    """One run's raw postings from a small collector written in Python, numbered in order.
+
+    Fields are read as leniently as those of a feed file, and times may be ``datetime`` objects.
+    """
+    texts = [(seq, json.dumps(dict(one), default=str)) for seq, one in enumerate(records)]
+    return (
+        spark.createDataFrame(texts, "seq long, posting string")
+        .withColumn("posting", parse_document(F.col("posting")))
+        .withColumns({"run_date": F.lit(run_date), "collector": F.lit(collector)})
+        .withColumns(raw_fields(F.col("posting")))
+        .drop("posting")
+    )
