@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
-from vacanta.session import start_session
+from vacanta.session import local_settings, start_session
 from vacanta.sources.tables import TABLES
 from vacanta.storage.store import Store
 from vacanta.storage.warehouse import Warehouse
@@ -20,11 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = start_session(
         "vacanta tests",
         {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
-            "spark.sql.shuffle.partitions": "8",
+            **local_settings(cores=4),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            "spark.ui.showConsoleProgress": "false",
             # Far from UTC and with summer time, so that any dependence on the zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },

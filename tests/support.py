@@ -1,8 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
 from collections.abc import Callable, Iterable, Mapping
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, redirect_stdout
 from datetime import UTC, date, datetime, timedelta
+from io import StringIO
 from math import isclose, isnan
 from pathlib import Path
 from unittest.mock import patch
@@ -89,6 +90,12 @@ def stopping_at(owner: type, method: str, after: bool = False) -> AbstractContex
     return patch.object(owner, method, stop)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")

@@ -1,8 +1,10 @@
 """Every query against its SQL statement, on realistic, awkward and empty tables."""
 
+import re
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 from vacanta.queries import catalogue
 from vacanta.queries.sql import has_statement
 
@@ -14,7 +16,9 @@ EXACT = [name for name in QUERIES if has_statement(name)]
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
 def test_query_matches_its_sql(spark, request, tables, name):
     data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), name, data_dir)
+    result = QUERIES[name](spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    assert_matches_sql(result, name, data_dir)
 
 
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(EXACT)))

@@ -18,7 +18,7 @@ from vacanta.jobs.collect import Landing, Source, collect, count_by
 from vacanta.plans.objects import archive_gaps
 from vacanta.plans.quality import warehouse_quality
 from vacanta.queries import catalogue
-from vacanta.session import start_session
+from vacanta.session import local_settings, start_session
 from vacanta.sources.channels import DEFAULT_SETTINGS, ChannelSettings
 from vacanta.sources.objects import list_objects, with_plain_folders
 from vacanta.sources.tables import read_for_parsing, read_table, stream_table
@@ -72,6 +72,10 @@ OPTIONS = {
 CHANNEL_OPTIONS = ("--channels", "--keywords", "--limit", "--link-base")
 
 _parser = ArgumentParser("vacanta", description=__doc__)
+_parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+_parser.add_argument(
+    "--conf", action="append", default=[], metavar="KEY=VALUE", help="override a Spark setting"
+)
 _commands = _parser.add_subparsers(dest="command", required=True, metavar="command")
 
 
@@ -81,7 +85,7 @@ def command(name: str, *required: str, optional: Sequence[str] = ()) -> Callable
     def register(handler: Handler) -> Handler:
         parser = _commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         for option in required:
-            parser.add_argument(option, required=True, **OPTIONS[option])
+            parser.add_argument(option, **OPTIONS[option]).required = True
         for option in optional:
             parser.add_argument(option, **OPTIONS[option])
         parser.set_defaults(handler=handler)
@@ -95,7 +99,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     try:
-        return options.handler(spark or start_session(f"vacanta {options.command}"), options) or 0
+        return options.handler(spark or _session(options), options) or 0
     except Exception:
         log.exception("%s failed", options.command)
         return 1
@@ -240,7 +244,7 @@ def sql(spark: SparkSession, options: Namespace) -> None:
     _deliver(inspection.run_select(jobs, options.statement or inspection.PREVIEW), options.output)
 
 
-@command("query", "--input", optional=["query", "--output"])
+@command("query", "query", "--input", optional=["--output"])
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run one of the named analyses over the input tables."""
     _deliver(catalogue()[options.query](spark, options.input), options.output)
@@ -255,7 +259,7 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
     job.start(store.raw.stream(), every=options.every).awaitTermination()
 
 
-@command("stream", "--input", "--output", optional=["stream", "--every"])
+@command("stream", "stream", "--input", "--output", optional=["--every"])
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Bring a live table up to date with the files that were added to the input tables."""
     job_type, tables = STREAMS[options.stream]
@@ -265,6 +269,12 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     _print({"rows": job.result().count()})
 
 
+def _session(options: Namespace) -> SparkSession:
+    settings = local_settings(options.local) if options.local else {}
+    overrides = dict(setting.split("=", 1) for setting in options.conf)
+    return start_session(f"vacanta {options.command}", settings | overrides)
+
+
 def _channel_settings(options: Namespace) -> ChannelSettings:
     return ChannelSettings(options.channels, options.keywords, options.limit, options.link_base)
 

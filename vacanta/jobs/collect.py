@@ -7,6 +7,7 @@ function and pass it to ``collect`` or to the daily job.
 
 import logging
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,8 @@ log = logging.getLogger(__name__)
 
 Source = Callable[[], DataFrame]
 
+CONCURRENT_SOURCES = 4
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -66,15 +69,21 @@ def read_each(sources: Mapping[str, Source]) -> tuple[list[DataFrame], dict[str,
     """The postings of the sources that could be read, and the error of each that could not.
 
     Spark is lazy, so a broken file would otherwise surface later, in a step shared with the
-    other sources. Each source is therefore read to its end here.
+    other sources. Each source is therefore read to its end here, side by side with the others.
     """
+
+    def read(source: Source) -> DataFrame:
+        return materialize(source(), "collected")
+
+    with ThreadPoolExecutor(CONCURRENT_SOURCES) as pool:
+        readings = {name: pool.submit(read, source) for name, source in sources.items()}
     postings, failures = [], {}
-    for name, source in sources.items():
-        try:
-            postings.append(materialize(source(), "collected"))
-        except Exception as error:
-            log.exception("source %s failed; going on without it", name)
-            failures[name] = str(error).strip().partition("\n")[0]
+    for name, reading in readings.items():
+        if error := reading.exception():
+            log.error("source %s failed; going on without it", name, exc_info=error)
+            failures[name] = f"{type(error).__name__}: {' '.join(str(error).splitlines()[:2])}"
+        else:
+            postings.append(reading.result())
     return postings, failures
 
 

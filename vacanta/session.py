@@ -20,11 +20,24 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every expression triples the time to build a plan.
+    # One job or micro-batch generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
+def local_settings(cores: int, memory: str = "4g") -> dict[str, str]:
+    """Settings for modest data on one machine, where Spark's defaults are far too large."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.buffer.pageSize": "2m",
+        "spark.ui.showConsoleProgress": "false",
+    }
+
+
 def start_session(name: str = "vacanta", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; ``settings`` add to or override them."""
     options = {**SETTINGS, **(settings or {})}
