@@ -5,7 +5,9 @@ import json
 from tests.support import day, moment
 
 
-def page(search_id: int, number: int, items: list, pages: int | None = 1, **columns: object) -> dict:
+def page(
+    search_id: int, number: int, items: list, pages: int | None = 1, **columns: object
+) -> dict:
     return {
         "search_id": search_id,
         "run_date": day(1),

@@ -10,7 +10,7 @@ from random import Random
 from tests.support import day, moment
 
 TITLES = [
-    "Senior Data Engineer", "senior data engineer", " Senior  Data\tEngineer\n", "ETL dev",
+    "Senior Data Engineer", "senior data engineer", " Senior\xa0 Data\tEngineer\n", "ETL dev",
     "Jr. Data Analyst", "Jrx Data Analyst", "Системный аналитик данных", "АНАЛИТИК ДАННЫХ",
     "Инженер ML (Python, R&D)", "Internal Auditor", "Middle Analytics Engineer", "a|b", "a",
     "Power BI / PostgreSQL", "🔥", "", " ", "nan", " None ", "NaN", None,
@@ -18,30 +18,33 @@ TITLES = [
 COMPANIES = [
     *["Example Holding"] * 6, "EXAMPLE HOLDING", "ТОО «Example Holding»", "Example Holdin",
     "Exampl Holdin LLP", "Exemple Holding", "Пример Групп", "пример групп", "Acme", "Acne", "b|c",
-    "c", "ТОО", "LLC", "", "None", "😀", "￮", None,
+    "c", "ТОО", "LLC", "", "None", "😀", "\uffee", None,
+]
+PLACES = ["Алматы", "Алматы", "Astana", " Astana\u2003", "unknown", "", "nan", None]
+WORK_MODES = [
+    "remote", "remote", " REMOTE ", "hybrid", "on-site", "On Site", "onsite", "(all)", None,
 ]
-PLACES = ["Алматы", "Алматы", "Astana", " Astana ", "unknown", "", "nan", None]
-WORK_MODES = ["remote", "remote", " REMOTE ", "hybrid", "on-site", "On Site", "onsite", "(all)", None]
 SENIORITIES = ["junior", "mid", "mid", "senior", "Senior", "intern/junior", "unknown", "", None]
 ROLES = ["Data Analyst", "Data Engineer", "Data Engineer", "ML Engineer", "Other", "unknown", None]
 SKILLS = [
-    "python", "python", "sql", "sql", "spark", " Python3 ", "PostgreSQL", "r", "R", "ms  sql",
-    "Apache Spark", "отчётность", "😀", "￮", "", None,
+    "python", "python", "sql", "sql", "spark", " Python3\xa0", "PostgreSQL", "r", "R", "ms  sql",
+    "Apache Spark", "отчётность", "😀", "\uffee", "", None,
 ]
 AMOUNTS = [
     None, None, None, 0.0, -1.0, 100.005, 0.125, 1500.0, 1500.0, 2024.0, 2750.55, 800000.0,
     1200000.0, 77011234567.0, float("nan"), float("inf"),
 ]
-CURRENCIES = ["KZT", "KZT", "USD", " usd ", "eur", "RUR", "GBP", "", None]
+CURRENCIES = ["KZT", "KZT", "USD", " usd\xa0", "eur", "RUR", "GBP", "", None]
 DESCRIPTIONS = [
-    "<p>We need a <b>Python</b> expert.</p>", "power<br>bi, scikit-learn; javascript and sql_server",
-    "a <> b < c &amp; git", "<style\n>p {color: red}</style>R kafka", "питонpython aws2 (Java)",
-    "", None,
+    "<p>We need a <b>Python</b> expert.</p>",
+    "power<br>bi, scikit-learn; javascript and sql_server",
+    "a <> b < c &amp; git", "<style\n>p {color: red}</style>R\u2028kafka",
+    "питонpython aws2 (Java)", "", None,
 ]
 MESSAGE_LINES = [
-    "🔥💼 Senior Data Engineer", "#вакансия", "📌 #ETL", " 👉  АНАЛИТИК данных, стажёр ", "hi", "",
-    "КОМПАНИЯ: Пример Групп ", "Company:", "Работодатель " + "я" * 130, "company's culture",
-    "ЗП 650 000-900 000 тг", "$900", "2024", "from 1,500 EUR", "+7 000 000 00 00", "0 0 7",
+    "🔥💼 Senior Data Engineer", "#вакансия", "📌 #ETL", " 👉 \xa0АНАЛИТИК данных, стажёр ", "hi", "",
+    "КОМПАНИЯ:\xa0Пример Групп ", "Company:", "Работодатель " + "я" * 130, "company's culture",
+    "ЗП 650 000-900\u202f000 тг", "$900", "2024", "from 1,500 EUR", "+7 000 000 00 00", "0 0 7",
     "1" * 45, "Удалённо или офис в алматы", "Hybrid, Astana", "Stack: Python, Power BI, postgresql",
     "neural nets " * 12,
 ]
@@ -152,7 +155,7 @@ class _Maker(Random):
     def channel_messages(self) -> list[dict]:
         def text() -> str | None:
             lines = self.choices(MESSAGE_LINES, k=self.randrange(7))
-            return self.maybe(self.choice(["\n", "\n", "\r\n", " ", "\x1c"]).join(lines))
+            return self.maybe(self.choice(["\n", "\n", "\r\n", "\u2028", "\x1c"]).join(lines))
 
         return [
             {
@@ -236,10 +239,11 @@ class _Maker(Random):
 
     def job(self) -> dict:
         published = self.choice([-95, -1, 0, 1, 2, 5, 6, 13, 40, 68])
+        ordinary_salary = self.randrange(900_00, 3000_00) / 100
         return self.posting() | {
             "salary_usd_from": self.choice(AMOUNTS),
             "salary_usd_to": self.choice(AMOUNTS),
-            "salary_usd_mid": self.choice([self.choice(AMOUNTS), self.randrange(900_00, 3000_00) / 100]),
+            "salary_usd_mid": self.choice([self.choice(AMOUNTS), ordinary_salary]),
             "role_category": self.choice(ROLES),
             "published_at": self.maybe(moment(published, microseconds=self.randint(-1, 0))),
             "collected_at": self.maybe(moment(published, hours=self.choice([-1, 0, 3, 168]))),

@@ -1,9 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
 from collections.abc import Callable, Iterable, Mapping
-from contextlib import AbstractContextManager, redirect_stdout
+from contextlib import AbstractContextManager
 from datetime import UTC, date, datetime, timedelta
-from io import StringIO
 from math import isclose, isnan
 from pathlib import Path
 from unittest.mock import patch
@@ -91,9 +90,7 @@ def stopping_at(owner: type, method: str, after: bool = False) -> AbstractContex
 
 
 def physical_plan(rows: DataFrame) -> str:
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:

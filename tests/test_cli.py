@@ -16,7 +16,7 @@ def run(spark, tmp_path, capsys):
     feed = json.dumps([{"source": "feed", "external_id": "f1", "title": "Data Scientist"}])
     write_tables(
         tmp_path / "input",
-        search_pages=[page(1, 0, [{"id": "1", "name": "Data Analyst"}]), page(2, 0, [], status=503)],
+        search_pages=[page(1, 0, [{"id": "1", "name": "BI Analyst"}]), page(2, 0, [], status=503)],
         channel_messages=[message(1, "Аналитик данных"), message(2, "Go developer", "other")],
         feed_files=[{"file_id": 1, "collector": "feed", "run_date": day(1), "body": feed}],
         raw_postings=[posting(1, "a"), posting(2, "a"), posting(3, None)],
@@ -58,10 +58,15 @@ def test_a_day_of_operation(run):
 
 
 def test_sources_are_collected_alone_and_loaded_later(run):
-    assert run("collect-vacancies", "--input", "--store") == (0, [{"headhunter": 1}])
-    assert run("collect-feeds", "--input", "--store") == (0, [{"feed": 1}])
-    collected = run("collect-channels", "--input", "--store", "--keywords", "Go", "--limit", "5")
-    assert collected == (0, [{"telegram_other": 1}])
+    def collected(command, *options):
+        status, (report,) = run(command, "--input", "--store", *options)
+        assert (status, report["failures"]) == (0, {})
+        return report["raw_rows"]
+
+    assert collected("collect-vacancies") == {"headhunter": 1}
+    assert collected("collect-feeds", "--dates", "2025-01-01") == {"feed": 1}
+    posts = collected("collect-channels", "--keywords", "Go", "--limit", "5")
+    assert posts == {"telegram_other": 1}
 
     assert run("replay", "--input", "--store", "--warehouse")[0] == 1
     run("create-warehouse", "--warehouse")
@@ -86,7 +91,7 @@ def test_an_existing_warehouse_is_moved_in_and_maintained(run):
 
 def test_input_is_transformed_quarantined_and_queried(spark, tmp_path, run):
     _, (report,) = run("transform", "--input", "--store")
-    assert (report["rejected_rows"], report["duplicates_removed"], report["clean_rows"]) == (1, 1, 1)
+    assert report["rejected_rows"] == report["duplicates_removed"] == report["clean_rows"] == 1
     assert run("quarantine", "--input", "--store") == (0, [{"raw_postings": 1, "search_pages": 1}])
     assert len(run("query", "role_categories", "--input")[1]) == 3
     assert run("query", "role_categories", "--input", "--output") == (0, [])

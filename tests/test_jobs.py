@@ -1,5 +1,6 @@
 """Batch jobs under reruns, stops and failing sources. Messages and corrupt files are made up."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -8,8 +9,9 @@ from pyspark.errors import AnalysisException
 from tests.builders import detail, job, message, page, posting, rate_document, staged
 from tests.support import Stop, day, moment, stopping_at, table, tuples, write_tables
 from vacanta.jobs import etl, inspection, load
-from vacanta.jobs.collect import Landing
+from vacanta.jobs.collect import collect
 from vacanta.jobs.reporting import write_daily_reports
+from vacanta.sources.landing import Landing
 from vacanta.storage.archive import CleanArchive, RawArchive
 from vacanta.storage.table import Version
 from vacanta.storage.warehouse import Warehouse, WarehouseUnusableError
@@ -40,7 +42,8 @@ def landing(spark, tmp_path):
 
 
 def run_daily(landing, store, warehouse, run_dates=None):
-    return etl.run_daily(landing.daily_sources(), landing.rates(), store, warehouse, run_dates)
+    runs = replace(landing, run_dates=run_dates)
+    return etl.run_daily(runs.daily_sources(), runs.rates(), store, warehouse)
 
 
 def loaded(warehouse):
@@ -78,6 +81,16 @@ def test_a_corrupt_source_does_not_stop_the_other(landing, store, warehouse):
     assert (report["raw_rows"], report["inserted_rows"]) == ({"telegram": 3}, 2)
 
 
+def test_one_channels_corrupt_file_spares_the_other_channels(spark, tmp_path, store):
+    folder = tmp_path / "channel_messages.parquet"
+    table(spark, "channel_messages", [message(1, "ETL developer")]).write.parquet(str(folder))
+    (folder / "other_channel.parquet").write_text("not a Parquet file")
+
+    collected = collect("channels", Landing(spark, str(tmp_path)).channels, store)
+    assert "other_channel.parquet" in collected.failures["channels"]
+    assert tuples(store.raw.read(), "external_id") == [("tg_jobs_1",)]
+
+
 def test_the_board_alone_is_enough(spark, tmp_path, store, warehouse):
     item = {"id": "1", "salary": {"to": 900, "currency": "KZT"}}
     landing = Landing(spark, write_tables(tmp_path / "board", search_pages=[page(1, 0, [item])]))
@@ -85,7 +98,7 @@ def test_the_board_alone_is_enough(spark, tmp_path, store, warehouse):
     assert loaded(warehouse) == [("hh_1", day(1), 2.0)]
 
 
-def test_nothing_is_written_without_a_warehouse_or_without_records(spark, landing, store, warehouse):
+def test_nothing_is_written_without_a_warehouse_or_records(spark, landing, store, warehouse):
     with pytest.raises(WarehouseUnusableError):
         run_daily(landing, store, Warehouse(spark, f"{landing.path}/absent"))
     assert run_daily(landing, store, warehouse, [day(9)]).report()["raw_rows"] == {}

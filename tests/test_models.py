@@ -77,7 +77,8 @@ def test_later_salaries_change_no_prediction(spark, odd_dir):
     jobs = read_table(spark, odd_dir, "warehouse_jobs")
     changed = replaced_from_split(jobs, utc_day("collected_at"), "salary_usd_mid", 123.0)
     before, after = (
-        tuples(salary.salary_model(rows, SPLIT), "job_id", "predicted_usd") for rows in (jobs, changed)
+        tuples(salary.salary_model(rows, SPLIT), "job_id", "predicted_usd")
+        for rows in (jobs, changed)
     )
     assert before == after and len(before) == jobs.count()
     assert all(isfinite(estimate) and estimate > 0 for _, estimate in before)

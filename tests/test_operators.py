@@ -1,6 +1,7 @@
 """The general operators against brute force."""
 
 from collections import Counter
+from datetime import timedelta
 from itertools import combinations
 from random import Random
 
@@ -111,11 +112,12 @@ def test_every_set_with_a_similar_one_gets_a_true_partner(spark, threshold):
     def similarity(a, b):
         return len(sets[a] & sets[b]) / max(len(sets[a] | sets[b]), 1)
 
-    rows = frame(spark, [(*key, list(words)) for key, words in sets.items()], "group", "name", "words")
-    found = tuples(similar_partner(rows, threshold))
-    assert [row[:2] for row in found] == sorted(
-        a for a in sets if any(a != b and a[0] == b[0] and similarity(a, b) >= threshold for b in sets)
-    )
+    def has_partner(a):
+        return any(a != b and a[0] == b[0] and similarity(a, b) >= threshold for b in sets)
+
+    rows = [(*key, list(words)) for key, words in sets.items()]
+    found = tuples(similar_partner(frame(spark, rows, "group", "name", "words"), threshold))
+    assert [row[:2] for row in found] == sorted(filter(has_partner, sets))
     for group, name, partner, value in found:
         assert name != partner and value == similarity((group, name), (group, partner)) >= threshold
 
@@ -131,8 +133,8 @@ def test_range_max_agrees_with_a_range_join(spark, minutes):
     events = [(random.choice("ab"), instant(), value) for value in range(70)]
 
     def greatest(key, time):
-        near = (v for k, t, v in events if k == key and abs((t - time).total_seconds()) <= 60 * minutes)
-        return max(near, default=None)
+        reach = timedelta(minutes=minutes)
+        return max((v for k, t, v in events if k == key and abs(t - time) <= reach), default=None)
 
     found = with_range_max(
         frame(spark, probes, "k", "t"), frame(spark, events, "k", "t", "v"), "k", "t", "v", minutes
@@ -141,9 +143,9 @@ def test_range_max_agrees_with_a_range_join(spark, minutes):
 
 
 def test_most_frequent_settles_ties_by_code_point(spark):
-    items = ["b", "b", "😀", "￮", "a", None, None, None]
+    items = ["b", "b", "😀", "\uffee", "a", None, None, None]
     rows = frame(spark, [("g", item) for item in items], "key", "item")
-    assert tuples(most_frequent(rows, ["key"], "item", 3, "top")) == [("g", ["b", "a", "￮"])]
+    assert tuples(most_frequent(rows, ["key"], "item", 3, "top")) == [("g", ["b", "a", "\uffee"])]
 
 
 def test_calendar_gaps_are_filled(spark):

@@ -6,15 +6,19 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import physical_plan
+from tests.support import day, physical_plan
 from vacanta.operators.costly import spread_if_small, where_computed
 from vacanta.operators.joins import broadcast_if_small, lookup
 from vacanta.plans.transform import deduplicate
 from vacanta.queries import analytics, operations, postings
 from vacanta.session import overridden
+from vacanta.sources.landing import Landing
 from vacanta.sources.tables import read_table
 
-NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_AUTOMATIC_BROADCAST = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+}
 
 
 def scanned_columns(rows: DataFrame) -> set[str]:
@@ -67,6 +71,14 @@ def test_filters_reach_the_scan(spark, sample_dir):
     assert "StringStartsWith(object_key,logs/)" in logs
 
 
+def test_one_days_job_scans_only_that_days_landed_rows(spark, sample_dir):
+    landing = Landing(spark, sample_dir, [day(20)])
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        for source in (landing.board, landing.channels, landing.feeds):
+            scans = re.findall("FileScan.*", physical_plan(source()))
+            assert scans and all("EqualTo(run_date,2025-01-20)" in scan for scan in scans)
+
+
 def test_only_a_small_table_is_spread(spark):
     assert "Exchange" in physical_plan(spread_if_small(spark.range(10)))
     assert "Exchange" not in physical_plan(spread_if_small(spark.range(10**12)))

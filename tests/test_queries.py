@@ -1,6 +1,7 @@
 """Every query against its SQL statement, on realistic, awkward and empty tables."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -12,15 +13,34 @@ QUERIES = catalogue()
 EXACT = [name for name in QUERIES if has_statement(name)]
 
 
-@pytest.mark.parametrize("name", EXACT)
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
-def test_query_matches_its_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
+def check_query(spark, name, data_dir):
     result = QUERIES[name](spark, data_dir)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
     assert_matches_sql(result, name, data_dir)
 
 
+@pytest.fixture(scope="module")
+def checks(spark, request):
+    """The selected checks, run several at a time, since small queries leave most cores idle."""
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if "checks" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, tables): pool.submit(check_query, spark, name, request.getfixturevalue(tables))
+        for name, tables in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", EXACT)
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
+def test_query_matches_its_sql(checks, tables, name):
+    checks[name, tables].result()
+
+
 @pytest.mark.parametrize("name", sorted(set(QUERIES) - set(EXACT)))
 def test_estimates_and_models_give_no_rows_for_empty_tables(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []

@@ -13,7 +13,8 @@ from vacanta.sources.rates import RateTable, exchange_rates
 
 
 def parsed(spark, step, texts, *names):
-    messages = table(spark, "channel_messages", [message(at, text) for at, text in enumerate(texts)])
+    rows = [message(number, text) for number, text in enumerate(texts)]
+    messages = table(spark, "channel_messages", rows)
     return [row[1:] for row in tuples(step(messages), "message_id", *names)]
 
 
@@ -34,6 +35,9 @@ def test_a_search_stops_where_it_ends_or_fails(spark):
     assert tuples(board.search_items(pages), *board.ITEM_KEY) == [
         (1, 0, 0), (1, 1, 0), (2, 0, 0), (3, 0, 0), (4, 0, 0), (9, 0, 0), (9, 0, 1), (9, 0, 2),
     ]
+    assert [stop for _, stop in tuples(board.search_stops(pages), "search_id", "stop")] == [
+        *["complete"] * 3, "missing", "missing", "failed", "empty", "malformed", "complete",
+    ]
 
 
 def test_a_vacancy_takes_its_runs_last_successful_detail(spark):
@@ -83,7 +87,7 @@ def test_channels_keywords_and_links_are_settings(spark):
 def test_message_headers(spark):
     cases = {
         "🔥 Senior Data Engineer\nКомпания: ACME": ("Senior Data Engineer", "ACME", None),
-        "#job \r\n 📌#  🐍🐍🐍🐍🐍 Analyst  ": ("Analyst", None, None),
+        "#job \r\n 📌#  🐍🐍🐍🐍🐍\u2028Analyst  ": ("Analyst", None, None),
         "Company: Late\nКОМПАНИЯ:\n Early \r\n": ("Company: Late", "Early", None),
         "Remote или алматы, company: ": ("Remote или алматы, company:", None, "Алматы"),
         "работодатель " + "🐍" * 200: ("работодатель " + "🐍" * 107, "🐍" * 100, None),
@@ -95,7 +99,7 @@ def test_message_headers(spark):
 
 def test_message_salaries(spark):
     cases = {
-        "ЗП 800 000 - 1\xa0200 000 KZT": (800_000, 1_200_000, "KZT"),
+        "ЗП 800 000 - 1\xa0200\u202f000 KZT": (800_000, 1_200_000, "KZT"),
         "Salary $2000 - $4000 in ТЕНГЕ": (2000, 4000, "USD"),
         "от 500 000 тг": (500_000, None, "KZT"),
         "$900 or 1,500": (None, None, "USD"),

@@ -114,7 +114,8 @@ def test_the_clean_archive_replaces_only_the_days_written(spark, store):
 
 
 def test_the_quarantine_keeps_each_record_whole_and_once(spark, store):
-    for rows in ([posting(1, None, title="Lost")], [posting(1, None), posting(2, "b", source=None)]):
+    lost = posting(1, None, title="Lost")
+    for rows in ([lost], [lost, posting(2, "b", source=None)]):
         store.quarantine.add(rejected_postings(table(spark, "raw_postings", rows)))
     kept = tuples(store.quarantine.read(), "record_id", "reason", "record")
     assert [row[:2] for row in kept] == [("1", "no_external_id"), ("2", "no_source")]
@@ -127,7 +128,8 @@ def test_a_warehouse_that_was_never_created_is_unusable(spark, tmp_path):
 
 
 def test_importing_keeps_values_and_never_doubles_a_fingerprint(spark, warehouse):
-    jobs = table(spark, "warehouse_jobs", [job(7, created_at=moment(3)), job(9, fingerprint="key7")])
+    rows = [job(7, created_at=moment(3)), job(9, fingerprint="key7")]
+    jobs = table(spark, "warehouse_jobs", rows)
     assert warehouse.import_jobs(jobs).count() == 1
     warehouse.create()
     assert warehouse.import_jobs(jobs).count() == 0
@@ -136,7 +138,11 @@ def test_importing_keeps_values_and_never_doubles_a_fingerprint(spark, warehouse
 
 def test_inserting_conforms_stamps_and_numbers_new_rows(spark, warehouse):
     warehouse.import_jobs(table(spark, "warehouse_jobs", [job(7, title="Stored")]))
-    rows = [(2, "a", "new", "s", "Second"), (1, "a", "new", "s", "First"), (0, "b", "key7", "s", "")]
+    rows = [
+        (2, "a", "new", "board", "Second"),
+        (1, "a", "new", "board", "First"),
+        (0, "b", "key7", "board", "Changed"),
+    ]
     batch = frame(spark, rows, "extra", "external_id", "fingerprint", "source", "title")
 
     (inserted,) = warehouse.insert(batch, ["extra"]).collect()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import detail, job, message, page, posting
 from tests.support import assert_matches_sql, day, moment, stopping_at, table, tuples
-from vacanta.jobs.collect import Landing
+from vacanta.sources.landing import Landing
 from vacanta.sources.tables import read_table, stream_table, table_path
 from vacanta.storage.keyed_table import KeyedTable
 from vacanta.streaming.backfill import periods
@@ -60,8 +60,10 @@ def deliver(spark, tmp_path):
 def test_a_batch_delivered_again_after_a_stop_changes_nothing(
     spark, odd_dir, folder, deliver, query, job_type, tables, arrival_order
 ):
-    halves = [periods(read_table(spark, odd_dir, name), F.expr(arrival_order), 2) for name in tables]
-    first, second = (dict(zip(tables, half)) for half in zip(*halves))
+    first, second = {}, {}
+    for name in tables:
+        rows = read_table(spark, odd_dir, name).withColumn("arrival", F.expr(arrival_order))
+        first[name], second[name] = periods(rows, "arrival")
 
     deliver(job_type(spark, folder), **first)
     with stopping_at(job_type, "commit", after=True), pytest.raises(StreamingQueryException):
@@ -99,7 +101,10 @@ def test_a_late_row_joins_two_spells(spark, folder, deliver):
     deliver(spells, raw_postings=seen(2, 8, 12))
     assert spells.result().count() == 3
     deliver(spells, raw_postings=seen(5, 1, 12))
-    assert tuples(spells.result()) == [("a", moment(1), moment(8), 4), ("a", moment(12), moment(12), 2)]
+    assert tuples(spells.result()) == [
+        ("a", moment(1), moment(8), 4),
+        ("a", moment(12), moment(12), 2),
+    ]
 
 
 def test_intake_takes_rows_seven_days_late_and_then_frees_their_day(spark, folder, deliver):
@@ -110,7 +115,8 @@ def test_intake_takes_rows_seven_days_late_and_then_frees_their_day(spark, folde
     deliver(counts, raw_postings=[collected(8, moment(8, hours=23)), collected(8, moment(99))])
     deliver(counts, raw_postings=[collected(8, moment(1)), collected(9, moment(1))])
     query = deliver(counts, raw_postings=[collected(30, moment(30))])
-    assert tuples(counts.result(), "collected_date", "raw_rows") == [(day(n), 1) for n in (1, 8, 30)]
+    counted = tuples(counts.result(), "collected_date", "raw_rows")
+    assert counted == [(day(1), 1), (day(8), 1), (day(30), 1)]
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
@@ -160,7 +166,8 @@ def test_ingest_resumes_and_ignores_a_redelivered_run(spark, empty_dir, folder,
     with stopping_at(Ingest, "commit", after=True), pytest.raises(StreamingQueryException):
         ingest.catch_up(store.raw.stream())
 
-    store.raw.append(run.union(table(spark, "raw_postings", [posting(3, "b", 2), posting(4, "a", 2)])))
+    next_run = table(spark, "raw_postings", [posting(3, "b", 2), posting(4, "a", 2)])
+    store.raw.append(run.union(next_run))
     ingest.catch_up(store.raw.stream())
     assert tuples(ingest.result(), "external_id", "loaded_on") == [("a", day(1)), ("b", day(2))]
     assert store.quarantine.read().count() == 1

@@ -3,7 +3,6 @@
 import re
 from random import Random
 
-import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.support import check_cases, evaluate
@@ -22,7 +21,7 @@ def test_white_space_is_what_python_splits_on():
 
 
 def test_tidy_and_trim_agree_with_python(spark):
-    texts = jumbled([*text.WHITE_SPACE, *"    aя🔥​᠎﻿" * 3])
+    texts = jumbled([*text.WHITE_SPACE, *"    aя🔥\u200b\u180e\ufeff" * 3])
     assert evaluate(spark, text.tidy(F.col("t")), t=texts) == [" ".join(t.split()) for t in texts]
     assert evaluate(spark, text.trim(F.col("t")), t=texts) == [t.strip() for t in texts]
 
@@ -98,7 +97,7 @@ def test_role_category(spark):
 
 
 def test_skill_lists(spark):
-    lists = pa.array([["TensorFlow 2", "scikit learn", "R", None, " Py\n", "python", "ms  sql"], None])
+    lists = [["TensorFlow 2", "scikit learn", "R", None, " Py\n", "python", "ms  sql"], None]
     assert evaluate(spark, canonical_skills(F.col("skills")), skills=lists) == [
         ["tensorflow", "scikit-learn", "python", "ms  sql"],
         [],

@@ -4,10 +4,10 @@ import pytest
 
 from tests.builders import posting
 from tests.support import assert_same_rows, moment, records, table, tuples
-from vacanta.jobs.collect import Landing
 from vacanta.plans.duplicates import duplicate_audit
 from vacanta.plans.transform import transform
 from vacanta.sources.feeds import from_records
+from vacanta.sources.landing import Landing
 from vacanta.sources.rates import RateTable
 from vacanta.sources.tables import read_table
 
@@ -43,7 +43,12 @@ def test_postings_from_python_are_cleaned_and_their_copies_dropped(spark, fallba
             "published_at": moment(2),
             "unknown field": True,
         },
-        {"source": "x", "external_id": "a3", "title": "SENIOR DATA ENGINEER", "company": "Acme Systems"},
+        {
+            "source": "feed",
+            "external_id": "a3",
+            "title": "SENIOR DATA ENGINEER",
+            "company": "Acme Systems",
+        },
     ]
     clean = transform(from_records(spark, collected, "manual", moment(3).date()), fallback_rates)
 

@@ -98,7 +98,8 @@ def test_fingerprint_keeps_case_and_writes_null_as_none(spark):
 
 def test_only_one_whole_json_value_is_well_formed(spark):
     objects = ["{}", ' {"a": [1]}\n', '{"a": 1, "a": 2}']
-    others = ['{"a": [1', '{"a": 1} x', "{}{}", "{},{}", "{}]", "{'a': 1}", "[{}]", "null", "", None]
+    malformed = ['{"a": [1', '{"a": 1} x', "{}{}", "{},{}", "{}]", "{'a': 1}", "", None]
+    others = [*malformed, "[{}]", "null"]
     cases = dict.fromkeys(objects, True) | dict.fromkeys(others, False)
     check_cases(spark, lambda body: documents.is_object(documents.parse_document(body)), cases)
 
@@ -108,5 +109,6 @@ def test_json_values_keep_their_types(spark):
         return lambda body: value_at(documents.parse_document(body))
 
     nothing = dict.fromkeys(["true", "null", "[1]", "{}"])
-    check_cases(spark, read(documents.number_at), {"12": 12.0, "1.5e3": 1500.0, '"12"': None} | nothing)
+    numbers = {"12": 12.0, "1.5e3": 1500.0, '"12"': None}
+    check_cases(spark, read(documents.number_at), numbers | nothing)
     check_cases(spark, read(documents.string_at), {"12": None, r'"я\n"': "я\n"} | nothing)

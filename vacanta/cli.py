@@ -14,14 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacanta.jobs import etl, inspection, load, reporting
-from vacanta.jobs.collect import Landing, Source, collect, count_by
+from vacanta.jobs.collect import Source, collect, count_by
+from vacanta.operators.costly import spread_if_small
 from vacanta.plans.objects import archive_gaps
 from vacanta.plans.quality import warehouse_quality
 from vacanta.queries import catalogue
 from vacanta.session import local_settings, start_session
 from vacanta.sources.channels import DEFAULT_SETTINGS, ChannelSettings
+from vacanta.sources.landing import Landing
 from vacanta.sources.objects import list_objects, with_plain_folders
-from vacanta.sources.tables import read_for_parsing, read_table, stream_table
+from vacanta.sources.tables import read_table, stream_table
 from vacanta.storage.store import Store
 from vacanta.storage.warehouse import Warehouse
 from vacanta.streaming.channel_posts import ChannelPosts
@@ -79,7 +81,9 @@ _parser.add_argument(
 _commands = _parser.add_subparsers(dest="command", required=True, metavar="command")
 
 
-def command(name: str, *required: str, optional: Sequence[str] = ()) -> Callable[[Handler], Handler]:
+def command(
+    name: str, *required: str, optional: Sequence[str] = ()
+) -> Callable[[Handler], Handler]:
     """Make a function a subcommand that takes the given ``OPTIONS``."""
 
     def register(handler: Handler) -> Handler:
@@ -124,36 +128,37 @@ def create_warehouse(spark: SparkSession, options: Namespace) -> None:
 )
 def daily(spark: SparkSession, options: Namespace) -> None:
     """Collect, archive, clean and load the landed runs."""
-    landing = Landing(spark, options.input, _channel_settings(options))
+    landing = Landing(spark, options.input, options.dates, _channel_settings(options))
     sources = landing.daily_sources() | ({"feeds": landing.feeds} if options.with_feeds else {})
     store, warehouse = Store(spark, options.store), Warehouse(spark, options.warehouse)
-    _print(etl.run_daily(sources, landing.rates(), store, warehouse, options.dates).report())
+    _print(etl.run_daily(sources, landing.rates(), store, warehouse).report())
 
 
 @command("collect-vacancies", "--input", "--store", optional=["--dates"])
 def collect_vacancies(spark: SparkSession, options: Namespace) -> None:
     """Archive the vacancy board's postings."""
-    _collect(spark, Landing(spark, options.input).board, options)
+    _collect(spark, "board", Landing(spark, options.input, options.dates).board, options)
 
 
 @command("collect-channels", "--input", "--store", optional=["--dates", *CHANNEL_OPTIONS])
 def collect_channels(spark: SparkSession, options: Namespace) -> None:
     """Archive the chat channels' relevant posts."""
-    _collect(spark, Landing(spark, options.input, _channel_settings(options)).channels, options)
+    landing = Landing(spark, options.input, options.dates, _channel_settings(options))
+    _collect(spark, "channels", landing.channels, options)
 
 
 @command("collect-feeds", "--input", "--store", optional=["--dates"])
 def collect_feeds(spark: SparkSession, options: Namespace) -> None:
     """Archive the postings in the added collectors' files."""
-    _collect(spark, Landing(spark, options.input).feeds, options)
+    _collect(spark, "feeds", Landing(spark, options.input, options.dates).feeds, options)
 
 
 @command("transform", "--input", "--store", optional=["--dates"])
 def transform(spark: SparkSession, options: Namespace) -> None:
     """Clean the input's raw_postings into the clean archive."""
-    raw = etl.of_runs(read_for_parsing(spark, options.input, "raw_postings"), options.dates)
-    rates = Landing(spark, options.input).rates()
-    _print(etl.clean_runs(raw, rates, Store(spark, options.store)).report())
+    landing = Landing(spark, options.input, options.dates)
+    raw = spread_if_small(landing.table("raw_postings"))
+    _print(etl.clean_runs(raw, landing.rates(), Store(spark, options.store)).report())
 
 
 @command("replay", "--input", "--store", "--warehouse", optional=["--day"])
@@ -167,14 +172,14 @@ def replay(spark: SparkSession, options: Namespace) -> None:
 @command("load", "--input", "--warehouse", optional=["--dates"])
 def load_staged(spark: SparkSession, options: Namespace) -> None:
     """Insert the unseen jobs of the input's staged_jobs, batch by batch."""
-    staged = etl.of_runs(read_table(spark, options.input, "staged_jobs"), options.dates)
+    staged = Landing(spark, options.input, options.dates).table("staged_jobs")
     _print_rows(load.load_batches(staged, Warehouse(spark, options.warehouse)).orderBy("run_date"))
 
 
 @command("merge", "--input", "--store", "--warehouse", optional=["--dates"])
 def merge(spark: SparkSession, options: Namespace) -> None:
     """Insert unseen staged jobs, and take over the changed salaries of known ones."""
-    staged = etl.of_runs(read_table(spark, options.input, "staged_jobs"), options.dates)
+    staged = Landing(spark, options.input, options.dates).table("staged_jobs")
     quarantine = Store(spark, options.store).quarantine
     changes = load.merge_salaries(staged, Warehouse(spark, options.warehouse), quarantine)
     _print(count_by(changes, "outcome"))
@@ -200,11 +205,11 @@ def report(spark: SparkSession, options: Namespace) -> None:
     _print({"reports": written.count()})
 
 
-@command("quarantine", "--input", "--store")
+@command("quarantine", "--input", "--store", optional=["--dates"])
 def quarantine(spark: SparkSession, options: Namespace) -> None:
     """Set aside the failed, malformed and unidentifiable input records."""
-    rejects = reporting.quarantine_landing(spark, options.input, Store(spark, options.store))
-    _print(count_by(rejects, "origin"))
+    landing = Landing(spark, options.input, options.dates)
+    _print(count_by(reporting.quarantine_landing(landing, Store(spark, options.store)), "origin"))
 
 
 @command("verify", "--warehouse", optional=["--store", "--as-of"])
@@ -279,9 +284,9 @@ def _channel_settings(options: Namespace) -> ChannelSettings:
     return ChannelSettings(options.channels, options.keywords, options.limit, options.link_base)
 
 
-def _collect(spark: SparkSession, source: Source, options: Namespace) -> None:
-    postings = collect(lambda: etl.of_runs(source(), options.dates), Store(spark, options.store))
-    _print(count_by(postings, "source"))
+def _collect(spark: SparkSession, name: str, source: Source, options: Namespace) -> None:
+    collected = collect(name, source, Store(spark, options.store))
+    _print({"raw_rows": count_by(collected.postings, "source"), "failures": collected.failures})
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:

@@ -1,90 +1,77 @@
 """Collect raw postings from landed data, and archive them.
 
-A source is a function without arguments that returns raw postings with ``collector`` and
-``run_date``, and with a ``position`` or ``seq`` that orders them. To add one, write such a
-function and pass it to ``collect`` or to the daily job.
+To add a source, write a function of the ``Source`` form and pass it to ``collect`` or to the
+daily job.
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from vacanta.sources.board import board_postings
-from vacanta.sources.channels import DEFAULT_SETTINGS, ChannelSettings, channel_postings
-from vacanta.sources.feeds import feed_postings
-from vacanta.sources.rates import RateTable
-from vacanta.sources.tables import read_for_parsing, read_optional_table, read_table
+from vacanta.schemas import no_rows
+from vacanta.sources import Source
+from vacanta.storage.archive import ARCHIVED_POSTING
 from vacanta.storage.scratch import materialize
 from vacanta.storage.store import Store
-from vacanta.vocabulary import BOARD_COLLECTOR, CHANNEL_COLLECTOR
 
 log = logging.getLogger(__name__)
 
-Source = Callable[[], DataFrame]
-
 CONCURRENT_SOURCES = 4
 
 
 @dataclass(frozen=True)
-class Landing:
-    """The folder where fetched responses, messages and files land. Its methods are sources."""
-
-    spark: SparkSession
-    path: str
-    channel_settings: ChannelSettings = DEFAULT_SETTINGS
-
-    def board(self) -> DataFrame:
-        return board_postings(
-            read_for_parsing(self.spark, self.path, "search_pages"),
-            read_optional_table(self.spark, self.path, "vacancy_details"),
-        )
-
-    def channels(self) -> DataFrame:
-        messages = read_for_parsing(self.spark, self.path, "channel_messages")
-        return channel_postings(messages, self.channel_settings)
+class Collected:
+    """The postings that could be read, and the error of each source that failed in any part."""
 
-    def feeds(self) -> DataFrame:
-        return feed_postings(read_table(self.spark, self.path, "feed_files"))
+    postings: DataFrame
+    failures: Mapping[str, str]
 
-    def daily_sources(self) -> dict[str, Source]:
-        """The sources that the daily job reads unless told otherwise."""
-        return {BOARD_COLLECTOR: self.board, CHANNEL_COLLECTOR: self.channels}
 
-    def rates(self) -> RateTable:
-        """The exchange rates landed so far; the fallback rates if there are none."""
-        return RateTable(read_optional_table(self.spark, self.path, "rate_documents"))
+def collect(name: str, source: Source, store: Store) -> Collected:
+    """Read one source and add its postings to the raw archive. Fails if all of it fails."""
+    collected = read_sources(store.raw.spark, {name: source})
+    if collected.failures and collected.postings.isEmpty():
+        raise RuntimeError(f"nothing of {name} could be read: {collected.failures[name]}")
+    store.raw.append(collected.postings)
+    return collected
 
 
-def collect(source: Source, store: Store) -> DataFrame:
-    """Read one source, add its postings to the raw archive, and return them."""
-    postings = materialize(source(), "collected")
-    store.raw.append(postings)
-    return postings
+def read_sources(spark: SparkSession, sources: Mapping[str, Source]) -> Collected:
+    """Read sources with equal columns side by side, so that none can stop another.
 
-
-def read_each(sources: Mapping[str, Source]) -> tuple[list[DataFrame], dict[str, str]]:
-    """The postings of the sources that could be read, and the error of each that could not.
-
-    Spark is lazy, so a broken file would otherwise surface later, in a step shared with the
-    other sources. Each source is therefore read to its end here, side by side with the others.
+    Spark is lazy, and a broken file would otherwise surface later, in a step shared by all
+    sources. Each is therefore read to its end here. One that fails is reported, and read once
+    more without its unreadable files, so that one channel's bad file spares the other channels.
     """
-
+    postings, errors = _read_to_end(spark, sources, skip_unreadable=False)
+    for name, error in errors.items():
+        log.error("source %s failed; going on with what can be read", name, exc_info=error)
+    failed = {name: sources[name] for name in errors}
+    salvaged, _ = _read_to_end(spark, failed, skip_unreadable=True)
+    return Collected(
+        reduce(DataFrame.unionByName, postings + salvaged or [no_rows(spark, ARCHIVED_POSTING)]),
+        {name: " ".join(str(error).splitlines()[:2]) for name, error in errors.items()},
+    )
+
+
+def _read_to_end(
+    spark: SparkSession, sources: Mapping[str, Source], skip_unreadable: bool
+) -> tuple[list[DataFrame], dict[str, BaseException]]:
     def read(source: Source) -> DataFrame:
-        return materialize(source(), "collected")
+        return materialize(source(skip_unreadable=skip_unreadable), "collected")
 
     with ThreadPoolExecutor(CONCURRENT_SOURCES) as pool:
-        readings = {name: pool.submit(read, source) for name, source in sources.items()}
-    postings, failures = [], {}
-    for name, reading in readings.items():
-        if error := reading.exception():
-            log.error("source %s failed; going on without it", name, exc_info=error)
-            failures[name] = f"{type(error).__name__}: {' '.join(str(error).splitlines()[:2])}"
-        else:
-            postings.append(reading.result())
-    return postings, failures
+        readings = {
+            name: pool.submit(inheritable_thread_target(spark)(read), source)
+            for name, source in sources.items()
+        }
+    errors = {name: one.exception() for name, one in readings.items() if one.exception()}
+    return [one.result() for name, one in readings.items() if name not in errors], errors
 
 
 def count_by(rows: DataFrame, name: str) -> dict[str, int]:

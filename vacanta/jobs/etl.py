@@ -4,15 +4,15 @@ However many runs a job covers, it handles them in one pass and one warehouse co
 them can be stopped anywhere and started again without losing or doubling a job.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacanta.jobs.collect import Source, count_by, read_each
+from vacanta.jobs.collect import Source, count_by, read_sources
 from vacanta.operators.ranking import Columns
 from vacanta.plans.quality import rejected_postings
 from vacanta.plans.transform import identifiable, transform
@@ -38,7 +38,7 @@ class Outcome:
         return cls(*[no_rows(spark, schema) for schema in schemas])
 
     def report(self) -> dict:
-        """The row count of each stage. It is taken from the written files, so retries don't count."""
+        """Each stage's row count, from the written files so that retried tasks count once."""
         raw_rows = count_by(self.raw, "collector")
         usable_rows, clean_rows = identifiable(self.raw).count(), self.clean.count()
         return {
@@ -51,12 +51,9 @@ class Outcome:
         }
 
 
-def of_runs(rows: DataFrame, run_dates: Sequence[date] | None) -> DataFrame:
-    """The rows of the given runs, or all rows for ``None``."""
-    return rows if run_dates is None else rows.where(F.col("run_date").isin(*run_dates))
-
-
-def clean_runs(raw: DataFrame, rates: RateTable, store: Store, order: Columns = ("seq",)) -> Outcome:
+def clean_runs(
+    raw: DataFrame, rates: RateTable, store: Store, order: Columns = ("seq",)
+) -> Outcome:
     """Quarantine unusable rows, transform the rest, and replace their days in the clean archive."""
     nothing = Outcome.empty(raw.sparkSession)
     run_dates = raw.agg(F.collect_set("run_date")).first()[0]
@@ -68,24 +65,20 @@ def clean_runs(raw: DataFrame, rates: RateTable, store: Store, order: Columns =
 
 
 def run_daily(
-    sources: Mapping[str, Source],
-    rates: RateTable,
-    store: Store,
-    warehouse: Warehouse,
-    run_dates: Sequence[date] | None = None,
+    sources: Mapping[str, Source], rates: RateTable, store: Store, warehouse: Warehouse
 ) -> Outcome:
-    """Collect, archive, clean and load the given runs, or all that have landed.
+    """Collect, archive, clean and load all runs that the sources deliver.
 
     A failing source is reported and does not stop the others. Within a run, collectors count in
     the order of their names, so the board's copy of a job wins over a channel's.
     """
 
-    def read(source: Source) -> DataFrame:
-        return as_archived(of_runs(source(), run_dates))
+    def unified(source: Source) -> Source:
+        return lambda **options: as_archived(source(**options))
 
     warehouse.check()
-    collected, failures = read_each({name: partial(read, one) for name, one in sources.items()})
-    raw = reduce(DataFrame.unionByName, collected, no_rows(warehouse.spark, ARCHIVED_POSTING))
+    collected = read_sources(warehouse.spark, {name: unified(one) for name, one in sources.items()})
+    raw, failures = collected.postings, collected.failures
     if raw.isEmpty():
         return replace(Outcome.empty(warehouse.spark), failures=failures)
     store.raw.append(raw)
@@ -93,7 +86,9 @@ def run_daily(
     return Outcome(raw, clean, warehouse.insert(clean, ["run_date", *RUN_ORDER]), failures)
 
 
-def replay(rates: RateTable, store: Store, warehouse: Warehouse, day: date | None = None) -> Outcome:
+def replay(
+    rates: RateTable, store: Store, warehouse: Warehouse, day: date | None = None
+) -> Outcome:
     """Clean the whole raw archive as one batch, and load what the warehouse lacks.
 
     The batch is priced and filed under ``day``, by default the archive's last. Each posting and
@@ -101,15 +96,15 @@ def replay(rates: RateTable, store: Store, warehouse: Warehouse, day: date | Non
     """
     warehouse.check()
     archives = {name: partial(store.raw.read, name) for name in store.raw.collectors()}
-    collected, failures = read_each(archives)
-    if all(postings.isEmpty() for postings in collected):
+    collected = read_sources(warehouse.spark, archives)
+    raw, failures = collected.postings, collected.failures
+    if raw.isEmpty():
         return replace(Outcome.empty(warehouse.spark), failures=failures)
 
-    raw = reduce(DataFrame.unionByName, collected)
     day = day or raw.agg(F.max("run_date")).first()[0]
     store.quarantine.add(rejected_postings(raw))
     batch = raw.withColumns({"archived_on": F.col("run_date"), "run_date": F.lit(day)})
     order = ("collector", "archived_on", "seq", "position")
     store.processed.replace_days(transform(batch, rates, order))
     clean = store.processed.read([day])
-    return Outcome(raw, clean, warehouse.insert(clean, RUN_ORDER), failures)
+    return Outcome(raw, clean, warehouse.insert(clean, ["collector", "seq", "position"]), failures)

@@ -24,9 +24,9 @@ _KEY_LISTS = {
 
 def run_select(jobs: DataFrame, statement: str) -> DataFrame:
     """Answer a SELECT over the table ``jobs``. A faulty statement raises an error."""
-    jobs.createOrReplaceTempView("jobs")
+    query = statement.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
     # Only a query can stand in parentheses, so Spark refuses anything that would change data.
-    return jobs.sparkSession.sql(f"({statement.strip().rstrip(';')}\n)")
+    return jobs.sparkSession.sql(f"WITH jobs AS (SELECT * FROM {{rows}}) ({query}\n)", rows=jobs)
 
 
 def latest_jobs(jobs: DataFrame, count: int = SAMPLE_SIZE) -> DataFrame:

@@ -2,14 +2,15 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacanta.functions.dates import utc_day
 from vacanta.plans.market import daily_summaries
 from vacanta.plans.quality import rejected_postings, rejected_responses
-from vacanta.sources.tables import read_optional_table
+from vacanta.sources.landing import Landing
 from vacanta.storage.store import Store
 
 
@@ -25,12 +26,9 @@ def write_daily_reports(
     return written if days is None else written.where(F.col("report_date").isin(*days))
 
 
-def quarantine_landing(spark: SparkSession, landing: str, store: Store) -> DataFrame:
+def quarantine_landing(landing: Landing, store: Store) -> DataFrame:
     """Set aside every failed, malformed or unidentifiable landed record; return the quarantine."""
-
-    def landed(name: str) -> DataFrame:
-        return read_optional_table(spark, landing, name)
-
+    landed = partial(landing.table, optional=True)
     responses = rejected_responses(
         landed("search_pages"),
         landed("vacancy_details"),

@@ -14,6 +14,8 @@ BASELINE_DAYS = 28
 HALF_LIFE_WEEKS = 26
 # A slope is trusted by half once the weeks behind it are this spread out (their variance).
 SLOPE_DAMPING = 10.0
+# Further digits would only show the order in which Spark happened to add up the weeks.
+DECIMALS = 6
 
 
 def demand_forecast(jobs: DataFrame, start: date, days: int = 28) -> DataFrame:
@@ -46,7 +48,7 @@ def demand_forecast(jobs: DataFrame, start: date, days: int = 28) -> DataFrame:
             F.date_add(F.lit(start), offset).alias("forecast_date"),
             F.coalesce("count", F.lit(0)).alias("actual_jobs"),
             "baseline_jobs",
-            (weekly_jobs * F.get("shares", "weekday")).alias("forecast_jobs"),
+            F.round(weekly_jobs * F.get("shares", "weekday"), DECIMALS).alias("forecast_jobs"),
         )
     )
 

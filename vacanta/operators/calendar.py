@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 def with_every_day(daily: DataFrame, day: str) -> DataFrame:
     """Add a row of nulls for each day that is missing between the first and the last."""
-    days = daily.agg(F.sequence(F.min(day), F.max(day)).alias(day)).select(F.explode(day).alias(day))
-    return days.join(daily, day, "left")
+    days = daily.agg(F.sequence(F.min(day), F.max(day)).alias(day))
+    return days.select(F.explode(day).alias(day)).join(daily, day, "left")
 
 
 def carry_forward(daily: DataFrame, keys: Sequence[str], day: str, covered_day: str) -> DataFrame:

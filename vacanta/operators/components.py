@@ -6,10 +6,10 @@ included, by a constant factor, so there are O(log n) iterations and the total w
 in the edges (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacanta.operators.joins import lookup
+from vacanta.operators.joins import lookup, precomputed
 from vacanta.storage.scratch import materialize
 
 
@@ -23,8 +23,8 @@ def link_by_key(keyed: DataFrame, node: str, key: str) -> DataFrame:
         .agg(F.min(node).alias("a"), F.max(node).alias("_highest"))
         .where(F.col("a") != F.col("_highest"))
     )
-    spokes = lookup(keyed, hubs, [key], "inner").select("a", F.col(node).alias("b"))
-    return spokes.where(F.col("a") != F.col("b")).distinct()
+    spokes = lookup(keyed, precomputed(hubs.drop("_highest"), "hubs"), [key], "inner")
+    return spokes.select("a", F.col(node).alias("b")).where(F.col("a") != F.col("b")).distinct()
 
 
 def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
@@ -51,17 +51,15 @@ def _component_labels(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(name: str) -> Column:
-        # The first iteration goes by value, which folds each hub's spokes into it at once.
-        shuffled = F.xxhash64(F.lit(seed), name) if seed else F.lit(0)
-        return F.struct(shuffled.alias("hash"), F.col(name).alias("node"))
-
-    ends = F.array(
-        F.struct(F.col("a").alias("node"), F.col("b").alias("neighbour")),
-        F.struct(F.col("b").alias("node"), F.col("a").alias("neighbour")),
+    # The first iteration goes by value, which folds each hub's spokes into it at once.
+    priority = F.xxhash64(F.lit(seed), "candidate") if seed else "candidate"
+    either_end = F.explode(F.array("a", "b"))
+    return (
+        edges.withColumn("node", either_end)
+        .withColumn("candidate", either_end)
+        .groupBy("node")
+        .agg(F.min_by("candidate", priority).alias("leader"))
     )
-    best = F.least(F.min(priority("neighbour")), priority("node"))
-    return edges.select(F.inline(ends)).groupBy("node").agg(best["node"].alias("leader"))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -6,11 +6,16 @@ from pyspark.sql import functions as F
 _SMALLEST_SPLIT_BYTES = 4 * 1024**2
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The planner's idea of a stored table's size, from its files. No row is read."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread_if_small(table: DataFrame) -> DataFrame:
-    """Deal out a table that is too small to give every core a split. A larger one is not shuffled."""
+    """Deal out a table too small to give every core a split. A larger one is not shuffled."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return table.repartition(cores) if size < cores * _SMALLEST_SPLIT_BYTES else table
+    is_small = estimated_bytes(table) < cores * _SMALLEST_SPLIT_BYTES
+    return table.repartition(cores) if is_small else table
 
 
 def where_computed(rows: DataFrame, condition: Column) -> DataFrame:

@@ -19,15 +19,14 @@ def top_per(
     rows: DataFrame, keys: Columns, order: Columns, k: int, place: str = "place"
 ) -> DataFrame:
     """The first ``k`` rows of each group by ``order``, numbered from 1 in the column ``place``."""
-    map_side_limit = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
-    if k > map_side_limit:
+    if k > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         # Spark does not cut early for so large a k, so salted shares of each group go first.
         salt = F.pmod(F.xxhash64(F.to_json(F.struct("*"))), F.lit(_SALTS))
-        rows = _numbered_up_to(rows, [*keys, salt], order, k, place).drop(place)
-    return _numbered_up_to(rows, keys, order, k, place)
+        rows = _numbered(rows, [*keys, salt], order, k, place).drop(place)
+    return _numbered(rows, keys, order, k, place)
 
 
-def _numbered_up_to(rows: DataFrame, keys: Columns, order: Columns, k: int, place: str) -> DataFrame:
+def _numbered(rows: DataFrame, keys: Columns, order: Columns, k: int, place: str) -> DataFrame:
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(place, number).where(F.col(place) <= k)
 
@@ -38,7 +37,7 @@ def first_per(rows: DataFrame, keys: Columns, order: Columns) -> DataFrame:
 
 
 def most_frequent(rows: DataFrame, keys: Sequence[str], item: str, k: int, name: str) -> DataFrame:
-    """Per group, its ``k`` most frequent non-null items as the list ``name``, ties to the lowest."""
+    """Each group's ``k`` most frequent non-null items as the list ``name``; ties by value."""
     counts = rows.where(F.isnotnull(item)).groupBy(*keys, item).count()
     leaders = top_per(counts, keys, [F.desc("count"), item], k)
     in_order = F.sort_array(F.collect_list(F.struct("place", item)))

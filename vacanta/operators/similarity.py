@@ -102,8 +102,9 @@ def _best_partners(seekers: DataFrame, offers: DataFrame, threshold: float) -> D
     )
     shared = F.size(F.array_intersect("words", "partner_words"))
     similarity = shared / (F.col("size") + F.size("partner_words") - shared)
+    # Both sides are many times larger than the planner believes, so neither may be broadcast.
     matches = (
-        lookup(seekers, partners, ["group", "signature"], "inner")
+        lookup(seekers, partners.hint("merge"), ["group", "signature"], "inner")
         .select("group", "name", "partner", similarity.alias("similarity"))
         .where((F.col("name") != F.col("partner")) & (F.col("similarity") >= threshold))
     )

@@ -9,10 +9,9 @@ from vacanta.functions.money import usable_salary
 from vacanta.functions.skills import or_empty
 from vacanta.functions.text import words
 from vacanta.operators.components import link_by_key, with_component
-from vacanta.operators.costly import spread_if_small
 from vacanta.operators.joins import lookup
 from vacanta.operators.quantiles import exact_quantiles
-from vacanta.operators.ranking import most_frequent, top_per
+from vacanta.operators.ranking import first_per, most_frequent, top_per
 from vacanta.plans.skills import skill_mentions
 from vacanta.storage.scratch import materialize
 from vacanta.vocabulary import LEGAL_FORMS
@@ -87,35 +86,40 @@ def employer_aliases(jobs: DataFrame) -> DataFrame:
     Spellings are linked if they agree once case, punctuation and legal forms are set aside, or
     then differ by one character. A group is everything that chains of links connect.
     """
+    names = F.filter(words(F.col("company")), lambda word: ~word.isin(*LEGAL_FORMS))
     spellings = materialize(
-        jobs.where(F.isnotnull("company")).groupBy("company").agg(F.count("*").alias("jobs")),
+        jobs.where(F.isnotnull("company"))
+        .groupBy("company")
+        .agg(F.count("*").alias("jobs"))
+        .withColumns({"core": F.array_join(names, " "), "number": F.monotonically_increasing_id()}),
         "spellings",
     )
-    names = F.filter(words(F.col("company")), lambda word: ~word.isin(*LEGAL_FORMS))
-    cores = spread_if_small(spellings).withColumn("core", F.array_join(names, " "))
-    keyed = cores.select("company", F.explode(_typo_patterns(F.col("core"))).alias("pattern"))
-    links = link_by_key(keyed, "company", "pattern")
-    members = materialize(with_component(spellings, "company", links), "spelling-groups")
+    named = spellings.where(F.col("core") != "")
+    is_long = F.length("core") >= MIN_LENGTH_FOR_TYPOS
+    long_cores = first_per(named.where(is_long), ["core"], ["number"])
+    same_core = named.select("number", _digest(F.col("core")))
+    links = link_by_key(same_core.union(_typo_patterns(long_cores)), "number", "digest")
+    members = materialize(with_component(spellings, "number", links), "spelling-groups")
     groups = members.groupBy("component").agg(
         F.min(F.struct(-F.col("jobs"), "company"))["company"].alias("canonical"),
         F.sum("jobs").alias("group_jobs"),
     )
-    return lookup(members, groups, ["component"]).drop("component")
+    return lookup(members, groups, ["component"]).drop("number", "core", "component")
 
 
-def _typo_patterns(core: Column) -> Column:
-    """Digests that two non-empty names share exactly if they are equal or one edit apart.
+def _typo_patterns(cores: DataFrame) -> DataFrame:
+    """(number, digest) of the patterns that two different cores share if they are one edit apart.
 
-    A wildcard replaces each character in turn and is inserted at each gap. Names that differ by
-    a replacement meet in the first kind; a name meets its longer twin's first kind in its second.
+    A wildcard replaces each character in turn and is inserted at each gap. Cores that differ by
+    a replacement meet in the first kind; a core meets its longer twin's first kind in its second.
     """
+    step = F.col("step")
+    kept = F.shiftright(step, 1)
+    before, after = F.left("core", kept), F.substr("core", kept + step % 2 + 1)
+    steps = F.explode(F.sequence(F.lit(0), 2 * F.length("core")))
+    return cores.withColumn("step", steps).select("number", _digest(before, after))
 
-    def pattern(step: Column) -> Column:
-        kept = F.shiftright(step, 1)
-        rest = F.substr(core, kept + step % 2 + 1)
-        return F.unhex(F.md5(F.concat(F.left(core, kept), F.lit("?"), rest)))
 
-    length = F.length(core)
-    patterns = F.transform(F.sequence(F.lit(0), 2 * length), pattern)
-    only_itself = F.array(core.cast("binary"))
-    return F.when(length >= MIN_LENGTH_FOR_TYPOS, patterns).when(length > 0, only_itself)
+def _digest(*parts: Column) -> Column:
+    """128 bits that stand for the parts; with 64, billions of patterns would collide."""
+    return F.struct(*[F.xxhash64(F.lit(seed), *parts) for seed in (1, 2)]).alias("digest")

@@ -87,6 +87,25 @@ def channel_yield(
     return funnel.withColumn("lost_to_limit", F.col("relevant") - F.col("collected"))
 
 
+def search_outcomes(pages: DataFrame) -> DataFrame:
+    """Per run and reason for stopping: its searches, the pages they read, and those left unread.
+
+    A search that stops for any reason but "complete" may have lost vacancies without an error.
+    """
+    landed = pages.where(F.col("page") >= 0).groupBy("search_id").agg(
+        F.min("run_date").alias("run_date"), F.count_distinct("page").alias("pages_landed")
+    )
+    return (
+        landed.join(board.search_stops(pages), "search_id")
+        .groupBy("run_date", "stop")
+        .agg(
+            F.count("*").alias("searches"),
+            F.sum("pages_read").alias("pages_read"),
+            F.sum(F.col("pages_landed") - F.col("pages_read")).alias("pages_unread"),
+        )
+    )
+
+
 def search_phrase_yield(pages: DataFrame) -> DataFrame:
     """Per phrase: searches, hits, vacancies, those found by it alone, and those about data."""
     role = labels.role_category(F.col("title"))

@@ -67,7 +67,7 @@ def log_retention(
 
 
 def archive_gaps(objects: DataFrame) -> DataFrame:
-    """Per calendar day: its raw, cleaned and report objects, and the first stage that is missing."""
+    """Per calendar day: its raw, cleaned and report objects, and the first missing stage."""
     dates = {name: F.regexp_extract("object_key", key, 1) for name, key in _STAGE_KEYS.items()}
     day = F.translate(F.concat(*dates), "/", "-").try_cast("date")
     daily = (

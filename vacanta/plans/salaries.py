@@ -1,6 +1,6 @@
 """Pay in the warehouse: other currencies, other rates, ranges and doubtful values."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacanta.functions import money
@@ -9,11 +9,11 @@ from vacanta.functions.labels import or_unknown
 from vacanta.operators.calendar import carry_forward
 from vacanta.operators.joins import broadcast_if_small, lookup, precomputed
 from vacanta.operators.quantiles import exact_quantiles
-from vacanta.plans.transform import with_usd_salaries
+from vacanta.plans.transform import with_run_rate, with_usd_salaries
 from vacanta.schemas import USD_SALARY_COLUMNS
 from vacanta.sources.rates import RateTable, daily_quotes
 from vacanta.storage.scratch import materialize
-from vacanta.vocabulary import FALLBACK_RATES
+from vacanta.vocabulary import FALLBACK_RATES, UNKNOWN
 
 PEERS = ("role_category", "seniority")
 
@@ -30,6 +30,31 @@ def salaries_kzt(jobs: DataFrame, rates: RateTable) -> DataFrame:
     )
 
 
+def unconverted_salaries(raw: DataFrame, rates: RateTable) -> DataFrame:
+    """Per currency code, the stated salaries that get no USD value for want of a rate.
+
+    A code that fails on every day needs an alias; one that fails on some had gaps in its rates.
+    """
+    lacks_rate = F.isnull("per_usd")
+    day_lacking = F.when(lacks_rate, F.col("run_date"))
+    code = F.nullif(money.currency_code(F.col("salary_currency")), F.lit(""))
+    return (
+        with_run_rate(raw.where(_states_salary()), rates)
+        .groupBy(F.coalesce(code, F.lit(UNKNOWN)).alias("currency"))
+        .agg(
+            F.count("*").alias("salaries"),
+            F.count_if(lacks_rate).alias("unconverted"),
+            F.min(day_lacking).alias("first_run_date"),
+            F.max(day_lacking).alias("last_run_date"),
+        )
+        .where(F.col("unconverted") > 0)
+    )
+
+
+def _states_salary() -> Column:
+    return F.isnotnull("salary_from") | F.isnotnull("salary_to")
+
+
 def reprice_salaries(jobs: DataFrame, rate_documents: DataFrame) -> DataFrame:
     """Convert stated salaries anew, at the last real rate known on their day of publication.
 
@@ -45,7 +70,7 @@ def reprice_salaries(jobs: DataFrame, rate_documents: DataFrame) -> DataFrame:
     in_force = broadcast_if_small(carry_forward(quotes, ["code"], "rate_date", "day"))
     published_on = utc_day("published_at")
     last_quoted_day = quotes.agg(F.max("rate_date")).scalar()
-    stated = jobs.where(F.isnotnull("salary_from") | F.isnotnull("salary_to")).withColumns(
+    stated = jobs.where(_states_salary()).withColumns(
         {
             "code": money.currency_code(F.col("salary_currency")),
             "day": F.when(published_on.isNotNull(), F.least(published_on, last_quoted_day)),
@@ -58,7 +83,7 @@ def reprice_salaries(jobs: DataFrame, rate_documents: DataFrame) -> DataFrame:
 
 
 def with_peer_median(jobs: DataFrame, min_peers: int = 1) -> DataFrame:
-    """Add ``peer_median_usd``, the median of at least ``min_peers`` salaries of that role and level."""
+    """Add ``peer_median_usd``, where a role and seniority have at least ``min_peers`` salaries."""
     medians = exact_quantiles(
         jobs, PEERS, money.usable_salary(), {"peer_median_usd": 0.5}, count_as="peers"
     )
@@ -79,7 +104,7 @@ def suspect_salaries(
     flags = {
         "swapped": low > high,
         "wide": (low > 0) & (high > max_spread * low),
-        "no_currency": (low.isNotNull() | high.isNotNull()) & F.isnull("salary_currency"),
+        "no_currency": _states_salary() & F.isnull("salary_currency"),
         "outlier": (salary > max_deviation * median) | (max_deviation * salary < median),
     }
     return (
@@ -91,7 +116,7 @@ def suspect_salaries(
 
 
 def salary_benchmarks(jobs: DataFrame) -> DataFrame:
-    """Per role, seniority and city: the share of jobs that disclose pay, and five exact quantiles."""
+    """Per role, seniority and city: the share of jobs that disclose pay, and its quantiles."""
     keys = (*PEERS, "location")
     salaries = jobs.select(*map(or_unknown, keys), money.usable_salary().alias("salary"))
     disclosure = salaries.groupBy(*keys).agg(

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vacanta.jobs.collect import Landing
 from vacanta.jobs.inspection import run_select
 from vacanta.plans import employers, history, market, salaries, skills
+from vacanta.sources.landing import Landing
 from vacanta.sources.tables import read_table
 
 FLEXIBLE_DATA_JOBS_OF_2024 = """

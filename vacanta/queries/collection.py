@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vacanta.jobs.collect import Landing, collect
+from vacanta.jobs.collect import collect
 from vacanta.jobs.reporting import quarantine_landing
 from vacanta.plans import intake
 from vacanta.queries.sandbox import empty_store
 from vacanta.schemas import RAW_COLUMNS, STATED_SALARY_COLUMNS
 from vacanta.sources import board, channels, rates
+from vacanta.sources.landing import Landing
 from vacanta.sources.tables import read_for_parsing, read_table
 
 
@@ -19,8 +20,13 @@ def search_page_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_vacancies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect and archive the board's vacancies, each with its detail."""
-    postings = collect(Landing(spark, data_dir).board, empty_store(spark))
-    return postings.select(*board.ITEM_KEY, "run_date", *RAW_COLUMNS)
+    collected = collect("board", Landing(spark, data_dir).board, empty_store(spark))
+    return collected.postings.select(*board.ITEM_KEY, "run_date", *RAW_COLUMNS)
+
+
+def search_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each run's searches were read to their end, and what cut the others short."""
+    return intake.search_outcomes(read_for_parsing(spark, data_dir, "search_pages"))
 
 
 def search_phrase_yield(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +60,8 @@ def message_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_channel_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect and archive the channels' relevant messages as raw postings."""
-    postings = collect(Landing(spark, data_dir).channels, empty_store(spark))
-    return postings.select("run_date", *RAW_COLUMNS)
+    collected = collect("channels", Landing(spark, data_dir).channels, empty_store(spark))
+    return collected.postings.select("run_date", *RAW_COLUMNS)
 
 
 def channel_yield(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +82,7 @@ def exchange_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine failed, malformed and unidentifiable records, and list them with the reason."""
-    return quarantine_landing(spark, data_dir, empty_store(spark)).drop("record")
+    return quarantine_landing(Landing(spark, data_dir), empty_store(spark)).drop("record")
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacanta.jobs import etl, load
-from vacanta.jobs.collect import Landing
 from vacanta.jobs.inspection import monthly_account
 from vacanta.jobs.reporting import write_daily_reports
 from vacanta.queries.sandbox import empty_store, warehouse_copy
 from vacanta.schemas import JOB_COLUMNS, STATED_SALARY_COLUMNS, USD_SALARY_COLUMNS
+from vacanta.sources.landing import Landing
 from vacanta.sources.tables import read_for_parsing, read_table
 
 
@@ -57,6 +57,12 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read().select(*JOB_COLUMNS, "loaded_on")
 
 
+def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the staged batches, and say for each whether it was rejected and what it inserted."""
+    staged = read_table(spark, data_dir, "staged_jobs")
+    return load.load_batches(staged, warehouse_copy(spark, data_dir))
+
+
 def merge_salary_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the staged jobs in, and return every job's salary with what happened to it."""
     warehouse, staged = warehouse_copy(spark, data_dir), read_table(spark, data_dir, "staged_jobs")

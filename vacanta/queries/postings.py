@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacanta.functions.skills import canonical_skills
-from vacanta.jobs.collect import Landing
-from vacanta.plans import duplicates, history, intake, quality, transform
+from vacanta.plans import duplicates, history, intake, quality, salaries, transform
 from vacanta.schemas import USD_SALARY_COLUMNS
+from vacanta.sources.landing import Landing
 from vacanta.sources.tables import read_for_parsing, read_table
 
 
@@ -27,6 +27,12 @@ def salaries_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     return transform.with_usd_salaries(rated).select("seq", "per_usd", *USD_SALARY_COLUMNS)
 
 
+def unconverted_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The currencies whose salaries drop out of pay statistics because no rate is known."""
+    raw = read_table(spark, data_dir, "raw_postings")
+    return salaries.unconverted_salaries(raw, Landing(spark, data_dir).rates())
+
+
 def listed_skills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting's listed skills in their canonical spelling."""
     skills = canonical_skills(F.col("skills")).alias("skills")

@@ -12,7 +12,8 @@ WITH latest AS (
                 THEN struct_pack(w.salary_from, w.salary_to, w.salary_currency,
                                  w.salary_usd_from, w.salary_usd_to, w.salary_usd_mid)
                 ELSE struct_pack(s.salary_from, s.salary_to, s.salary_currency,
-                                 s.salary_usd_from, s.salary_usd_to, s.salary_usd_mid) END AS salary,
+                                 s.salary_usd_from, s.salary_usd_to, s.salary_usd_mid)
+                END AS salary,
            if(job_id IS NULL, s.collected_at, w.collected_at) AS collected_at
     FROM warehouse_jobs w FULL JOIN latest s USING (fingerprint)
 )

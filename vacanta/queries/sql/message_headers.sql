@@ -1,7 +1,8 @@
 WITH lines AS (
     SELECT DISTINCT run_date, channel, message_id, text,
            [regexp_replace(line, '^[\t\x1f\pZ]*[🔥💼📌👉#]*[\t\x1f\pZ]*|[\t\x1f\pZ]+$', '', 'g')
-            FOR line IN regexp_split_to_array(text, '[\n-\r\x1c-\x1e\x85\x{2028}\x{2029}]')] AS lines,
+            FOR line IN regexp_split_to_array(text, '[\n-\r\x1c-\x1e\x85\x{2028}\x{2029}]')]
+               AS lines,
            [regexp_extract(text, '(?i)' || word || '[:\t-\r\x1c-\x1f\x85\pZ]+'
                                  || '([^:\t-\r\x1c-\x1f\x85\pZ][^\n]*)', 1)
             FOR word IN ['компания', 'company', 'работодатель']] AS labelled

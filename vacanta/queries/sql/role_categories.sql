@@ -9,10 +9,12 @@ SELECT seq,
                  || '|data infrastructure|analytics engineer|инженер аналитики')
             THEN 'Data Engineer'
             WHEN regexp_matches(lower(title),
-                 'data analyst|analytics|bi analyst|business analyst|аналитик данных|data scientist')
+                 'data analyst|analytics|bi analyst|business analyst|аналитик данных'
+                 || '|data scientist')
              AND NOT regexp_matches(lower(title),
                  'финансовый|системный|бизнес-аналитик|бизнес аналитик|менеджер|продаж|маркетолог'
-                 || '|сметчик|проектировщик|директор|координатор|инженер пто|девопс|devops|сервисный')
+                 || '|сметчик|проектировщик|директор|координатор|инженер пто|девопс|devops'
+                 || '|сервисный')
             THEN 'Data Analyst'
             ELSE 'Other' END AS role_category
 FROM clean_posting_text

@@ -9,5 +9,8 @@ SELECT source,
            last_collected_at < (SELECT max(collected_at) FROM warehouse_jobs) - INTERVAL 168 HOURS,
            true
        ) AS stale
-FROM (SELECT *, (epoch_us(collected_at) - epoch_us(published_at)) / 3.6e9 AS hours FROM warehouse_jobs)
+FROM (
+    SELECT *, (epoch_us(collected_at) - epoch_us(published_at)) / 3.6e9 AS hours
+    FROM warehouse_jobs
+)
 GROUP BY source

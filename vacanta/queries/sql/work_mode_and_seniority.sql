@@ -12,6 +12,7 @@ SELECT seq,
 FROM (
     SELECT seq, seniority, lower(clean.title) AS lowered,
            regexp_replace(lower(remote_type),
-                          '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g') AS spelling
+                          '^[\t-\r\x1c-\x1f\x85\pZ]+|[\t-\r\x1c-\x1f\x85\pZ]+$', '', 'g')
+               AS spelling
     FROM batch JOIN clean_posting_text clean USING (seq)
 )

@@ -6,12 +6,12 @@ Each table arrives in several deliveries, and the job restarts from its checkpoi
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacanta.jobs.collect import Landing
 from vacanta.queries.sandbox import empty_store, warehouse_copy
 from vacanta.schemas import JOB_COLUMNS, STATED_SALARY_COLUMNS
-from vacanta.sources.tables import read_table
+from vacanta.sources.landing import Landing
+from vacanta.sources.tables import read_for_parsing, read_table
 from vacanta.storage.scratch import scratch_folder
-from vacanta.streaming.backfill import backfill, periods, whole_runs
+from vacanta.streaming.backfill import backfill, periods
 from vacanta.streaming.channel_posts import ChannelPosts
 from vacanta.streaming.counts import IntakeCounts, SkillDemand
 from vacanta.streaming.detail_join import DetailJoin
@@ -61,7 +61,7 @@ def stream_listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_channel_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channel postings that are live after all edits and withdrawals."""
     job = ChannelPosts(spark, _folder(spark))
-    backfill(job, whole_runs(read_table(spark, data_dir, "channel_messages")))
+    backfill(job, periods(read_for_parsing(spark, data_dir, "channel_messages")))
     return job.result()
 
 
@@ -69,17 +69,16 @@ def stream_skill_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most wanted skills of every sliding week, as jobs enter the warehouse."""
     job = SkillDemand(spark, _folder(spark))
     jobs = read_table(spark, data_dir, "warehouse_jobs").select("job_id", "published_at", "skills")
-    backfill(job, periods(jobs, F.col("job_id")))
+    backfill(job, periods(jobs, "job_id"))
     return job.result()
 
 
 def stream_detail_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every found vacancy with the detail fetched within two hours of it, if there is one."""
     job = DetailJoin(spark, _folder(spark))
-    fetched = F.unix_micros("fetched_at")
-    pages = periods(read_table(spark, data_dir, "search_pages"), fetched)
-    details = periods(read_table(spark, data_dir, "vacancy_details").drop("description"), fetched)
-    backfill(job, pages, details)
+    pages = read_table(spark, data_dir, "search_pages")
+    details = read_table(spark, data_dir, "vacancy_details").drop("description")
+    backfill(job, periods(pages, "fetched_at"), periods(details, "fetched_at"))
     job.finish()
     return job.result()
 
@@ -89,4 +88,4 @@ def _folder(spark: SparkSession) -> str:
 
 
 def _raw_runs(spark: SparkSession, data_dir: str, *columns: str) -> list[DataFrame]:
-    return whole_runs(read_table(spark, data_dir, "raw_postings").select(*columns))
+    return periods(read_table(spark, data_dir, "raw_postings").select(*columns))

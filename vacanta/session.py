@@ -11,6 +11,9 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Broadcast by measured size only: estimates know nothing of compression or exploded lists.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     # The default, INT96, carries no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A landed document that repeats a member is still readable: the last one counts.
@@ -46,10 +49,15 @@ def start_session(name: str = "vacanta", settings: Mapping[str, str] | None = No
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply runtime SQL settings inside the block and restore the earlier values afterwards."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    """Apply tuning settings inside the block, and restore the earlier values afterwards.
+
+    Other threads of the session see them too, so they must not be able to change a result.
+    Where blocks overlap, only the one that changed a setting restores it.
+    """
+    found = {key: spark.conf.get(key, None) for key in settings}
+    earlier = {key: value for key, value in found.items() if value != settings[key]}
+    for key in earlier:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

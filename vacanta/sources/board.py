@@ -1,12 +1,14 @@
 """The vacancy board: paged search responses, and a detail document for each vacancy."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacanta import vocabulary
+from vacanta.functions.constants import text_array
 from vacanta.functions.documents import (
     HTTP_OK,
     elements_at,
+    is_object,
     number_at,
     response_document,
     text_at,
@@ -21,6 +23,9 @@ from vacanta.operators.ranking import first_per
 PAGE_KEY = ("search_id", "page")
 ITEM_KEY = (*PAGE_KEY, "item_no")
 
+# What can be said of a page number, strongest first. It is "complete" beyond the announced end.
+_PAGE_STATES = ("complete", "readable", "empty", "malformed", "failed", "missing")
+
 
 def page_items(pages: DataFrame) -> DataFrame:
     """One row per item of every successful, well-formed page: ``item_no``, ``item`` and its id."""
@@ -39,43 +44,42 @@ def search_items(pages: DataFrame) -> DataFrame:
     or empty, and after the page that calls itself the last. Repeated pages count once.
     """
     # Bodies are shuffled once only: removing repeats leaves them partitioned for the join.
-    numbers = lookup(pages.select(*PAGE_KEY).distinct(), _search_lengths(pages), ["search_id"])
-    reached = numbers.where(F.col("page").between(0, F.col("pages_read") - 1))
-    read = pages.dropDuplicates(list(PAGE_KEY)).join(reached, list(PAGE_KEY)).drop("pages_read")
+    numbers = lookup(pages.select(*PAGE_KEY).distinct(), search_stops(pages), ["search_id"])
+    reached = numbers.where(F.col("page").between(0, F.col("pages_read") - 1)).select(*PAGE_KEY)
+    read = pages.dropDuplicates(list(PAGE_KEY)).join(reached, list(PAGE_KEY))
     item = F.col("item")
     return page_items(read).withColumns(
         {"title": text_at(item, "$.name"), "company": text_at(item, "$.employer.name")}
     )
 
 
-def _search_lengths(pages: DataFrame) -> DataFrame:
-    """(search_id, pages_read): the lowest page number at which a search cannot go on.
+def search_stops(pages: DataFrame) -> DataFrame:
+    """(search_id, pages_read, stop): the lowest page number that a search cannot read, and why.
 
-    Every page reports on its own number and the next, so gaps show up in an aggregation and no
-    task has to sort a whole search.
+    Every page reports on its own number, on the next and on the first, so gaps show up in an
+    aggregation and no task has to sort a whole search.
     """
-
-    def report(number: Column, has_items: Column, past_end: Column) -> Column:
-        return F.struct(
-            number.alias("number"), has_items.alias("has_items"), past_end.alias("past_end")
-        )
-
-    document, page, no = F.col("document"), F.col("page").cast("long"), F.lit(False)
+    document, page, code = F.col("document"), F.col("page").cast("long"), _PAGE_STATES.index
     announced = F.coalesce(text_at(document, "$.pages").try_cast("double"), F.lit(1.0))
-    reports = F.array(
-        report(F.lit(0).cast("long"), no, no),
-        report(page, value_at(document, "$.items[0]").isNotNull(), no),
-        report(page + 1, no, page + 1 >= announced),
+    own_state = (
+        F.when(value_at(document, "$.items[0]").isNotNull(), code("readable"))
+        .when(is_object(document), code("empty"))
+        .when(F.col("status") == HTTP_OK, code("malformed"))
+        .otherwise(code("failed"))
     )
+    next_state = F.when(page + 1 >= announced, code("complete")).otherwise(code("missing"))
+    reports = [(page, own_state), (page + 1, next_state), (F.lit(0), F.lit(code("missing")))]
+    rows = [F.struct(number.alias("number"), state.alias("state")) for number, state in reports]
+    stop = text_array(_PAGE_STATES)[F.min_by("state", "number")]
     return (
-        pages.where(page >= 0)
+        pages.where(F.col("page") >= 0)
         .withColumn("document", response_document())
-        .select("search_id", F.inline(reports))
+        .select("search_id", F.inline(F.array(*rows)))
         .groupBy("search_id", "number")
-        .agg((F.bool_or("has_items") & ~F.bool_or("past_end")).alias("readable"))
-        .where(~F.col("readable"))
+        .agg(F.min("state").alias("state"))
+        .where(F.col("state") != code("readable"))
         .groupBy("search_id")
-        .agg(F.min("number").alias("pages_read"))
+        .agg(F.min("number").alias("pages_read"), stop.alias("stop"))
     )
 
 

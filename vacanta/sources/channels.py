@@ -31,7 +31,7 @@ DEFAULT_SETTINGS = ChannelSettings()
 
 
 def with_keywords(messages: DataFrame, settings: ChannelSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Add the ``keywords`` that ``text`` contains in any case, and ``is_relevant`` if there is one."""
+    """Add the ``keywords`` that ``text`` contains in any case; with one, it ``is_relevant``."""
     terms = [keyword.lower() for keyword in settings.keywords]
     return (
         _with_lowered(messages)
@@ -44,7 +44,7 @@ def with_keywords(messages: DataFrame, settings: ChannelSettings = DEFAULT_SETTI
 def without_irrelevant_text(
     messages: DataFrame, settings: ChannelSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Like ``with_keywords``, and text without one becomes null, to be neither parsed nor shuffled."""
+    """Like ``with_keywords``; irrelevant text becomes null, so it is not parsed or shuffled."""
     marked = with_keywords(messages, settings)
     return marked.withColumn("text", F.when(F.col("is_relevant"), F.col("text")))
 

@@ -4,19 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType
 
 from vacanta.operators.costly import spread_if_small
-from vacanta.schemas import (
-    BOOLEAN,
-    DATE,
-    INT,
-    JOB,
-    LONG,
-    RAW_POSTING,
-    STRING,
-    TIMESTAMP,
-    no_rows,
-    record,
-)
-from vacanta.storage.files import FileSystem
+from vacanta.schemas import BOOLEAN, DATE, INT, JOB, LONG, RAW_POSTING, STRING, TIMESTAMP, record
 
 TABLES = {
     # One response page of a board search.
@@ -69,9 +57,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, skip_unreadable: bool = False
+) -> DataFrame:
     """Read a table with its fixed schema. A column that the files lack is null."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    reader = spark.read.schema(TABLES[name]).option("ignoreCorruptFiles", skip_unreadable)
+    return reader.parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -79,13 +70,6 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.readStream.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table that a job can do without; it is empty if nothing has landed."""
-    if FileSystem(spark, data_dir).exists(table_path(data_dir, name)):
-        return read_table(spark, data_dir, name)
-    return no_rows(spark, TABLES[name])
-
-
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table whose text is about to be parsed, so that all cores take part."""
     return spread_if_small(read_table(spark, data_dir, name))

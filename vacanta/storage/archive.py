@@ -1,7 +1,7 @@
 """The dated archives: raw postings as JSON, cleaned postings as Parquet, and daily reports."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from urllib.parse import unquote
@@ -68,7 +68,7 @@ class RawArchive:
     path: str
 
     def append(self, postings: DataFrame) -> None:
-        """Add postings that have ``collector`` and ``run_date``. Earlier files are never touched."""
+        """Add postings that have ``collector`` and ``run_date``, leaving earlier files alone."""
         dated = _with_day_folders(as_archived(postings)).drop("run_date")
         write_partitioned(dated, self.path, ["collector", *DAY_FOLDERS], "json", "append")
 
@@ -76,7 +76,12 @@ class RawArchive:
         """The collectors that have archived something."""
         return sorted(set(map(_collector_name, self._files.children(self.path))))
 
-    def read(self, collector: str | None = None, run_date: date | None = None) -> DataFrame:
+    def read(
+        self,
+        collector: str | None = None,
+        run_date: date | None = None,
+        skip_unreadable: bool = False,
+    ) -> DataFrame:
         """All postings, or one collector's or one day's; other folders are not listed.
 
         A line or file that cannot be parsed gives a row with its text in ``unreadable``.
@@ -90,12 +95,12 @@ class RawArchive:
         found = list(filter(self._files.matches_any, patterns))
         if not found:
             return no_rows(self.spark, record(ARCHIVED_POSTING, unreadable=STRING))
-        return _postings(self.spark.read, self.spark.read, found)
+        return _postings(lambda: self.spark.read.options(ignoreCorruptFiles=skip_unreadable), found)
 
     def stream(self) -> DataFrame:
         """Like ``read``, as a stream of the files not seen before."""
         self._files.make_folder(self.path)
-        return _postings(self.spark.readStream, self.spark.readStream, self.path)
+        return _postings(lambda: self.spark.readStream, self.path)
 
     @property
     def _files(self) -> FileSystem:
@@ -111,12 +116,11 @@ def _escape_glob(name: str) -> str:
     return re.sub(r"[][{}*?\\]", r"\\\g<0>", name)
 
 
-Reader = DataFrameReader | DataStreamReader
-
-
-def _postings(line_reader: Reader, array_reader: Reader, paths: str | list[str]) -> DataFrame:
+def _postings(
+    new_reader: Callable[[], DataFrameReader | DataStreamReader], paths: str | list[str]
+) -> DataFrame:
     file_path = F.col("_metadata.file_path").alias("file_path")
-    lines = line_reader.json(
+    lines = new_reader().json(
         paths,
         schema=record(_ORDER, RAW_POSTING, unreadable=STRING),
         columnNameOfCorruptRecord="unreadable",
@@ -124,7 +128,8 @@ def _postings(line_reader: Reader, array_reader: Reader, paths: str | list[str])
         recursiveFileLookup=True,
     ).select("*", file_path)
     array_files = (
-        array_reader.text(paths, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
+        new_reader()
+        .text(paths, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
         .where(~F.col("_metadata.file_name").startswith("part-"))
         .select("value", file_path)
     )
@@ -177,12 +182,14 @@ class CleanArchive:
         write_partitioned(dated, self.path, DAY_FOLDERS, mode="overwrite")
 
     def read(self, run_dates: Sequence[date] | None = None) -> DataFrame:
-        """The postings of all days, or of the given ones."""
-        schema = record(CLEAN_POSTING, **dict.fromkeys(DAY_FOLDERS, STRING))
-        postings = self.spark.read.schema(schema).parquet(self.path)
+        """The postings of all days, or of the given ones; other folders are not listed."""
+        folders = [self.path]
         if run_dates is not None:
-            postings = postings.where(F.concat_ws("-", *DAY_FOLDERS).isin(*map(str, run_dates)))
-        return postings.drop(*DAY_FOLDERS)
+            folders = [f"{self.path}/{day:year=%Y/month=%m/day=%d}" for day in run_dates]
+        found = list(filter(FileSystem(self.spark, self.path).exists, folders))
+        if not found:
+            return no_rows(self.spark, CLEAN_POSTING)
+        return self.spark.read.schema(CLEAN_POSTING).parquet(*found, recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)

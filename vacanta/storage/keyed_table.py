@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vacanta.operators.joins import lookup
+from vacanta.operators.joins import broadcast_if_small, lookup
 from vacanta.operators.ranking import first_per
 from vacanta.schemas import BOOLEAN, LONG, record
 from vacanta.storage.table import Table, everything
@@ -37,7 +37,8 @@ class KeyedTable:
         """The live rows: all, or those ``matching`` a table of some of the key columns."""
         changes = self._changes.read()
         if matching is not None:
-            changes = lookup(changes, matching.distinct(), matching.columns, "left_semi")
+            wanted = broadcast_if_small(matching.distinct())
+            changes = lookup(changes, wanted, matching.columns, "left_semi")
         return self._live(changes).drop("deleted", "batch_id")
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:

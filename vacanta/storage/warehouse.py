@@ -74,8 +74,8 @@ class Warehouse:
         version, rows = self._current(), conform(jobs, STORED_JOB)
         _require_keys(rows)
         # An export rarely repeats a fingerprint, and looking is cheaper than shuffling whole rows.
-        is_unique = rows.groupBy("fingerprint").count().where("count > 1").isEmpty()
-        firsts = rows if is_unique else first_per(rows, ["fingerprint"], ["job_id"])
+        repeated = rows.groupBy("fingerprint").count().where("count > 1").count()
+        firsts = first_per(rows, ["fingerprint"], ["job_id"]) if repeated else rows
         unseen = firsts.join(_stored_fingerprints(version, rows), "fingerprint", "left_anti")
         return version.write(_by_month(unseen)).since(version)
 
@@ -135,7 +135,7 @@ def _stored_fingerprints(version: Version, batch: DataFrame) -> DataFrame:
 
 
 def _require_keys(rows: DataFrame) -> None:
-    if not rows.where(~has_fields(REQUIRED_JOB_COLUMNS)).isEmpty():
+    if rows.where(~has_fields(REQUIRED_JOB_COLUMNS)).count():
         raise ConstraintError(f"{', '.join(REQUIRED_JOB_COLUMNS)} must not be null")
 
 

@@ -4,32 +4,51 @@ A job that is started on years of files takes them all as its first batch. A bac
 delivers consecutive periods, and the job resumes from its checkpoint after each.
 """
 
+from itertools import pairwise, zip_longest
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vacanta.operators.costly import estimated_bytes
+from vacanta.schemas import DATE, TIMESTAMP
 from vacanta.streaming.job import StreamingJob
 
-PERIODS = 3
+MIN_PERIODS = 2
+PERIOD_BYTES = 256 * 1024**3
+
+# How a date or an instant becomes a whole number, and the way back.
+_TICKS = {
+    DATE: (F.unix_date, F.date_from_unix_date),
+    TIMESTAMP: (F.unix_micros, F.timestamp_micros),
+}
+
 
+def periods(history: DataFrame, clock: str = "run_date") -> list[DataFrame]:
+    """Cut all rows into consecutive, equally long ranges of a column that is never null.
 
-def periods(history: DataFrame, clock: Column, count: int = PERIODS) -> list[DataFrame]:
-    """Cut all rows into ``count`` consecutive ranges of ``clock``, a whole number, never null."""
-    first, last = history.agg(F.min(clock), F.max(clock)).fillna(0).first()
-    starts = [first + (last + 1 - first) * step // count for step in range(count + 1)]
-    return [history.where(clock.between(start, end - 1)) for start, end in zip(starts, starts[1:])]
+    The column holds dates, instants or whole numbers. A larger table gets more periods.
+    """
+    count = max(MIN_PERIODS, ceil(estimated_bytes(history) / PERIOD_BYTES))
+    to_tick, from_tick = _TICKS.get(history.schema[clock].dataType, (F.col, F.lit))
+    first, last = history.agg(F.min(to_tick(clock)), F.max(to_tick(clock))).fillna(0).first()
 
+    def bound(step: int) -> Column:
+        return from_tick(F.lit(first + (last + 1 - first) * step // count))
 
-def whole_runs(history: DataFrame, count: int = PERIODS) -> list[DataFrame]:
-    """Cut rows into ``count`` periods in date order, without dividing a run."""
-    return periods(history, F.unix_date("run_date"), count)
+    return [
+        history.where((F.col(clock) >= start) & (F.col(clock) < end))
+        for start, end in pairwise(map(bound, range(count + 1)))
+    ]
 
 
 def backfill(job: StreamingJob, *inputs: list[DataFrame]) -> None:
     """Deliver each input's periods as files in the job's folder, catching up after each."""
-    for period in zip(*inputs, strict=True):
-        streams = []
-        for number, rows in enumerate(period):
-            inbox = f"{job.folder}/inbox-{number}"
-            rows.write.mode("append").parquet(inbox)
-            streams.append(job.spark.readStream.schema(rows.schema).parquet(inbox))
-        job.catch_up(*streams)
+    inboxes = {f"{job.folder}/inbox-{at}": parts[0].schema for at, parts in enumerate(inputs)}
+    for deliveries in zip_longest(*inputs):
+        for inbox, rows in zip(inboxes, deliveries):
+            if rows is not None:
+                rows.write.mode("append").parquet(inbox)
+        job.catch_up(
+            *[job.spark.readStream.schema(schema).parquet(path) for path, schema in inboxes.items()]
+        )

@@ -75,7 +75,8 @@ class DetailJoin(StreamingJob):
         Each stream's latest row is always among those waiting, so ``rows`` show both clocks.
         """
         is_item, time = F.isnull("fetch_id"), F.unix_micros("fetched_at")
-        pages, details = rows.agg(F.max(F.when(is_item, time)), F.max(F.when(~is_item, time))).first()
+        clocks = rows.agg(F.max(F.when(is_item, time)), F.max(F.when(~is_item, time)))
+        pages, details = clocks.first()
         if pages is None or details is None:
             return _START_OF_TIME
         return min(pages, details - self._reach)
@@ -84,7 +85,9 @@ class DetailJoin(StreamingJob):
         is_item, time = F.isnull("fetch_id"), F.unix_micros("fetched_at")
         due = rows.where(is_item & (time < before)).drop("fetch_id", "skills")
         details = rows.where(~is_item & F.isnotnull("vacancy_id"))
-        matched = with_range_max(due, details, "vacancy_id", "fetched_at", "fetch_id", self._minutes)
+        matched = with_range_max(
+            due, details, "vacancy_id", "fetched_at", "fetch_id", self._minutes
+        )
         finished = lookup(matched, details.select("fetch_id", "skills"), ["fetch_id"]).withColumns(
             {"skills": or_empty("skills"), "stage": F.lit(_FINISHED)}
         )

@@ -61,12 +61,13 @@ class Dedupe(StreamingJob):
             .agg(F.max("run_date").alias("last_passed"))
         )
         one_per_run = F.sort_array(F.collect_list(F.struct("run_date", "seq", "external_id")))
+        admitted = F.aggregate("runs", F.slice("runs", 1, 0), self._admit)
         passing = (
             first_per(batch, ["fingerprint", "run_date"], ["seq"])
             .groupBy("fingerprint")
             .agg(one_per_run.alias("runs"))
             .join(held, "fingerprint", "left")
-            .select("fingerprint", F.inline(F.aggregate("runs", F.slice("runs", 1, 0), self._admit)))
+            .select("fingerprint", F.inline(admitted))
         )
         version.write(passing, batch_id=batch_id)
 
