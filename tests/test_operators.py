@@ -101,7 +101,9 @@ def test_frequent_itemsets_agree_with_listing_all_subsets(spark, min_count):
 
 
 @pytest.mark.parametrize("threshold", [0.56, 0.75, 0.9])
-def test_every_set_with_a_similar_one_gets_a_true_partner(spark, threshold):
+def test_every_set_with_a_similar_one_gets_a_true_partner(spark, monkeypatch, threshold):
+    monkeypatch.setattr("vacanta.operators.similarity._SETS_PER_BLOCK", 20)
+    monkeypatch.setattr("vacanta.operators.similarity._SAMPLE_SEEDS", 1)
     random, sets = Random(4), {}
     vocabulary = [f"w{number}" for number in range(60)]
     for number in range(0, 600, 2):

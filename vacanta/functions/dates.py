@@ -1,5 +1,10 @@
 """Instants and UTC days. Nothing here depends on the session's or the machine's time zone."""
 
+from collections.abc import Iterable
+from datetime import UTC, date, datetime, time, timedelta
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,6 +47,13 @@ def utc_day(instant: Column | str) -> Column:
     return F.date_from_unix_date(floor_div(F.unix_micros(instant), MICROS_PER_DAY).cast("int"))
 
 
+def on_utc_days(name: str, days: Iterable[date]) -> Column:
+    """Whether the named instant lies on one of ``days``, in a form that reaches the scan."""
+    starts = [datetime.combine(day, time(), UTC) for day in days]
+    within = [(F.col(name) >= start) & (F.col(name) < start + timedelta(1)) for start in starts]
+    return reduce(or_, within, F.lit(False))
+
+
 def utc_period(instant: Column | str, unit: str) -> Column:
     """The first day of the UTC "week" (a Monday), "month" or "quarter" of an instant."""
     return F.trunc(utc_day(instant), unit)

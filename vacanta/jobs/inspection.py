@@ -59,14 +59,21 @@ def verify_storage(
         F.max("collected_at").alias("last_collected_at"),
     )
     newest_first = (F.isnull("collected_at"), -F.unix_micros("collected_at"), "fingerprint")
-    lists = {"latest_job_ids": _as_list(latest_jobs(jobs), "job_id", *newest_first)}
+    latest_ids = _sorted_list(F.struct(*newest_first, "job_id"))["job_id"]
+    findings = totals.withColumn("latest_job_ids", latest_jobs(jobs).agg(latest_ids).scalar())
     if objects is not None:
-        for prefix, name in _KEY_LISTS.items():
-            recent = recent_objects(objects, [prefix], SAMPLE_SIZE)
-            lists[name] = _as_list(recent, "object_key", "place")
-    exit_status = (F.col("total_jobs") == 0).cast("int")
-    return totals.withColumns({**lists, "exit_status": exit_status})
+        findings = findings.withColumn("keys", _latest_keys(objects)).select("*", "keys.*")
+    return findings.drop("keys").withColumn("exit_status", (F.col("total_jobs") == 0).cast("int"))
 
 
-def _as_list(few_rows: DataFrame, name: str, *order: Column | str) -> Column:
-    return few_rows.agg(F.sort_array(F.collect_list(F.struct(*order, name)))[name]).scalar()
+def _latest_keys(objects: DataFrame) -> Column:
+    entry = F.struct("place", "object_key")
+    lists = [
+        _sorted_list(F.when(F.col("prefix") == prefix, entry))["object_key"].alias(name)
+        for prefix, name in _KEY_LISTS.items()
+    ]
+    return recent_objects(objects, list(_KEY_LISTS), SAMPLE_SIZE).agg(F.struct(*lists)).scalar()
+
+
+def _sorted_list(few_values: Column) -> Column:
+    return F.sort_array(F.collect_list(few_values))

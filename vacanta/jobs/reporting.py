@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacanta.functions.dates import utc_day
+from vacanta.functions.dates import on_utc_days
 from vacanta.plans.market import daily_summaries
 from vacanta.plans.quality import rejected_postings, rejected_responses
 from vacanta.sources.landing import Landing
@@ -19,7 +19,7 @@ def write_daily_reports(
 ) -> DataFrame:
     """Write one JSON summary for each of ``days``, or for every day, and return them as written."""
     if days is not None:
-        jobs = jobs.where(utc_day("collected_at").isin(*days))
+        jobs = jobs.where(on_utc_days("collected_at", days))
     summaries = daily_summaries(jobs)
     store.reports.replace_days(summaries)
     written = store.reports.read(summaries.schema)

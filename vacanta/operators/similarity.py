@@ -6,8 +6,9 @@ partner for all the others, so comparing each with the two smallest is exact and
 many sets crowd one group.
 
 Long sets have too many subsets. They sign with samples of their words, which settles those that
-have many partners. Whatever is still unmatched gets an exact search by prefix filtering
-(Chaudhuri, Ganti and Kaushik, "A primitive operator for similarity joins", 2006).
+have many partners. Whatever is still unmatched gets an exact search among the sets that share
+one of its rarest words (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate
+detection", 2008).
 """
 
 from itertools import combinations
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacanta.functions.constants import constant
+from vacanta.operators.costly import spread_if_small
 from vacanta.operators.joins import lookup
 from vacanta.operators.ranking import first_per, top_per
 from vacanta.storage.scratch import materialize
@@ -25,6 +27,8 @@ _MAX_SUBSETS = 500
 _MAX_LISTED_SIZE = 30
 _SAMPLE_SEEDS = 16
 _SAMPLE_SIZES = (3, 6, 9, 12)
+_SETS_PER_BLOCK = 5000
+_BITS = 64
 
 
 def similar_partner(sets: DataFrame, threshold: float) -> DataFrame:
@@ -32,22 +36,35 @@ def similar_partner(sets: DataFrame, threshold: float) -> DataFrame:
 
     ``sets`` has one row per ``group`` and ``name``, with ``words``, an array without repeats.
     """
-    sets = materialize(sets.withColumn("size", F.size("words")).where("size > 0"), "word-sets")
-    subsets = _subset_masks(threshold)
+    # Bounds are taken a little low, so that floating point can never rule out a true partner.
+    bound = threshold - 1e-9
+    sized = sets.withColumns({"size": F.size("words"), "bits": _word_bits()})
+    sets = materialize(sized, "word-sets").where(F.col("size") > 0)
+
+    subsets = _subset_masks(bound)
     signatures = F.when(F.col("size") <= len(subsets), _all_subsets(subsets)).otherwise(_samples())
-    signed = sets.withColumn("signature", F.explode(signatures))
-    smallest = top_per(signed, ["group", "signature"], ["size", "name"], 2)
+    signed = spread_if_small(sets).withColumn("signature", F.explode(signatures))
+    smallest = top_per(signed, ["signature", "group"], ["size", "name"], 2)
     matched = materialize(_best_partners(signed, smallest, threshold), "partners")
 
     # Subsets settle a set for good unless it is long enough to match one that listed none.
-    unsettled_size = ceil((len(subsets) + 1) * threshold)
-    rare_words = _rarest_words(
-        sets.where(F.col("size") >= ceil(unsettled_size * threshold)), threshold
-    )
-    unsettled = rare_words.where(F.col("size") >= unsettled_size).join(
+    unsettled_size = ceil((len(subsets) + 1) * bound)
+    long_sets = _rarest_first(sets.where(F.col("size") >= ceil(unsettled_size * bound)))
+    unsettled = long_sets.where(F.col("size") >= unsettled_size).join(
         matched, ["group", "name"], "left_anti"
     )
-    return matched.unionByName(_best_partners(unsettled, rare_words, threshold))
+    found_late = _best_partners(_seek(unsettled, bound), _offer(long_sets, bound), threshold)
+    return matched.unionByName(found_late)
+
+
+def _word_bits() -> Column:
+    """One bit per hashed word. Two sets differ in at least as many words as in bits."""
+
+    def add(bits: Column, word: Column) -> Column:
+        place = F.pmod(F.hash(word), F.lit(_BITS))
+        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+
+    return F.aggregate("words", F.lit(0).cast("long"), add)
 
 
 def _subset_masks(threshold: float) -> list[list[int]]:
@@ -82,30 +99,64 @@ def _samples() -> Column:
     return F.flatten(F.transform(F.transform(seeds, hashes), signatures))
 
 
-def _rarest_words(sets: DataFrame, threshold: float) -> DataFrame:
-    """Sign each set with just enough of its rarest words that any partner shares one."""
-    uses = sets.select("group", "name", "size", F.explode("words").alias("word"))
-    counted = lookup(uses, uses.groupBy("group", "word").count(), ["group", "word"], "inner")
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
-    needed = (F.col("size") - F.ceil(F.col("size") * threshold) + 1).cast("int")
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    """Add ``ranked``: each set's words with their ``count`` in its group, the rarest first."""
+    identity = ["group", "name", "size", "bits"]
+    uses = sets.select(*identity, F.explode("words").alias("word"))
+    counts = uses.groupBy("group", "word").count().hint("merge")
+    ranked = (
+        lookup(uses, counts, ["group", "word"])
+        .groupBy(*identity)
+        .agg(F.sort_array(F.collect_list(F.struct("count", "word"))).alias("ranked"))
+    )
+    return materialize(ranked, "ranked-words").withColumn("words", F.col("ranked.word"))
+
+
+def _rare_words(sets: DataFrame, threshold: float) -> DataFrame:
+    """One row for each word that can be the rarest that a set shares with a partner.
+
+    In the smaller of two partners that word must moreover be ``early``. The sets with a word
+    are divided into ``blocks``, so that a common word is searched by many tasks.
+    """
+    left, size = F.col("size") - F.col("place"), F.col("size")
     return (
-        counted.groupBy("group", "name", "size")
-        .agg(rarest_first.alias("words"))
-        .withColumn("signature", F.explode(F.slice("words", 1, needed)))
+        sets.select("*", F.posexplode("ranked").alias("place", "entry"))
+        .where(left >= size * threshold)
+        .withColumn("early", left >= size * (2 * threshold / (1 + threshold)))
+        .withColumn("blocks", F.ceil(F.col("entry.count") / _SETS_PER_BLOCK))
+    )
+
+
+def _offer(sets: DataFrame, threshold: float) -> DataFrame:
+    block = F.pmod(F.xxhash64("name"), "blocks")
+    signature = F.xxhash64("entry.word", "early", block)
+    return _rare_words(sets, threshold).withColumn("signature", signature)
+
+
+def _seek(sets: DataFrame, threshold: float) -> DataFrame:
+    """Ask every block for early offers and, with an early word, for the others too."""
+    return (
+        _rare_words(sets, threshold)
+        .withColumn("wanted", F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("early")))))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("signature", F.xxhash64("entry.word", "wanted", "block"))
     )
 
 
 def _best_partners(seekers: DataFrame, offers: DataFrame, threshold: float) -> DataFrame:
     """Compare seekers with the offers of the same signature, and keep each one's best match."""
-    partners = offers.select(
-        "group", "signature", F.col("name").alias("partner"), F.col("words").alias("partner_words")
-    )
+    keys, details = ["signature", "group"], ("name", "words", "size", "bits")
+    partners = offers.select(*keys, *[F.col(name).alias(f"partner_{name}") for name in details])
+    sizes = F.col("size") + F.col("partner_size")
+    fewest_different = F.bit_count(F.col("bits").bitwiseXOR(F.col("partner_bits")))
+    is_possible = (sizes - fewest_different) / (sizes + fewest_different) >= threshold
     shared = F.size(F.array_intersect("words", "partner_words"))
-    similarity = shared / (F.col("size") + F.size("partner_words") - shared)
+    is_other = F.col("name") != F.col("partner_name")
+    similarity = F.when(is_possible & is_other, shared / (sizes - shared)).alias("similarity")
     # Both sides are many times larger than the planner believes, so neither may be broadcast.
     matches = (
-        lookup(seekers, partners.hint("merge"), ["group", "signature"], "inner")
-        .select("group", "name", "partner", similarity.alias("similarity"))
-        .where((F.col("name") != F.col("partner")) & (F.col("similarity") >= threshold))
+        lookup(seekers, partners.hint("merge"), keys, "inner")
+        .select("group", "name", F.col("partner_name").alias("partner"), similarity)
+        .where(F.col("similarity") >= threshold)
     )
     return first_per(matches, ["group", "name"], [F.desc("similarity"), "partner"])

@@ -16,6 +16,7 @@ from vacanta.plans.transform import (
 )
 from vacanta.schemas import REQUIRED_RAW_COLUMNS
 from vacanta.sources import board, channels
+from vacanta.storage.scratch import materialize
 from vacanta.vocabulary import BOARD_COLLECTOR, CHANNEL_COLLECTOR, OTHER_ROLE
 
 DAYS_PER_WEEK = 7
@@ -32,10 +33,12 @@ def run_metrics(raw: DataFrame, jobs: DataFrame) -> DataFrame:
         F.count_if(F.col("collector") == CHANNEL_COLLECTOR).alias("channel_rows"),
         F.count_if(~has_fields(REQUIRED_RAW_COLUMNS)).alias("rejected_rows"),
     )
-    survivors = (
+    survivors = materialize(
         with_fingerprint(first_sightings(with_clean_names(identifiable(raw))))
-        .groupBy("run_date", duplicate_key("title", "company"))
+        .groupBy("run_date", duplicate_key("title", "company").alias("job"))
         .agg(F.count("*").alias("ids"), F.min_by("fingerprint", "seq").alias("fingerprint"))
+        .drop("job"),
+        "survivors",
     )
     cleaned = survivors.groupBy("run_date").agg(
         F.sum("ids").alias("ids"), F.count("*").alias("clean_rows")

@@ -1,6 +1,7 @@
 """Small operations on the cluster's file system, through Hadoop, so any URI scheme works."""
 
 from collections.abc import Sequence
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,8 @@ class FileSystem:
     """The file system that holds ``root``: HDFS, an object store, or a local disk in tests."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._java = partial(getattr, spark._jvm)
+        self._path = self._java("org.apache.hadoop.fs.Path")
         self._files = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self, path: str) -> str:
@@ -30,7 +32,11 @@ class FileSystem:
         """The names in a folder, without hidden ones; none if the folder is absent."""
         if not self.exists(folder):
             return []
-        names = [entry.getPath().getName() for entry in self._files.listStatus(self._path(folder))]
+        # Joined in the JVM, the listing takes a few calls instead of several for every entry.
+        entries = self._files.listStatus(self._path(folder))
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java("org.apache.commons.lang3.StringUtils").join(paths, "\r\n")
+        names = [path.rpartition("/")[2] for path in listing.split("\r\n") if path]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def make_folder(self, folder: str) -> None:
