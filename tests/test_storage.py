@@ -36,6 +36,12 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, numbers):
     assert (tuples(before), tuples(numbers.read())) == ([(0,), (1,)], [(5,)])
 
 
+def test_the_latest_of_many_versions_is_current(numbers):
+    for _ in range(12):
+        numbers.current().commit()
+    assert numbers.current().number == 12
+
+
 def test_the_slower_of_two_writers_fails(spark, numbers):
     slower = numbers.current()
     numbers.current().write(spark.range(1))

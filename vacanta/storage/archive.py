@@ -1,6 +1,5 @@
 """The dated archives: raw postings as JSON, cleaned postings as Parquet, and daily reports."""
 
-import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -27,7 +26,7 @@ from vacanta.schemas import (
     record,
 )
 from vacanta.sources.feeds import raw_fields
-from vacanta.storage.files import FileSystem, write_partitioned
+from vacanta.storage.files import FileSystem, escape_glob, write_partitioned
 
 DAY_FOLDERS = ("year", "month", "day")
 
@@ -88,11 +87,11 @@ class RawArchive:
         """
         day = run_date.strftime("/{year=,}%Y/{month=,}%m/{day=,}%d") if run_date else ""
         patterns = [
-            f"{self.path}/{_escape_glob(folder)}{day}"
+            f"{self.path}/{escape_glob(folder)}{day}"
             for folder in self._files.children(self.path)
             if collector in (None, _collector_name(folder))
         ]
-        found = list(filter(self._files.matches_any, patterns))
+        found = list(filter(self._files.last_match, patterns))
         if not found:
             return no_rows(self.spark, record(ARCHIVED_POSTING, unreadable=STRING))
         return _postings(lambda: self.spark.read.options(ignoreCorruptFiles=skip_unreadable), found)
@@ -112,10 +111,6 @@ def _collector_name(folder: str) -> str:
     return "" if name == _EMPTY_FOLDER_NAME else name
 
 
-def _escape_glob(name: str) -> str:
-    return re.sub(r"[][{}*?\\]", r"\\\g<0>", name)
-
-
 def _postings(
     new_reader: Callable[[], DataFrameReader | DataStreamReader], paths: str | list[str]
 ) -> DataFrame:

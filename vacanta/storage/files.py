@@ -1,7 +1,7 @@
 """Small operations on the cluster's file system, through Hadoop, so any URI scheme works."""
 
+import re
 from collections.abc import Sequence
-from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +13,7 @@ class FileSystem:
     """The file system that holds ``root``: HDFS, an object store, or a local disk in tests."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._java = partial(getattr, spark._jvm)
-        self._path = self._java("org.apache.hadoop.fs.Path")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def qualified(self, path: str) -> str:
@@ -24,19 +23,16 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
-    def matches_any(self, pattern: str) -> bool:
-        """Whether a glob pattern matches a file or folder."""
-        return bool(self._files.globStatus(self._path(pattern)))
+    def last_match(self, pattern: str) -> str | None:
+        """The last path in sorted order that a glob pattern matches, if there is one."""
+        matches = self._files.globStatus(self._path(pattern))
+        return matches[-1].getPath().toString() if matches else None
 
     def children(self, folder: str) -> list[str]:
         """The names in a folder, without hidden ones; none if the folder is absent."""
         if not self.exists(folder):
             return []
-        # Joined in the JVM, the listing takes a few calls instead of several for every entry.
-        entries = self._files.listStatus(self._path(folder))
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
-        listing = self._java("org.apache.commons.lang3.StringUtils").join(paths, "\r\n")
-        names = [path.rpartition("/")[2] for path in listing.split("\r\n") if path]
+        names = [entry.getPath().getName() for entry in self._files.listStatus(self._path(folder))]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def make_folder(self, folder: str) -> None:
@@ -75,6 +71,11 @@ class FileSystem:
         self.move(draft, path)
 
 
+def escape_glob(path: str) -> str:
+    """A glob pattern that matches exactly this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def write_partitioned(
     rows: DataFrame,
     path: str,

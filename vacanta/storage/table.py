@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from vacanta.schemas import conform, no_rows
-from vacanta.storage.files import FileSystem, write_partitioned
+from vacanta.storage.files import FileSystem, escape_glob, write_partitioned
 
 # Picks partitions by the value of the partition column, as text.
 PartitionFilter = Callable[[str], bool]
@@ -46,10 +46,8 @@ class Table:
     def current(self) -> "Version":
         """The latest version; number 0, without rows, if nothing was ever committed."""
         files = FileSystem(self.spark, self.path)
-        names = files.children(f"{self.path}/versions")
-        if not names:
-            return Version(self)
-        return Version(self, **json.loads(files.read_text(f"{self.path}/versions/{names[-1]}")))
+        latest = files.last_match(f"{escape_glob(self.path)}/versions/[0-9]*.json")
+        return Version(self, **json.loads(files.read_text(latest))) if latest else Version(self)
 
     def read(self) -> DataFrame:
         """The rows of the latest version."""
