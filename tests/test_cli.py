@@ -53,7 +53,7 @@ def test_a_day_of_operation(run):
 
     status, (summary, *latest) = run("verify", "--warehouse", "--store", "--as-of", "2025-01-02")
     assert (status, summary["total_jobs"], summary["jobs_last_7d"]) == (0, 3, 2)
-    assert [len(summary[f"{name}_keys"]) for name in ("raw", "report", "log")] == [3, 1, 0]
+    assert [len(summary[f"{name}_keys"]) for name in ("raw", "report", "log")] == [3, 1, 2]
     assert latest[-1]["title"] == "Data Scientist"
 
 
@@ -80,7 +80,7 @@ def test_an_existing_warehouse_is_moved_in_and_maintained(run):
     assert run("load", "--input", "--warehouse")[1][0]["inserted_rows"] == 1
     assert run("merge", "--input", "--store", "--warehouse") == (0, [{"updated": 1}])
     assert run("reclassify", "--warehouse") == (0, [{"corrected_rows": 2}])
-    assert run("compact", "--warehouse") == (0, [])
+    assert run("compact", "--warehouse")[1][0]["unused_folders"]
     assert run("check", "--warehouse")[0] == 1
 
     status, (total, *preview) = run("sql", "--warehouse")

@@ -120,9 +120,10 @@ def test_later_message_labels_change_no_score(spark, odd_dir):
     assert all(row["predicted"] == (0.5 <= row["score"] <= 1) for row in records(scored))
 
 
-def test_forecast_follows_the_week_and_ignores_later_jobs(spark):
+def test_forecast_follows_the_week_and_ignores_later_and_misdated_jobs(spark):
     start = date(2025, 3, 3)
     mondays = [job(0, published_at=moment(6 + 7 * week)) for week in range(8) for _ in range(70)]
+    mondays.append(job(0, published_at=moment(-20_000)))
     later = [job(0, published_at=moment(63)), job(0, published_at=moment(63), role_category="New")]
     quiet, busy = (
         forecast.demand_forecast(table(spark, "warehouse_jobs", rows), start, days=2)

@@ -19,6 +19,7 @@ from vacanta.operators.quantiles import exact_quantiles
 from vacanta.operators.range_max import with_range_max
 from vacanta.operators.ranking import most_frequent
 from vacanta.operators.similarity import similar_partner
+from vacanta.session import overridden
 
 
 def test_quantiles_are_exact_for_any_spread_of_values(spark):
@@ -165,5 +166,6 @@ def test_calendar_gaps_are_filled(spark):
 @pytest.mark.parametrize("max_bytes", [0, 1000])
 def test_narrowing_a_table_never_changes_the_join(spark, max_bytes):
     batch = spark.range(8, 12)
-    narrowed = joins.with_keys_of(spark.range(10), batch, ["id"], max_bytes)
+    with overridden(spark, {joins.BROADCAST_LIMIT_SETTING: str(max_bytes)}):
+        narrowed = joins.with_keys_of(spark.range(10), batch, ["id"])
     assert tuples(batch.join(narrowed, "id", "left_anti")) == [(10,), (11,)]

@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import day, physical_plan
+from tests.support import assert_matches_sql, day, physical_plan
 from vacanta.operators.costly import spread_if_small, where_computed
-from vacanta.operators.joins import broadcast_if_small, lookup
+from vacanta.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small, lookup
 from vacanta.plans.transform import deduplicate
 from vacanta.queries import analytics, operations, postings
 from vacanta.session import overridden
@@ -48,10 +48,21 @@ def test_duplicates_are_cut_before_each_of_the_two_shuffles(spark, sample_dir):
 
 @pytest.mark.parametrize(("max_bytes", "join"), [(10_000, "BroadcastHash"), (100, "SortMerge")])
 def test_a_table_is_broadcast_only_below_its_limit(spark, max_bytes, join):
-    measured = broadcast_if_small(spark.range(100), max_bytes)
+    with overridden(spark, {BROADCAST_LIMIT_SETTING: str(max_bytes)}):
+        measured = broadcast_if_small(spark.range(100))
     assert f"{join}Join" in physical_plan(lookup(spark.range(10), measured, ["id"]))
 
 
+@pytest.mark.parametrize(
+    "query", [postings.salaries_usd, operations.suspect_salaries, analytics.skill_pairs]
+)
+def test_results_stay_the_same_when_nothing_fits_a_broadcast(spark, odd_dir, query):
+    with overridden(spark, NO_AUTOMATIC_BROADCAST | {BROADCAST_LIMIT_SETTING: "0"}):
+        result = query(spark, odd_dir)
+        assert "Broadcast" not in physical_plan(result)
+        assert_matches_sql(result, query.__name__, odd_dir)
+
+
 def test_exchange_rates_come_to_the_jobs(spark, sample_dir):
     with overridden(spark, NO_AUTOMATIC_BROADCAST):
         for query in (analytics.salaries_kzt, analytics.reprice_salaries, postings.salaries_usd):

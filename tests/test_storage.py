@@ -8,13 +8,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import job, posting, staged
-from tests.support import day, frame, moment, table, tuples
+from tests.support import day, frame, moment, records, table, tuples
 from vacanta.plans.quality import rejected_postings
 from vacanta.schemas import LONG, STRING, record
+from vacanta.scratch import checkpoint_root, materialize
+from vacanta.sources.tables import read_table
 from vacanta.storage.keyed_table import KeyedTable
-from vacanta.storage.scratch import checkpoint_root, materialize
 from vacanta.storage.table import ConcurrentWriteError, Table, everything
-from vacanta.storage.warehouse import ConstraintError, Warehouse, WarehouseUnusableError
+from vacanta.storage.warehouse import (
+    FILTER_COLUMNS,
+    ConstraintError,
+    Warehouse,
+    WarehouseUnusableError,
+)
 
 
 @pytest.fixture
@@ -98,13 +104,15 @@ def test_the_raw_archive_also_reads_array_files_in_plain_folders(spark, store):
     (folder / "jobs.json").write_text(json.dumps([{"external_id": n} for n in "za"], indent=2))
     (folder / "none.json").write_text("[]")
     (folder / "cut.json").write_text('[{"external_id": "x"},')
-    (folder / "lines.jsonl").write_text('{"external_id": "y"}\n{"external_id"\n')
+    half_readable = '{"external_id": "w", "skills": 5}'
+    (folder / "lines.jsonl").write_text('{"external_id": "y"}\n{"external_id"\n' + half_readable)
 
-    assert store.raw.read("headhunter").count() == 6
-    read = store.raw.read("headhunter", day(2))
+    assert store.raw.read("headhunter").count() == 7
+    read = materialize(store.raw.read("headhunter", day(2)), "test")
     assert tuples(read, "external_id", "position.item", "unreadable") == [
         (None, None, '[{"external_id": "x"},'),
         (None, None, '{"external_id"'),
+        (None, None, half_readable),
         ("a", 1, None),
         ("y", None, None),
         ("z", 0, None),
@@ -142,6 +150,16 @@ def test_importing_keeps_values_and_never_doubles_a_fingerprint(spark, warehouse
     assert tuples(warehouse.read(), "job_id", "skills", "created_at") == [(7, None, moment(3))]
 
 
+def test_warehouse_files_hold_one_month_sorted_for_dashboard_filters(spark, sample_dir, warehouse):
+    warehouse.import_jobs(read_table(spark, sample_dir, "warehouse_jobs"))
+    files = [name for name in warehouse.read().inputFiles() if "published_month=2024-03" in name]
+    assert files
+    for name in files:
+        rows = spark.read.parquet(name).select(*FILTER_COLUMNS)
+        assert [tuple(row.values()) for row in records(rows)] == tuples(rows)
+        assert {row["published_at"].month for row in records(rows)} == {3}
+
+
 def test_inserting_conforms_stamps_and_numbers_new_rows(spark, warehouse):
     warehouse.import_jobs(table(spark, "warehouse_jobs", [job(7, title="Stored")]))
     rows = [
@@ -171,7 +189,8 @@ def test_compacting_changes_files_but_not_rows(spark, warehouse):
     for number in range(3):
         warehouse.insert(table(spark, "staged_jobs", [staged(1, f"key{number}")]), ["row_no"])
     before = tuples(warehouse.read())
-    warehouse.compact()
+    unused = warehouse.compact()
+    assert len(unused) == 3 and not any(name in warehouse.read().inputFiles()[0] for name in unused)
     assert tuples(warehouse.read()) == before
     assert len({row[0] for row in before}) == 3
     assert len(warehouse.read().inputFiles()) == 1

@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacanta.jobs import etl, inspection, load, reporting
-from vacanta.jobs.collect import Source, collect, count_by
+from vacanta.jobs.collect import collect, count_by
 from vacanta.operators.costly import spread_if_small
 from vacanta.plans.objects import archive_gaps
 from vacanta.plans.quality import warehouse_quality
 from vacanta.queries import catalogue
 from vacanta.session import local_settings, start_session
+from vacanta.sources import Source
 from vacanta.sources.channels import DEFAULT_SETTINGS, ChannelSettings
 from vacanta.sources.landing import Landing
 from vacanta.sources.objects import list_objects, with_plain_folders
@@ -131,7 +132,7 @@ def daily(spark: SparkSession, options: Namespace) -> None:
     landing = Landing(spark, options.input, options.dates, _channel_settings(options))
     sources = landing.daily_sources() | ({"feeds": landing.feeds} if options.with_feeds else {})
     store, warehouse = Store(spark, options.store), Warehouse(spark, options.warehouse)
-    _print(etl.run_daily(sources, landing.rates(), store, warehouse).report())
+    _conclude("daily", etl.run_daily(sources, landing.rates(), store, warehouse), store)
 
 
 @command("collect-vacancies", "--input", "--store", optional=["--dates"])
@@ -157,8 +158,8 @@ def collect_feeds(spark: SparkSession, options: Namespace) -> None:
 def transform(spark: SparkSession, options: Namespace) -> None:
     """Clean the input's raw_postings into the clean archive."""
     landing = Landing(spark, options.input, options.dates)
-    raw = spread_if_small(landing.table("raw_postings"))
-    _print(etl.clean_runs(raw, landing.rates(), Store(spark, options.store)).report())
+    raw, store = spread_if_small(landing.table("raw_postings")), Store(spark, options.store)
+    _conclude("transform", etl.clean_runs(raw, landing.rates(), store), store)
 
 
 @command("replay", "--input", "--store", "--warehouse", optional=["--day"])
@@ -166,7 +167,7 @@ def replay(spark: SparkSession, options: Namespace) -> None:
     """Clean the whole raw archive as one batch, and load what the warehouse lacks."""
     store, warehouse = Store(spark, options.store), Warehouse(spark, options.warehouse)
     rates = Landing(spark, options.input).rates()
-    _print(etl.replay(rates, store, warehouse, options.day).report())
+    _conclude("replay", etl.replay(rates, store, warehouse, options.day), store)
 
 
 @command("load", "--input", "--warehouse", optional=["--dates"])
@@ -193,8 +194,8 @@ def reclassify(spark: SparkSession, options: Namespace) -> None:
 
 @command("compact", "--warehouse")
 def compact(spark: SparkSession, options: Namespace) -> None:
-    """Merge the warehouse files of many small loads."""
-    Warehouse(spark, options.warehouse).compact()
+    """Merge the warehouse files of many small loads, and list the folders left unused."""
+    _print({"unused_folders": Warehouse(spark, options.warehouse).compact()})
 
 
 @command("report", "--store", "--warehouse", optional=["--dates"])
@@ -289,6 +290,12 @@ def _collect(spark: SparkSession, name: str, source: Source, options: Namespace)
     _print({"raw_rows": count_by(collected.postings, "source"), "failures": collected.failures})
 
 
+def _conclude(job: str, outcome: etl.Outcome, store: Store) -> None:
+    counts = outcome.report()
+    _print(counts)
+    store.keep_log(job, json.dumps(counts, ensure_ascii=False))
+
+
 def _deliver(rows: DataFrame, output: str | None) -> None:
     """Write a result as Parquet from the executors, or print it if no folder is named."""
     if output:

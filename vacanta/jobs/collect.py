@@ -14,9 +14,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from vacanta.schemas import no_rows
+from vacanta.scratch import materialize
 from vacanta.sources import Source
 from vacanta.storage.archive import ARCHIVED_POSTING
-from vacanta.storage.scratch import materialize
 from vacanta.storage.store import Store
 
 log = logging.getLogger(__name__)
@@ -34,7 +34,7 @@ class Collected:
 
 def collect(name: str, source: Source, store: Store) -> Collected:
     """Read one source and add its postings to the raw archive. Fails if all of it fails."""
-    collected = read_sources(store.raw.spark, {name: source})
+    collected = read_sources(store.spark, {name: source})
     if collected.failures and collected.postings.isEmpty():
         raise RuntimeError(f"nothing of {name} could be read: {collected.failures[name]}")
     store.raw.append(collected.postings)

@@ -12,11 +12,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacanta.jobs.collect import Source, count_by, read_sources
+from vacanta.functions.identity import has_fields
+from vacanta.jobs.collect import count_by, read_sources
 from vacanta.operators.ranking import Columns
 from vacanta.plans.quality import rejected_postings
 from vacanta.plans.transform import identifiable, transform
-from vacanta.schemas import no_rows
+from vacanta.schemas import REQUIRED_RAW_COLUMNS, no_rows
+from vacanta.sources import Source
 from vacanta.sources.rates import RateTable
 from vacanta.storage.archive import ARCHIVED_POSTING, CLEAN_POSTING, RUN_ORDER, as_archived
 from vacanta.storage.store import Store
@@ -56,10 +58,9 @@ def clean_runs(
 ) -> Outcome:
     """Quarantine unusable rows, transform the rest, and replace their days in the clean archive."""
     nothing = Outcome.empty(raw.sparkSession)
-    run_dates = raw.agg(F.collect_set("run_date")).first()[0]
+    run_dates = _admit(raw, store)
     if not run_dates:
         return nothing
-    store.quarantine.add(rejected_postings(raw))
     store.processed.replace_days(transform(raw, rates, order))
     return replace(nothing, raw=raw, clean=store.processed.read(run_dates))
 
@@ -98,13 +99,22 @@ def replay(
     archives = {name: partial(store.raw.read, name) for name in store.raw.collectors()}
     collected = read_sources(warehouse.spark, archives)
     raw, failures = collected.postings, collected.failures
-    if raw.isEmpty():
+    run_dates = _admit(raw, store)
+    if not run_dates:
         return replace(Outcome.empty(warehouse.spark), failures=failures)
 
-    day = day or raw.agg(F.max("run_date")).first()[0]
-    store.quarantine.add(rejected_postings(raw))
+    day = day or max(run_dates)
     batch = raw.withColumns({"archived_on": F.col("run_date"), "run_date": F.lit(day)})
     order = ("collector", "archived_on", "seq", "position")
     store.processed.replace_days(transform(batch, rates, order))
     clean = store.processed.read([day])
     return Outcome(raw, clean, warehouse.insert(clean, ["collector", "seq", "position"]), failures)
+
+
+def _admit(raw: DataFrame, store: Store) -> list[date]:
+    """Quarantine the unusable rows, if there are any, and return the days that have rows."""
+    unusable = ~has_fields(REQUIRED_RAW_COLUMNS)
+    run_dates, any_unusable = raw.agg(F.collect_set("run_date"), F.bool_or(unusable)).first()
+    if any_unusable:
+        store.quarantine.add(rejected_postings(raw))
+    return run_dates

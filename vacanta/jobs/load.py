@@ -16,8 +16,8 @@ from vacanta.schemas import (
     USD_SALARY_COLUMNS,
     complete,
 )
+from vacanta.scratch import materialize
 from vacanta.storage.quarantine import Quarantine, as_rejects
-from vacanta.storage.scratch import materialize
 from vacanta.storage.warehouse import Warehouse
 
 LABEL_COLUMNS = ("role_category", "seniority", "remote_type")

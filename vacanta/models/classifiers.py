@@ -11,8 +11,8 @@ from vacanta.functions.skills import canonical_skills, has_skills, skill_set
 from vacanta.functions.text import strip_html, with_word_pairs, words
 from vacanta.models.training import fold, tagged, with_prediction, with_probabilities
 from vacanta.operators.ranking import first_per
+from vacanta.scratch import materialize
 from vacanta.sources.channels import MESSAGE_KEY
-from vacanta.storage.scratch import materialize
 
 VOCABULARY_SIZE = 2000
 

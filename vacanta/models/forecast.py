@@ -63,14 +63,17 @@ def _weekday_shares(past: DataFrame) -> Column:
 
 
 def _trends(past: DataFrame) -> DataFrame:
-    """Per role, a weighted least-squares line through its weeks, empty ones included."""
+    """Per role, a weighted least-squares line through the weeks since its first job.
+
+    Its empty weeks count, unless the whole market was empty: then nothing was being collected.
+    """
     recent = F.when(F.col("offset") >= -BASELINE_DAYS, F.col("count")).otherwise(0)
     roles = past.groupBy("role_category").agg(
         F.min("week").alias("first_week"), (F.sum(recent) / BASELINE_DAYS).alias("baseline_jobs")
     )
     weekly = past.groupBy("role_category", "week").agg(F.sum("count").alias("jobs"))
     week, jobs = F.col("week"), F.coalesce("jobs", F.lit(0))
-    weight = F.pow(F.lit(2.0), week / HALF_LIFE_WEEKS)
+    weight = F.col("weight")
 
     def mean(value: Column) -> Column:
         return F.sum(weight * value) / F.sum(weight)
@@ -78,7 +81,10 @@ def _trends(past: DataFrame) -> DataFrame:
     spread = mean(week * week) - mean(week) * mean(week)
     slope = (mean(week * jobs) - mean(week) * mean(jobs)) / (spread + SLOPE_DAMPING)
     return (
-        roles.withColumn("week", F.explode(F.sequence("first_week", F.lit(-1))))
+        roles.withColumn("weeks", past.agg(F.collect_set("week")).scalar())
+        .withColumn("week", F.explode("weeks"))
+        .where(week >= F.col("first_week"))
+        .withColumn("weight", F.pow(F.lit(0.5), (F.array_max("weeks") - week) / HALF_LIFE_WEEKS))
         .join(weekly, ["role_category", "week"], "left")
         .groupBy("role_category", "baseline_jobs")
         .agg(slope.alias("slope"), (mean(jobs) - slope * mean(week)).alias("level"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from vacanta.functions.skills import has_skills, skill_set
 from vacanta.models.training import token_encoder
 from vacanta.plans.skills import skill_baskets
-from vacanta.storage.scratch import materialize
+from vacanta.scratch import materialize
 
 # Rarer skills add almost the same distance to every centre, so they hardly move a job.
 VOCABULARY_SIZE = 256

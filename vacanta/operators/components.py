@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacanta.operators.joins import lookup, precomputed
-from vacanta.storage.scratch import materialize
+from vacanta.scratch import materialize
 
 
 def link_by_key(keyed: DataFrame, node: str, key: str) -> DataFrame:

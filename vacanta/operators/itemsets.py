@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacanta.operators.joins import broadcast_if_small, lookup
-from vacanta.storage.scratch import materialize
+from vacanta.scratch import materialize
 
 
 def item_counts(baskets: DataFrame) -> DataFrame:

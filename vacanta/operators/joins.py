@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacanta.storage.scratch import materialize
+from vacanta.scratch import materialize
 
-MAX_BROADCAST_BYTES = 64 * 1024**2
+BROADCAST_LIMIT_SETTING = "spark.vacanta.maxBroadcastBytes"
+DEFAULT_BROADCAST_LIMIT = 64 * 1024**2
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -23,15 +24,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def fits_broadcast(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table, with one pass over it, and say whether every executor can hold a copy."""
     size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= max_bytes
+    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+    return (size or 0) <= int(limit)
 
 
-def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Mark a table for a broadcast join if its measured size allows, else for a shuffle join."""
-    return table.hint("broadcast" if fits_broadcast(table, max_bytes) else "merge")
+    return table.hint("broadcast" if fits_broadcast(table) else "merge")
 
 
 def precomputed(table: DataFrame, purpose: str) -> DataFrame:
@@ -42,15 +44,13 @@ def precomputed(table: DataFrame, purpose: str) -> DataFrame:
     return broadcast_if_small(materialize(table, purpose))
 
 
-def with_keys_of(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES
-) -> DataFrame:
+def with_keys_of(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Narrow a large ``stored`` table before joining it to a ``batch`` on ``keys``.
 
     If the batch's keys fit a broadcast, the table is filtered as it is scanned and never
     shuffled. Otherwise it is returned whole, and the join that follows does the filtering.
     """
     wanted = batch.select(*keys)
-    if fits_broadcast(wanted, max_bytes):
+    if fits_broadcast(wanted):
         return stored.join(F.broadcast(wanted), list(keys), "left_semi")
     return stored

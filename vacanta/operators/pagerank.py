@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacanta.operators.joins import fits_broadcast, lookup
-from vacanta.storage.scratch import materialize
+from vacanta.scratch import materialize
 
 _ITERATIONS_PER_CHECKPOINT = 5
 

@@ -21,7 +21,7 @@ from vacanta.functions.constants import constant
 from vacanta.operators.costly import spread_if_small
 from vacanta.operators.joins import lookup
 from vacanta.operators.ranking import first_per, top_per
-from vacanta.storage.scratch import materialize
+from vacanta.scratch import materialize
 
 _MAX_SUBSETS = 500
 _MAX_LISTED_SIZE = 30

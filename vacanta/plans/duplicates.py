@@ -12,7 +12,7 @@ from vacanta.operators.joins import lookup
 from vacanta.operators.similarity import similar_partner
 from vacanta.plans.transform import first_sightings, identifiable, with_clean_names
 from vacanta.schemas import REQUIRED_RAW_COLUMNS
-from vacanta.storage.scratch import materialize
+from vacanta.scratch import materialize
 from vacanta.vocabulary import BOARD_COLLECTOR
 
 

@@ -13,7 +13,7 @@ from vacanta.operators.joins import lookup
 from vacanta.operators.quantiles import exact_quantiles
 from vacanta.operators.ranking import first_per, most_frequent, top_per
 from vacanta.plans.skills import skill_mentions
-from vacanta.storage.scratch import materialize
+from vacanta.scratch import materialize
 from vacanta.vocabulary import LEGAL_FORMS
 
 # Shorter names are too often one letter away from a different employer.

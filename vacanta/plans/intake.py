@@ -15,8 +15,8 @@ from vacanta.plans.transform import (
     with_fingerprint,
 )
 from vacanta.schemas import REQUIRED_RAW_COLUMNS
+from vacanta.scratch import materialize
 from vacanta.sources import board, channels
-from vacanta.storage.scratch import materialize
 from vacanta.vocabulary import BOARD_COLLECTOR, CHANNEL_COLLECTOR, OTHER_ROLE
 
 DAYS_PER_WEEK = 7

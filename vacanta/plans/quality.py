@@ -13,8 +13,8 @@ from vacanta.functions.skills import skill_set
 from vacanta.functions.text import with_word_pairs, words
 from vacanta.operators.costly import where_computed
 from vacanta.schemas import LONG, REQUIRED_RAW_COLUMNS, STRING, complete, record
+from vacanta.scratch import materialize
 from vacanta.storage.quarantine import as_rejects
-from vacanta.storage.scratch import materialize
 from vacanta.vocabulary import UNKNOWN
 
 
@@ -48,9 +48,9 @@ def warehouse_quality(jobs: DataFrame) -> DataFrame:
 def rejected_postings(raw: DataFrame) -> DataFrame:
     """The raw rows that could not be parsed or lack an id or source, ready for the quarantine."""
     rows = complete(raw, record(seq=LONG, unreadable=STRING))
-    unreadable = F.isnotnull("unreadable")
-    reason = F.when(unreadable, "malformed").otherwise(missing_field(REQUIRED_RAW_COLUMNS))
-    bad = rows.where(unreadable | ~has_fields(REQUIRED_RAW_COLUMNS))
+    bad = rows.where(~has_fields(REQUIRED_RAW_COLUMNS))
+    missing = missing_field(REQUIRED_RAW_COLUMNS)
+    reason = F.when(F.isnotnull("unreadable"), "malformed").otherwise(missing)
     return as_rejects(bad, "raw_postings", F.col("seq"), reason)
 
 

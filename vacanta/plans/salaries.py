@@ -11,8 +11,8 @@ from vacanta.operators.joins import broadcast_if_small, lookup, precomputed
 from vacanta.operators.quantiles import exact_quantiles
 from vacanta.plans.transform import with_run_rate, with_usd_salaries
 from vacanta.schemas import USD_SALARY_COLUMNS
+from vacanta.scratch import materialize
 from vacanta.sources.rates import RateTable, daily_quotes
-from vacanta.storage.scratch import materialize
 from vacanta.vocabulary import FALLBACK_RATES, UNKNOWN
 
 PEERS = ("role_category", "seniority")

@@ -22,7 +22,7 @@ from vacanta.operators.pagerank import pagerank
 from vacanta.operators.quantiles import exact_quantiles
 from vacanta.operators.ranking import first_per, top_per
 from vacanta.plans.salaries import PEERS, with_peer_median
-from vacanta.storage.scratch import materialize
+from vacanta.scratch import materialize
 
 KNOWN_SKILLS = frozenset(vocabulary.POSTING_SKILLS) | frozenset(vocabulary.SKILL_ALIASES.values())
 

@@ -2,8 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+from vacanta.scratch import scratch_folder
 from vacanta.sources.tables import read_table
-from vacanta.storage.scratch import scratch_folder
 from vacanta.storage.store import Store
 from vacanta.storage.warehouse import Warehouse
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from vacanta.queries.sandbox import empty_store, warehouse_copy
 from vacanta.schemas import JOB_COLUMNS, STATED_SALARY_COLUMNS
+from vacanta.scratch import scratch_folder
 from vacanta.sources.landing import Landing
 from vacanta.sources.tables import read_for_parsing, read_table
-from vacanta.storage.scratch import scratch_folder
 from vacanta.streaming.backfill import backfill, periods
 from vacanta.streaming.channel_posts import ChannelPosts
 from vacanta.streaming.counts import IntakeCounts, SkillDemand

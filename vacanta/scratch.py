@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vacanta.storage.files import FileSystem
+from vacanta.files import FileSystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -36,6 +36,7 @@ def local_settings(cores: int, memory: str = "4g") -> dict[str, str]:
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
         "spark.buffer.pageSize": "2m",
         "spark.ui.showConsoleProgress": "false",
     }

@@ -4,26 +4,11 @@ import json
 from collections.abc import Iterable, Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
-from vacanta.functions.documents import elements_at, is_object, number_at, parse_document, string_at
+from vacanta.functions.documents import elements_at, is_object, parse_document, raw_fields
 from vacanta.functions.identity import position
-from vacanta.functions.skills import or_empty
-from vacanta.schemas import DOUBLE, RAW_POSTING, STRINGS
-
-
-def raw_fields(posting: Column) -> dict[str, Column]:
-    """The raw columns of a JSON object. A member that is absent or of another type is null."""
-
-    def member(field: StructField) -> Column:
-        path = f"$.{field.name}"
-        if field.dataType == STRINGS:
-            return or_empty(F.transform(elements_at(posting, path), lambda one: string_at(one)))
-        return number_at(posting, path) if field.dataType == DOUBLE else string_at(posting, path)
-
-    return {field.name: member(field) for field in RAW_POSTING}
 
 
 def feed_postings(files: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vacanta.files import FileSystem
 from vacanta.operators.costly import spread_if_small
 from vacanta.schemas import no_rows
 from vacanta.sources import Source
@@ -15,7 +16,6 @@ from vacanta.sources.channels import DEFAULT_SETTINGS, ChannelSettings, channel_
 from vacanta.sources.feeds import feed_postings
 from vacanta.sources.rates import RateTable
 from vacanta.sources.tables import TABLES, read_table, table_path
-from vacanta.storage.files import FileSystem
 from vacanta.vocabulary import BOARD_COLLECTOR, CHANNEL_COLLECTOR
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vacanta.files import FileSystem
 from vacanta.schemas import no_rows
 from vacanta.sources.tables import TABLES
-from vacanta.storage.files import FileSystem
 
 
 def list_objects(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from vacanta.files import FileSystem, escape_glob, write_partitioned
 from vacanta.functions.dates import format_instant
 from vacanta.functions.documents import elements_at, parse_document
 from vacanta.functions.identity import position
@@ -26,7 +27,6 @@ from vacanta.schemas import (
     record,
 )
 from vacanta.sources.feeds import raw_fields
-from vacanta.storage.files import FileSystem, escape_glob, write_partitioned
 
 DAY_FOLDERS = ("year", "month", "day")
 
@@ -83,7 +83,8 @@ class RawArchive:
     ) -> DataFrame:
         """All postings, or one collector's or one day's; other folders are not listed.
 
-        A line or file that cannot be parsed gives a row with its text in ``unreadable``.
+        A line or file that cannot be parsed gives a row with its text in ``unreadable``. Spark
+        checks the types of only those fields of a line that are selected; the jobs select all.
         """
         day = run_date.strftime("/{year=,}%Y/{month=,}%m/{day=,}%d") if run_date else ""
         patterns = [
@@ -129,7 +130,9 @@ def _postings(
         .select("value", file_path)
     )
     postings = lines.unionByName(_array_records(array_files), allowMissingColumns=True)
-    return postings.withColumns(_run_of(F.col("file_path"))).select(
+    # Part of a bad line may have been read. Without an id it cannot be taken for a posting.
+    trusted_id = F.when(F.isnull("unreadable"), F.col("external_id"))
+    return postings.withColumns({"external_id": trusted_id, **_run_of(F.col("file_path"))}).select(
         *ARCHIVED_POSTING.names, "unreadable"
     )
 

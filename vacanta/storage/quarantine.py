@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vacanta.files import FileSystem, write_partitioned
 from vacanta.schemas import DATE, STRING, no_rows, record
-from vacanta.storage.files import FileSystem, write_partitioned
 
 REJECT = record(origin=STRING, record_id=STRING, run_date=DATE, reason=STRING, record=STRING)
 

@@ -1,7 +1,10 @@
 """The layout of the object store."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import SparkSession
 
+from vacanta.files import FileSystem
 from vacanta.storage.archive import CleanArchive, RawArchive, ReportArchive
 from vacanta.storage.quarantine import Quarantine
 
@@ -10,8 +13,15 @@ class Store:
     """The folders that jobs write under one root, such as a bucket."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
         self.root = root
         self.raw = RawArchive(spark, f"{root}/raw")
         self.processed = CleanArchive(spark, f"{root}/processed")
         self.reports = ReportArchive(spark, f"{root}/reports")
         self.quarantine = Quarantine(spark, f"{root}/quarantine")
+
+    def keep_log(self, job: str, text: str) -> None:
+        """Keep what a job reported under ``logs/``, by the day and time at which it ended."""
+        now = datetime.now(UTC)
+        path = f"{self.root}/logs/{now:%Y/%m/%d}/{job}_{now:%H-%M-%S-%f}.log"
+        FileSystem(self.spark, self.root).publish_text(path, text)

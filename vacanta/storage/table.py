@@ -14,8 +14,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from vacanta.files import FileSystem, escape_glob, write_partitioned
 from vacanta.schemas import conform, no_rows
-from vacanta.storage.files import FileSystem, escape_glob, write_partitioned
 
 # Picks partitions by the value of the partition column, as text.
 PartitionFilter = Callable[[str], bool]
@@ -75,6 +75,13 @@ class Version:
         """The rows written after an ``earlier`` version."""
         return replace(self, folders=sorted(set(self.folders) - set(earlier.folders))).read()
 
+    def unused_folders(self) -> list[str]:
+        """The folders that this version does not need: replaced ones and unfinished writes."""
+        data = f"{self.table.path}/data"
+        writes = FileSystem(self.table.spark, data).children(data)
+        stored = {folder for name in writes for folder in self._folders_of(name)}
+        return [f"{data}/{folder}" for folder in sorted(stored - set(self.folders))]
+
     def write(
         self, rows: DataFrame, replacing: PartitionFilter = nothing, batch_id: int | None = None
     ) -> "Version":
@@ -109,9 +116,13 @@ class Version:
         folder = f"{table.path}/data/{name}"
         partition_by = [table.partition_by] if table.partition_by else []
         write_partitioned(conform(rows, table.schema), folder, partition_by, sort_by=table.sort_by)
-        if not partition_by:
-            return [name]
-        return [f"{name}/{child}" for child in FileSystem(table.spark, folder).children(folder)]
+        return self._folders_of(name)
+
+    def _folders_of(self, write: str) -> list[str]:
+        if not self.table.partition_by:
+            return [write]
+        folder = f"{self.table.path}/data/{write}"
+        return [f"{write}/{name}" for name in FileSystem(self.table.spark, folder).children(folder)]
 
     @staticmethod
     def _partition(folder: str) -> str:

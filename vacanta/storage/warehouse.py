@@ -70,7 +70,10 @@ class Warehouse:
         return self._current().read()
 
     def import_jobs(self, jobs: DataFrame) -> DataFrame:
-        """Move in the rows of an earlier warehouse with their ids and values unchanged."""
+        """Move in the rows of an earlier warehouse with their ids and values unchanged.
+
+        This belongs before the first load, which numbers its jobs on from the imported ones.
+        """
         version, rows = self._current(), conform(jobs, STORED_JOB)
         _require_keys(rows)
         # An export rarely repeats a fingerprint, and looking is cheaper than shuffling whole rows.
@@ -110,10 +113,14 @@ class Warehouse:
         version.write(_by_month(rows), months.__contains__)
         return revised
 
-    def compact(self) -> None:
-        """Merge the files of many small loads. Rows and values stay as they are."""
+    def compact(self) -> list[str]:
+        """Merge the files of many small loads. Rows and values stay as they are.
+
+        Returns the folders no longer needed. They are left for an operator to remove, since
+        a reader of an earlier version may still be using them.
+        """
         version = self._current()
-        version.write(version.read(), replacing=everything)
+        return version.write(version.read(), replacing=everything).unused_folders()
 
     def _current(self) -> Version:
         version = self._table.current()
