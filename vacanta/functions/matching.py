@@ -52,9 +52,7 @@ def _whole_term_pattern(terms: Sequence[str]) -> str:
     for term in terms:
         endings[re.escape(term[0])].append(re.escape(term[1:]))
     by_initial = "|".join(f"{initial}(?:{'|'.join(rests)})" for initial, rests in endings.items())
-    return (
-        f"(?=[{''.join(endings)}])(?<!{_WORD_CHARACTER})(?=({by_initial})(?!{_WORD_CHARACTER}))"
-    )
+    return f"(?=[{''.join(endings)}])(?<!{_WORD_CHARACTER})(?=({by_initial})(?!{_WORD_CHARACTER}))"
 
 
 def _unambiguous_layers(terms: Sequence[str]) -> list[list[str]]:

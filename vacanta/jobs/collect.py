@@ -14,7 +14,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from vacanta.schemas import no_rows
-from vacanta.scratch import materialize
+from vacanta.scratch import checkpoint_root, materialize
 from vacanta.sources import Source
 from vacanta.storage.archive import ARCHIVED_POSTING
 from vacanta.storage.store import Store
@@ -48,13 +48,16 @@ def read_sources(spark: SparkSession, sources: Mapping[str, Source]) -> Collecte
     sources. Each is therefore read to its end here. One that fails is reported, and read once
     more without its unreadable files, so that one channel's bad file spares the other channels.
     """
+    # A missing checkpoint folder must fail the job, not be put down to each source in turn.
+    checkpoint_root(spark)
     postings, errors = _read_to_end(spark, sources, skip_unreadable=False)
     for name, error in errors.items():
         log.error("source %s failed; going on with what can be read", name, exc_info=error)
     failed = {name: sources[name] for name in errors}
     salvaged, _ = _read_to_end(spark, failed, skip_unreadable=True)
+    parts = [*postings, *salvaged] or [no_rows(spark, ARCHIVED_POSTING)]
     return Collected(
-        reduce(DataFrame.unionByName, postings + salvaged or [no_rows(spark, ARCHIVED_POSTING)]),
+        reduce(DataFrame.unionByName, parts),
         {name: " ".join(str(error).splitlines()[:2]) for name, error in errors.items()},
     )
 

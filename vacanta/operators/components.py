@@ -1,7 +1,7 @@
 """Groups of things connected by chains of shared keys.
 
 The graph is contracted until no edge is left: every node merges into the member of its
-neighbourhood with the lowest hash. Fresh hashes each time shrink any shape, long chains
+neighbourhood with the lowest hash. Each fresh hash shrinks any shape, long chains
 included, by a constant factor, so there are O(log n) iterations and the total work is linear
 in the edges (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
 """
@@ -38,7 +38,9 @@ def _component_labels(edges: DataFrame) -> DataFrame:
     merges = []
     remaining = materialize(edges, "edges")
     while not remaining.isEmpty():
-        merges.append(materialize(_choose_leaders(remaining, seed=len(merges)), "leaders"))
+        # A hash is used twice: a hub first takes its lowest neighbour's name, then wins them all.
+        seed = (len(merges) + 1) // 2
+        merges.append(materialize(_choose_leaders(remaining, seed), "leaders"))
         remaining = materialize(_contract(remaining, merges[-1]), "edges")
 
     # Working back from the smallest table touches each of them once.

@@ -7,7 +7,7 @@ _SMALLEST_SPLIT_BYTES = 4 * 1024**2
 
 
 def estimated_bytes(table: DataFrame) -> int:
-    """The planner's idea of a stored table's size, from its files. No row is read."""
+    """The planner's idea of a table's size, from the files behind it. No row is read."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 

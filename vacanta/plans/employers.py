@@ -9,6 +9,7 @@ from vacanta.functions.money import usable_salary
 from vacanta.functions.skills import or_empty
 from vacanta.functions.text import words
 from vacanta.operators.components import link_by_key, with_component
+from vacanta.operators.costly import spread_if_small
 from vacanta.operators.joins import lookup
 from vacanta.operators.quantiles import exact_quantiles
 from vacanta.operators.ranking import first_per, most_frequent, top_per
@@ -117,7 +118,8 @@ def _typo_patterns(cores: DataFrame) -> DataFrame:
     kept = F.shiftright(step, 1)
     before, after = F.left("core", kept), F.substr("core", kept + step % 2 + 1)
     steps = F.explode(F.sequence(F.lit(0), 2 * F.length("core")))
-    return cores.withColumn("step", steps).select("number", _digest(before, after))
+    patterns = spread_if_small(cores).withColumn("step", steps)
+    return patterns.select("number", _digest(before, after))
 
 
 def _digest(*parts: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vacanta.functions.documents import elements_at, is_object, parse_document, raw_fields
 from vacanta.functions.identity import position
+from vacanta.operators.costly import spread_if_small
 
 
 def feed_postings(files: DataFrame) -> DataFrame:
@@ -20,7 +21,7 @@ def feed_postings(files: DataFrame) -> DataFrame:
     posting = F.col("posting")
     records = F.posexplode(elements_at(parse_document(F.col("body"))))
     return (
-        files.dropDuplicates(["file_id"])
+        spread_if_small(files.dropDuplicates(["file_id"]))
         .select("file_id", "collector", "run_date", records.alias("record_no", "posting"))
         .where(is_object(posting))
         .withColumns(raw_fields(posting))

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from vacanta.files import FileSystem, escape_glob, write_partitioned
 from vacanta.functions.dates import format_instant
-from vacanta.functions.documents import elements_at, parse_document
+from vacanta.functions.documents import elements_at, parse_document, raw_fields
 from vacanta.functions.identity import position
 from vacanta.schemas import (
     DATE,
@@ -26,7 +26,6 @@ from vacanta.schemas import (
     no_rows,
     record,
 )
-from vacanta.sources.feeds import raw_fields
 
 DAY_FOLDERS = ("year", "month", "day")
 

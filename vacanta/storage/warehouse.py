@@ -75,7 +75,7 @@ class Warehouse:
         This belongs before the first load, which numbers its jobs on from the imported ones.
         """
         version, rows = self._current(), conform(jobs, STORED_JOB)
-        _require_keys(rows)
+        _require_keys(rows, "job_id")
         # An export rarely repeats a fingerprint, and looking is cheaper than shuffling whole rows.
         repeated = rows.groupBy("fingerprint").count().where("count > 1").count()
         firsts = first_per(rows, ["fingerprint"], ["job_id"]) if repeated else rows
@@ -141,9 +141,10 @@ def _stored_fingerprints(version: Version, batch: DataFrame) -> DataFrame:
     return with_keys_of(stored, batch, ["fingerprint"]) if version.folders else stored
 
 
-def _require_keys(rows: DataFrame) -> None:
-    if rows.where(~has_fields(REQUIRED_JOB_COLUMNS)).count():
-        raise ConstraintError(f"{', '.join(REQUIRED_JOB_COLUMNS)} must not be null")
+def _require_keys(rows: DataFrame, *also: str) -> None:
+    required = (*also, *REQUIRED_JOB_COLUMNS)
+    if incomplete := rows.where(~has_fields(required)).count():
+        raise ConstraintError(f"{incomplete} rows lack one of {', '.join(required)}")
 
 
 def _as_new_jobs(rows: DataFrame, stored: DataFrame) -> DataFrame:
