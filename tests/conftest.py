@@ -22,8 +22,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             **local_settings(cores=4),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            # Far from UTC and with summer time, so that any dependence on the zone shows.
+            # An unfriendly zone and charset, so that any dependence on either shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
+            "spark.driver.extraJavaOptions": "-Dfile.encoding=US-ASCII",
         },
     )
     session.sparkContext.setLogLevel("OFF")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, day, physical_plan
 from vacanta.operators.costly import spread_if_small, where_computed
 from vacanta.operators.joins import BROADCAST_LIMIT_SETTING, broadcast_if_small, lookup
-from vacanta.plans.transform import deduplicate
+from vacanta.plans.transform import deduplicate, transform
 from vacanta.queries import analytics, operations, postings
 from vacanta.session import overridden
 from vacanta.sources.landing import Landing
@@ -90,6 +90,15 @@ def test_one_days_job_scans_only_that_days_landed_rows(spark, sample_dir):
             assert scans and all("EqualTo(run_date,2025-01-20)" in scan for scan in scans)
 
 
+def test_costly_expressions_are_not_repeated(spark, sample_dir):
+    landing, raw = Landing(spark, sample_dir), read_table(spark, sample_dir, "raw_postings")
+    with overridden(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
+        board = physical_plan(landing.board())
+        cleaning = physical_plan(transform(raw, landing.rates()))
+    assert board.count("from_json(") == 2
+    assert cleaning.count("regexp_replace(title") == cleaning.count("regexp_replace(descr") == 1
+
+
 def test_only_a_small_table_is_spread(spark):
     assert "Exchange" in physical_plan(spread_if_small(spark.range(10)))
     assert "Exchange" not in physical_plan(spread_if_small(spark.range(10**12)))

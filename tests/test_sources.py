@@ -62,6 +62,18 @@ def test_a_vacancy_takes_its_runs_last_successful_detail(spark):
     ]
 
 
+def test_a_member_of_the_wrong_type_costs_an_item_nothing_else(spark):
+    wrong_values = ["text", "", "NaN", True, [1, {"name": "x"}], {"a": {"from": 1}}]
+    items = [
+        {"area": wrong, "salary": {"from": wrong, "to": 5}, "id": "1", "name": "Аналитик — 🔥"}
+        for wrong in wrong_values
+    ]
+    pages = table(spark, "search_pages", [page(1, 0, items)])
+    postings = board.board_postings(pages, table(spark, "vacancy_details", []))
+    read = tuples(postings, "location", "salary_from", "salary_to", "title")
+    assert read == [(None, None, 5.0, "Аналитик — 🔥")] * len(items)
+
+
 @pytest.mark.parametrize("limit", [100, 1200])
 def test_the_limit_applies_before_the_keywords(spark, limit):
     rows = [message(number, "ETL" if number % 2 else None) for number in range(1, 1501)]

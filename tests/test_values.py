@@ -104,11 +104,6 @@ def test_only_one_whole_json_value_is_well_formed(spark):
     check_cases(spark, lambda body: documents.is_object(documents.parse_document(body)), cases)
 
 
-def test_json_values_keep_their_types(spark):
-    def read(value_at):
-        return lambda body: value_at(documents.parse_document(body))
-
-    nothing = dict.fromkeys(["true", "null", "[1]", "{}"])
-    numbers = {"12": 12.0, "1.5e3": 1500.0, '"12"': None}
-    check_cases(spark, read(documents.number_at), numbers | nothing)
-    check_cases(spark, read(documents.string_at), {"12": None, r'"я\n"': "я\n"} | nothing)
+def test_only_json_numbers_are_numbers(spark):
+    cases = {"12": 12.0, "1.5e3": 1500.0} | dict.fromkeys(['"12"', "true", "null", "[1]", "{}"])
+    check_cases(spark, lambda body: documents.number_at(documents.parse_document(body)), cases)

@@ -1,11 +1,12 @@
-"""Landed JSON documents as variants.
+"""Landed JSON documents, read so that a wrong member costs only that member.
 
-Reading with a struct schema would salvage the start of a cut-off document, turn numbers into
-text, and lose a whole array to one odd element. A variant keeps each value's own type, so a
-wrong member costs only that member.
+Reading with one nested schema would salvage the start of a cut-off document, turn numbers into
+text, and lose a whole array to one odd element. A document's form and types are therefore judged
+from a variant. Its text is taken with ``from_json`` instead, one element at a time, because Spark
+4.1 decodes a variant's strings with the JVM's default charset, which need not be UTF-8.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -19,18 +20,24 @@ _END_MARK = "vacanta: end of document"
 
 def parse_document(body: Column) -> Column:
     """The body as a variant; null unless it is exactly one well-formed JSON value."""
+
+    def unwrap(pair: Column) -> Column:
+        is_whole = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
+        return F.when(is_whole, value_at(pair, "$[0]"))
+
     # The parser ignores what follows the first value. Inside an array, before a mark, it can't.
     wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]')))
-    checked = F.transform(
-        F.array(wrapped),
-        lambda pair: F.when(text_at(pair, "$[1]") == _END_MARK, value_at(pair, "$[0]")),
-    )
-    return checked[0]
+    return F.transform(F.array(wrapped), unwrap)[0]
+
 
+def successful_body() -> Column:
+    """The ``body`` of a landed response; null unless its ``status`` is a success."""
+    return F.when(F.col("status") == HTTP_OK, F.col("body"))
 
-def response_document() -> Column:
-    """The parsed ``body`` of a landed response; null unless its ``status`` is a success."""
-    return parse_document(F.when(F.col("status") == HTTP_OK, F.col("body")))
+
+def response_object() -> Column:
+    """The ``body`` of a successful response if it is a well-formed JSON object, else null."""
+    return F.when(is_object(parse_document(successful_body())), F.col("body"))
 
 
 def value_at(document: Column, path: str) -> Column:
@@ -43,22 +50,6 @@ def elements_at(document: Column, path: str = "$") -> Column:
     return F.try_variant_get(document, path, "array<variant>")
 
 
-def members_at(document: Column, path: str = "$") -> Column:
-    """The members of the object at a path as a map; null for anything but an object."""
-    return F.try_variant_get(document, path, "map<string,variant>")
-
-
-def text_at(document: Column, path: str = "$") -> Column:
-    """The value at a path as text, whatever its type: an id may come as 17 or as "17"."""
-    return F.try_variant_get(document, path, "string")
-
-
-def string_at(document: Column, path: str = "$") -> Column:
-    """The JSON string at a path; null for a value of any other type."""
-    is_string = F.schema_of_variant(value_at(document, path)) == "STRING"
-    return F.when(is_string, text_at(document, path))
-
-
 def number_at(document: Column, path: str = "$") -> Column:
     """The JSON number at a path; null for any other type, digits in quotes included."""
     return F.to_json(value_at(document, path)).try_cast("double")
@@ -69,13 +60,29 @@ def is_object(document: Column) -> Column:
     return F.try_variant_get(document, "$", "struct<any_member:variant>").isNotNull()
 
 
-def raw_fields(posting: Column) -> dict[str, Column]:
-    """The raw columns of a JSON object. A member that is absent or of another type is null."""
+def array_entries(body: Column) -> Column:
+    """Each element of a JSON array as its ``value`` and its ``text``; null for any other body."""
+    entries = F.arrays_zip(elements_at(parse_document(body)), F.from_json(body, STRINGS))
+    return entries.cast("array<struct<value:variant,text:string>>")
+
+
+def with_raw_fields(entries: DataFrame) -> DataFrame:
+    """Replace ``entry``, an object's ``value`` and ``text``, by the columns of a raw posting.
+
+    A member that is absent or of another type is null.
+    """
+
+    def if_string(value: Column, text: Column) -> Column:
+        return F.when(F.schema_of_variant(value) == "STRING", text)
 
     def member(field: StructField) -> Column:
-        path = f"$.{field.name}"
+        value, text = value_at(F.col("entry.value"), f"$.{field.name}"), F.col("texts")[field.name]
         if field.dataType == STRINGS:
-            return or_empty(F.transform(elements_at(posting, path), lambda one: string_at(one)))
-        return number_at(posting, path) if field.dataType == DOUBLE else string_at(posting, path)
+            return or_empty(F.zip_with(elements_at(value), text, if_string))
+        return number_at(value) if field.dataType == DOUBLE else if_string(value, text)
 
-    return {field.name: member(field) for field in RAW_POSTING}
+    return (
+        entries.withColumn("texts", F.from_json("entry.text", RAW_POSTING))
+        .withColumns({field.name: member(field) for field in RAW_POSTING})
+        .drop("entry", "texts")
+    )

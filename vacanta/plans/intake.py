@@ -113,8 +113,7 @@ def search_phrase_yield(pages: DataFrame) -> DataFrame:
     """Per phrase: searches, hits, vacancies, those found by it alone, and those about data."""
     role = labels.role_category(F.col("title"))
     finds = (
-        board.search_items(pages)
-        .where(F.isnotnull("vacancy_id"))
+        board.with_id(board.search_items(pages))
         .withColumn("title", labels.comparable(F.col("title")))
         .groupBy("vacancy_id", "phrase")
         .agg(F.count("*").alias("hits"), F.bool_or(role != OTHER_ROLE).alias("about_data"))

@@ -7,36 +7,49 @@ from vacanta import vocabulary
 from vacanta.functions.constants import text_array
 from vacanta.functions.documents import (
     HTTP_OK,
-    elements_at,
     is_object,
-    number_at,
-    response_document,
-    text_at,
+    parse_document,
+    successful_body,
     value_at,
 )
 from vacanta.functions.identity import position
 from vacanta.functions.matching import translate
 from vacanta.functions.skills import or_empty
+from vacanta.operators.costly import where_computed
 from vacanta.operators.joins import lookup
 from vacanta.operators.ranking import first_per
 
 PAGE_KEY = ("search_id", "page")
 ITEM_KEY = (*PAGE_KEY, "item_no")
 
+_ITEM = """
+    id string, name string, alternate_url string, published_at string,
+    salary struct<from: double, to: double, currency: string>,
+    area struct<name: string>, employer struct<name: string>,
+    experience struct<id: string>, schedule struct<id: string>
+"""
+
 # What can be said of a page number, strongest first. It is "complete" beyond the announced end.
 _PAGE_STATES = ("complete", "readable", "empty", "malformed", "failed", "missing")
 
 
 def page_items(pages: DataFrame) -> DataFrame:
-    """One row per item of every successful, well-formed page: ``item_no``, ``item`` and its id."""
-    items = elements_at(response_document(), "$.items")
+    """One row per ``item``, numbered ``item_no``, of pages with a well-formed or null body."""
+    texts = F.from_json("body", "items array<string>")["items"]
+    item = F.from_json("item", _ITEM, {"allowNonNumericNumbers": "false"})
     return (
-        pages.select("*", F.posexplode(items).alias("item_no", "item"))
+        pages.select("*", F.posexplode(texts).alias("item_no", "item"))
         .drop("status", "body")
-        .withColumn("vacancy_id", text_at(F.col("item"), "$.id"))
+        .withColumn("item", item)
+        .withColumn("vacancy_id", F.col("item.id"))
     )
 
 
+def with_id(items: DataFrame) -> DataFrame:
+    """The items that say which vacancy they are."""
+    return where_computed(items, F.isnotnull("vacancy_id"))
+
+
 def search_items(pages: DataFrame) -> DataFrame:
     """The items that each search found, with their uncleaned ``title`` and ``company``.
 
@@ -47,10 +60,8 @@ def search_items(pages: DataFrame) -> DataFrame:
     numbers = lookup(pages.select(*PAGE_KEY).distinct(), search_stops(pages), ["search_id"])
     reached = numbers.where(F.col("page").between(0, F.col("pages_read") - 1)).select(*PAGE_KEY)
     read = pages.dropDuplicates(list(PAGE_KEY)).join(reached, list(PAGE_KEY))
-    item = F.col("item")
-    return page_items(read).withColumns(
-        {"title": text_at(item, "$.name"), "company": text_at(item, "$.employer.name")}
-    )
+    names = {"title": F.col("item.name"), "company": F.col("item.employer.name")}
+    return page_items(read).withColumns(names)
 
 
 def search_stops(pages: DataFrame) -> DataFrame:
@@ -60,7 +71,7 @@ def search_stops(pages: DataFrame) -> DataFrame:
     aggregation and no task has to sort a whole search.
     """
     document, page, code = F.col("document"), F.col("page").cast("long"), _PAGE_STATES.index
-    announced = F.coalesce(text_at(document, "$.pages").try_cast("double"), F.lit(1.0))
+    announced = F.coalesce(F.try_variant_get(document, "$.pages", "double"), F.lit(1.0))
     own_state = (
         F.when(value_at(document, "$.items[0]").isNotNull(), code("readable"))
         .when(is_object(document), code("empty"))
@@ -73,7 +84,7 @@ def search_stops(pages: DataFrame) -> DataFrame:
     stop = text_array(_PAGE_STATES)[F.min_by("state", "number")]
     return (
         pages.where(F.col("page") >= 0)
-        .withColumn("document", response_document())
+        .withColumn("document", parse_document(successful_body()))
         .select("search_id", F.inline(F.array(*rows)))
         .groupBy("search_id", "number")
         .agg(F.min("state").alias("state"))
@@ -95,28 +106,17 @@ def board_postings(pages: DataFrame, details: DataFrame) -> DataFrame:
     """
     run_and_vacancy = ["run_date", "vacancy_id"]
     latest = first_per(successful_details(details), run_and_vacancy, [F.desc("fetch_id")])
-    item = F.col("item")
-    summaries = (
-        search_items(pages)
-        .where(F.isnotnull("vacancy_id"))
-        .withColumns(
-            {
-                "location": text_at(item, "$.area.name"),
-                "salary_from": number_at(item, "$.salary.from"),
-                "salary_to": number_at(item, "$.salary.to"),
-                "salary_currency": text_at(item, "$.salary.currency"),
-                "remote_type": translate(
-                    text_at(item, "$.schedule.id"), vocabulary.SCHEDULE_WORK_MODES
-                ),
-                "seniority": translate(
-                    text_at(item, "$.experience.id"), vocabulary.EXPERIENCE_SENIORITIES
-                ),
-                "url": text_at(item, "$.alternate_url"),
-                "published_at": text_at(item, "$.published_at"),
-            }
-        )
-        .drop("item")
-    )
+    stated = {
+        "location": F.col("item.area.name"),
+        "salary_from": F.col("item.salary.from"),
+        "salary_to": F.col("item.salary.to"),
+        "salary_currency": F.col("item.salary.currency"),
+        "remote_type": translate(F.col("item.schedule.id"), vocabulary.SCHEDULE_WORK_MODES),
+        "seniority": translate(F.col("item.experience.id"), vocabulary.EXPERIENCE_SENIORITIES),
+        "url": F.col("item.alternate_url"),
+        "published_at": F.col("item.published_at"),
+    }
+    summaries = with_id(search_items(pages)).withColumns(stated).drop("item")
     detailed = lookup(
         summaries, latest.select(*run_and_vacancy, "skills", "description"), run_and_vacancy
     )

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacanta.functions.documents import elements_at, is_object, parse_document, raw_fields
+from vacanta.functions.documents import array_entries, is_object, parse_document, with_raw_fields
 from vacanta.functions.identity import position
 from vacanta.operators.costly import spread_if_small
 
@@ -18,15 +18,12 @@ def feed_postings(files: DataFrame) -> DataFrame:
     A file that is not a well-formed array gives no rows and does not disturb the others.
     Repeated files count once.
     """
-    posting = F.col("posting")
-    records = F.posexplode(elements_at(parse_document(F.col("body"))))
-    return (
+    entries = F.posexplode(array_entries(F.col("body"))).alias("record_no", "entry")
+    return with_raw_fields(
         spread_if_small(files.dropDuplicates(["file_id"]))
-        .select("file_id", "collector", "run_date", records.alias("record_no", "posting"))
-        .where(is_object(posting))
-        .withColumns(raw_fields(posting))
+        .select("file_id", "collector", "run_date", entries)
+        .where(is_object(F.col("entry.value")))
         .withColumn("position", position(F.lit(""), F.col("file_id"), F.lit(0), F.col("record_no")))
-        .drop("posting")
     )
 
 
@@ -38,10 +35,9 @@ def from_records(
     Fields are read as leniently as those of a feed file, and times may be ``datetime`` objects.
     """
     texts = [(seq, json.dumps(dict(one), default=str)) for seq, one in enumerate(records)]
-    return (
-        spark.createDataFrame(texts, "seq long, posting string")
-        .withColumn("posting", parse_document(F.col("posting")))
-        .withColumns({"run_date": F.lit(run_date), "collector": F.lit(collector)})
-        .withColumns(raw_fields(F.col("posting")))
-        .drop("posting")
+    entry = F.struct(parse_document(F.col("text")).alias("value"), "text")
+    return with_raw_fields(
+        spark.createDataFrame(texts, "seq long, text string")
+        .withColumns({"run_date": F.lit(run_date), "collector": F.lit(collector), "entry": entry})
+        .drop("text")
     )

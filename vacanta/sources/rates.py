@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacanta.functions.constants import text_map
-from vacanta.functions.documents import members_at, number_at, response_document
+from vacanta.functions.documents import number_at, response_object
 from vacanta.functions.money import finite
 from vacanta.operators.calendar import with_every_day
 from vacanta.operators.joins import broadcast_if_small, lookup
@@ -19,7 +19,8 @@ def daily_quotes(documents: DataFrame) -> DataFrame:
 
     ``rates`` maps currency codes to those of the document's values that are numbers above zero.
     """
-    quoted = members_at(response_document(), "$.conversion_rates")
+    document = F.from_json(response_object(), "conversion_rates map<string,variant>")
+    quoted = document["conversion_rates"]
     numbers = F.transform_values(quoted, lambda _, value: finite(number_at(value)))
     parsed = documents.select(
         "run_date", "document_id", F.map_filter(numbers, lambda _, rate: rate > 0).alias("rates")

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from vacanta.files import FileSystem, escape_glob, write_partitioned
 from vacanta.functions.dates import format_instant
-from vacanta.functions.documents import elements_at, parse_document, raw_fields
+from vacanta.functions.documents import array_entries, with_raw_fields
 from vacanta.functions.identity import position
 from vacanta.schemas import (
     DATE,
@@ -68,7 +68,10 @@ class RawArchive:
     def append(self, postings: DataFrame) -> None:
         """Add postings that have ``collector`` and ``run_date``, leaving earlier files alone."""
         dated = _with_day_folders(as_archived(postings)).drop("run_date")
-        write_partitioned(dated, self.path, ["collector", *DAY_FOLDERS], "json", "append")
+        # Folder names are kept to ASCII, which every store and every JVM locale can write.
+        folder_name = F.replace(F.url_encode("collector"), F.lit("+"), F.lit("%20"))
+        filed = dated.withColumn("collector", folder_name)
+        write_partitioned(filed, self.path, ["collector", *DAY_FOLDERS], "json", "append")
 
     def collectors(self) -> list[str]:
         """The collectors that have archived something."""
@@ -107,7 +110,7 @@ class RawArchive:
 
 
 def _collector_name(folder: str) -> str:
-    name = unquote(folder.removeprefix("collector="))
+    name = unquote(unquote(folder.removeprefix("collector=")))
     return "" if name == _EMPTY_FOLDER_NAME else name
 
 
@@ -137,16 +140,13 @@ def _postings(
 
 
 def _array_records(files: DataFrame) -> DataFrame:
-    broken = F.isnull("records")
     file_name = F.substring_index("file_path", "/", -1)
-    return (
-        files.withColumn("records", elements_at(parse_document(F.col("value"))))
-        .withColumn("unreadable", F.when(broken, F.col("value")))
-        .select("file_path", "unreadable", F.posexplode_outer("records").alias("at", "posting"))
+    return with_raw_fields(
+        files.withColumn("entries", array_entries(F.col("value")))
+        .withColumn("unreadable", F.when(F.isnull("entries"), F.col("value")))
+        .select("file_path", "unreadable", F.posexplode_outer("entries").alias("at", "entry"))
         .where(F.isnotnull("at") | F.isnotnull("unreadable"))
-        .withColumns(raw_fields(F.col("posting")))
         .withColumn("position", position(file_name, F.lit(0), F.lit(0), F.col("at")))
-        .drop("at", "posting")
     )
 
 
@@ -160,8 +160,8 @@ def _run_of(file_path: Column) -> dict[str, Column]:
     def decode(text: Column) -> Column:
         return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    # The name is escaped twice: once to make a folder name, and again in the URI.
-    collector = decode(decode(F.replace(folder(4), F.lit(_EMPTY_FOLDER_NAME))))
+    # The name was escaped by ``append``, by Spark for the folder, and once more for the URI.
+    collector = decode(decode(decode(F.replace(folder(4), F.lit(_EMPTY_FOLDER_NAME)))))
     day = F.concat_ws("-", folder(3), folder(2), folder(1))
     return {"collector": collector, "run_date": day.try_cast("date")}
 

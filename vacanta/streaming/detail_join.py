@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacanta.functions.dates import MICROS_PER_MINUTE
-from vacanta.functions.documents import HTTP_OK
+from vacanta.functions.documents import HTTP_OK, response_object
 from vacanta.functions.skills import or_empty
 from vacanta.operators.joins import lookup
 from vacanta.operators.range_max import with_range_max
@@ -41,7 +41,7 @@ class DetailJoin(StreamingJob):
         self._rows = Table(spark, f"{folder}/items", schema, partition_by="stage")
 
     def prepare(self, pages: DataFrame, details: DataFrame) -> DataFrame:
-        items = board.page_items(pages).where(F.isnotnull("vacancy_id"))
+        items = board.with_id(board.page_items(pages.withColumn("body", response_object())))
         # A failed fetch loses its id and matches nothing, but shows how far its stream has come.
         fetches = details.select(
             "fetch_id",
