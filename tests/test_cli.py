@@ -98,6 +98,13 @@ def test_input_is_transformed_quarantined_and_queried(spark, tmp_path, run):
     assert spark.read.parquet(str(tmp_path / "output")).count() == 3
 
 
+def test_an_inventory_stands_in_for_listing_the_store(tmp_path, run):
+    listed = [{"object_key": "raw/feed/2025/01/01/jobs.json", "size_bytes": 1}]
+    inventory = write_tables(tmp_path / "inventory", store_objects=listed)
+    _, (gap,) = run("gaps", "--store", "--inventory", inventory)
+    assert (gap["run_date"], gap["state"]) == ("2025-01-01", "needs_replay")
+
+
 def test_a_stream_takes_what_has_arrived_and_exits(spark, tmp_path, capsys):
     arguments = ["stream", "dedupe", "--input", str(tmp_path), "--output", str(tmp_path / "live")]
     for number in (1, 2):

@@ -9,7 +9,7 @@ import pytest
 
 from tests.builders import job
 from tests.support import records, run_sql, table, tuples
-from vacanta.plans import intake, skills
+from vacanta.plans import intake, skill_aliases
 from vacanta.queries import analytics, postings
 from vacanta.queries.sql import statement
 
@@ -96,7 +96,7 @@ def test_an_alias_is_told_from_a_companion_and_from_a_stranger(spark):
         return random.sample(platform, 4)
 
     rows = [job(number, skills=stack()) for number in range(400)] + [job(400, skills=None)]
-    proposals = skills.skill_alias_discovery(table(spark, "warehouse_jobs", rows))
+    proposals = skill_aliases.skill_alias_discovery(table(spark, "warehouse_jobs", rows))
     assert tuples(proposals, "alias", "skill", "jobs_together") == [("kube", "kubernetes", 0)]
 
 

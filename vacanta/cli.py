@@ -59,6 +59,7 @@ OPTIONS = {
     "--store": {"help": "root of the archives, reports and quarantine"},
     "--warehouse": {"help": "folder of the warehouse table"},
     "--output": {"help": "folder to write to"},
+    "--inventory": {"help": "input folder whose store_objects spare listing a large store"},
     "--dates": {"nargs": "+", "type": date.fromisoformat, "help": "days to cover (default: all)"},
     "--day": {"type": date.fromisoformat, "help": "the replay day (default: the archive's last)"},
     "--as-of": {"type": _instant, "help": "the instant to count back from (default: now)"},
@@ -213,11 +214,11 @@ def quarantine(spark: SparkSession, options: Namespace) -> None:
     _print(count_by(reporting.quarantine_landing(landing, Store(spark, options.store)), "origin"))
 
 
-@command("verify", "--warehouse", optional=["--store", "--as-of"])
+@command("verify", "--warehouse", optional=["--store", "--inventory", "--as-of"])
 def verify(spark: SparkSession, options: Namespace) -> int:
     """Show what the warehouse and the store hold; fails if the warehouse is empty."""
     jobs = Warehouse(spark, options.warehouse).read()
-    objects = list_objects(spark, options.store) if options.store else None
+    objects = _objects(spark, options) if options.store or options.inventory else None
     findings = inspection.verify_storage(jobs, objects, options.as_of or datetime.now(UTC))
     summary = json.loads(_as_json(findings).first()[0])
     _print(summary)
@@ -234,10 +235,10 @@ def check(spark: SparkSession, options: Namespace) -> int:
     return 0 if all(row.passed for row in checks) else 1
 
 
-@command("gaps", "--store")
+@command("gaps", "--store", optional=["--inventory"])
 def gaps(spark: SparkSession, options: Namespace) -> None:
     """List the days that were never collected, or need a replay or a report."""
-    days = archive_gaps(with_plain_folders(list_objects(spark, options.store)))
+    days = archive_gaps(with_plain_folders(_objects(spark, options)))
     _print_rows(days.where(F.col("state") != "complete").orderBy("run_date"))
 
 
@@ -290,6 +291,12 @@ def _collect(spark: SparkSession, name: str, source: Source, options: Namespace)
     _print({"raw_rows": count_by(collected.postings, "source"), "failures": collected.failures})
 
 
+def _objects(spark: SparkSession, options: Namespace) -> DataFrame:
+    if options.inventory:
+        return read_table(spark, options.inventory, "store_objects")
+    return list_objects(spark, options.store)
+
+
 def _conclude(job: str, outcome: etl.Outcome, store: Store) -> None:
     counts = outcome.report()
     _print(counts)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vacanta.jobs.inspection import run_select
-from vacanta.plans import employers, history, market, salaries, skills
+from vacanta.plans import employers, history, market, salaries, skill_aliases, skills
 from vacanta.sources.landing import Landing
 from vacanta.sources.tables import read_table
 
@@ -95,7 +95,7 @@ def skill_salary_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def skill_alias_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed entries for the skill alias list, with the evidence for each."""
-    return skills.skill_alias_discovery(_jobs(spark, data_dir))
+    return skill_aliases.skill_alias_discovery(_jobs(spark, data_dir))
 
 
 def employer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
