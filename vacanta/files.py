@@ -45,6 +45,12 @@ class FileSystem:
         self._files.deleteOnExit(self._path(folder))
         return folder
 
+    def remove_temporary_folder(self, folder: str) -> None:
+        """Remove a folder of ``make_temporary_folder`` early. Any other path is refused."""
+        if not self._files.cancelDeleteOnExit(self._path(folder)):
+            raise ValueError(f"{folder} is no temporary folder of this application")
+        self._files.delete(self._path(folder), True)
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a name that must still be free."""
         if self.exists(target):

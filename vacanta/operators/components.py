@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacanta.operators.joins import lookup, precomputed
-from vacanta.scratch import materialize
+from vacanta.scratch import Scratch, materialize
 
 
 def link_by_key(keyed: DataFrame, node: str, key: str) -> DataFrame:
@@ -29,27 +29,28 @@ def link_by_key(keyed: DataFrame, node: str, key: str) -> DataFrame:
 
 def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
     """Add ``component``, a label that two nodes share exactly if ``edges`` connect them."""
-    labels = _component_labels(edges).withColumnRenamed("node", node)
+    labels = component_labels(edges).withColumnRenamed("node", node)
     return nodes.join(labels, node, "left").withColumn("component", F.coalesce("component", node))
 
 
-def _component_labels(edges: DataFrame) -> DataFrame:
-    """(node, component) for every node that has an edge."""
-    merges = []
-    remaining = materialize(edges, "edges")
-    while not remaining.isEmpty():
-        # A hash is used twice: a hub first takes its lowest neighbour's name, then wins them all.
-        seed = (len(merges) + 1) // 2
-        merges.append(materialize(_choose_leaders(remaining, seed), "leaders"))
-        remaining = materialize(_contract(remaining, merges[-1]), "edges")
+def component_labels(edges: DataFrame) -> DataFrame:
+    """(node, component) for every end of the edges (a, b). A label is one of its own nodes."""
+    with Scratch() as scratch:
+        merges = []
+        remaining = scratch.table(edges, "edges")
+        while not remaining.isEmpty():
+            # Each hash is used twice: a hub takes its lowest neighbour's name, then wins them all.
+            seed = (len(merges) + 1) // 2
+            merges.append(scratch.table(_choose_leaders(remaining, seed), "leaders"))
+            remaining = scratch.replace(remaining, _contract(remaining, merges[-1]), "edges")
 
-    # Working back from the smallest table touches each of them once.
-    labels = remaining.toDF("node", "component").limit(0)
-    for leaders in reversed(merges):
-        labels = lookup(leaders, labels.withColumnRenamed("node", "leader"), ["leader"]).select(
-            "node", F.coalesce("component", "leader").alias("component")
-        )
-    return labels
+        # Working back from the smallest table touches each of them once.
+        labels = (merges.pop() if merges else remaining).toDF("node", "component")
+        for leaders in reversed(merges):
+            labels = lookup(leaders, labels.withColumnRenamed("node", "leader"), ["leader"]).select(
+                "node", F.coalesce("component", "leader").alias("component")
+            )
+        return materialize(labels, "components")
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

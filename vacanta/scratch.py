@@ -4,13 +4,18 @@ What is written there outlives any executor, unlike cached blocks and shuffle fi
 """
 
 import tempfile
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vacanta.files import FileSystem
+from vacanta.session import overridden
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written, nothing reads the shuffle files behind it again.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that the session names. Only a local session may do without one."""
@@ -36,7 +41,46 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     Compared with ``checkpoint()``, later steps read only the columns they need, and the
     planner knows the true size.
     """
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+class Scratch:
+    """The intermediate tables of one computation, removed when its ``with`` block ends.
+
+    A result that is still read afterwards must go through ``materialize`` instead.
+    """
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.free(*self._folders)
+
+    def table(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Like ``materialize``, for a table that is needed only inside the block."""
+        folder = scratch_folder(rows.sparkSession, purpose)
+        table = _written(rows, folder)
+        self._folders[table] = folder
+        return table
+
+    def replace(self, table: DataFrame, rows: DataFrame, purpose: str) -> DataFrame:
+        """Write the next state of an iteration, then free the state that it came from."""
+        successor = self.table(rows, purpose)
+        self.free(table)
+        return successor
+
+    def free(self, *tables: DataFrame) -> None:
+        """Remove tables of this block before it ends."""
+        for table in tables:
+            folder = self._folders.pop(table)
+            FileSystem(table.sparkSession, folder).remove_temporary_folder(folder)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
-    rows.write.mode("append").parquet(folder)
+    with overridden(spark, _FREE_SHUFFLE_FILES):
+        rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
