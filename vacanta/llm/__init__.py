@@ -5,9 +5,9 @@ that they name, so other columns may have any name. The rest of the library does
 this package.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-# Task code travels with the job, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import vacanta
+
+# Task code travels with the job, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(vacanta)

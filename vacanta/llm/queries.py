@@ -5,10 +5,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vacanta.llm.context_mixing import train_context_model
 from vacanta.llm.fuzzy_lines import remove_similar_lines
+from vacanta.llm.jaccard_join import JaccardJoin
+from vacanta.llm.language import train_language_model
+from vacanta.llm.learning import is_held_out
 from vacanta.llm.mixing import Mixture, cyclic_weights
+from vacanta.llm.neighbours import build_index
 from vacanta.llm.packing import pack
+from vacanta.llm.passages import Unit, remove_repeated_passages
+from vacanta.llm.quality import assess, build_references
 from vacanta.llm.tokens import cut_pieces
+from vacanta.llm.toxicity import train_toxicity_model
+from vacanta.llm.unigram import count_tokens, with_unigram_score
 from vacanta.operators.costly import spread_if_small
 from vacanta.sources.tables import table_path
 
@@ -16,10 +25,11 @@ SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SOURCE_WEIGHTS = (1, 2, 3)
+NEIGHBOURS = 20
+QUERY_EVERY = 20
 
-
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread_if_small(spark.read.parquet(table_path(data_dir, "documents")))
+# About twenty words. Shorter repeats are stock phrases, or lines for the line filter.
+SHORTEST_PASSAGE_CHARS = 100
 
 
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -32,14 +42,68 @@ def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 1,024 tokens."""
-    return packing_plan(read_documents(spark, data_dir))
+    return packing_plan(_documents(spark, data_dir))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by a model that has not seen a quarter of them."""
+    docs = _documents(spark, data_dir, "lang").withColumn("held_out", is_held_out(4, 2))
+    model = train_language_model(docs.where(~F.col("held_out")))
+    return docs.withColumn("result", model.predict()).select("doc_id", "held_out", "result.*")
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest of all embeddings to each one whose id is a multiple of twenty."""
+    embeddings = spark.read.parquet(table_path(data_dir, "embeddings"))
+    queries = embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return build_index(embeddings, NEIGHBOURS).search(queries)
+
+
+def passages_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that occurred before, and where these stood."""
+    docs = _documents(spark, data_dir)
+    return remove_repeated_passages(docs, Unit.CLAUSE, SHORTEST_PASSAGE_CHARS)
+
+
+def similarity_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies, and the number of documents similar to it."""
+    return JaccardJoin().classes(_documents(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is toxic, by a model that has not seen a fifth of them."""
+    held_out = is_held_out(5, 0)
+    docs = _documents(spark, data_dir)
+    labels = spark.read.parquet(table_path(data_dir, "labels"))
+    model = train_toxicity_model(docs.where(~held_out), labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), model.score().alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether every document reads like one of the corpus's languages, with the evidence."""
+    docs = _documents(spark, data_dir, "lang")
+    return docs.withColumn("result", assess(build_references(docs))).select("doc_id", "result.*")
 
 
 def lines_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat earlier ones, exactly or nearly."""
-    return remove_similar_lines(read_documents(spark, data_dir).select("doc_id", "text"))
+    return remove_similar_lines(_documents(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability by word counts and by context mixing, a seventh held out."""
+    docs = _documents(spark, data_dir).withColumn("held_out", is_held_out(7, 2))
+    training = docs.where(~F.col("held_out"))
+    mixed = docs.withColumn("mixed", train_context_model(training).score())
+    return with_unigram_score(mixed, count_tokens(training)).select("*", "mixed.*").drop("mixed")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document a mix of the sources by weights 1, 2, 3 takes."""
-    return Mixture(read_documents(spark, data_dir), cyclic_weights(SOURCE_WEIGHTS)).shares()
+    return Mixture(_documents(spark, data_dir, "source"), cyclic_weights(SOURCE_WEIGHTS)).shares()
+
+
+def _documents(spark: SparkSession, data_dir: str, *more_columns: str) -> DataFrame:
+    docs = spread_if_small(spark.read.parquet(table_path(data_dir, "documents")))
+    return docs.select("doc_id", "text", *more_columns)

@@ -23,9 +23,11 @@ CHUNK_ROWS = 1024
 Columns = Mapping[str, Any]
 
 # The multipliers of the SplitMix64 generator.
-_GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+# The base of the rolling hash over words, and its inverse modulo 2^64.
+_BASES = np.uint64(0x9E3779B97F4A7C15), np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
+
 
 def whole_text(text: Column | str = "text") -> Column:
     """The text as tasks see it: empty for null, and with broken UTF-8 replaced."""
@@ -41,13 +43,19 @@ def boxed(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("row"))
 
 
-def per_text(measure: Callable[[pa.Array], Columns], schema: str, text: str = "text") -> Column:
+def per_text(
+    measure: Callable[[pa.Array], Columns],
+    schema: str,
+    text: str = "text",
+    max_bytes: int = CHUNK_BYTES,
+) -> Column:
     """A struct column of ``measure``, which maps a chunk of texts to one value each per field."""
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
     def apply(texts: pa.Array) -> pa.Array:
-        parts = [_as_batch(measure(texts[rows]), arrow_schema) for rows in _chunk_rows(texts)]
+        results = (measure(texts[rows]) for rows in _chunk_rows(texts, max_bytes))
+        parts = [_as_batch(columns, arrow_schema) for columns in results]
         return pa.Table.from_batches(parts, arrow_schema).to_struct_array().combine_chunks()
 
     # The mark only keeps the optimizer from repeating the call in every filter on its result.
@@ -148,20 +156,22 @@ class Words(NamedTuple):
         """Each text's sum of a value that is given for every word in turn."""
         return np.bincount(owners_of(self.bounds), per_word, len(self.bounds) - 1)
 
+    def run_hashes(self, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """A 64-bit hash of the words from each start up to its stop, wherever they stand."""
+        powers, inverses = (np.cumprod(np.full(len(self.codes), base)) for base in _BASES)
+        sums = np.zeros(len(self.codes) + 1, np.uint64)
+        np.cumsum(hash_strings(self.vocabulary)[self.codes] * powers, out=sums[1:])
+        return scrambled((sums[stops] - sums[starts]) * inverses[starts])
+
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The first word and the 64-bit hash of every run of ``width`` words within a text.
+        """The first word and the hash of every run of ``width`` words within a text.
 
         A shorter text has one window, of all its words, and a text without words has none.
         """
-        hashes = np.pad(hash_strings(self.vocabulary)[self.codes], (0, width))
         places = np.arange(len(self.codes))
-        remaining = np.repeat(self.bounds[1:], self.counts) - places
-        combined = np.zeros(len(places), np.uint64)
-        for step in range(width):
-            combined *= _GOLDEN
-            combined += hashes[step : step + len(places)] * (remaining > step)
-        starts = places[remaining >= np.repeat(np.minimum(self.counts, width), self.counts)]
-        return starts, scrambled(combined[starts])
+        stops = places + np.repeat(np.minimum(self.counts, width), self.counts)
+        starts = places[stops <= np.repeat(self.bounds[1:], self.counts)]
+        return starts, self.run_hashes(starts, stops[starts])
 
 
 def split_words(texts: pa.Array) -> Words:
@@ -180,3 +190,31 @@ def split_words(texts: pa.Array) -> Words:
 def bare(words: pa.Array) -> pa.Array:
     """Words in lower case and without the punctuation of a sentence around them."""
     return pc.utf8_lower(pc.utf8_trim(words, ".,;:!?\"'()«»„“”‘’¿¡…"))
+
+
+def count_keys(
+    texts: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], name: str, held: int = 2**21
+) -> DataFrame:
+    """(name, count) for the 64-bit keys that ``keys_of`` finds in the chunks of all texts.
+
+    A task adds up its chunks before the shuffle, for as long as that takes under ``held`` entries.
+    """
+
+    def summed(tables: list[pa.Table]) -> Columns:
+        totals = pa.concat_tables(tables).group_by(name, use_threads=False)
+        keys, counts = totals.aggregate([("count", "sum")]).columns
+        return {name: keys.combine_chunks(), "count": counts.combine_chunks()}
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        tables = []
+        for chunk in chunks(batches, 4 * CHUNK_BYTES):
+            keys, counts = np.unique_counts(keys_of(chunk["text"]))
+            tables.append(pa.table({name: keys.view(np.int64), "count": counts}))
+            if sum(map(len, tables)) >= held:
+                yield summed(tables)
+                tables = []
+        if tables:
+            yield summed(tables)
+
+    partial = map_partitions(texts.select(whole_text()), count, f"{name} long, count long")
+    return partial.groupBy(name).agg(F.sum("count").alias("count"))
