@@ -53,13 +53,9 @@ class LabelModel:
 
 
 def fit_label_model(
-    votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, steps: int = 30
+    votes: np.ndarray, counts: np.ndarray, labels: np.ndarray, steps: int = 100
 ) -> LabelModel:
-    """Fit on distinct rows of ``votes``, each with its count and its label, or NaN if unknown.
-
-    Voters are first taken as independent. Only once that has settled the labels are dependencies
-    admitted, which could otherwise explain all agreement away.
-    """
+    """Fit on distinct rows of ``votes``, each with its count and its label, or NaN if unknown."""
     outcomes = np.stack([1 - votes, votes], axis=-1).astype(float)
     beliefs = np.where(np.isnan(labels), 1 - 0.5 ** votes.sum(axis=1), labels)
     for step in range(steps):
@@ -69,9 +65,7 @@ def fit_label_model(
         shares = (mass.sum(axis=1) + 1) / (counts.sum() + 2)
         joint += 2 * _PRIOR_COUNT * shares[:, None, None, None, None]
         joint /= joint.sum(axis=(3, 4), keepdims=True)
-        alone = np.arange(votes.shape[1])
-        parents = _dependency_tree(joint, shares) if step >= steps // 3 else alone
-        model = LabelModel(shares[1], joint, parents)
+        model = LabelModel(shares[1], joint, _dependency_tree(joint, shares))
         beliefs = np.where(np.isnan(labels), model.posterior(votes), labels)
     return model
 
