@@ -64,6 +64,33 @@ def test_segments_explain_much_of_the_variation_in_skills(spark, sample_dir):
     assert sum(len(set(sets)) for sets in members.values()) == len(set(everyone))
 
 
+def test_twelve_disjoint_stacks_become_twelve_segments(spark):
+    stacks = [[f"skill {stack}.{number}" for number in range(64)] for stack in range(12)]
+    rows = [job(number, skills=stacks[number % 12][number // 12 :]) for number in range(24)]
+    found = tuples(segments.skill_segments(table(spark, "warehouse_jobs", rows)))
+    assert len({(job_id % 12, segment) for job_id, _, segment in found}) == 12
+    assert len({segment for *_, segment in found}) == 12
+
+
+def test_each_of_thousands_of_rare_skills_informs_role_and_pay(spark):
+    rows = [
+        job(
+            6000 * copy + number,
+            skills=[f"skill {number}"],
+            role_category=DATA_ROLES[number % 3],
+            salary_usd_mid=[500.0, 2000.0][number % 2],
+            collected_at=moment(1 + 2 * copy),
+        )
+        for copy in range(3)
+        for number in range(6000)
+    ]
+    jobs = table(spark, "warehouse_jobs", rows)
+    roles = of_fold(records(classifiers.role_model(jobs, SPLIT)), "test")
+    assert len(roles) == 6000 and all(row["predicted"] == row["label"] for row in roles)
+    pay = of_fold(records(salary.salary_model(jobs, SPLIT)), "test")
+    assert mean((row["predicted_usd"] > 1000) == (row["actual_usd"] > 1000) for row in pay) > 0.95
+
+
 def test_forecast_beats_the_recent_mean(spark, sample_dir):
     rows = records(learning.demand_forecast(spark, sample_dir))
 

@@ -14,8 +14,6 @@ from vacanta.operators.ranking import first_per
 from vacanta.scratch import materialize
 from vacanta.sources.channels import MESSAGE_KEY
 
-VOCABULARY_SIZE = 2000
-
 
 def seniority_model(raw: DataFrame, test_from: date) -> DataFrame:
     """(external_id, fold, label, predicted, confidence): seniority from a posting's wording.
@@ -37,9 +35,7 @@ def seniority_model(raw: DataFrame, test_from: date) -> DataFrame:
         .withColumns({"fold": fold("label", F.col("run_date") < test_from), "tokens": tokens})
         .select("external_id", "fold", "label", "tokens")
     )
-    return with_prediction(
-        materialize(examples, "examples"), vocabulary.SENIORITIES, VOCABULARY_SIZE
-    )
+    return with_prediction(materialize(examples, "examples"), vocabulary.SENIORITIES)
 
 
 def role_model(jobs: DataFrame, test_from: date) -> DataFrame:
@@ -52,7 +48,7 @@ def role_model(jobs: DataFrame, test_from: date) -> DataFrame:
         .withColumn("fold", fold("label", utc_day("collected_at") < test_from))
         .select("job_id", "fold", "label", "tokens")
     )
-    return with_prediction(examples, vocabulary.DATA_ROLES, VOCABULARY_SIZE)
+    return with_prediction(examples, vocabulary.DATA_ROLES)
 
 
 def vacancy_message_model(messages: DataFrame, labels: DataFrame, test_from: date) -> DataFrame:
@@ -69,7 +65,7 @@ def vacancy_message_model(messages: DataFrame, labels: DataFrame, test_from: dat
         .withColumn("fold", fold("label", F.col("run_date") < test_from))
         .select(*MESSAGE_KEY, "fold", "label", "tokens")
     )
-    scored = with_probabilities(materialize(examples, "examples"), [False, True], VOCABULARY_SIZE)
+    scored = with_probabilities(materialize(examples, "examples"), [False, True])
     return scored.select(
         *MESSAGE_KEY, "fold", "label", F.col("probabilities")[1].alias("score")
     ).withColumn("predicted", F.col("score") >= 0.5)

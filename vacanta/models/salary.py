@@ -11,19 +11,22 @@ from vacanta.functions.dates import utc_day
 from vacanta.functions.skills import skill_set
 from vacanta.functions.text import words
 from vacanta.models.training import fold, tagged, token_encoder, training_rows
+from vacanta.scratch import Scratch
 
 # Monthly USD amounts outside this range are years, phone numbers and other misreadings.
 LOWEST_SALARY, HIGHEST_SALARY = 100.0, 50_000.0
 CATEGORIES = ("role_category", "seniority", "location", "remote_type")
-VOCABULARY_SIZE = 400
-RIDGE = 0.01
+
+# A token's effect is shrunk as if this many more jobs had shown none.
+RIDGE_JOBS = 10
+ITERATIONS = 25
 
 
 def salary_model(jobs: DataFrame, test_from: date) -> DataFrame:
     """(job_id, fold, actual_usd, predicted_usd) for every job.
 
     Role, seniority, place, work mode, each skill and each title word multiply pay by a factor
-    of their own: a ridge regression on its logarithm, solved in one pass over the train rows.
+    of their own: a ridge regression on its logarithm.
     """
     stated = F.col("salary_usd_mid")
     tokens = F.concat(
@@ -43,9 +46,16 @@ def salary_model(jobs: DataFrame, test_from: date) -> DataFrame:
 
 
 def _with_log_prediction(examples: DataFrame) -> DataFrame:
-    train = training_rows(examples).withColumn("label", F.log("actual_usd"))
-    if train.isEmpty():
-        return examples.withColumn("prediction", F.lit(log(sqrt(LOWEST_SALARY * HIGHEST_SALARY))))
-    encoder = token_encoder(train, VOCABULARY_SIZE)
-    model = LinearRegression(solver="normal", regParam=RIDGE).fit(encoder.transform(train))
+    with Scratch() as scratch:
+        labelled = training_rows(examples).select("tokens", F.log("actual_usd").alias("label"))
+        train = scratch.table(labelled, "examples")
+        jobs = train.count()
+        if not jobs:
+            middle = log(sqrt(LOWEST_SALARY * HIGHEST_SALARY))
+            return examples.withColumn("prediction", F.lit(middle))
+        encoder = token_encoder(train)
+        regression = LinearRegression(
+            solver="l-bfgs", regParam=RIDGE_JOBS / jobs, standardization=False, maxIter=ITERATIONS
+        )
+        model = regression.fit(encoder.transform(train))
     return model.transform(encoder.transform(examples))

@@ -9,9 +9,6 @@ from vacanta.models.training import token_encoder
 from vacanta.plans.skills import skill_baskets
 from vacanta.scratch import materialize
 
-# Rarer skills add almost the same distance to every centre, so they hardly move a job.
-VOCABULARY_SIZE = 256
-
 
 def skill_segments(jobs: DataFrame, segments: int = 12, seed: int = 0) -> DataFrame:
     """(job_id, skill_count, segment) for each job with a skill, by k-means over 0/1 vectors.
@@ -24,7 +21,9 @@ def skill_segments(jobs: DataFrame, segments: int = 12, seed: int = 0) -> DataFr
     if sets.isEmpty():
         return skilled.withColumn("segment", F.lit(0)).select(*columns)
 
-    encoder = token_encoder(sets, VOCABULARY_SIZE, weight="weight")
-    clustering = KMeans(k=segments, seed=seed, weightCol="weight", predictionCol="segment")
+    encoder = token_encoder(sets)
+    clustering = KMeans(
+        k=segments, seed=seed, solver="row", weightCol="weight", predictionCol="segment"
+    )
     model = clustering.fit(encoder.transform(sets))
     return model.transform(encoder.transform(skilled)).select(*columns)

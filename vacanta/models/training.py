@@ -1,17 +1,24 @@
 """What the models share: a split in time, token features, and a token classifier."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacanta.functions.constants import text_array
+from vacanta.operators.joins import lookup, precomputed
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
+_SLOTS_PER_TOKEN = 8
+_MAX_SLOTS = 2**20
+_SMOOTHING = 0.3
+
+# Logarithms are summed as whole numbers of this unit, so that their order cannot matter.
+_LOG_UNIT = 2.0**-32
+
 
 def fold(label: str, is_early: Column) -> Column:
     """Split by time rather than by chance, since a model is used on postings later than its own."""
@@ -29,54 +36,58 @@ def tagged(prefix: str, tokens: Column) -> Column:
     )
 
 
-def token_encoder(rows: DataFrame, size: int, weight: str | None = None) -> CountVectorizerModel:
-    """Encodes ``tokens`` as 0/1 ``features`` over the ``size`` most frequent tokens of ``rows``.
+def token_encoder(rows: DataFrame) -> HashingTF:
+    """Encodes all ``tokens`` as hashed 0/1 ``features``, with ample room for those of ``rows``.
 
-    Ties are settled by the token, so that the same rows always give the same model.
+    No token is left out. Beyond a million slots, more of them share one.
     """
-    frequency = F.sum(weight) if weight else F.count("*")
-    most_frequent = (
-        rows.withColumn("token", F.explode("tokens"))
-        .groupBy("token")
-        .agg(frequency.alias("frequency"))
-        .orderBy(F.desc("frequency"), "token")
-        .limit(size)
-    )
-    # The encoder refuses an empty vocabulary; a token that no row has does no harm.
-    vocabulary = [row.token for row in most_frequent.collect()] or [""]
-    return CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features", binary=True)
+    tokens = rows.select(F.explode("tokens").alias("token"))
+    wanted = _SLOTS_PER_TOKEN * tokens.agg(F.approx_count_distinct("token")).first()[0]
+    slots = min(2 ** max(wanted, 1024).bit_length(), _MAX_SLOTS)
+    return HashingTF(numFeatures=slots, binary=True, inputCol="tokens", outputCol="features")
 
 
-def with_probabilities(examples: DataFrame, classes: Sequence, vocabulary_size: int) -> DataFrame:
-    """Learn ``label`` from the ``tokens`` of the train rows, and score every row.
+def with_probabilities(examples: DataFrame, classes: Sequence) -> DataFrame:
+    """Learn ``label`` from the ``tokens`` of the train rows, and replace them by a score.
 
-    ``probabilities`` has one entry per class, in the order given. The model is naive Bayes: it
-    takes a fixed number of passes, and being built from counts it does not depend on how the
-    rows are partitioned. Without train rows all classes are equally likely.
+    ``probabilities`` has one entry per class, in the order given; the other columns must identify
+    a row. The model is naive Bayes. Its counts are a table that is joined to the tokens, so the
+    vocabulary may have any size, and the result does not depend on how rows are partitioned.
+    Unseen tokens say nothing, and without train rows all classes are equally likely.
     """
-    train = training_rows(examples)
-    seen = sorted(train.agg(F.collect_set("label")).first()[0])
-    if not seen:
-        return examples.withColumn("probabilities", F.lit([1 / len(classes)] * len(classes)))
-
-    encoder = token_encoder(train, vocabulary_size)
-    class_number = (F.array_position(F.lit(seen), F.col("label")) - 1).cast("double")
-    model = NaiveBayes(labelCol="class_number").fit(
-        encoder.transform(train).withColumn("class_number", class_number)
+    train, numbers = training_rows(examples), range(len(classes))
+    per_class = [F.count_if(F.col("label") == classes[at]).alias(f"n{at}") for at in numbers]
+    rows = train.agg(*per_class).first()
+    uses = train.select("label", F.explode(F.array_distinct("tokens")).alias("token"))
+    counts = precomputed(uses.dropna().groupBy("token").agg(*per_class), "token-counts")
+    distinct, *totals = counts.agg(F.count("*"), *[F.sum(f"n{at}") for at in numbers]).first()
+
+    def log_score(at: int) -> Column:
+        if not rows[at]:
+            return F.lit(-math.inf if any(rows) else 0.0)
+        chance = (F.col(f"n{at}") + _SMOOTHING) / ((totals[at] or 1) + _SMOOTHING * distinct)
+        likelihood = F.sum((F.log(chance) / _LOG_UNIT).cast("long"))
+        return math.log(rows[at]) + F.zeroifnull(likelihood) * _LOG_UNIT
+
+    identity = examples.drop("tokens").columns
+    tokens = examples.select(*identity, F.explode_outer(F.array_distinct("tokens")).alias("token"))
+    scored = (
+        lookup(tokens, counts, ["token"])
+        .groupBy(*identity)
+        .agg(F.array(*map(log_score, numbers)).alias("logs"))
     )
-    learned = vector_to_array("probability")
-    ordered = [learned[seen.index(name)] if name in seen else F.lit(0.0) for name in classes]
-    scored = model.transform(encoder.transform(examples))
-    return scored.select(*examples.columns, F.array(*ordered).alias("probabilities"))
+    odds = [F.exp(F.col("logs")[at] - F.array_max("logs")) for at in numbers]
+    probabilities = F.array(*[own / sum(odds) for own in odds])
+    return scored.select(*identity, probabilities.alias("probabilities"))
 
 
-def with_prediction(examples: DataFrame, classes: Sequence[str], vocabulary_size: int) -> DataFrame:
+def with_prediction(examples: DataFrame, classes: Sequence[str]) -> DataFrame:
     """Like ``with_probabilities``, giving the ``predicted`` class and its ``confidence``."""
     confidence = F.array_max("probabilities")
     place = F.array_position("probabilities", confidence).cast("int")
     return (
-        with_probabilities(examples, classes, vocabulary_size)
+        with_probabilities(examples, classes)
         .withColumn("predicted", F.element_at(F.lit(list(classes)), place))
         .withColumn("confidence", confidence)
-        .drop("probabilities", "tokens")
+        .drop("probabilities")
     )
