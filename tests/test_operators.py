@@ -101,10 +101,8 @@ def test_frequent_itemsets_agree_with_listing_all_subsets(spark, min_count):
     assert tuples(found) == sorted((list(s), n) for s, n in counts.items() if n >= min_count)
 
 
-@pytest.mark.parametrize("threshold", [0.56, 0.75, 0.9])
-def test_every_set_with_a_similar_one_gets_a_true_partner(spark, monkeypatch, threshold):
-    monkeypatch.setattr("vacanta.operators.similarity._SETS_PER_BLOCK", 20)
-    monkeypatch.setattr("vacanta.operators.similarity._SAMPLE_SEEDS", 1)
+@pytest.mark.parametrize("threshold", [0.7, 0.75, 0.9])
+def test_nearly_every_set_with_a_similar_one_gets_a_true_partner(spark, threshold):
     random, sets = Random(4), {}
     vocabulary = [f"w{number}" for number in range(60)]
     for number in range(0, 600, 2):
@@ -120,11 +118,23 @@ def test_every_set_with_a_similar_one_gets_a_true_partner(spark, monkeypatch, th
 
     rows = [(*key, list(words)) for key, words in sets.items()]
     found = tuples(similar_partner(frame(spark, rows, "group", "name", "words"), threshold))
-    assert [row[:2] for row in found] == sorted(filter(has_partner, sets))
+    assert len({row[:2] for row in found}) == len(found) >= 0.98 * sum(map(has_partner, sets))
     for group, name, partner, value in found:
         assert name != partner and value == similarity((group, name), (group, partner)) >= threshold
 
 
+def test_crowds_of_long_sets_and_of_variants_keep_their_recall(spark):
+    random, vocabulary = Random(6), [f"w{number}" for number in range(60)]
+    sets = [["senior", "data", "engineer"]]
+    for number in range(1000):
+        # Each pair is just at the threshold, and a variant matches nothing but the plain title.
+        words = random.sample(vocabulary, 16)
+        sets += [words[:14], words[2:], [*sets[0], f"team{number}"]]
+    rows = [("one employer", name, words) for name, words in enumerate(sets)]
+    found = similar_partner(frame(spark, rows, "group", "name", "words"), 0.75)
+    assert found.count() >= 0.98 * len(sets)
+
+
 @pytest.mark.parametrize("minutes", [1, 3])
 def test_range_max_agrees_with_a_range_join(spark, minutes):
     random = Random(5)

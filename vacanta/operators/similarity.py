@@ -1,162 +1,62 @@
-"""For each set of words, a similar set in the same group, without comparing all pairs.
+"""For each set of words, a similar set in the same group, with work linear in the sets.
 
-Two sets reach a Jaccard threshold exactly if they share a large enough subset. A short set
-lists all such subsets as signatures. Among the sets with one signature the smallest is the best
-partner for all the others, so comparing each with the two smallest is exact and linear, however
-many sets crowd one group.
-
-Long sets have too many subsets. They sign with samples of their words, which settles those that
-have many partners. Whatever is still unmatched gets an exact search among the sets that share
-one of its rarest words (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate
-detection", 2008).
+MinHash bands put similar sets into buckets. A set is compared only with the two smallest of each
+of its buckets, since of the sets that hold the same words the smallest is the likeliest partner.
+However crowded a bucket, it therefore costs two exact comparisons per set, and only ids pass
+through it. A pair of similarity 0.75 shares a band with probability 99.8%.
 """
 
-from itertools import combinations
-from math import ceil, comb
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacanta.functions.constants import constant
-from vacanta.operators.costly import spread_if_small
 from vacanta.operators.joins import lookup
 from vacanta.operators.ranking import first_per, top_per
 from vacanta.scratch import materialize
 
-_MAX_SUBSETS = 500
-_MAX_LISTED_SIZE = 30
-_SAMPLE_SEEDS = 16
-_SAMPLE_SIZES = (3, 6, 9, 12)
-_SETS_PER_BLOCK = 5000
-_BITS = 64
+_BANDS, _ROWS = 32, 6
+_PIVOTS = 2
 
 
 def similar_partner(sets: DataFrame, threshold: float) -> DataFrame:
-    """(group, name, partner, similarity) for every set that has a partner at ``threshold``.
+    """(group, name, partner, similarity) for nearly every set with a partner at ``threshold``.
 
     ``sets`` has one row per ``group`` and ``name``, with ``words``, an array without repeats.
+    Similarities are exact. Bands are sized for thresholds from 0.7 up; below, more is missed.
     """
-    # Bounds are taken a little low, so that floating point can never rule out a true partner.
-    bound = threshold - 1e-9
-    sized = sets.withColumns({"size": F.size("words"), "bits": _word_bits()})
-    sets = materialize(sized, "word-sets").where(F.col("size") > 0)
-
-    subsets = _subset_masks(bound)
-    signatures = F.when(F.col("size") <= len(subsets), _all_subsets(subsets)).otherwise(_samples())
-    signed = spread_if_small(sets).withColumn("signature", F.explode(signatures))
-    smallest = top_per(signed, ["signature", "group"], ["size", "name"], 2)
-    matched = materialize(_best_partners(signed, smallest, threshold), "partners")
-
-    # Subsets settle a set for good unless it is long enough to match one that listed none.
-    unsettled_size = ceil((len(subsets) + 1) * bound)
-    long_sets = _rarest_first(sets.where(F.col("size") >= ceil(unsettled_size * bound)))
-    unsettled = long_sets.where(F.col("size") >= unsettled_size).join(
-        matched, ["group", "name"], "left_anti"
-    )
-    found_late = _best_partners(_seek(unsettled, bound), _offer(long_sets, bound), threshold)
-    return matched.unionByName(found_late)
-
-
-def _word_bits() -> Column:
-    """One bit per hashed word. Two sets differ in at least as many words as in bits."""
-
-    def add(bits: Column, word: Column) -> Column:
-        place = F.pmod(F.hash(word), F.lit(_BITS))
-        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-
-    return F.aggregate("words", F.lit(0).cast("long"), add)
-
-
-def _subset_masks(threshold: float) -> list[list[int]]:
-    """For sizes from 1 up, while they stay few: bit masks of the subsets a partner may share."""
-    masks = []
-    for size in range(1, _MAX_LISTED_SIZE + 1):
-        shared_sizes = range(ceil(size * threshold), size + 1)
-        if sum(comb(size, shared) for shared in shared_sizes) > _MAX_SUBSETS:
-            break
-        bits = [1 << place for place in range(size)]
-        masks.append([sum(kept) for shared in shared_sizes for kept in combinations(bits, shared)])
-    return masks
-
-
-def _all_subsets(masks: list[list[int]]) -> Column:
-    def signature(mask: Column) -> Column:
-        return F.xxhash64(F.filter(F.sort_array("words"), lambda _, at: F.bit_get(mask, at) == 1))
-
-    return F.transform(F.get(constant(masks, "array<array<int>>"), F.col("size") - 1), signature)
-
-
-def _samples() -> Column:
-    """Signatures of the words with the lowest hashes, which similar sets tend to share."""
-
-    def hashes(seed: Column) -> Column:
-        return F.sort_array(F.transform("words", lambda word: F.xxhash64(seed, word)))
-
-    def signatures(hashed: Column) -> Column:
-        return F.array(*[F.xxhash64(F.slice(hashed, 1, size)) for size in _SAMPLE_SIZES])
-
-    seeds = F.sequence(F.lit(1), F.lit(_SAMPLE_SEEDS))
-    return F.flatten(F.transform(F.transform(seeds, hashes), signatures))
-
-
-def _rarest_first(sets: DataFrame) -> DataFrame:
-    """Add ``ranked``: each set's words with their ``count`` in its group, the rarest first."""
-    identity = ["group", "name", "size", "bits"]
-    uses = sets.select(*identity, F.explode("words").alias("word"))
-    counts = uses.groupBy("group", "word").count().hint("merge")
-    ranked = (
-        lookup(uses, counts, ["group", "word"])
-        .groupBy(*identity)
-        .agg(F.sort_array(F.collect_list(F.struct("count", "word"))).alias("ranked"))
-    )
-    return materialize(ranked, "ranked-words").withColumn("words", F.col("ranked.word"))
-
-
-def _rare_words(sets: DataFrame, threshold: float) -> DataFrame:
-    """One row for each word that can be the rarest that a set shares with a partner.
-
-    In the smaller of two partners that word must moreover be ``early``. The sets with a word
-    are divided into ``blocks``, so that a common word is searched by many tasks.
-    """
-    left, size = F.col("size") - F.col("place"), F.col("size")
-    return (
-        sets.select("*", F.posexplode("ranked").alias("place", "entry"))
-        .where(left >= size * threshold)
-        .withColumn("early", left >= size * (2 * threshold / (1 + threshold)))
-        .withColumn("blocks", F.ceil(F.col("entry.count") / _SETS_PER_BLOCK))
-    )
-
-
-def _offer(sets: DataFrame, threshold: float) -> DataFrame:
-    block = F.pmod(F.xxhash64("name"), "blocks")
-    signature = F.xxhash64("entry.word", "early", block)
-    return _rare_words(sets, threshold).withColumn("signature", signature)
-
-
-def _seek(sets: DataFrame, threshold: float) -> DataFrame:
-    """Ask every block for early offers and, with an early word, for the others too."""
-    return (
-        _rare_words(sets, threshold)
-        .withColumn("wanted", F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("early")))))
-        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("signature", F.xxhash64("entry.word", "wanted", "block"))
+    numbered = sets.where(F.size("words") > 0).withColumn("id", F.xxhash64("group", "name"))
+    sets = materialize(numbered, "word-sets")
+    partners = sets.select("id", "name", "words").toDF("pivot", "partner", "partner_words")
+    pairs = lookup(candidate_pairs(sets).join(sets, "id"), partners, ["pivot"], "inner")
+
+    shared = F.col("shared")
+    similarity = shared / (F.size("words") + F.size("partner_words") - shared)
+    both_ways = F.array(
+        F.struct("name", "partner"),
+        F.struct(F.col("partner").alias("name"), F.col("name").alias("partner")),
     )
+    matched = F.inline(F.when(similarity >= threshold, both_ways))
+    compared = pairs.withColumn("shared", F.size(F.array_intersect("words", "partner_words")))
+    matches = compared.select("group", matched, similarity.alias("similarity"))
+    return first_per(matches, ["group", "name"], [F.desc("similarity"), "partner"])
 
 
-def _best_partners(seekers: DataFrame, offers: DataFrame, threshold: float) -> DataFrame:
-    """Compare seekers with the offers of the same signature, and keep each one's best match."""
-    keys, details = ["signature", "group"], ("name", "words", "size", "bits")
-    partners = offers.select(*keys, *[F.col(name).alias(f"partner_{name}") for name in details])
-    sizes = F.col("size") + F.col("partner_size")
-    fewest_different = F.bit_count(F.col("bits").bitwiseXOR(F.col("partner_bits")))
-    is_possible = (sizes - fewest_different) / (sizes + fewest_different) >= threshold
-    shared = F.size(F.array_intersect("words", "partner_words"))
-    is_other = F.col("name") != F.col("partner_name")
-    similarity = F.when(is_possible & is_other, shared / (sizes - shared)).alias("similarity")
-    # Both sides are many times larger than the planner believes, so neither may be broadcast.
-    matches = (
-        lookup(seekers, partners.hint("merge"), keys, "inner")
-        .select("group", "name", F.col("partner_name").alias("partner"), similarity)
-        .where(F.col("similarity") >= threshold)
+def candidate_pairs(sets: DataFrame) -> DataFrame:
+    """(id, pivot) for the ``sets`` (id, group, words) to compare: at most 64 rows per set."""
+    minima = [F.min(F.xxhash64("word", "band", F.lit(row))) for row in range(_ROWS)]
+    entries = (
+        sets.select(
+            "id",
+            F.xxhash64("group").alias("group"),
+            F.size("words").alias("size"),
+            F.explode("words").alias("word"),
+        )
+        .withColumn("word", F.xxhash64("word"))
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
+        .groupBy("id", "group", "size", "band")
+        .agg(F.xxhash64("group", *minima).alias("bucket"))
+        .select("bucket", "id", "size")
     )
-    return first_per(matches, ["group", "name"], [F.desc("similarity"), "partner"])
+    # Each bucket settles ties in its own way, so that the bands try different pivots.
+    pivots = top_per(entries, ["bucket"], ["size", F.xxhash64("bucket", "id")], _PIVOTS)
+    met = lookup(entries, pivots.select("bucket", F.col("id").alias("pivot")), ["bucket"], "inner")
+    return met.where(F.col("id") != F.col("pivot")).select("id", "pivot").distinct()
