@@ -7,7 +7,7 @@ an employer writes one or the other. A companion from the same stack passes only
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacanta import vocabulary
@@ -24,52 +24,70 @@ KNOWN_SKILLS = frozenset(vocabulary.POSTING_SKILLS) | frozenset(vocabulary.SKILL
 def skill_alias_discovery(
     jobs: DataFrame,
     known: Collection[str] = KNOWN_SKILLS,
-    min_similarity: float = 0.9,
-    min_expected: float = 3.0,
+    listed: Collection[str] = frozenset(vocabulary.SKILL_ALIASES),
+    min_similarity: float = 0.95,
+    max_chance: float = 0.01,
     max_together: float = 0.2,
 ) -> DataFrame:
-    """The best ``skill`` for each spelling that may be its ``alias``, with the evidence.
+    """The best ``skill`` for each new spelling that may be its ``alias``, with the evidence.
 
-    A proposal needs contexts with a cosine of ``min_similarity``, and ``min_expected`` predicted
-    joint mentions, of which at most the share ``max_together`` occur.
+    Spellings that are ``known`` skills or ``listed`` as aliases already are not proposed. A
+    proposal needs contexts with a cosine of ``min_similarity``. At most the share ``max_together``
+    of the predicted joint mentions may occur, and the sample must be large enough that so few have
+    a chance of at most ``max_chance``.
     """
     names = sorted(known)
     baskets = materialize(skill_baskets(jobs), "skill-sets")
     contexts = materialize(_contexts(baskets, names), "skill-contexts")
     is_known = F.col("skill").isin(*names)
-    compared = _compare(contexts.where(~is_known), _profiles(contexts.where(is_known)))
+    is_new = ~is_known & ~F.col("skill").isin(*sorted(listed))
+    compared = _compare(contexts.where(is_new), _profiles(contexts.where(is_known)))
 
-    expected = F.col("expected_together")
+    seen, expected = F.col("jobs_together"), F.col("expected_together")
+    # The Chernoff bound on the lower tail of a Poisson count.
+    chance = F.exp(seen - expected + seen * F.zeroifnull(F.log(F.try_divide(expected, seen))))
     plausible = (
         compared.where(F.col("similarity") >= min_similarity)
         .join(item_counts(baskets).toDF("alias", "alias_jobs"), "alias")
         .withColumn("expected_together", F.col("expected_share") * F.col("alias_jobs"))
-        .where((expected >= min_expected) & (F.col("jobs_together") <= max_together * expected))
+        .where((seen <= max_together * expected) & (chance <= max_chance))
     )
-    return first_per(plausible, ["alias"], [F.desc("similarity"), "skill"]).select(
+    best = first_per(plausible, ["alias"], [F.desc("similarity"), "skill"])
+    return best.withColumn("similarity", F.least("similarity", F.lit(1.0))).select(
         "alias", "skill", "alias_jobs", "similarity", "jobs_together", "expected_together"
     )
 
 
 def _contexts(baskets: DataFrame, known: Sequence[str]) -> DataFrame:
-    """(skill, beside, together): the jobs that name a skill and a known one, itself included."""
+    """(skill, beside, together): the jobs that name a skill and a known one, itself included.
+
+    Standing beside no other known skill is part of a context too, under the empty name.
+    """
+    named = F.array_intersect("items", text_array(known))
+    is_alone = F.size(F.array_remove(named, F.col("skill"))) == 0
+    company = F.when(is_alone, F.array_append(named, "")).otherwise(named)
     return (
         baskets.withColumn("skill", F.explode("items"))
-        .withColumn("beside", F.explode(F.array_intersect("items", text_array(known))))
+        .withColumn("beside", F.explode(company))
         .groupBy("skill", "beside")
         .agg(F.sum("weight").cast("double").alias("together"))
     )
 
 
+def _square(count: Column) -> Column:
+    """The square of a count's mean, without the noise that makes small samples look apart."""
+    return count * (count - 1)
+
+
 def _profiles(known_contexts: DataFrame) -> DataFrame:
     """Each known skill's context as a unit vector, and its ``chance`` beside each other one."""
     together, is_self = F.col("together"), F.col("skill") == F.col("beside")
-    length = F.sqrt(F.sum(F.when(~is_self, together**2)).over(Window.partitionBy("skill")))
+    squares = F.sum(F.when(~is_self, _square(together))).over(Window.partitionBy("skill"))
     jobs_beside = F.max(F.when(is_self, together)).over(Window.partitionBy("beside"))
     return known_contexts.select(
         "skill",
         "beside",
-        (together / length).alias("direction"),
+        F.try_divide(together, F.sqrt(squares)).alias("direction"),
         (together / jobs_beside).alias("chance"),
     )
 
@@ -79,11 +97,14 @@ def _compare(other_contexts: DataFrame, profiles: DataFrame) -> DataFrame:
     together, is_self = F.col("together"), F.col("skill") == F.col("beside")
     spelling = Window.partitionBy("alias")
     spellings = other_contexts.withColumnRenamed("skill", "alias").withColumns(
-        {"total": F.sum(together).over(spelling), "squares": F.sum(together**2).over(spelling)}
+        {
+            "total": F.sum(together).over(spelling),
+            "squares": F.sum(_square(together)).over(spelling),
+        }
     )
     elsewhere = F.when(~is_self, together)
     joint = F.coalesce(F.max(F.when(is_self, together)), F.lit(0.0))
-    length = F.sqrt(F.max("squares") - joint**2)
+    length = F.sqrt(F.max("squares") - _square(joint))
     mean_chance = F.try_divide(F.sum(elsewhere * F.col("chance")), F.max("total") - joint)
     return (
         lookup(spellings, broadcast_if_small(profiles), ["beside"], "inner")
