@@ -79,6 +79,7 @@ def test_an_existing_warehouse_is_moved_in_and_maintained(run):
     assert run("create-warehouse", "--warehouse", "--input")[1][0]["jobs"] == 1
     assert run("load", "--input", "--warehouse")[1][0]["inserted_rows"] == 1
     assert run("merge", "--input", "--store", "--warehouse") == (0, [{"updated": 1}])
+    assert run("publish", "--warehouse", "--view", "moved_in") == (0, [{"view": "moved_in"}])
     assert run("reclassify", "--warehouse") == (0, [{"corrected_rows": 2}])
     assert run("compact", "--warehouse")[1][0]["unused_folders"]
     assert run("check", "--warehouse")[0] == 1
@@ -86,6 +87,7 @@ def test_an_existing_warehouse_is_moved_in_and_maintained(run):
     status, (total, *preview) = run("sql", "--warehouse")
     assert (status, total, len(preview)) == (0, {"total_jobs": 2}, 2)
     assert run("sql", "SELECT max(salary_to) AS top FROM jobs", "--warehouse") == (0, [{"top": 5}])
+    assert run("sql", "--warehouse", "--since", "2025-01-01") == (0, [{"total_jobs": 0}])
     assert run("sql", "SELECT nothing FROM jobs", "--warehouse") == (1, [])
 
 
@@ -112,3 +114,12 @@ def test_a_stream_takes_what_has_arrived_and_exits(spark, tmp_path, capsys):
         arrived.write.mode("append").parquet(str(Path(tmp_path, "raw_postings.parquet")))
         assert main(arguments, spark) == 0
         assert json.loads(capsys.readouterr().out) == {"rows": number}
+
+
+def test_the_last_run_of_a_stream_releases_what_still_waits(spark, tmp_path, capsys):
+    for name, rows in {"search_pages": [page(1, 0, [{"id": "a"}])], "vacancy_details": []}.items():
+        table(spark, name, rows).write.parquet(str(tmp_path / f"{name}.parquet"))
+    arguments = ["stream", "detail-join", "--input", str(tmp_path), "--output", f"{tmp_path}/live"]
+    for last, released in (([], 0), (["--finish"], 1)):
+        assert main(arguments + last, spark) == 0
+        assert json.loads(capsys.readouterr().out) == {"rows": released}

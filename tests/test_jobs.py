@@ -1,16 +1,31 @@
 """Batch jobs under reruns, stops and failing sources. Messages and corrupt files are made up."""
 
+import json
 from dataclasses import replace
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests.builders import detail, job, message, page, posting, rate_document, staged
-from tests.support import Stop, day, moment, stopping_at, table, tuples, write_tables
+from tests.support import (
+    Stop,
+    assert_matches_sql,
+    day,
+    moment,
+    stopping_at,
+    table,
+    tuples,
+    write_tables,
+)
 from vacanta.jobs import etl, inspection, load
 from vacanta.jobs.collect import collect
 from vacanta.jobs.reporting import write_daily_reports
+from vacanta.jobs.run_log import read_run_logs, run_daily_with_log
+from vacanta.queries import loading
+from vacanta.sources.feeds import from_records
 from vacanta.sources.landing import Landing
 from vacanta.storage.archive import CleanArchive, RawArchive
 from vacanta.storage.table import Version
@@ -84,17 +99,73 @@ def test_a_corrupt_source_does_not_stop_the_other(landing, store, warehouse):
 def test_one_channels_corrupt_file_spares_the_other_channels(spark, tmp_path, store):
     folder = tmp_path / "channel_messages.parquet"
     table(spark, "channel_messages", [message(1, "ETL developer")]).write.parquet(str(folder))
-    (folder / "other_channel.parquet").write_text("not a Parquet file")
+    broken = ["other channel.parquet", "third.parquet"]
+    for name in broken:
+        (folder / name).write_text("not a Parquet file")
 
     collected = collect("channels", Landing(spark, str(tmp_path)).channels, store)
-    assert "other_channel.parquet" in collected.failures["channels"]
+    skipped = sorted(failure.path for failure in collected.failures)
+    assert [unquote(path.rpartition("/")[2]) for path in skipped] == broken
+    recorded = tuples(store.quarantine.read(), "record_id", "reason")
+    assert recorded == [(path, "unreadable") for path in skipped]
     assert tuples(store.raw.read(), "external_id") == [("tg_jobs_1",)]
 
 
+@pytest.mark.parametrize("broken", ["search_pages", "vacancy_details"])
+def test_a_rerun_with_broken_input_keeps_all_that_the_day_had(landing, store, warehouse, broken):
+    run_daily(landing, store, warehouse)
+    whole = tuples(store.processed.read().drop("position"))
+    Path(landing.path, f"{broken}.parquet").write_text("not a Parquet file")
+    assert run_daily(landing, store, warehouse).failures
+    assert tuples(store.processed.read().drop("position")) == whole
+
+
+def test_an_error_that_is_no_broken_input_fails_the_job(landing, store, warehouse):
+    def failing(skipping=()):
+        return landing.board().withColumn("title", F.raise_error("disk full").cast("string"))
+
+    with pytest.raises(Exception, match="disk full"):
+        etl.run_daily({"a": failing, "b": landing.channels}, landing.rates(), store, warehouse)
+    assert not Path(store.root).exists()
+
+
+def test_added_collectors_count_in_order_and_keep_all_their_rejects(
+    spark, landing, store, warehouse
+):
+    def source(name, *ids):
+        postings = [{"source": name, "external_id": one, "title": "Analyst"} for one in ids]
+        return lambda skipping: from_records(spark, postings, name, day(1))
+
+    sources = {"a": source("a", None, None, "a1"), "b": source("b", None, "b1")}
+    report = etl.run_daily(sources, landing.rates(), store, warehouse).report()
+    assert tuples(warehouse.read(), "external_id") == [("a1",)]
+    assert report["rejected_rows"] == store.quarantine.read().count() == 3
+
+
+def test_failed_runs_and_fallback_rates_are_logged(spark, landing, store, warehouse):
+    runs = replace(landing, run_dates=[day(1)])
+    with pytest.raises(WarehouseUnusableError):
+        run_daily_with_log(runs, runs.daily_sources(), store, Warehouse(spark, f"{runs.path}/no"))
+    Path(landing.path, "rate_documents.parquet").write_text("not a Parquet file")
+    run_daily_with_log(runs, runs.daily_sources(), store, warehouse)
+
+    logged = tuples(read_run_logs(store), "outcome", "inserted_rows", "fallback_rates")
+    assert logged == [("failed", 0, False), ("finished", 2, True)]
+    assert loaded(warehouse)[0] == ("hh_1", day(1), 2.22)
+    files = sorted(Path(store.root, "logs/2025/01/01").glob("*.log"))
+    failed, finished = (json.loads(file.read_text()) for file in files)
+    assert "no warehouse" in failed["error"] and list(finished["failed_sources"]) == ["rates"]
+
+
+def test_run_logs_agree_with_their_sql(spark, odd_dir):
+    logs = loading.run_log(spark, odd_dir)
+    assert_matches_sql(logs.where("run_seconds > 0").drop("run_seconds"), "run_counts", odd_dir)
+
+
 def test_the_board_alone_is_enough(spark, tmp_path, store, warehouse):
     item = {"id": "1", "salary": {"to": 900, "currency": "KZT"}}
     landing = Landing(spark, write_tables(tmp_path / "board", search_pages=[page(1, 0, [item])]))
-    assert list(run_daily(landing, store, warehouse).failures) == ["telegram"]
+    assert [one.source for one in run_daily(landing, store, warehouse).failures] == ["telegram"]
     assert loaded(warehouse) == [("hh_1", day(1), 2.0)]
 
 
@@ -109,7 +180,9 @@ def test_a_replay_restores_the_order_in_which_postings_were_collected(landing, s
     for _ in range(2):
         store.raw.append(landing.channels())
         store.raw.append(landing.board())
-    assert etl.replay(landing.rates(), store, warehouse).report()["inserted_rows"] == 3
+    report = etl.replay(landing.rates(), store, warehouse).report()
+    assert report["raw_rows"] == {"headhunter": 6, "telegram": 6}
+    assert (report["duplicates_removed"], report["inserted_rows"]) == (9, 3)
     assert loaded(warehouse) == [
         ("hh_1", day(2), 2.22), ("hh_2", day(2), None), ("tg_jobs_3", day(2), None),
     ]
@@ -123,9 +196,10 @@ def test_a_replay_goes_on_past_unreadable_lines_and_archives(spark, landing, sto
         Path(store.raw.path, name).write_text(text)
 
     outcome = etl.replay(landing.rates(), store, warehouse)
-    assert list(outcome.failures) == ["lost"]
+    assert [failure.source for failure in outcome.failures] == ["lost"]
     assert tuples(warehouse.read(), "external_id") == [("a",)]
-    assert tuples(store.quarantine.read(), "reason") == [("malformed",), ("no_external_id",)]
+    reasons = [reason for (reason,) in tuples(store.quarantine.read(), "reason")]
+    assert reasons == ["malformed", "no_external_id", "unreadable"]
 
 
 def test_a_replay_loads_only_after_the_clean_table_is_saved(spark, landing, store, warehouse):

@@ -95,7 +95,8 @@ def test_costly_expressions_are_not_repeated(spark, sample_dir):
     with overridden(spark, {"spark.sql.debug.maxToStringFields": "1000"}):
         board = physical_plan(landing.board())
         cleaning = physical_plan(transform(raw, landing.rates()))
-    assert board.count("from_json(") == 2
+    # A page is parsed once for where its search stops and once for its items, and each item once.
+    assert board.count("from_json(") == 3 and board.count("FileScan") == 3
     assert cleaning.count("regexp_replace(title") == cleaning.count("regexp_replace(descr") == 1
 
 

@@ -168,3 +168,23 @@ def test_a_day_has_its_documents_rates_or_the_fallback_but_never_both(spark):
     days = table(spark, "raw_postings", [{"run_date": day(number)} for number in range(1, 5)])
     rated = RateTable(documents).attach(days, "rate", F.lit("KZT"), F.col("run_date"))
     assert [rate for _, rate in tuples(rated, "run_date", "rate")] == [500.0, 450.0, None, 450.0]
+
+
+def test_of_a_repeated_member_the_last_counts(spark):
+    body = '{"x": 1, "x": 2, "items": [], "items": [{"id": "a", "id": "b"}]}'
+    pages = table(spark, "search_pages", [page(1, 0, []) | {"body": body}])
+    assert tuples(board.search_items(pages), "vacancy_id") == [("b",)]
+
+    body = '[{"x": 1, "x": 2, "title": "old", "title": "new"}, "{}", {"title": "old", "title": 5}]'
+    files = table(spark, "feed_files", [{"file_id": 1, "body": body}])
+    assert tuples(feed_postings(files), "record_no", "title") == [(0, "new"), (2, None)]
+
+    body = '{"conversion_rates": {"KZT": 500, "EUR": 1, "KZT": 510, "EUR": "2"}}'
+    documents = table(spark, "rate_documents", [rate_document(1, 1) | {"body": body}])
+    assert tuples(exchange_rates(documents)) == [(day(1), "KZT", 510.0, False)]
+
+
+def test_a_page_whose_items_are_no_list_is_empty_rather_than_malformed(spark):
+    rows = [page(number, 0, items) for number, items in enumerate([5, "x", {"id": [1]}, None])]
+    stops = board.search_stops(table(spark, "search_pages", rows))
+    assert tuples(stops, "stop") == [("empty",)] * 4

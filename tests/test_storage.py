@@ -8,13 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import job, posting, staged
-from tests.support import day, frame, moment, records, table, tuples
+from tests.support import Stop, day, frame, moment, records, stopping_at, table, tuples
+from vacanta.files import FileSystem
 from vacanta.plans.quality import rejected_postings
+from vacanta.queries.sandbox import empty_database
 from vacanta.schemas import LONG, STRING, record
-from vacanta.scratch import checkpoint_root, materialize
+from vacanta.scratch import Scratch, checkpoint_root, materialize
+from vacanta.session import overridden
 from vacanta.sources.tables import read_table
 from vacanta.storage.keyed_table import KeyedTable
-from vacanta.storage.table import ConcurrentWriteError, Table, everything
+from vacanta.storage.table import ConcurrentWriteError, Table, Version, everything
 from vacanta.storage.warehouse import (
     FILTER_COLUMNS,
     ConstraintError,
@@ -71,6 +74,29 @@ def test_keyed_table_updates_deletes_and_ignores_repeated_batches(spark, tmp_pat
     assert tuples(keyed.read(matching=spark.range(2, 9))) == [(2, "dos")]
 
 
+def test_a_small_batch_neither_reads_nor_rewrites_the_other_buckets(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), record(id=LONG, name=STRING), ["id"], compact_after=1)
+    keyed.apply(spark.range(100), 0)
+    (own,) = keyed.read(matching=spark.range(1)).inputFiles()
+    before = set(keyed.read().inputFiles())
+
+    keyed.apply(frame(spark, [(0, "changed")], "id", "name"), 1)
+    assert len(before) > 1 and before - set(keyed.read().inputFiles()) == {own}
+    assert tuples(keyed.read()) == [(0, "changed")] + [(number, None) for number in range(1, 100)]
+
+
+def test_scratch_removes_its_own_tables_and_no_other_folder(spark, tmp_path):
+    files = FileSystem(spark, str(tmp_path))
+    with Scratch() as scratch:
+        first = scratch.table(spark.range(3), "test")
+        second = scratch.replace(first, first.where("id > 0"), "test")
+        result = materialize(second, "test")
+        assert not files.exists(first.inputFiles()[0]) and files.exists(second.inputFiles()[0])
+    assert not files.exists(second.inputFiles()[0]) and result.count() == 2
+    with pytest.raises(ValueError, match="no temporary folder"):
+        files.remove_temporary_folder(str(tmp_path))
+
+
 def test_intermediate_tables_go_to_the_sessions_checkpoint_folder(spark):
     files = materialize(spark.range(3), "test").inputFiles()
     assert files and all(checkpoint_root(spark).removeprefix("file:") in name for name in files)
@@ -93,8 +119,8 @@ def test_the_raw_archive_only_grows_and_can_be_read_in_parts(spark, store):
     assert store.raw.collectors() == ["a/b {я}+%", "headhunter"]
     assert tuples(store.raw.read(), "seq") == [(1,), (2,), (3,)]
     assert tuples(store.raw.read("a/b {я}+%"), "seq", "run_date") == [(2, day(2))]
-    assert tuples(store.raw.read(run_date=day(1)), "seq") == [(1,), (3,)]
-    assert store.raw.read("headhunter", day(2)).isEmpty()
+    assert tuples(store.raw.read(run_dates=[day(1)]), "seq") == [(1,), (3,)]
+    assert store.raw.read("headhunter", [day(2)]).isEmpty()
 
 
 def test_the_raw_archive_also_reads_array_files_in_plain_folders(spark, store):
@@ -108,7 +134,7 @@ def test_the_raw_archive_also_reads_array_files_in_plain_folders(spark, store):
     (folder / "lines.jsonl").write_text('{"external_id": "y"}\n{"external_id"\n' + half_readable)
 
     assert store.raw.read("headhunter").count() == 7
-    read = materialize(store.raw.read("headhunter", day(2)), "test")
+    read = materialize(store.raw.read("headhunter", [day(2)]), "test")
     assert tuples(read, "external_id", "position.item", "unreadable") == [
         (None, None, '[{"external_id": "x"},'),
         (None, None, '{"external_id"'),
@@ -119,6 +145,15 @@ def test_the_raw_archive_also_reads_array_files_in_plain_folders(spark, store):
     ]
 
 
+def test_an_array_file_of_140_megabytes_gives_all_its_records(store):
+    postings = [{"external_id": str(number), "description": "x" * 50_000} for number in range(2800)]
+    folder = Path(store.raw.path, "headhunter/2025/01/02")
+    folder.mkdir(parents=True)
+    (folder / "jobs.json").write_text(json.dumps(postings))
+    totals = store.raw.read().agg(F.count_distinct("external_id"), F.min(F.length("description")))
+    assert tuples(totals) == [(2800, 50_000)]
+
+
 def test_the_clean_archive_replaces_only_the_days_written(spark, store):
     for rows in ([posting(1, "a"), posting(2, "b", run=2)], [posting(3, "c", run=2)]):
         store.processed.replace_days(table(spark, "raw_postings", rows))
@@ -136,6 +171,15 @@ def test_the_quarantine_keeps_each_record_whole_and_once(spark, store):
     assert json.loads(kept[0][2])["title"] == "Lost"
 
 
+def test_the_quarantine_opens_only_the_days_that_are_added_to(spark, store):
+    broken = Path(store.quarantine.path, "origin=raw_postings/run_date=2025-01-01/part-0.parquet")
+    broken.parent.mkdir(parents=True)
+    broken.write_text("not a Parquet file")
+    rejects = rejected_postings(table(spark, "raw_postings", [posting(1, None, run=2)]))
+    store.quarantine.add(rejects)
+    assert store.quarantine.read().where(F.col("run_date") == day(2)).count() == 1
+
+
 def test_a_warehouse_that_was_never_created_is_unusable(spark, tmp_path):
     with pytest.raises(WarehouseUnusableError):
         Warehouse(spark, str(tmp_path)).check()
@@ -194,3 +238,43 @@ def test_compacting_changes_files_but_not_rows(spark, warehouse):
     assert tuples(warehouse.read()) == before
     assert len({row[0] for row in before}) == 3
     assert len(warehouse.read().inputFiles()) == 1
+
+
+def test_a_range_of_publication_opens_only_its_months(spark, warehouse):
+    times = [moment(31), moment(32), moment(59), moment(60), None]
+    jobs = [job(number, published_at=time) for number, time in enumerate(times)]
+    warehouse.import_jobs(table(spark, "warehouse_jobs", jobs))
+
+    february = warehouse.read(since=moment(32), before=moment(60))
+    assert tuples(february, "job_id") == [(1,), (2,)]
+    assert all("published_month=2025-02" in name for name in february.inputFiles())
+    assert tuples(warehouse.read(since=moment(33)), "job_id") == [(2,), (3,)]
+    assert tuples(warehouse.read(before=moment(33)), "job_id") == [(0,), (1,)]
+
+
+def test_new_ids_follow_on_without_gaps_across_tasks_and_loads(spark, warehouse):
+    warehouse.import_jobs(table(spark, "warehouse_jobs", [job(7)]))
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        for size in (40, 60):
+            batch = table(spark, "staged_jobs", [staged(at, f"new{at}") for at in range(size)])
+            warehouse.insert(batch, ["row_no"])
+    assert tuples(warehouse.read(), "job_id") == [(number,) for number in range(7, 68)]
+
+
+def test_a_published_view_shows_every_finished_write_and_no_other(spark, tmp_path, warehouse):
+    def load(fingerprint):
+        another_writer = Warehouse(spark, str(tmp_path / "warehouse"))
+        another_writer.insert(table(spark, "staged_jobs", [staged(1, fingerprint)]), ["row_no"])
+
+    with empty_database(spark) as database:
+        view = f"{database}.jobs"
+        for _ in range(2):
+            warehouse.publish(view)
+        assert spark.table(view).dtypes == warehouse.read().dtypes and spark.table(view).isEmpty()
+        load("first")
+        with stopping_at(Version, "commit"), pytest.raises(Stop):
+            load("stopped")
+        load("second")
+        warehouse.compact()
+        assert tuples(spark.newSession().table(view)) == tuples(warehouse.read())
+        assert tuples(spark.table(view), "fingerprint") == [("first",), ("second",)]

@@ -1,17 +1,18 @@
 """Streaming jobs under different cuts, late rows and stops. The messages are made up."""
 
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.builders import detail, job, message, page, posting
-from tests.support import assert_matches_sql, day, moment, stopping_at, table, tuples
+from tests.support import assert_matches_sql, day, moment, stopping_at, table, tuples, write_tables
 from vacanta.sources.landing import Landing
 from vacanta.sources.tables import read_table, stream_table, table_path
 from vacanta.storage.keyed_table import KeyedTable
-from vacanta.streaming.backfill import periods
+from vacanta.streaming.backfill import backfill, periods
 from vacanta.streaming.channel_posts import ChannelPosts
 from vacanta.streaming.counts import IntakeCounts, SkillDemand
 from vacanta.streaming.detail_join import DetailJoin
@@ -75,6 +76,18 @@ def test_a_batch_delivered_again_after_a_stop_changes_nothing(
     assert_matches_sql(restarted.result(), query, odd_dir)
 
 
+def test_a_backfill_of_many_periods_does_not_return_to_its_input(spark, tmp_path, folder):
+    rows = [posting(run, "a", run, salary_to=float(run)) for run in range(1, 17)]
+    data_dir = write_tables(tmp_path / "history", raw_postings=rows)
+    parts = periods(read_table(spark, data_dir, "raw_postings"), count=8)
+    Path(table_path(data_dir, "raw_postings")).write_text("no longer readable")
+
+    assert [tuples(part, "seq") for part in parts] == [[(n,), (n + 1,)] for n in range(1, 17, 2)]
+    dedupe = Dedupe(spark, folder)
+    backfill(dedupe, parts)
+    assert tuples(dedupe.result(), "seq") == [(1,), (9,)]
+
+
 def test_repeats_are_held_for_seven_days_from_the_last_that_passed(spark, folder, deliver):
     dedupe, seq = Dedupe(spark, folder), count()
     for runs in ([1, 1], [8], [9, 16, 17, 25]):
@@ -159,6 +172,19 @@ def test_items_wait_for_both_streams_and_old_details_are_forgotten(spark, folder
     assert tuples(join.result())[2:] == [(2, 0, 0, "a", None, [])]
 
 
+def test_rows_that_are_not_due_are_left_where_they_wait(spark, folder, deliver):
+    def found(search_id, hours):
+        return page(search_id, 0, [{"id": "a"}], fetched_at=moment(1, hours=hours))
+
+    join = DetailJoin(spark, folder)
+    deliver(join, search_pages=[found(1, 1), found(2, 20)], vacancy_details=[])
+    early, late = sorted(join.waiting().inputFiles())
+    fetched = detail(1, "a", [], fetched_at=moment(1, hours=5))
+    deliver(join, search_pages=[found(3, 30)], vacancy_details=[fetched])
+    assert tuples(join.result(), "search_id") == [(1,)]
+    assert {early, late} & set(join.waiting().inputFiles()) == {late}
+
+
 def test_ingest_resumes_and_ignores_a_redelivered_run(spark, empty_dir, folder, store, warehouse):
     ingest = Ingest(folder, warehouse, store.quarantine, Landing(spark, empty_dir).rates)
     run = table(spark, "raw_postings", [posting(1, "a"), posting(2, None)])

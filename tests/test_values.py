@@ -1,5 +1,6 @@
 """Dates, money, keys and JSON values. The broken inputs are made up for the tests."""
 
+import json
 from datetime import UTC, date, datetime
 from fractions import Fraction
 from hashlib import sha256
@@ -101,9 +102,22 @@ def test_only_one_whole_json_value_is_well_formed(spark):
     malformed = ['{"a": [1', '{"a": 1} x', "{}{}", "{},{}", "{}]", "{'a': 1}", "", None]
     others = [*malformed, "[{}]", "null"]
     cases = dict.fromkeys(objects, True) | dict.fromkeys(others, False)
-    check_cases(spark, lambda body: documents.is_object(documents.parse_document(body)), cases)
+    check_cases(spark, lambda body: documents.parse_object(body).isNotNull(), cases)
 
 
-def test_only_json_numbers_are_numbers(spark):
-    cases = {"12": 12.0, "1.5e3": 1500.0} | dict.fromkeys(['"12"', "true", "null", "[1]", "{}"])
-    check_cases(spark, lambda body: documents.number_at(documents.parse_document(body)), cases)
+def test_only_one_whole_json_array_has_elements(spark):
+    malformed = ["[1", "[1] x", "[1],[2]", "[1,]", "[NaN]", "['a']", '["\t"]', "", None]
+    cases = {"[]": [], ' [1, null, {"a": 1, "a": 2}]': ["1", None, '{"a":1,"a":2}']}
+    others = [*malformed, "{}", "null", "5"]
+    check_cases(spark, documents.parse_array, cases | dict.fromkeys(others))
+
+
+def test_only_json_numbers_are_numbers_and_only_strings_are_text(spark):
+    def typed(read):
+        return lambda value: read(documents.array_entries(F.printf(F.lit("[%s]"), value))[0])
+
+    numbers = {"12": 12.0, "1.5e3": 1500.0}
+    strings = {json.dumps(text): text for text in ["12", "", "{}", "'", 'a": "\\', "Ая\n" * 50_000]}
+    others = dict.fromkeys(["true", "null", "[1]", '{"a" : "b"}'])
+    check_cases(spark, typed(documents.as_number), numbers | dict.fromkeys(strings) | others)
+    check_cases(spark, typed(documents.as_string), strings | dict.fromkeys(numbers) | others)

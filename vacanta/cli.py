@@ -6,6 +6,7 @@ found what it checks for to be wrong.
 
 import json
 import logging
+import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
@@ -14,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacanta.jobs import etl, inspection, load, reporting
-from vacanta.jobs.collect import collect, count_by
+from vacanta.jobs.collect import collect, count_by, errors_by_source
+from vacanta.jobs.run_log import run_daily_with_log
 from vacanta.operators.costly import spread_if_small
 from vacanta.plans.objects import archive_gaps
 from vacanta.plans.quality import warehouse_quality
@@ -63,12 +65,16 @@ OPTIONS = {
     "--dates": {"nargs": "+", "type": date.fromisoformat, "help": "days to cover (default: all)"},
     "--day": {"type": date.fromisoformat, "help": "the replay day (default: the archive's last)"},
     "--as-of": {"type": _instant, "help": "the instant to count back from (default: now)"},
+    "--since": {"type": _instant, "help": "read only jobs published from this instant on"},
+    "--before": {"type": _instant, "help": "read only jobs published before this instant"},
+    "--view": {"default": "jobs", "help": "name in the catalog (default: %(default)s)"},
     "--channels": {"nargs": "+", "help": "channels to collect (default: all)"},
     "--keywords": {"nargs": "+", "default": DEFAULT_SETTINGS.keywords, "help": "relevance terms"},
     "--limit": {"type": int, "default": DEFAULT_SETTINGS.limit, "help": "messages per channel"},
     "--link-base": {"default": DEFAULT_SETTINGS.link_base, "help": "start of links to messages"},
     "--with-feeds": {"action": "store_true", "help": "also take the added collectors' files"},
     "--every": {"help": "keep running, and look for new data this often, e.g. '5 minutes'"},
+    "--finish": {"action": "store_true", "help": "the input has ended: release what still waits"},
     "statement": {"nargs": "?", "help": "a SELECT (default: the row count and five rows)"},
     "stream": {"choices": sorted(STREAMS)},
     "query": {"choices": sorted(catalogue()), "metavar": "query", "help": "one of: %(choices)s"},
@@ -129,11 +135,13 @@ def create_warehouse(spark: SparkSession, options: Namespace) -> None:
     optional=["--dates", "--with-feeds", *CHANNEL_OPTIONS],
 )
 def daily(spark: SparkSession, options: Namespace) -> None:
-    """Collect, archive, clean and load the landed runs."""
+    """Collect, archive, clean and load the landed runs, and keep a log of each."""
+    start = time.monotonic()
     landing = Landing(spark, options.input, options.dates, _channel_settings(options))
     sources = landing.daily_sources() | ({"feeds": landing.feeds} if options.with_feeds else {})
     store, warehouse = Store(spark, options.store), Warehouse(spark, options.warehouse)
-    _conclude("daily", etl.run_daily(sources, landing.rates(), store, warehouse), store)
+    outcome = run_daily_with_log(landing, sources, store, warehouse)
+    _print({**outcome.report(), "run_seconds": time.monotonic() - start})
 
 
 @command("collect-vacancies", "--input", "--store", optional=["--dates"])
@@ -160,7 +168,7 @@ def transform(spark: SparkSession, options: Namespace) -> None:
     """Clean the input's raw_postings into the clean archive."""
     landing = Landing(spark, options.input, options.dates)
     raw, store = spread_if_small(landing.table("raw_postings")), Store(spark, options.store)
-    _conclude("transform", etl.clean_runs(raw, landing.rates(), store), store)
+    _run_with_log("transform", lambda: etl.clean_runs(raw, landing.rates(), store), store)
 
 
 @command("replay", "--input", "--store", "--warehouse", optional=["--day"])
@@ -168,7 +176,7 @@ def replay(spark: SparkSession, options: Namespace) -> None:
     """Clean the whole raw archive as one batch, and load what the warehouse lacks."""
     store, warehouse = Store(spark, options.store), Warehouse(spark, options.warehouse)
     rates = Landing(spark, options.input).rates()
-    _conclude("replay", etl.replay(rates, store, warehouse, options.day), store)
+    _run_with_log("replay", lambda: etl.replay(rates, store, warehouse, options.day), store)
 
 
 @command("load", "--input", "--warehouse", optional=["--dates"])
@@ -199,6 +207,13 @@ def compact(spark: SparkSession, options: Namespace) -> None:
     _print({"unused_folders": Warehouse(spark, options.warehouse).compact()})
 
 
+@command("publish", "--warehouse", optional=["--view"])
+def publish(spark: SparkSession, options: Namespace) -> None:
+    """Offer the warehouse in the catalog, as a view that follows every later write."""
+    Warehouse(spark, options.warehouse).publish(options.view)
+    _print({"view": options.view})
+
+
 @command("report", "--store", "--warehouse", optional=["--dates"])
 def report(spark: SparkSession, options: Namespace) -> None:
     """Write a JSON market summary for each day."""
@@ -242,10 +257,10 @@ def gaps(spark: SparkSession, options: Namespace) -> None:
     _print_rows(days.where(F.col("state") != "complete").orderBy("run_date"))
 
 
-@command("sql", "--warehouse", optional=["statement", "--output"])
+@command("sql", "--warehouse", optional=["statement", "--output", "--since", "--before"])
 def sql(spark: SparkSession, options: Namespace) -> None:
     """Answer a SELECT over the table jobs."""
-    jobs = Warehouse(spark, options.warehouse).read()
+    jobs = Warehouse(spark, options.warehouse).read(options.since, options.before)
     if not options.statement:
         _print_rows(inspection.run_select(jobs, inspection.ROW_COUNT))
     _deliver(inspection.run_select(jobs, options.statement or inspection.PREVIEW), options.output)
@@ -266,13 +281,15 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
     job.start(store.raw.stream(), every=options.every).awaitTermination()
 
 
-@command("stream", "stream", "--input", "--output", optional=["--every"])
+@command("stream", "stream", "--input", "--output", optional=["--every", "--finish"])
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Bring a live table up to date with the files that were added to the input tables."""
     job_type, tables = STREAMS[options.stream]
     job = job_type(spark, options.output)
-    streams = [stream_table(spark, options.input, name) for name in tables]
+    streams = [stream_table(spark, options.input, name, job.batch_bytes) for name in tables]
     job.start(*streams, every=options.every).awaitTermination()
+    if options.finish:
+        job.finish()
     _print({"rows": job.result().count()})
 
 
@@ -288,7 +305,8 @@ def _channel_settings(options: Namespace) -> ChannelSettings:
 
 def _collect(spark: SparkSession, name: str, source: Source, options: Namespace) -> None:
     collected = collect(name, source, Store(spark, options.store))
-    _print({"raw_rows": count_by(collected.postings, "source"), "failures": collected.failures})
+    failures = errors_by_source(collected.failures)
+    _print({"raw_rows": count_by(collected.postings, "source"), "failures": failures})
 
 
 def _objects(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -297,10 +315,17 @@ def _objects(spark: SparkSession, options: Namespace) -> DataFrame:
     return list_objects(spark, options.store)
 
 
-def _conclude(job: str, outcome: etl.Outcome, store: Store) -> None:
-    counts = outcome.report()
-    _print(counts)
-    store.keep_log(job, json.dumps(counts, ensure_ascii=False))
+def _run_with_log(job: str, work: Callable[[], etl.Outcome], store: Store) -> None:
+    start, report = time.monotonic(), {"started_at": datetime.now(UTC).isoformat()}
+    try:
+        report |= work().report()
+    except Exception as error:
+        report["error"] = str(error)
+        raise
+    finally:
+        report["run_seconds"] = time.monotonic() - start
+        store.keep_log(job, report)
+    _print(report)
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:

@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vacanta.session import overridden
 
+# What Spark calls the partition folder of a null or empty value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class FileSystem:
     """The file system that holds ``root``: HDFS, an object store, or a local disk in tests."""

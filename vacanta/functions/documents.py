@@ -1,33 +1,55 @@
 """Landed JSON documents, read so that a wrong member costs only that member.
 
 Reading with one nested schema would salvage the start of a cut-off document, turn numbers into
-text, and lose a whole array to one odd element. A document's form and types are therefore judged
-from a variant. Its text is taken with ``from_json`` instead, one element at a time, because Spark
-4.1 decodes a variant's strings with the JVM's default charset, which need not be UTF-8.
+text, and lose a whole array to one odd element. Documents are therefore checked to be whole, and
+taken apart one level at a time, with each value as text. That works at any size and in any
+session. Of a repeated member the last counts.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from vacanta.functions.skills import or_empty
-from vacanta.schemas import DOUBLE, RAW_POSTING, STRINGS
+from vacanta.schemas import DOUBLE, RAW_POSTING, STRING, STRINGS, record
 
 HTTP_OK = 200
 
-_END_MARK = "vacanta: end of document"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
+}
+_END_MARK = "vacanta_end_of_document"
+
+# As text, the string "12" and the number 12 look alike. A tag at the start of a string parts them.
+_STRING_TAG = "'"
+_STRING_REST = r'(?:[^"\\]++|\\.)*+"'
+_NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_STRING_REST}\s*+:)*+")({_STRING_REST})'
+
+
+def parse_object(body: Column, *members: str) -> Column:
+    """A struct of ``members``, each "name type"; null unless the body is one whole JSON object."""
+    fields = ", ".join([*members, f"{_END_MARK} string"])
+    return _if_whole(body, f"struct<{fields}>", {_END_MARK: _END_MARK})
 
 
-def parse_document(body: Column) -> Column:
-    """The body as a variant; null unless it is exactly one well-formed JSON value."""
+def parse_array(body: Column) -> Column:
+    """The text of each element; null unless the body is one whole JSON array."""
+    return _if_whole(body, "array<string>", [_END_MARK])
 
+
+def _if_whole(body: Column, schema: str, mark: dict | list) -> Column:
     def unwrap(pair: Column) -> Column:
-        is_whole = F.try_variant_get(pair, "$[1]", "string") == _END_MARK
-        return F.when(is_whole, value_at(pair, "$[0]"))
+        last = F.get(pair, 1)
+        found = F.get(last, 0) if isinstance(mark, list) else last[_END_MARK]
+        return F.when(found == _END_MARK, F.get(pair, 0))
 
     # The parser ignores what follows the first value. Inside an array, before a mark, it can't.
-    wrapped = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]')))
-    return F.transform(F.array(wrapped), unwrap)[0]
+    wrapped = F.concat(F.lit("["), body, F.lit(f",{json.dumps(mark)}]"))
+    return F.transform(F.array(F.from_json(wrapped, f"array<{schema}>", _STRICT)), unwrap)[0]
 
 
 def successful_body() -> Column:
@@ -35,54 +57,47 @@ def successful_body() -> Column:
     return F.when(F.col("status") == HTTP_OK, F.col("body"))
 
 
-def response_object() -> Column:
-    """The ``body`` of a successful response if it is a well-formed JSON object, else null."""
-    return F.when(is_object(parse_document(successful_body())), F.col("body"))
-
+def with_tagged_strings(body: Column) -> Column:
+    """The same JSON, with every string value tagged for ``as_string`` and ``as_number``."""
+    return F.regexp_replace(body, _NEXT_STRING_VALUE, f"$1{_STRING_TAG}$2")
 
-def value_at(document: Column, path: str) -> Column:
-    """The value at a JSON path, still a variant."""
-    return F.try_variant_get(document, path, "variant")
 
+def as_string(value: Column) -> Column:
+    """A value from a tagged document if it is a JSON string, else null."""
+    return F.when(value.startswith(_STRING_TAG), F.substr(value, F.lit(len(_STRING_TAG) + 1)))
 
-def elements_at(document: Column, path: str = "$") -> Column:
-    """The elements of the array at a path; null for anything but an array."""
-    return F.try_variant_get(document, path, "array<variant>")
 
+def as_number(value: Column) -> Column:
+    """A value from a tagged document if it is a JSON number, else null, also for quoted digits."""
+    return value.try_cast("double")
 
-def number_at(document: Column, path: str = "$") -> Column:
-    """The JSON number at a path; null for any other type, digits in quotes included."""
-    return F.to_json(value_at(document, path)).try_cast("double")
 
-
-def is_object(document: Column) -> Column:
-    """Whether the value is a JSON object; false for null."""
-    return F.try_variant_get(document, "$", "struct<any_member:variant>").isNotNull()
+def is_object(value: Column) -> Column:
+    """Whether a value from a tagged document is a JSON object."""
+    return value.startswith("{")
 
 
 def array_entries(body: Column) -> Column:
-    """Each element of a JSON array as its ``value`` and its ``text``; null for any other body."""
-    entries = F.arrays_zip(elements_at(parse_document(body)), F.from_json(body, STRINGS))
-    return entries.cast("array<struct<value:variant,text:string>>")
+    """The elements of a JSON array as tagged text; null for any other body."""
+    return parse_array(with_tagged_strings(body))
 
 
 def with_raw_fields(entries: DataFrame) -> DataFrame:
-    """Replace ``entry``, an object's ``value`` and ``text``, by the columns of a raw posting.
+    """Replace ``entry``, the tagged text of an object, by the columns of a raw posting.
 
     A member that is absent or of another type is null.
     """
 
-    def if_string(value: Column, text: Column) -> Column:
-        return F.when(F.schema_of_variant(value) == "STRING", text)
-
     def member(field: StructField) -> Column:
-        value, text = value_at(F.col("entry.value"), f"$.{field.name}"), F.col("texts")[field.name]
+        value = F.col("members")[field.name]
         if field.dataType == STRINGS:
-            return or_empty(F.zip_with(elements_at(value), text, if_string))
-        return number_at(value) if field.dataType == DOUBLE else if_string(value, text)
+            elements = F.from_json(F.when(value.startswith("["), value), STRINGS, _STRICT)
+            return or_empty(F.transform(elements, as_string))
+        return as_number(value) if field.dataType == DOUBLE else as_string(value)
 
+    as_texts = record(**dict.fromkeys(RAW_POSTING.names, STRING))
     return (
-        entries.withColumn("texts", F.from_json("entry.text", RAW_POSTING))
+        entries.withColumn("members", F.from_json("entry", as_texts, _STRICT))
         .withColumns({field.name: member(field) for field in RAW_POSTING})
-        .drop("entry", "texts")
+        .drop("entry", "members")
     )

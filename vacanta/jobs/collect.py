@@ -5,10 +5,12 @@ daily job.
 """
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -17,26 +19,43 @@ from vacanta.schemas import no_rows
 from vacanta.scratch import checkpoint_root, materialize
 from vacanta.sources import Source
 from vacanta.storage.archive import ARCHIVED_POSTING
+from vacanta.storage.quarantine import REJECT
 from vacanta.storage.store import Store
+from vacanta.unreadable import is_absence, past_unreadable_files
 
 log = logging.getLogger(__name__)
 
 CONCURRENT_SOURCES = 4
 
 
+class Failure(NamedTuple):
+    """Input that a job had to do without: one file of a source, or without ``path`` all of it."""
+
+    source: str
+    path: str | None
+    error: str
+
+
 @dataclass(frozen=True)
 class Collected:
-    """The postings that could be read, and the error of each source that failed in any part."""
+    """The postings of each source that was there, and all that could not be read."""
+
+    spark: SparkSession
+    by_source: Mapping[str, DataFrame]
+    failures: Sequence[Failure]
 
-    postings: DataFrame
-    failures: Mapping[str, str]
+    @property
+    def postings(self) -> DataFrame:
+        parts = self.by_source.values() or [no_rows(self.spark, ARCHIVED_POSTING)]
+        return reduce(DataFrame.unionByName, parts)
 
 
 def collect(name: str, source: Source, store: Store) -> Collected:
     """Read one source and add its postings to the raw archive. Fails if all of it fails."""
     collected = read_sources(store.spark, {name: source})
+    record_failures(collected.failures, store)
     if collected.failures and collected.postings.isEmpty():
-        raise RuntimeError(f"nothing of {name} could be read: {collected.failures[name]}")
+        raise RuntimeError(f"nothing of {name} could be read: {collected.failures[0].error}")
     store.raw.append(collected.postings)
     return collected
 
@@ -45,36 +64,47 @@ def read_sources(spark: SparkSession, sources: Mapping[str, Source]) -> Collecte
     """Read sources with equal columns side by side, so that none can stop another.
 
     Spark is lazy, and a broken file would otherwise surface later, in a step shared by all
-    sources. Each is therefore read to its end here. One that fails is reported, and read once
-    more without its unreadable files, so that one channel's bad file spares the other channels.
+    sources. Each is therefore read to its end here. An absent source and an unreadable file are
+    reported and passed over. Any other error is raised, since going on would lose sound data.
     """
-    # A missing checkpoint folder must fail the job, not be put down to each source in turn.
+
+    def read(name: str) -> tuple[DataFrame | None, list[Failure]]:
+        try:
+            postings, skipped = past_unreadable_files(
+                lambda paths: materialize(sources[name](skipping=paths), "collected")
+            )
+        except Exception as error:
+            if not is_absence(error):
+                raise
+            return None, [Failure(name, None, str(error).partition("\n")[0])]
+        return postings, [Failure(name, *entry) for entry in skipped.items()]
+
+    # A local session chooses its checkpoint folder on first use, which must not be a race.
     checkpoint_root(spark)
-    postings, errors = _read_to_end(spark, sources, skip_unreadable=False)
-    for name, error in errors.items():
-        log.error("source %s failed; going on with what can be read", name, exc_info=error)
-    failed = {name: sources[name] for name in errors}
-    salvaged, _ = _read_to_end(spark, failed, skip_unreadable=True)
-    parts = [*postings, *salvaged] or [no_rows(spark, ARCHIVED_POSTING)]
+    with ThreadPoolExecutor(CONCURRENT_SOURCES) as pool:
+        readings = [pool.submit(inheritable_thread_target(spark)(read), name) for name in sources]
+    results = dict(zip(sources, (reading.result() for reading in readings)))
     return Collected(
-        reduce(DataFrame.unionByName, parts),
-        {name: " ".join(str(error).splitlines()[:2]) for name, error in errors.items()},
+        spark,
+        {name: postings for name, (postings, _) in results.items() if postings is not None},
+        [failure for _, failures in results.values() for failure in failures],
     )
 
 
-def _read_to_end(
-    spark: SparkSession, sources: Mapping[str, Source], skip_unreadable: bool
-) -> tuple[list[DataFrame], dict[str, BaseException]]:
-    def read(source: Source) -> DataFrame:
-        return materialize(source(skip_unreadable=skip_unreadable), "collected")
+def record_failures(failures: Sequence[Failure], store: Store) -> None:
+    """Warn of input that was passed over, and list it in the quarantine under today's date."""
+    today, rejects = datetime.now(UTC).date(), []
+    for source, path, error in failures:
+        log.warning("going on without %s: %s", path or source, error)
+        reason = "unreadable" if path else "absent"
+        rejects.append(("input_files", path or source, today, reason, error))
+    if rejects:
+        store.quarantine.add(store.spark.createDataFrame(rejects, REJECT))
 
-    with ThreadPoolExecutor(CONCURRENT_SOURCES) as pool:
-        readings = {
-            name: pool.submit(inheritable_thread_target(spark)(read), source)
-            for name, source in sources.items()
-        }
-    errors = {name: one.exception() for name, one in readings.items() if one.exception()}
-    return [one.result() for name, one in readings.items() if name not in errors], errors
+
+def errors_by_source(failures: Sequence[Failure]) -> dict[str, list[str]]:
+    """The errors of each source, for a report."""
+    return {one.source: [f.error for f in failures if f.source == one.source] for one in failures}
 
 
 def count_by(rows: DataFrame, name: str) -> dict[str, int]:

@@ -4,48 +4,63 @@ However many runs a job covers, it handles them in one pass and one warehouse co
 them can be stopped anywhere and started again without losing or doubling a job.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacanta.functions.identity import has_fields
-from vacanta.jobs.collect import count_by, read_sources
-from vacanta.operators.ranking import Columns
+from vacanta.functions.identity import has_fields, position
+from vacanta.jobs.collect import (
+    Collected,
+    Failure,
+    count_by,
+    errors_by_source,
+    read_sources,
+    record_failures,
+)
+from vacanta.operators.ranking import Columns, first_per
 from vacanta.plans.quality import rejected_postings
 from vacanta.plans.transform import identifiable, transform
-from vacanta.schemas import REQUIRED_RAW_COLUMNS, no_rows
+from vacanta.schemas import LONG, REQUIRED_RAW_COLUMNS, no_rows, record
 from vacanta.sources import Source
 from vacanta.sources.rates import RateTable
 from vacanta.storage.archive import ARCHIVED_POSTING, CLEAN_POSTING, RUN_ORDER, as_archived
 from vacanta.storage.store import Store
 from vacanta.storage.warehouse import STORED_JOB, Warehouse
 
+# A collected posting also says which fetch of a detail it was completed from.
+COLLECTED_POSTING = record(ARCHIVED_POSTING, fetch_id=LONG)
+
 
 @dataclass(frozen=True)
 class Outcome:
-    """What a job read, kept and inserted, and the error of each source that failed."""
+    """What a job read, kept and inserted, and the input that it had to do without.
+
+    If ``raw`` has a column ``copies``, each of its rows stands for that many that were read.
+    """
 
     raw: DataFrame
     clean: DataFrame
     inserted: DataFrame
-    failures: Mapping[str, str] = field(default_factory=dict)
+    failures: Sequence[Failure] = ()
 
     @classmethod
-    def empty(cls, spark: SparkSession) -> "Outcome":
-        schemas = (ARCHIVED_POSTING, CLEAN_POSTING, STORED_JOB)
-        return cls(*[no_rows(spark, schema) for schema in schemas])
+    def empty(cls, spark: SparkSession, failures: Sequence[Failure] = ()) -> "Outcome":
+        schemas = (COLLECTED_POSTING, CLEAN_POSTING, STORED_JOB)
+        return cls(*[no_rows(spark, schema) for schema in schemas], failures)
 
     def report(self) -> dict:
         """Each stage's row count, from the written files so that retried tasks count once."""
-        raw_rows = count_by(self.raw, "collector")
-        usable_rows, clean_rows = identifiable(self.raw).count(), self.clean.count()
+        read = F.sum("copies") if "copies" in self.raw.columns else F.count("*")
+        raw_rows = dict(self.raw.groupBy("collector").agg(read).sort("collector").collect())
+        usable_rows = identifiable(self.raw).agg(F.zeroifnull(read)).first()[0]
+        clean_rows = self.clean.count()
         return {
             "raw_rows": raw_rows,
-            "failed_sources": dict(self.failures),
+            "failed_sources": errors_by_source(self.failures),
             "rejected_rows": sum(raw_rows.values()) - usable_rows,
             "duplicates_removed": usable_rows - clean_rows,
             "clean_rows": clean_rows,
@@ -57,11 +72,11 @@ def clean_runs(
     raw: DataFrame, rates: RateTable, store: Store, order: Columns = ("seq",)
 ) -> Outcome:
     """Quarantine unusable rows, transform the rest, and replace their days in the clean archive."""
-    nothing = Outcome.empty(raw.sparkSession)
     run_dates = _admit(raw, store)
     if not run_dates:
-        return nothing
-    store.processed.replace_days(transform(raw, rates, order))
+        return Outcome.empty(raw.sparkSession)
+    failures = _save_clean(raw, rates, store, order)
+    nothing = Outcome.empty(raw.sparkSession, failures)
     return replace(nothing, raw=raw, clean=store.processed.read(run_dates))
 
 
@@ -70,21 +85,23 @@ def run_daily(
 ) -> Outcome:
     """Collect, archive, clean and load all runs that the sources deliver.
 
-    A failing source is reported and does not stop the others. Within a run, collectors count in
-    the order of their names, so the board's copy of a job wins over a channel's.
+    Absent or unreadable input is reported and does not stop the rest. What earlier runs archived
+    of it stands in, so a rerun never leaves a day with less than it had. Within a run, collectors
+    count in the order of their names, so the board's copy of a job wins over a channel's.
     """
-
-    def unified(source: Source) -> Source:
-        return lambda **options: as_archived(source(**options))
-
     warehouse.check()
-    collected = read_sources(warehouse.spark, {name: unified(one) for name, one in sources.items()})
-    raw, failures = collected.postings, collected.failures
-    if raw.isEmpty():
-        return replace(Outcome.empty(warehouse.spark), failures=failures)
-    store.raw.append(raw)
-    clean = clean_runs(raw, rates, store, RUN_ORDER).clean
-    return Outcome(raw, clean, warehouse.insert(clean, ["run_date", *RUN_ORDER]), failures)
+    unified = {name: partial(_as_collected, source) for name, source in sources.items()}
+    collected = read_sources(warehouse.spark, unified)
+    record_failures(collected.failures, store)
+    if collected.postings.isEmpty():
+        return Outcome.empty(warehouse.spark, collected.failures)
+    store.raw.append(collected.postings)
+    if collected.failures:
+        collected = _completed_from_archive(collected, store)
+
+    cleaned = clean_runs(collected.postings, rates, store, RUN_ORDER)
+    inserted = warehouse.insert(cleaned.clean, ["run_date", *RUN_ORDER])
+    return replace(cleaned, inserted=inserted, failures=[*collected.failures, *cleaned.failures])
 
 
 def replay(
@@ -96,19 +113,68 @@ def replay(
     each job survives once across all days, from the first collector and day that has it.
     """
     warehouse.check()
-    archives = {name: partial(store.raw.read, name) for name in store.raw.collectors()}
+    archives = {name: partial(_first_copies, store, name) for name in store.raw.collectors()}
     collected = read_sources(warehouse.spark, archives)
-    raw, failures = collected.postings, collected.failures
-    run_dates = _admit(raw, store)
-    if not run_dates:
-        return replace(Outcome.empty(warehouse.spark), failures=failures)
+    record_failures(collected.failures, store)
+    raw = collected.postings
+    if not _admit(raw.drop("copies", "last_day"), store):
+        return Outcome.empty(warehouse.spark, collected.failures)
 
-    day = day or max(run_dates)
+    day = day or raw.agg(F.max("last_day")).first()[0]
     batch = raw.withColumns({"archived_on": F.col("run_date"), "run_date": F.lit(day)})
-    order = ("collector", "archived_on", "seq", "position")
-    store.processed.replace_days(transform(batch, rates, order))
+    failures = _save_clean(batch, rates, store, ("collector", "archived_on", "seq", "position"))
     clean = store.processed.read([day])
-    return Outcome(raw, clean, warehouse.insert(clean, ["collector", "seq", "position"]), failures)
+    inserted = warehouse.insert(clean, ["collector", "seq", "position"])
+    return Outcome(raw, clean, inserted, [*collected.failures, *failures])
+
+
+def _first_copies(store: Store, collector: str, skipping: Collection[str] = ()) -> DataFrame:
+    """A collector's archive with each posting once, its ``copies``, and their ``last_day``.
+
+    A posting is archived on every day that it is listed, so most of an archive ends here.
+    """
+    rows = store.raw.read(collector, skipping=skipping)
+    whole, is_usable = F.struct(*rows.columns), has_fields(REQUIRED_RAW_COLUMNS)
+    posting = F.when(is_usable, F.col("external_id")).otherwise(F.sha2(F.to_json(whole), 256))
+    return (
+        rows.groupBy(posting)
+        .agg(
+            F.min_by(whole, F.struct("run_date", "seq", "position")).alias("first"),
+            F.count("*").alias("copies"),
+            F.max("run_date").alias("last_day"),
+        )
+        .select("first.*", "copies", "last_day")
+    )
+
+
+def _as_collected(source: Source, skipping: Collection[str] = ()) -> DataFrame:
+    """A source's postings in common columns. Its own numbers order only its own postings."""
+    numbered = position(F.lit(""), F.col("seq"), F.lit(0), F.lit(0))
+    return as_archived(source(skipping=skipping), COLLECTED_POSTING).withColumns(
+        {"position": F.coalesce("position", numbered), "seq": F.lit(None).cast(LONG)}
+    )
+
+
+def _completed_from_archive(collected: Collected, store: Store) -> Collected:
+    """Take all collectors but those that were read whole from the archive of the same days."""
+    failed = {failure.source for failure in collected.failures}
+    whole = {name: rows for name, rows in collected.by_source.items() if name not in failed}
+    settled = count_by(replace(collected, by_source=whole).postings, "collector")
+    run_dates = collected.postings.agg(F.collect_set("run_date")).first()[0]
+
+    def archived(collector: str, skipping: Collection[str] = ()) -> DataFrame:
+        fresh = collected.postings.where(F.col("collector") == collector)
+        kept = _as_collected(partial(store.raw.read, collector, run_dates), skipping)
+        # Every run of a day has archived its own copy of a posting. The fullest one counts.
+        fullest = [F.length("description").desc(), F.size("skills").desc(), F.desc("fetch_id")]
+        place = ["run_date", "position", "external_id"]
+        return first_per(kept.unionByName(fresh), place, fullest)
+
+    others = [name for name in store.raw.collectors() if name not in settled]
+    earlier = read_sources(store.spark, {f"raw/{name}": partial(archived, name) for name in others})
+    return Collected(
+        store.spark, {**whole, **earlier.by_source}, [*collected.failures, *earlier.failures]
+    )
 
 
 def _admit(raw: DataFrame, store: Store) -> list[date]:
@@ -118,3 +184,12 @@ def _admit(raw: DataFrame, store: Store) -> list[date]:
     if any_unusable:
         store.quarantine.add(rejected_postings(raw))
     return run_dates
+
+
+def _save_clean(raw: DataFrame, rates: RateTable, store: Store, order: Columns) -> list[Failure]:
+    """Write the transformed rows. Days whose rates cannot be read get the fallback rates."""
+    readable, skipped = rates.readable_part()
+    failures = [Failure("rates", *entry) for entry in skipped.items()]
+    record_failures(failures, store)
+    store.processed.replace_days(transform(raw, readable, order))
+    return failures

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vacanta import vocabulary
 from vacanta.functions import labels
-from vacanta.functions.documents import HTTP_OK, elements_at, is_object, parse_document
+from vacanta.functions.documents import HTTP_OK, parse_array, parse_object
 from vacanta.functions.identity import fingerprint, has_fields, missing_field
 from vacanta.functions.skills import skill_set
 from vacanta.functions.text import with_word_pairs, words
@@ -58,10 +58,9 @@ def rejected_responses(
     pages: DataFrame, details: DataFrame, rate_documents: DataFrame, feed_files: DataFrame
 ) -> DataFrame:
     """The landed responses and files that failed or are malformed, ready for the quarantine."""
-    document = parse_document(F.col("body"))
     failed = F.when(~F.col("status").eqNullSafe(HTTP_OK), "failed")
-    no_object = failed.when(~is_object(document), "malformed")
-    no_array = F.when(elements_at(document).isNull(), "malformed")
+    no_object = failed.when(parse_object(F.col("body")).isNull(), "malformed")
+    no_array = F.when(parse_array(F.col("body")).isNull(), "malformed")
     checks = [
         (pages, "search_pages", F.concat_ws("/", "search_id", "page"), no_object),
         (details, "vacancy_details", F.col("fetch_id"), failed),

@@ -12,15 +12,18 @@ from vacanta.functions.text import clean_field, strip_html
 from vacanta.operators.ranking import Columns, first_per
 from vacanta.schemas import REQUIRED_RAW_COLUMNS, STRING
 from vacanta.sources.rates import RateTable
+from vacanta.storage.archive import RUN_ORDER
 from vacanta.vocabulary import POSTING_SKILLS
 
 
-def transform(raw: DataFrame, rates: RateTable, order: Columns = ("seq",)) -> DataFrame:
+def transform(raw: DataFrame, rates: RateTable, order: Columns = ()) -> DataFrame:
     """Clean each ``run_date`` as a batch of its own; ``order`` says which duplicate survives.
 
+    By default that is the first by those of the columns in ``RUN_ORDER`` that the rows have.
     Rows without ``external_id`` or ``source`` are left out. Duplicates go first, as finding
     them needs only the short fields, so only the survivors' descriptions are ever scanned.
     """
+    order = order or [name for name in RUN_ORDER if name in raw.columns]
     survivors = deduplicate(with_clean_names(identifiable(raw)), order)
     described = with_skills(with_plain_description(survivors))
     priced = with_usd_salaries(with_run_rate(with_instants(described), rates))

@@ -1,16 +1,31 @@
 """Queries that run a batch job into fresh storage, and return what it wrote there."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacanta.jobs import etl, load
 from vacanta.jobs.inspection import monthly_account
 from vacanta.jobs.reporting import write_daily_reports
-from vacanta.queries.sandbox import empty_store, warehouse_copy
+from vacanta.jobs.run_log import read_run_logs, run_daily_with_log
+from vacanta.queries.sandbox import empty_database, empty_store, warehouse_copy
 from vacanta.schemas import JOB_COLUMNS, STATED_SALARY_COLUMNS, USD_SALARY_COLUMNS
+from vacanta.scratch import materialize
 from vacanta.sources.landing import Landing
 from vacanta.sources.tables import read_for_parsing, read_table
 
+JOBS_BY_ROLE = """
+    SELECT :stage AS stage,
+           coalesce(role_category, 'unknown') AS role_category,
+           count(*) AS jobs,
+           count(DISTINCT job_id) AS job_ids,
+           count(DISTINCT external_id) AS postings,
+           max(collected_at) AS last_collected_at
+    FROM IDENTIFIER(:view)
+    GROUP BY 2
+"""
+
 
 def daily_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job on all landed runs, and return the jobs that it inserted."""
@@ -20,6 +35,13 @@ def daily_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcome.inserted.select(F.col("loaded_on").alias("run_date"), *JOB_COLUMNS)
 
 
+def run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job on all landed runs, and return the log that it stored for each."""
+    landing, store = Landing(spark, data_dir), empty_store(spark)
+    run_daily_with_log(landing, landing.daily_sources(), store, warehouse_copy(spark, data_dir))
+    return read_run_logs(store)
+
+
 def transform_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every run of raw postings, and return the clean archive."""
     raw = read_for_parsing(spark, data_dir, "raw_postings")
@@ -81,6 +103,24 @@ def reclassify_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.reclassify(warehouse_copy(spark, data_dir))
 
 
+def publish_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the warehouse, and return what plain SQL sees of it after each of three changes."""
+    warehouse = warehouse_copy(spark, data_dir)
+    with empty_database(spark) as database:
+        view = f"{database}.jobs"
+
+        def seen(stage: str) -> DataFrame:
+            return materialize(spark.sql(JOBS_BY_ROLE, {"stage": stage, "view": view}), "roles")
+
+        warehouse.publish(view)
+        stages = [seen("imported")]
+        load.load_batches(read_table(spark, data_dir, "staged_jobs"), warehouse)
+        stages.append(seen("loaded"))
+        load.reclassify(warehouse)
+        stages.append(seen("reclassified"))
+    return reduce(DataFrame.union, stages)
+
+
 def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a JSON market summary for every day of collection, and return the summaries."""
     return write_daily_reports(read_table(spark, data_dir, "warehouse_jobs"), empty_store(spark))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vacanta.functions.skills import canonical_skills
-from vacanta.plans import duplicates, history, intake, quality, salaries, transform
+from vacanta.plans import consolidation, duplicates, history, intake, quality, salaries, transform
 from vacanta.schemas import USD_SALARY_COLUMNS
 from vacanta.sources.landing import Landing
 from vacanta.sources.tables import read_for_parsing, read_table
@@ -71,6 +71,12 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.duplicate_groups(_postings(spark, data_dir))
 
 
+def consolidate_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One best record per job, with the salary, place and skills of all its copies."""
+    rates = Landing(spark, data_dir).rates()
+    return consolidation.consolidate_jobs(_postings(spark, data_dir), rates)
+
+
 def reworded_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles that escape deduplication because their employer slightly reworded them."""
     return duplicates.reworded_titles(read_table(spark, data_dir, "raw_postings"))

@@ -1,5 +1,9 @@
 """Fresh storage for queries that run a writing job, so that their input is never changed."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 from vacanta.scratch import scratch_folder
@@ -18,3 +22,14 @@ def warehouse_copy(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse.create()
     warehouse.import_jobs(read_table(spark, data_dir, "warehouse_jobs"))
     return warehouse
+
+
+@contextmanager
+def empty_database(spark: SparkSession) -> Iterator[str]:
+    """The name of a new catalog database, which is dropped again after the block."""
+    name, folder = f"vacanta_{uuid4().hex}", scratch_folder(spark, "database")
+    spark.sql(f"CREATE DATABASE {name} LOCATION {{folder}}", folder=folder)
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP DATABASE {name} CASCADE")

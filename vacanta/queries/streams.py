@@ -10,7 +10,7 @@ from vacanta.queries.sandbox import empty_store, warehouse_copy
 from vacanta.schemas import JOB_COLUMNS, STATED_SALARY_COLUMNS
 from vacanta.scratch import scratch_folder
 from vacanta.sources.landing import Landing
-from vacanta.sources.tables import read_for_parsing, read_table
+from vacanta.sources.tables import read_table
 from vacanta.streaming.backfill import backfill, periods
 from vacanta.streaming.channel_posts import ChannelPosts
 from vacanta.streaming.counts import IntakeCounts, SkillDemand
@@ -61,7 +61,7 @@ def stream_listing_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_channel_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channel postings that are live after all edits and withdrawals."""
     job = ChannelPosts(spark, _folder(spark))
-    backfill(job, periods(read_for_parsing(spark, data_dir, "channel_messages")))
+    backfill(job, periods(read_table(spark, data_dir, "channel_messages")))
     return job.result()
 
 

@@ -16,8 +16,6 @@ SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
     # The default, INT96, carries no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A landed document that repeats a member is still readable: the last one counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streaming state grows with the number of messages and must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,5 +1,6 @@
 """Readers that turn landed responses, messages and files into raw postings and exchange rates."""
 
+from collections.abc import Collection
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -8,8 +9,8 @@ from pyspark.sql import DataFrame
 class Source(Protocol):
     """A function that delivers raw postings."""
 
-    def __call__(self, skip_unreadable: bool = False) -> DataFrame:
+    def __call__(self, skipping: Collection[str] = ()) -> DataFrame:
         """Postings with ``collector``, ``run_date``, and a ``position`` or ``seq`` to order them.
 
-        With ``skip_unreadable``, files that cannot be read are passed over instead of failing.
+        ``skipping`` names input files that proved unreadable, and are to be passed over.
         """

@@ -5,13 +5,7 @@ from pyspark.sql import functions as F
 
 from vacanta import vocabulary
 from vacanta.functions.constants import text_array
-from vacanta.functions.documents import (
-    HTTP_OK,
-    is_object,
-    parse_document,
-    successful_body,
-    value_at,
-)
+from vacanta.functions.documents import HTTP_OK, parse_object, successful_body
 from vacanta.functions.identity import position
 from vacanta.functions.matching import translate
 from vacanta.functions.skills import or_empty
@@ -34,8 +28,8 @@ _PAGE_STATES = ("complete", "readable", "empty", "malformed", "failed", "missing
 
 
 def page_items(pages: DataFrame) -> DataFrame:
-    """One row per ``item``, numbered ``item_no``, of pages with a well-formed or null body."""
-    texts = F.from_json("body", "items array<string>")["items"]
+    """One row per ``item``, numbered ``item_no``, of the successful, well-formed pages."""
+    texts = parse_object(successful_body(), "items array<string>")["items"]
     item = F.from_json("item", _ITEM, {"allowNonNumericNumbers": "false"})
     return (
         pages.select("*", F.posexplode(texts).alias("item_no", "item"))
@@ -56,10 +50,10 @@ def search_items(pages: DataFrame) -> DataFrame:
     A search is read from page 0 up. It stops before a page that is missing, failed, malformed
     or empty, and after the page that calls itself the last. Repeated pages count once.
     """
+    numbers = F.when(F.col("pages_read") > 0, F.sequence(F.lit(0), F.col("pages_read") - 1))
+    reached = search_stops(pages).select("search_id", F.explode(numbers.cast("array<int>")))
     # Bodies are shuffled once only: removing repeats leaves them partitioned for the join.
-    numbers = lookup(pages.select(*PAGE_KEY).distinct(), search_stops(pages), ["search_id"])
-    reached = numbers.where(F.col("page").between(0, F.col("pages_read") - 1)).select(*PAGE_KEY)
-    read = pages.dropDuplicates(list(PAGE_KEY)).join(reached, list(PAGE_KEY))
+    read = pages.dropDuplicates(list(PAGE_KEY)).join(reached.toDF(*PAGE_KEY), list(PAGE_KEY))
     names = {"title": F.col("item.name"), "company": F.col("item.employer.name")}
     return page_items(read).withColumns(names)
 
@@ -71,20 +65,21 @@ def search_stops(pages: DataFrame) -> DataFrame:
     aggregation and no task has to sort a whole search.
     """
     document, page, code = F.col("document"), F.col("page").cast("long"), _PAGE_STATES.index
-    announced = F.coalesce(F.try_variant_get(document, "$.pages", "double"), F.lit(1.0))
+    announced = F.coalesce(document["pages"].try_cast("double"), F.lit(1.0))
     own_state = (
-        F.when(value_at(document, "$.items[0]").isNotNull(), code("readable"))
-        .when(is_object(document), code("empty"))
+        F.when(F.size(document["items"]) > 0, code("readable"))
+        .when(document.isNotNull(), code("empty"))
         .when(F.col("status") == HTTP_OK, code("malformed"))
         .otherwise(code("failed"))
     )
     next_state = F.when(page + 1 >= announced, code("complete")).otherwise(code("missing"))
     reports = [(page, own_state), (page + 1, next_state), (F.lit(0), F.lit(code("missing")))]
     rows = [F.struct(number.alias("number"), state.alias("state")) for number, state in reports]
+    parsed = parse_object(successful_body(), "items array<string>", "pages string")
     stop = text_array(_PAGE_STATES)[F.min_by("state", "number")]
     return (
         pages.where(F.col("page") >= 0)
-        .withColumn("document", parse_document(successful_body()))
+        .withColumn("document", parsed)
         .select("search_id", F.inline(F.array(*rows)))
         .groupBy("search_id", "number")
         .agg(F.min("state").alias("state"))
@@ -102,7 +97,7 @@ def successful_details(details: DataFrame) -> DataFrame:
 def board_postings(pages: DataFrame, details: DataFrame) -> DataFrame:
     """One raw posting per found item that has an id, with the run's last successful detail.
 
-    A vacancy without a detail is kept, with no skills and an empty description.
+    A vacancy without a detail is kept, with no skills, an empty description and no ``fetch_id``.
     """
     run_and_vacancy = ["run_date", "vacancy_id"]
     latest = first_per(successful_details(details), run_and_vacancy, [F.desc("fetch_id")])
@@ -117,10 +112,8 @@ def board_postings(pages: DataFrame, details: DataFrame) -> DataFrame:
         "published_at": F.col("item.published_at"),
     }
     summaries = with_id(search_items(pages)).withColumns(stated).drop("item")
-    detailed = lookup(
-        summaries, latest.select(*run_and_vacancy, "skills", "description"), run_and_vacancy
-    )
-    return detailed.withColumns(
+    fetched = latest.select(*run_and_vacancy, "fetch_id", "skills", "description")
+    return lookup(summaries, fetched, run_and_vacancy).withColumns(
         {
             "collector": F.lit(vocabulary.BOARD_COLLECTOR),
             "position": position(F.lit(""), *map(F.col, ITEM_KEY)),

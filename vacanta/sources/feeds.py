@@ -7,7 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacanta.functions.documents import array_entries, is_object, parse_document, with_raw_fields
+from vacanta.functions.documents import (
+    array_entries,
+    is_object,
+    with_raw_fields,
+    with_tagged_strings,
+)
 from vacanta.functions.identity import position
 from vacanta.operators.costly import spread_if_small
 
@@ -22,7 +27,7 @@ def feed_postings(files: DataFrame) -> DataFrame:
     return with_raw_fields(
         spread_if_small(files.dropDuplicates(["file_id"]))
         .select("file_id", "collector", "run_date", entries)
-        .where(is_object(F.col("entry.value")))
+        .where(is_object(F.col("entry")))
         .withColumn("position", position(F.lit(""), F.col("file_id"), F.lit(0), F.col("record_no")))
     )
 
@@ -30,14 +35,16 @@ def feed_postings(files: DataFrame) -> DataFrame:
 def from_records(
     spark: SparkSession, records: Iterable[Mapping], collector: str, run_date: date
 ) -> DataFrame:
-    """One run's raw postings from a small collector written in Python, numbered in order.
+    """One run's raw postings from a small collector written in Python, each with its place.
 
     Fields are read as leniently as those of a feed file, and times may be ``datetime`` objects.
     """
-    texts = [(seq, json.dumps(dict(one), default=str)) for seq, one in enumerate(records)]
-    entry = F.struct(parse_document(F.col("text")).alias("value"), "text")
-    return with_raw_fields(
-        spark.createDataFrame(texts, "seq long, text string")
-        .withColumns({"run_date": F.lit(run_date), "collector": F.lit(collector), "entry": entry})
-        .drop("text")
-    )
+    texts = [(number, json.dumps(dict(one), default=str)) for number, one in enumerate(records)]
+    described = {
+        "run_date": F.lit(run_date),
+        "collector": F.lit(collector),
+        "position": position(F.lit(""), F.col("number"), F.lit(0), F.lit(0)),
+        "entry": with_tagged_strings(F.col("entry")),
+    }
+    entries = spark.createDataFrame(texts, "number long, entry string").withColumns(described)
+    return with_raw_fields(entries.drop("number"))

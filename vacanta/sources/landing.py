@@ -1,6 +1,6 @@
 """The folder where fetched responses, messages and files land."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -31,29 +31,29 @@ class Landing:
     run_dates: Sequence[date] | None = None
     channel_settings: ChannelSettings = DEFAULT_SETTINGS
 
-    def table(self, name: str, optional: bool = False, skip_unreadable: bool = False) -> DataFrame:
+    def table(self, name: str, optional: bool = False, skipping: Collection[str] = ()) -> DataFrame:
         """These runs' rows of an input table. An ``optional`` table is empty if it is absent."""
         if optional and not FileSystem(self.spark, self.path).exists(table_path(self.path, name)):
             return no_rows(self.spark, TABLES[name])
-        rows = read_table(self.spark, self.path, name, skip_unreadable)
+        rows = read_table(self.spark, self.path, name, skipping)
         if self.run_dates is None:
             return rows
         return rows.where(F.col("run_date").isin(*self.run_dates))
 
-    def board(self, skip_unreadable: bool = False) -> DataFrame:
+    def board(self, skipping: Collection[str] = ()) -> DataFrame:
         """The vacancy board's raw postings."""
-        pages = self.table("search_pages", skip_unreadable=skip_unreadable)
-        details = self.table("vacancy_details", optional=True, skip_unreadable=skip_unreadable)
+        pages = self.table("search_pages", skipping=skipping)
+        details = self.table("vacancy_details", optional=True, skipping=skipping)
         return board_postings(spread_if_small(pages), details)
 
-    def channels(self, skip_unreadable: bool = False) -> DataFrame:
+    def channels(self, skipping: Collection[str] = ()) -> DataFrame:
         """The chat channels' raw postings."""
-        messages = self.table("channel_messages", skip_unreadable=skip_unreadable)
+        messages = self.table("channel_messages", skipping=skipping)
         return channel_postings(spread_if_small(messages), self.channel_settings)
 
-    def feeds(self, skip_unreadable: bool = False) -> DataFrame:
+    def feeds(self, skipping: Collection[str] = ()) -> DataFrame:
         """The added collectors' raw postings."""
-        return feed_postings(self.table("feed_files", skip_unreadable=skip_unreadable))
+        return feed_postings(self.table("feed_files", skipping=skipping))
 
     def daily_sources(self) -> dict[str, Source]:
         """The sources that the daily job reads unless told otherwise."""

@@ -1,16 +1,23 @@
 """Exchange rates, in units per US dollar, from landed rate documents."""
 
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacanta.functions.constants import text_map
-from vacanta.functions.documents import number_at, response_object
+from vacanta.functions.documents import (
+    as_number,
+    parse_object,
+    successful_body,
+    with_tagged_strings,
+)
 from vacanta.functions.money import finite
 from vacanta.operators.calendar import with_every_day
 from vacanta.operators.joins import broadcast_if_small, lookup
 from vacanta.operators.ranking import first_per
+from vacanta.unreadable import past_unreadable_files, without_files
 from vacanta.vocabulary import FALLBACK_RATES
 
 
@@ -18,12 +25,23 @@ def daily_quotes(documents: DataFrame) -> DataFrame:
     """(run_date, rates) for each day with a usable document; its latest one counts.
 
     ``rates`` maps currency codes to those of the document's values that are numbers above zero.
+    Of a repeated code the last entry counts.
     """
-    document = F.from_json(response_object(), "conversion_rates map<string,variant>")
-    quoted = document["conversion_rates"]
-    numbers = F.transform_values(quoted, lambda _, value: finite(number_at(value)))
-    parsed = documents.select(
-        "run_date", "document_id", F.map_filter(numbers, lambda _, rate: rate > 0).alias("rates")
+    body = with_tagged_strings(successful_body())
+    quoted = parse_object(body, "conversion_rates map<string,string>")["conversion_rates"]
+    codes, values = F.col("codes"), F.col("values")
+
+    def last_rate(code: Column) -> Column:
+        value = F.element_at(values, F.array_position(codes, code).cast("int"))
+        return F.struct(code, finite(as_number(value)))
+
+    rates = F.map_from_entries(F.transform(F.array_distinct(codes), last_rate))
+    parsed = (
+        documents.withColumn("quoted", quoted)
+        .withColumn("codes", F.reverse(F.map_keys("quoted")))
+        .withColumn("values", F.reverse(F.map_values("quoted")))
+        .withColumn("rates", F.map_filter(rates, lambda _, rate: rate > 0))
+        .select("run_date", "document_id", "rates")
     )
     latest = first_per(parsed, ["run_date"], [F.isnull("rates"), F.desc("document_id")])
     return latest.where(F.isnotnull("rates")).drop("document_id")
@@ -52,6 +70,20 @@ class RateTable:
     def _quotes(self) -> DataFrame:
         return broadcast_if_small(daily_quotes(self._documents).toDF("rate_day", "rates"))
 
+    def readable_part(self) -> tuple["RateTable", dict[str, str]]:
+        """The table without the files that cannot be read, and the error of each of those."""
+
+        def measured(skipping: Collection[str]) -> RateTable:
+            table = RateTable(without_files(self._documents, skipping))
+            table.quoted_days()
+            return table
+
+        return past_unreadable_files(measured)
+
+    def quoted_days(self) -> DataFrame:
+        """(run_date) for the days that do not use the fallback rates."""
+        return self._quotes.select(F.col("rate_day").alias("run_date"))
+
     def attach(self, rows: DataFrame, name: str, code: Column, day: Column) -> DataFrame:
         """Add the column ``name``; null for a code that the day's rates do not list."""
         quoted = lookup(rows.withColumn("rate_day", day), self._quotes, ["rate_day"])

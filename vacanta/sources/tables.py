@@ -1,10 +1,13 @@
 """The input tables. Each is ``<name>.parquet``, a file or a folder, inside one data folder."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType
 
 from vacanta.operators.costly import spread_if_small
 from vacanta.schemas import BOOLEAN, DATE, INT, JOB, LONG, RAW_POSTING, STRING, TIMESTAMP, record
+from vacanta.unreadable import without_files
 
 TABLES = {
     # One response page of a board search.
@@ -58,16 +61,20 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(
-    spark: SparkSession, data_dir: str, name: str, skip_unreadable: bool = False
+    spark: SparkSession, data_dir: str, name: str, skipping: Collection[str] = ()
 ) -> DataFrame:
     """Read a table with its fixed schema. A column that the files lack is null."""
-    reader = spark.read.schema(TABLES[name]).option("ignoreCorruptFiles", skip_unreadable)
-    return reader.parquet(table_path(data_dir, name))
+    rows = spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return without_files(rows, skipping)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Follow a table that is a folder: a stream of the files not seen before."""
-    return spark.readStream.schema(TABLES[name]).parquet(table_path(data_dir, name))
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None
+) -> DataFrame:
+    """Follow a table that is a folder: a stream of its new files, ``batch_bytes`` at a time."""
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    reader = spark.readStream.schema(TABLES[name]).options(**limit)
+    return reader.parquet(table_path(data_dir, name))
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The dated archives: raw postings as JSON, cleaned postings as Parquet, and daily reports."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from urllib.parse import unquote
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from vacanta.files import FileSystem, escape_glob, write_partitioned
+from vacanta.files import NULL_PARTITION, FileSystem, escape_glob, write_partitioned
 from vacanta.functions.dates import format_instant
 from vacanta.functions.documents import array_entries, with_raw_fields
 from vacanta.functions.identity import position
@@ -26,6 +26,7 @@ from vacanta.schemas import (
     no_rows,
     record,
 )
+from vacanta.unreadable import without_files
 
 DAY_FOLDERS = ("year", "month", "day")
 
@@ -39,14 +40,13 @@ CLEAN_POSTING = record(_RUN, _ORDER, JOB, description=STRING)
 RUN_ORDER = ("seq", "collector", "position")
 
 _LINE_FILES = "{part-*,*.jsonl}"
-_EMPTY_FOLDER_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
-def as_archived(postings: DataFrame) -> DataFrame:
+def as_archived(postings: DataFrame, schema: StructType = ARCHIVED_POSTING) -> DataFrame:
     """Bring any collector's postings to the archive's columns, with times as ISO text."""
     instants = [field.name for field in postings.schema if field.dataType == TIMESTAMP]
     as_text = {name: format_instant(name) for name in instants if name in RAW_POSTING.names}
-    return conform(postings.withColumns(as_text), ARCHIVED_POSTING)
+    return conform(postings.withColumns(as_text), schema)
 
 
 def _with_day_folders(rows: DataFrame) -> DataFrame:
@@ -80,24 +80,25 @@ class RawArchive:
     def read(
         self,
         collector: str | None = None,
-        run_date: date | None = None,
-        skip_unreadable: bool = False,
+        run_dates: Collection[date] | None = None,
+        skipping: Collection[str] = (),
     ) -> DataFrame:
-        """All postings, or one collector's or one day's; other folders are not listed.
+        """All postings, or one collector's or those of some days; other folders are not listed.
 
         A line or file that cannot be parsed gives a row with its text in ``unreadable``. Spark
         checks the types of only those fields of a line that are selected; the jobs select all.
         """
-        day = run_date.strftime("/{year=,}%Y/{month=,}%m/{day=,}%d") if run_date else ""
+        days = [day.strftime("/{year=,}%Y/{month=,}%m/{day=,}%d") for day in run_dates or ()]
         patterns = [
             f"{self.path}/{escape_glob(folder)}{day}"
             for folder in self._files.children(self.path)
             if collector in (None, _collector_name(folder))
+            for day in ([""] if run_dates is None else days)
         ]
         found = list(filter(self._files.last_match, patterns))
         if not found:
             return no_rows(self.spark, record(ARCHIVED_POSTING, unreadable=STRING))
-        return _postings(lambda: self.spark.read.options(ignoreCorruptFiles=skip_unreadable), found)
+        return _postings(lambda: self.spark.read, found, skipping)
 
     def stream(self) -> DataFrame:
         """Like ``read``, as a stream of the files not seen before."""
@@ -111,11 +112,13 @@ class RawArchive:
 
 def _collector_name(folder: str) -> str:
     name = unquote(unquote(folder.removeprefix("collector=")))
-    return "" if name == _EMPTY_FOLDER_NAME else name
+    return "" if name == NULL_PARTITION else name
 
 
 def _postings(
-    new_reader: Callable[[], DataFrameReader | DataStreamReader], paths: str | list[str]
+    new_reader: Callable[[], DataFrameReader | DataStreamReader],
+    paths: str | list[str],
+    skipping: Collection[str] = (),
 ) -> DataFrame:
     file_path = F.col("_metadata.file_path").alias("file_path")
     lines = new_reader().json(
@@ -124,12 +127,14 @@ def _postings(
         columnNameOfCorruptRecord="unreadable",
         pathGlobFilter=_LINE_FILES,
         recursiveFileLookup=True,
-    ).select("*", file_path)
+    )
     array_files = (
         new_reader()
         .text(paths, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
         .where(~F.col("_metadata.file_name").startswith("part-"))
-        .select("value", file_path)
+    )
+    lines, array_files = (
+        without_files(files, skipping).select("*", file_path) for files in (lines, array_files)
     )
     postings = lines.unionByName(_array_records(array_files), allowMissingColumns=True)
     # Part of a bad line may have been read. Without an id it cannot be taken for a posting.
@@ -161,7 +166,7 @@ def _run_of(file_path: Column) -> dict[str, Column]:
         return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
     # The name was escaped by ``append``, by Spark for the folder, and once more for the URI.
-    collector = decode(decode(decode(F.replace(folder(4), F.lit(_EMPTY_FOLDER_NAME)))))
+    collector = decode(decode(decode(F.replace(folder(4), F.lit(NULL_PARTITION)))))
     day = F.concat_ws("-", folder(3), folder(2), folder(1))
     return {"collector": collector, "run_date": day.try_cast("date")}
 

@@ -1,24 +1,27 @@
 """A table that a stream updates by key."""
 
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vacanta.operators.joins import broadcast_if_small, lookup
 from vacanta.operators.ranking import first_per
-from vacanta.schemas import BOOLEAN, LONG, record
-from vacanta.storage.table import Table, everything
+from vacanta.schemas import BOOLEAN, INT, LONG, record
+from vacanta.storage.table import Table, Version
 
 COMPACT_AFTER_BATCHES = 32
 
 
 class KeyedTable:
-    """Inserts, updates and deletes cost what they change, not the size of the table.
+    """Each micro-batch appends its changes, and reading keeps the latest per key.
 
-    Each micro-batch appends its changes, and reading keeps the latest per key. Every
-    ``compact_after`` batches the changes are folded together, which keeps reads cheap.
+    Rows are divided into buckets by a hash of ``bucket_by``, by default all keys. A batch reads
+    and writes only the buckets that it touches, and a bucket's changes are folded together once it
+    has had ``compact_after`` of them. As in Spark's own state, the number of buckets is that of
+    the shuffle partitions when the table is first written.
     """
 
     def __init__(
@@ -27,30 +30,48 @@ class KeyedTable:
         path: str,
         schema: StructType,
         keys: Sequence[str],
+        bucket_by: Sequence[str] = (),
         compact_after: int = COMPACT_AFTER_BATCHES,
     ):
-        self._changes = Table(spark, path, record(schema, deleted=BOOLEAN, batch_id=LONG))
+        changes = record(schema, deleted=BOOLEAN, batch_id=LONG, bucket=INT)
+        self._changes = Table(spark, path, changes, partition_by="bucket")
         self._keys = keys
+        self._bucket_by = bucket_by or keys
         self._compact_after = compact_after
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The live rows: all, or those ``matching`` a table of some of the key columns."""
-        changes = self._changes.read()
-        if matching is not None:
-            wanted = broadcast_if_small(matching.distinct())
-            changes = lookup(changes, wanted, matching.columns, "left_semi")
-        return self._live(changes).drop("deleted", "batch_id")
+        """The live rows: all, or those that agree with a row of ``matching`` in ``bucket_by``."""
+        version = self._changes.current()
+        if matching is None:
+            changes = version.read()
+        else:
+            wanted = matching.select(*self._bucket_by)
+            touched = wanted.agg(F.collect_set(self._bucket(version).cast("string"))).first()[0]
+            stored = version.read(set(touched).__contains__)
+            distinct = broadcast_if_small(wanted.distinct())
+            changes = lookup(stored, distinct, self._bucket_by, "left_semi")
+        return self._live(changes).drop("deleted", "batch_id", "bucket")
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Store one row per changed key; a true ``deleted`` column removes the key instead.
 
         A batch that was applied already is ignored.
         """
-        version = self._changes.current().write(
-            changes.withColumn("batch_id", F.lit(batch_id)), batch_id=batch_id
-        )
-        if len(version.folders) > self._compact_after:
-            version.write(self._live(version.read()), replacing=everything)
+        version = self._changes.current()
+        placed = changes.withColumns({"batch_id": F.lit(batch_id), "bucket": self._bucket(version)})
+        version = version.noting(buckets=self._buckets(version)).write(placed, batch_id=batch_id)
+        layers = Counter(version.partitions)
+        if due := {bucket for bucket, count in layers.items() if count > self._compact_after}:
+            version.write(self._live(version.read(due.__contains__)), due.__contains__)
+
+    def _buckets(self, version: Version) -> int:
+        partitions = self._changes.spark.conf.get("spark.sql.shuffle.partitions")
+        return version.notes.get("buckets", int(partitions))
+
+    def _bucket(self, version: Version) -> Column:
+        schema = self._changes.schema
+        typed = [F.col(name).cast(schema[name].dataType) for name in self._bucket_by]
+        return F.pmod(F.xxhash64(*typed), F.lit(self._buckets(version)))
 
     def _live(self, changes: DataFrame) -> DataFrame:
         return first_per(changes, self._keys, [F.desc("batch_id")]).where("deleted IS NOT TRUE")

@@ -5,8 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacanta.files import FileSystem, write_partitioned
+from vacanta.files import NULL_PARTITION, FileSystem, write_partitioned
+from vacanta.operators.joins import lookup
 from vacanta.schemas import DATE, STRING, no_rows, record
+from vacanta.scratch import Scratch
 
 REJECT = record(origin=STRING, record_id=STRING, run_date=DATE, reason=STRING, record=STRING)
 
@@ -34,11 +36,26 @@ class Quarantine:
     path: str
 
     def add(self, rejects: DataFrame) -> None:
-        """Append the rejects that are not there yet, so that a rerun doubles nothing."""
-        new = rejects.dropDuplicates(_KEY).join(self.read(), _KEY, "left_anti")
-        write_partitioned(new, self.path, ["origin", "run_date"], mode="append")
+        """Append the rejects that are not there yet, so that a rerun doubles nothing.
+
+        Only the folders of their own origins and days are read for that.
+        """
+        with Scratch() as scratch:
+            offered = scratch.table(rejects, "rejects")
+            folders = [
+                f"{self.path}/origin={origin}/run_date={run_date or NULL_PARTITION}"
+                for origin, run_date in offered.select("origin", "run_date").distinct().collect()
+            ]
+            if folders:
+                new = lookup(offered.dropDuplicates(_KEY), self._read(folders), _KEY, "left_anti")
+                write_partitioned(new, self.path, ["origin", "run_date"], mode="append")
 
     def read(self) -> DataFrame:
-        if not FileSystem(self.spark, self.path).exists(self.path):
+        return self._read([self.path])
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        found = list(filter(FileSystem(self.spark, self.path).exists, folders))
+        if not found:
             return no_rows(self.spark, REJECT)
-        return self.spark.read.schema(REJECT).parquet(self.path).select(*REJECT.names)
+        reader = self.spark.read.schema(REJECT).option("basePath", self.path)
+        return reader.parquet(*found).select(*REJECT.names)

@@ -1,10 +1,13 @@
 """The layout of the object store."""
 
-from datetime import UTC, datetime
+import json
+from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from vacanta.files import FileSystem
+from vacanta.schemas import no_rows
 from vacanta.storage.archive import CleanArchive, RawArchive, ReportArchive
 from vacanta.storage.quarantine import Quarantine
 
@@ -20,8 +23,17 @@ class Store:
         self.reports = ReportArchive(spark, f"{root}/reports")
         self.quarantine = Quarantine(spark, f"{root}/quarantine")
 
-    def keep_log(self, job: str, text: str) -> None:
-        """Keep what a job reported under ``logs/``, by the day and time at which it ended."""
+    def keep_log(self, job: str, report: dict, day: date | None = None) -> None:
+        """Add a job's report under ``logs/``, by the day that it is about or else by today."""
         now = datetime.now(UTC)
-        path = f"{self.root}/logs/{now:%Y/%m/%d}/{job}_{now:%H-%M-%S-%f}.log"
+        path = f"{self.root}/logs/{day or now:%Y/%m/%d}/{job}_{now:%Y-%m-%d_%H-%M-%S-%f}.log"
+        text = json.dumps(report, ensure_ascii=False, default=str)
         FileSystem(self.spark, self.root).publish_text(path, text)
+
+    def logs(self, job: str, schema: StructType) -> DataFrame:
+        """The reports that a job has left."""
+        folder = f"{self.root}/logs"
+        if not FileSystem(self.spark, self.root).exists(folder):
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema)
+        return reader.json(folder, pathGlobFilter=f"{job}_*.log", recursiveFileLookup=True)

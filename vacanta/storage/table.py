@@ -7,8 +7,9 @@ during a write, and a stopped write leaves only a folder that no version names.
 """
 
 import json
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,12 +57,25 @@ class Table:
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. A change computed from it commits only if it is still the latest."""
+    """One state of a table. A change computed from it commits only if it is still the latest.
+
+    ``notes`` are a few values that the table's owner wants committed along with the rows.
+    """
 
     table: Table
     number: int = 0
     folders: Sequence[str] = ()
     last_batch_id: int = -1
+    notes: Mapping[str, Any] = field(default_factory=dict)
+
+    @property
+    def partitions(self) -> list[str]:
+        """The partition of each folder."""
+        return list(map(self._partition, self.folders))
+
+    def noting(self, **notes: Any) -> "Version":
+        """This version with changed notes, which its next commit stores."""
+        return replace(self, notes={**self.notes, **notes})
 
     def read(self, partitions: PartitionFilter = everything) -> DataFrame:
         """This version's rows. Folders of other ``partitions`` are not even listed."""
@@ -105,7 +119,7 @@ class Version:
         state = {"number": number, "folders": self.folders, "last_batch_id": self.last_batch_id}
         try:
             FileSystem(self.table.spark, path).publish_text(
-                f"{path}/versions/{number:012d}.json", json.dumps(state)
+                f"{path}/versions/{number:012d}.json", json.dumps(state | {"notes": self.notes})
             )
         except FileExistsError as error:
             raise ConcurrentWriteError(f"{path} has version {number} already") from error

@@ -1,15 +1,19 @@
 """The warehouse table ``jobs``: one row per fingerprint, loaded atomically.
 
 Files are divided by month of publication and sorted by the columns that dashboards filter on,
-so those filters skip most of the table by folder names and Parquet statistics.
+so a range of publication opens only its months, and other filters skip by Parquet statistics.
 """
 
 from collections.abc import Callable
 from contextlib import suppress
+from datetime import UTC, datetime, timedelta
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vacanta.files import FileSystem, escape_glob
+from vacanta.functions.constants import constant
 from vacanta.functions.dates import utc_day
 from vacanta.functions.identity import has_fields
 from vacanta.functions.skills import or_empty
@@ -26,13 +30,26 @@ from vacanta.schemas import (
     conform,
     record,
 )
-from vacanta.storage.table import ConcurrentWriteError, Table, Version, everything
+from vacanta.scratch import Scratch
+from vacanta.storage.table import (
+    ConcurrentWriteError,
+    PartitionFilter,
+    Table,
+    Version,
+    everything,
+    nothing,
+)
 
 STORED_JOB = record(
     record(job_id=LONG), JOB, created_at=TIMESTAMP, loaded_on=DATE, published_month=STRING
 )
 FILTER_COLUMNS = ("role_category", "remote_type", "source", "location", "published_at")
 
+_NO_MONTH = "none"
+
+# ``monotonically_increasing_id`` counts the rows of a task in its lowest bits.
+_ROW_BITS = 33
+
 
 class WarehouseUnusableError(RuntimeError):
     """The table was never created, or cannot be read."""
@@ -65,9 +82,30 @@ class Warehouse:
         except Exception as error:
             raise WarehouseUnusableError(f"cannot read {self._table.path}: {error}") from error
 
-    def read(self) -> DataFrame:
-        """All jobs as of now. Later loads do not change what this DataFrame returns."""
-        return self._current().read()
+    def read(self, since: datetime | None = None, before: datetime | None = None) -> DataFrame:
+        """The jobs as of now: all, or those published ``since`` and ``before`` given instants.
+
+        Months outside that range are not even listed. Later loads do not change the result.
+        """
+        if not (since or before):
+            return self._current().read()
+        first = f"{since.astimezone(UTC):%Y-%m}" if since else ""
+        last = f"{before.astimezone(UTC) - timedelta.resolution:%Y-%m}" if before else "9999-12"
+        jobs = self._current().read(lambda month: month != _NO_MONTH and first <= month <= last)
+        if since:
+            jobs = jobs.where(F.col("published_at") >= since)
+        return jobs.where(F.col("published_at") < before) if before else jobs
+
+    def publish(self, view: str = "jobs") -> None:
+        """Offer the jobs as a catalog view, which other tools can query with plain SQL.
+
+        The view names the folders of one version, and every later write moves it on.
+        """
+        version = self._current()
+        _point_view_at(view, version)
+        views = version.notes.get("views", [])
+        if view not in views:
+            version.noting(views=[*views, view]).commit()
 
     def import_jobs(self, jobs: DataFrame) -> DataFrame:
         """Move in the rows of an earlier warehouse with their ids and values unchanged.
@@ -77,10 +115,12 @@ class Warehouse:
         version, rows = self._current(), conform(jobs, STORED_JOB)
         _require_keys(rows, "job_id")
         # An export rarely repeats a fingerprint, and looking is cheaper than shuffling whole rows.
-        repeated = rows.groupBy("fingerprint").count().where("count > 1").count()
+        keys = rows.groupBy("fingerprint").agg(F.count("*").alias("n"), F.min("job_id").alias("id"))
+        repeated, highest = keys.agg(F.max("n") > 1, F.zeroifnull(F.max("id"))).first()
         firsts = first_per(rows, ["fingerprint"], ["job_id"]) if repeated else rows
         unseen = firsts.join(_stored_fingerprints(version, rows), "fingerprint", "left_anti")
-        return version.write(_by_month(unseen)).since(version)
+        counted = version.noting(last_job_id=max(_last_job_id(version), highest))
+        return _commit(counted, _by_month(unseen)).since(version)
 
     def insert(self, batch: DataFrame, order: Columns) -> DataFrame:
         """Add the rows whose fingerprint is not stored yet, and return them as stored.
@@ -93,7 +133,9 @@ class Warehouse:
         _require_keys(rows)
         firsts = first_per(rows, ["fingerprint"], order)
         unseen = firsts.join(_stored_fingerprints(version, rows), "fingerprint", "left_anti")
-        return version.write(_by_month(_as_new_jobs(unseen, version.read()))).since(version)
+        with Scratch() as scratch:
+            counted, jobs = _as_new_jobs(unseen, version, scratch)
+            return _commit(counted, _by_month(jobs)).since(version)
 
     def revise(self, revision: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Store the rows that ``revision`` derives from the stored jobs, and return them.
@@ -106,11 +148,12 @@ class Warehouse:
         revised = revision(version.read())
         _require_keys(revised)
         replacements = conform(revised.where("job_id IS NOT NULL"), STORED_JOB)
-        additions = _as_new_jobs(revised.where("job_id IS NULL"), version.read())
         months = set(replacements.agg(F.collect_set("published_month")).first()[0])
         untouched = version.read(months.__contains__).join(replacements, "fingerprint", "left_anti")
-        rows = untouched.unionByName(replacements).unionByName(conform(additions, STORED_JOB))
-        version.write(_by_month(rows), months.__contains__)
+        with Scratch() as scratch:
+            counted, additions = _as_new_jobs(revised.where("job_id IS NULL"), version, scratch)
+            rows = untouched.unionByName(replacements).unionByName(conform(additions, STORED_JOB))
+            _commit(counted, _by_month(rows), months.__contains__)
         return revised
 
     def compact(self) -> list[str]:
@@ -120,7 +163,7 @@ class Warehouse:
         a reader of an earlier version may still be using them.
         """
         version = self._current()
-        return version.write(version.read(), replacing=everything).unused_folders()
+        return _commit(version, version.read(), replacing=everything).unused_folders()
 
     def _current(self) -> Version:
         version = self._table.current()
@@ -129,10 +172,31 @@ class Warehouse:
         return version
 
 
+def _commit(version: Version, rows: DataFrame, replacing: PartitionFilter = nothing) -> Version:
+    written = version.write(rows, replacing)
+    for view in written.notes.get("views", ()):
+        _point_view_at(view, written)
+    return written
+
+
+def _point_view_at(view: str, version: Version) -> None:
+    spark, path = version.table.spark, version.table.path
+    if version.folders:
+        data = escape_glob(FileSystem(spark, path).qualified(f"{path}/data")).replace("`", "``")
+        month = "regexp_extract(_metadata.file_path, '=([^=/]*)/[^/]*$') AS published_month"
+        columns = [*STORED_JOB.names[:-1], month]
+        source = f"FROM parquet.`{data}/{{{','.join(version.folders)}}}`"
+    else:
+        columns = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in STORED_JOB]
+        source = "WHERE false"
+    name = ".".join("`" + part.replace("`", "``") + "`" for part in view.split("."))
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(columns)} {source}")
+
+
 def _by_month(rows: DataFrame) -> DataFrame:
     """Add ``published_month``, the UTC month of ``published_at`` as yyyy-MM, or "none"."""
     month = F.substring_index(utc_day("published_at").cast("string"), "-", 2)
-    return rows.withColumn("published_month", F.coalesce(month, F.lit("none")))
+    return rows.withColumn("published_month", F.coalesce(month, F.lit(_NO_MONTH)))
 
 
 def _stored_fingerprints(version: Version, batch: DataFrame) -> DataFrame:
@@ -147,18 +211,28 @@ def _require_keys(rows: DataFrame, *also: str) -> None:
         raise ConstraintError(f"{incomplete} rows lack one of {', '.join(required)}")
 
 
-def _as_new_jobs(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Stamp rows with their time of insert and a serial number above every stored one.
+def _last_job_id(version: Version) -> int:
+    """The highest id so far. Only a table that has not noted it yet is scanned for it."""
+    if "last_job_id" in version.notes or not version.folders:
+        return version.notes.get("last_job_id", 0)
+    return version.read().agg(F.max("job_id")).first()[0]
+
+
+def _as_new_jobs(rows: DataFrame, version: Version, scratch: Scratch) -> tuple[Version, DataFrame]:
+    """The version that accounts for new rows, and these with their time and the next free ids.
 
-    The rows come sorted by fingerprint or straight from files, so a repeated task numbers
-    them as the lost one did.
+    Each task numbers its own rows. Once these are written, the tasks' counts close the gaps.
     """
-    last_id = stored.agg(F.coalesce(F.max("job_id"), F.lit(0))).scalar()
-    return complete(rows, record(run_date=DATE)).withColumns(
-        {
-            "job_id": last_id + 1 + F.monotonically_increasing_id(),
-            "skills": or_empty("skills"),
-            "created_at": F.current_timestamp(),
-            "loaded_on": F.col("run_date"),
-        }
-    )
+    kept = conform(rows, record(JOB, run_date=DATE))
+    numbered = scratch.table(kept.withColumn("number", F.monotonically_increasing_id()), "jobs")
+    task = F.shiftright("number", _ROW_BITS).cast("int")
+    counts = dict(numbered.groupBy(task).count().collect())
+    sizes = (counts.get(number, 0) for number in range(max(counts, default=0) + 1))
+    last_ids = list(accumulate(sizes, initial=_last_job_id(version)))
+    stamps = {
+        "job_id": constant(last_ids, "array<long>")[task] + 1 + F.col("number") % 2**_ROW_BITS,
+        "skills": or_empty("skills"),
+        "created_at": F.current_timestamp(),
+        "loaded_on": F.col("run_date"),
+    }
+    return version.noting(last_job_id=last_ids[-1]), numbered.withColumns(stamps)

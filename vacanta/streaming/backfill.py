@@ -4,42 +4,43 @@ A job that is started on years of files takes them all as its first batch. A bac
 delivers consecutive periods, and the job resumes from its checkpoint after each.
 """
 
-from itertools import pairwise, zip_longest
+from itertools import zip_longest
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vacanta.files import write_partitioned
+from vacanta.functions.dates import floor_div
 from vacanta.operators.costly import estimated_bytes
-from vacanta.schemas import DATE, TIMESTAMP
+from vacanta.schemas import DATE, LONG, TIMESTAMP, record
+from vacanta.scratch import scratch_folder
 from vacanta.streaming.job import StreamingJob
 
 MIN_PERIODS = 2
 PERIOD_BYTES = 256 * 1024**3
 
-# How a date or an instant becomes a whole number, and the way back.
-_TICKS = {
-    DATE: (F.unix_date, F.date_from_unix_date),
-    TIMESTAMP: (F.unix_micros, F.timestamp_micros),
-}
+# How a date or an instant becomes a whole number.
+_TICKS = {DATE: F.unix_date, TIMESTAMP: F.unix_micros}
 
 
-def periods(history: DataFrame, clock: str = "run_date") -> list[DataFrame]:
-    """Cut all rows into consecutive, equally long ranges of a column that is never null.
+def periods(history: DataFrame, clock: str = "run_date", count: int = 0) -> list[DataFrame]:
+    """Cut all rows into ``count`` consecutive, equally long ranges of a column that is never null.
 
-    The column holds dates, instants or whole numbers. A larger table gets more periods.
+    The column holds dates, instants or whole numbers. By default a larger table gets more periods.
+    However many there are, the history is scanned twice: once for the range of its clock, and once
+    to write each period to a folder of its own.
     """
-    count = max(MIN_PERIODS, ceil(estimated_bytes(history) / PERIOD_BYTES))
-    to_tick, from_tick = _TICKS.get(history.schema[clock].dataType, (F.col, F.lit))
-    first, last = history.agg(F.min(to_tick(clock)), F.max(to_tick(clock))).fillna(0).first()
-
-    def bound(step: int) -> Column:
-        return from_tick(F.lit(first + (last + 1 - first) * step // count))
-
-    return [
-        history.where((F.col(clock) >= start) & (F.col(clock) < end))
-        for start, end in pairwise(map(bound, range(count + 1)))
-    ]
+    spark = history.sparkSession
+    count = count or max(MIN_PERIODS, ceil(estimated_bytes(history) / PERIOD_BYTES))
+    tick = _TICKS.get(history.schema[clock].dataType, F.col)(clock)
+    first, last = history.agg(F.min(tick), F.max(tick)).fillna(0).first()
+    period = floor_div(tick.cast("decimal(20)") - first, (last - first) // count + 1)
+
+    folder = scratch_folder(spark, "periods")
+    write_partitioned(history.withColumn("period", period), folder, ["period"], mode="append")
+    written = spark.read.schema(record(history.schema, period=LONG)).parquet(folder)
+    return [written.where(F.col("period") == number).drop("period") for number in range(count)]
 
 
 def backfill(job: StreamingJob, *inputs: list[DataFrame]) -> None:

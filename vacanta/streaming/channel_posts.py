@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vacanta.schemas import DATE, DOUBLE, LONG, STRING, record
 from vacanta.sources import channels
 from vacanta.storage.keyed_table import KeyedTable
-from vacanta.streaming.job import StreamingJob
+from vacanta.streaming.job import BACKLOG_BATCH_BYTES, StreamingJob
 
 POST = record(
     channel=STRING,
@@ -29,6 +29,7 @@ class ChannelPosts(StreamingJob):
     """
 
     output_mode = "update"
+    batch_bytes = BACKLOG_BATCH_BYTES
 
     def __init__(
         self,

@@ -13,7 +13,7 @@ from vacanta.operators.ranking import top_per
 from vacanta.plans.skills import skill_mentions
 from vacanta.schemas import DATE, INT, LONG, STRING, TIMESTAMP, record
 from vacanta.storage.keyed_table import KeyedTable
-from vacanta.streaming.job import StreamingJob
+from vacanta.streaming.job import BACKLOG_BATCH_BYTES, StreamingJob
 
 INTAKE = record(collected_date=DATE, source=STRING, raw_rows=LONG, last_collected_at=TIMESTAMP)
 RANKING = record(last_day=DATE, place=INT, skill=STRING, jobs=LONG)
@@ -32,7 +32,9 @@ class IntakeCounts(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, late_days: int = 7):
         super().__init__(spark, folder)
         self._late_days = late_days
-        self._counts = KeyedTable(spark, f"{folder}/counts", INTAKE, ["collected_date", "source"])
+        self._counts = KeyedTable(
+            spark, f"{folder}/counts", INTAKE, ["collected_date", "source"], ["collected_date"]
+        )
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         days_late = F.datediff("run_date", utc_day("collected_at"))
@@ -60,12 +62,15 @@ class SkillDemand(StreamingJob):
     """
 
     output_mode = "update"
+    batch_bytes = BACKLOG_BATCH_BYTES
 
     def __init__(self, spark: SparkSession, folder: str, days: int = 7, k: int = 10):
         super().__init__(spark, folder)
         self._days = days
         self._k = k
-        self._ranking = KeyedTable(spark, f"{folder}/ranking", RANKING, ["last_day", "place"])
+        self._ranking = KeyedTable(
+            spark, f"{folder}/ranking", RANKING, ["last_day", "place"], ["last_day"]
+        )
 
     def prepare(self, jobs: DataFrame) -> DataFrame:
         return (
@@ -77,7 +82,7 @@ class SkillDemand(StreamingJob):
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         # Counts only grow, so a window's new leaders are its old ones or skills that just changed.
-        leaders = self._ranking.read(matching=batch.select("last_day")).drop("place")
+        leaders = self._ranking.read(matching=batch).drop("place")
         contenders = (
             batch.unionByName(leaders).groupBy("last_day", "skill").agg(F.max("jobs").alias("jobs"))
         )

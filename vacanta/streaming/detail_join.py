@@ -3,21 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vacanta.functions.dates import MICROS_PER_MINUTE
-from vacanta.functions.documents import HTTP_OK, response_object
+from vacanta.functions.dates import MICROS_PER_HOUR, MICROS_PER_MINUTE, floor_div
+from vacanta.functions.documents import HTTP_OK
 from vacanta.functions.skills import or_empty
 from vacanta.operators.joins import lookup
 from vacanta.operators.range_max import with_range_max
 from vacanta.schemas import INT, LONG, STRING, STRINGS, TIMESTAMP, record
 from vacanta.sources import board
-from vacanta.storage.table import Table
+from vacanta.storage.table import Table, Version
 from vacanta.streaming.job import StreamingJob, cached
 
 MATCH = record(
     search_id=LONG, page=INT, item_no=INT, vacancy_id=STRING, fetch_id=LONG, skills=STRINGS
 )
 
-_FINISHED, _WAITING = "finished", "waiting"
+_FINISHED = "finished"
+_ROW_KEY = [*board.ITEM_KEY, "fetch_id"]
 _START_OF_TIME, _END_OF_TIME = -(2**62), 2**62
 
 
@@ -30,7 +31,8 @@ class DetailJoin(StreamingJob):
 
     Spark's stream-stream join would keep all rows of one vacancy in one task and emit every
     pair of them. Here waiting rows share a table with the released ones, so that one commit
-    moves both, and each item finds its detail without forming pairs.
+    moves both, and each item finds its detail without forming pairs. They are filed by hour, and
+    a batch opens only the hours that have become due, so a stalled stream costs the other nothing.
     """
 
     def __init__(self, spark: SparkSession, folder: str, minutes: int = 120):
@@ -41,7 +43,7 @@ class DetailJoin(StreamingJob):
         self._rows = Table(spark, f"{folder}/items", schema, partition_by="stage")
 
     def prepare(self, pages: DataFrame, details: DataFrame) -> DataFrame:
-        items = board.with_id(board.page_items(pages.withColumn("body", response_object())))
+        items = board.with_id(board.page_items(pages))
         # A failed fetch loses its id and matches nothing, but shows how far its stream has come.
         fetches = details.select(
             "fetch_id",
@@ -54,46 +56,54 @@ class DetailJoin(StreamingJob):
         )
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.unionByName(self.waiting()).dropDuplicates([*board.ITEM_KEY, "fetch_id"])
-        with cached(arrived):
-            self._release(arrived, self._settled_before(arrived), batch_id)
+        is_item, time = F.isnull("fetch_id"), F.unix_micros("fetched_at")
+        version = self._rows.current()
+        earlier = version.notes.get("clocks", [_START_OF_TIME] * 2)
+        latest = [F.max(F.when(own, time).otherwise(_START_OF_TIME)) for own in (is_item, ~is_item)]
+        clocks = list(map(max, earlier, batch.agg(*latest).first()))
+        version = version.noting(clocks=clocks)
+        if self._settled_before(*clocks) > self._settled_before(*earlier):
+            self._release(version, batch, self._settled_before(*clocks), batch_id)
+        else:
+            version.write(_by_hour(batch), batch_id=batch_id)
 
     def finish(self) -> None:
         """Release the items still waiting. Call this when both streams have ended."""
-        self._release(self.waiting(), _END_OF_TIME)
+        self._release(self._rows.current(), self.waiting().limit(0), _END_OF_TIME)
 
     def waiting(self) -> DataFrame:
         """The state: items not yet released, and details that may still be needed."""
-        return self._rows.current().read(_WAITING.__eq__).drop("stage")
+        return self._rows.current().read(_FINISHED.__ne__).drop("stage").dropDuplicates(_ROW_KEY)
 
     def result(self) -> DataFrame:
         return self._rows.current().read(_FINISHED.__eq__).select(*MATCH.names)
 
-    def _settled_before(self, rows: DataFrame) -> int:
-        """Items before this time can get neither another detail nor a repeat of their page.
+    def _settled_before(self, pages_clock: int, details_clock: int) -> int:
+        """Items before this time can get neither another detail nor a repeat of their page."""
+        return min(pages_clock, details_clock - self._reach)
 
-        Each stream's latest row is always among those waiting, so ``rows`` show both clocks.
-        """
-        is_item, time = F.isnull("fetch_id"), F.unix_micros("fetched_at")
-        clocks = rows.agg(F.max(F.when(is_item, time)), F.max(F.when(~is_item, time)))
-        pages, details = clocks.first()
-        if pages is None or details is None:
-            return _START_OF_TIME
-        return min(pages, details - self._reach)
+    def _release(
+        self, version: Version, arrived: DataFrame, before: int, batch_id: int | None = None
+    ) -> None:
+        def is_due(stage: str) -> bool:
+            return stage != _FINISHED and int(stage) * MICROS_PER_HOUR <= before + self._reach
 
-    def _release(self, rows: DataFrame, before: int, batch_id: int | None = None) -> None:
         is_item, time = F.isnull("fetch_id"), F.unix_micros("fetched_at")
-        due = rows.where(is_item & (time < before)).drop("fetch_id", "skills")
-        details = rows.where(~is_item & F.isnotnull("vacancy_id"))
-        matched = with_range_max(
-            due, details, "vacancy_id", "fetched_at", "fetch_id", self._minutes
-        )
-        finished = lookup(matched, details.select("fetch_id", "skills"), ["fetch_id"]).withColumns(
-            {"skills": or_empty("skills"), "stage": F.lit(_FINISHED)}
-        )
-        kept = rows.where(time >= F.when(is_item, before).otherwise(before - self._reach))
-        self._rows.current().write(
-            finished.unionByName(kept.withColumn("stage", F.lit(_WAITING))),
-            replacing=_WAITING.__eq__,
-            batch_id=batch_id,
-        )
+        opened = version.read(is_due).drop("stage")
+        with cached(arrived.unionByName(opened).dropDuplicates(_ROW_KEY)) as rows:
+            due = rows.where(is_item & (time < before)).drop("fetch_id", "skills")
+            details = rows.where(~is_item & F.isnotnull("vacancy_id"))
+            matched = with_range_max(
+                due, details, "vacancy_id", "fetched_at", "fetch_id", self._minutes
+            )
+            detailed = lookup(matched, details.select("fetch_id", "skills"), ["fetch_id"])
+            finished = detailed.withColumns(
+                {"skills": or_empty("skills"), "stage": F.lit(_FINISHED)}
+            )
+            kept = rows.where(time >= F.when(is_item, before).otherwise(before - self._reach))
+            version.write(finished.unionByName(_by_hour(kept)), is_due, batch_id)
+
+
+def _by_hour(waiting: DataFrame) -> DataFrame:
+    hour = floor_div(F.unix_micros("fetched_at"), MICROS_PER_HOUR)
+    return waiting.withColumn("stage", hour.cast("string"))

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+BACKLOG_BATCH_BYTES = 64 * 1024**3
+
 
 class StreamingJob(ABC):
     """A stream whose micro-batches are committed to tables exactly once.
@@ -18,6 +20,9 @@ class StreamingJob(ABC):
 
     output_mode = "append"
 
+    # A job that takes rows in any order works off a backlog in batches of this size.
+    batch_bytes: int | None = None
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -50,6 +55,9 @@ class StreamingJob(ABC):
         """Process all that has arrived since the last time, then return."""
         self.start(*streams).awaitTermination()
 
+    def finish(self) -> None:
+        """Release whatever is still held back. Call this only when the input has ended for good."""
+
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
         # Counting runs the whole batch, which Spark needs to advance its state even when the
         # tables go on to ignore the batch.

@@ -1,8 +1,8 @@
 """Streams that follow each posting from run to run.
 
-Their state is a table that every micro-batch is joined to, after the batch was reduced to one
-row per posting and day. A stateful function would instead hand all rows of a posting to a
-single Python call, with no way to reduce a hot posting first.
+Their state is a table in buckets. A micro-batch is reduced to one row per posting and day, and
+joined to the buckets that it touches. A stateful function would instead hand all rows of a
+posting to a single Python call, with no way to reduce a hot posting first.
 """
 
 from datetime import timedelta
@@ -16,7 +16,7 @@ from vacanta.plans.transform import first_sightings, with_clean_names, with_fing
 from vacanta.schemas import DATE, DOUBLE, LONG, STATED_SALARY_COLUMNS, STRING, TIMESTAMP, record
 from vacanta.storage.keyed_table import KeyedTable
 from vacanta.storage.table import Table
-from vacanta.streaming.job import StreamingJob
+from vacanta.streaming.job import BACKLOG_BATCH_BYTES, StreamingJob
 
 PASSED = record(seq=LONG, run_date=DATE, external_id=STRING, fingerprint=STRING)
 SIGHTING = record(
@@ -97,7 +97,7 @@ class SalaryChanges(StreamingJob):
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         sightings = first_sightings(batch).drop("seq")
-        remembered = self._last_seen.read(matching=batch.select("external_id"))
+        remembered = self._last_seen.read(matching=batch)
         by_day = Window.partitionBy("external_id").orderBy("run_date")
         salary = F.struct(*STATED_SALARY_COLUMNS)
         changes = (
@@ -124,10 +124,14 @@ class ListingSpells(StreamingJob):
     of the postings it holds.
     """
 
+    batch_bytes = BACKLOG_BATCH_BYTES
+
     def __init__(self, spark: SparkSession, folder: str, gap_hours: int = 72):
         super().__init__(spark, folder)
         self._gap = gap_hours * MICROS_PER_HOUR
-        self._spells = KeyedTable(spark, f"{folder}/spells", SPELL, ["external_id", "first_seen"])
+        self._spells = KeyedTable(
+            spark, f"{folder}/spells", SPELL, ["external_id", "first_seen"], ["external_id"]
+        )
 
     def prepare(self, raw: DataFrame) -> DataFrame:
         seen = parse_instant(F.col("collected_at")).alias("seen")
@@ -146,7 +150,7 @@ class ListingSpells(StreamingJob):
             )
             .select(*SPELL.names, F.lit(False).alias("stored"))
         )
-        stored = self._spells.read(matching=batch.select("external_id"))
+        stored = self._spells.read(matching=batch)
         pieces = self._with_spell_start(fresh.unionByName(stored.withColumn("stored", F.lit(True))))
         spells = pieces.groupBy("external_id", F.col("spell_start").alias("first_seen")).agg(
             F.max("last_seen").alias("last_seen"), F.sum("sightings").alias("sightings")
