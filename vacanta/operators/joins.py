@@ -10,6 +10,9 @@ from vacanta.scratch import materialize
 BROADCAST_LIMIT_SETTING = "spark.vacanta.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024**2
 
+# What the hash table of a broadcast spends on each row besides its values.
+_ROW_OVERHEAD_BYTES = 64
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join many ``rows`` to a ``table`` with few rows per key. Null keys match each other.
@@ -26,7 +29,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table, with one pass over it, and say whether every executor can hold a copy."""
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
+    size = table.agg(F.sum(row_bytes)).first()[0]
     limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
     return (size or 0) <= int(limit)
 
