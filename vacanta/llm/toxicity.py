@@ -61,6 +61,7 @@ _DENSE_HITS, _DENSE_SHARE = 2, 0.004
 _MIN_TOXIC_TEXTS, _MIN_LIFT = 3, 10
 _MINED_EVIDENCE = {"mined_sure": 25.0, "mined_likely": 12.0}
 
+_SAMPLE_PARTS = 16
 _WORD_FEATURES = 2**18
 _CHUNK_BYTES = 4 * CHUNK_BYTES
 
@@ -260,7 +261,7 @@ def _term_counts(chunk: pa.RecordBatch) -> Columns:
 
 
 def _fit_voters(texts: DataFrame, known: DataFrame, voters: Voters) -> LabelModel:
-    """Fit on the counts of vote patterns: three per lexicon and two per pattern, multiplied."""
+    """Fit on the counts of the distinct rows of votes: at most 3^lexicons × 2^patterns."""
 
     def vote(chunk: pa.RecordBatch) -> Columns:
         *_, votes = voters.read(chunk["text"])
@@ -271,7 +272,8 @@ def _fit_voters(texts: DataFrame, known: DataFrame, voters: Voters) -> LabelMode
     patterns = patterns.sort_by([("votes", "ascending"), ("toxic", "ascending")])
     votes = np.frombuffer(b"".join(patterns["votes"].to_pylist()), np.int8)
     labels = patterns["toxic"].cast(pa.float64()).to_numpy()
-    return fit_label_model(votes.reshape(-1, len(voters.names)), patterns["count"].to_numpy(), labels)
+    counts = patterns["count"].to_numpy()
+    return fit_label_model(votes.reshape(-1, len(voters.names)), counts, labels)
 
 
 def _fit_classifier(
@@ -288,7 +290,9 @@ def _fit_classifier(
             "values": pa.LargeListArray.from_arrays(bounds, matrix.values[order]),
         }
 
-    sample = bounded_sample(texts.withColumn("all", F.lit(0)), "all", sample_size)
+    # A much copied text can fill no more of the sample than its own part.
+    parts = texts.withColumn("part", F.pmod(F.xxhash64("text"), F.lit(_SAMPLE_PARTS)))
+    sample = bounded_sample(parts, "part", sample_size)
     labelled = sample.join(known, "doc_id", "left").withColumn("key", F.xxhash64("doc_id", "text"))
     schema = "key long, target double, columns array<int>, values array<float>"
     examples = map_chunks(labelled, describe, schema).toArrow().sort_by("key")
