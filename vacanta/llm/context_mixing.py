@@ -107,6 +107,12 @@ class ContextModel:
         schema = "score double, bits_per_byte double"
         return per_text(self._score, schema, text, max_bytes=4 * CHUNK_BYTES)
 
+    def next_byte(self, context: bytes) -> np.ndarray:
+        """The chance of each byte after a text's start, before the last mixer has adapted."""
+        earlier = int.from_bytes((_EDGE * _LONGEST_ORDER + context)[-_LONGEST_ORDER:], "little")
+        grams = np.array([byte << 56 | earlier for byte in range(256)], np.uint64)
+        return sigmoid(self._odds_of_truth(grams)[..., 0].astype(float)).prod(axis=1)
+
     def _score(self, texts: pa.Array) -> Columns:
         grams, bounds = _grams(texts, max(self.orders))
         encoded = pa.array(grams).dictionary_encode()
@@ -115,7 +121,8 @@ class ContextModel:
         for start in range(0, len(distinct), 4096):
             inputs[start : start + 4096] = self._odds_of_truth(distinct[start : start + 4096])
         nats = np.array([_code_length(inputs, codes[a:b]) for a, b in zip(bounds, bounds[1:])])
-        return {"score": -nats / math.log(10), "bits_per_byte": nats / math.log(2) / np.diff(bounds)}
+        bits_per_byte = nats / math.log(2) / np.diff(bounds)
+        return {"score": -nats / math.log(10), "bits_per_byte": bits_per_byte}
 
     def _odds_of_truth(self, grams: np.ndarray) -> np.ndarray:
         """The log odds of the bits that really follow: refined, and by each order alone."""
@@ -145,7 +152,7 @@ def train_context_model(
 
 
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each byte, in the top of a 64-bit word above ``order`` earlier ones; and each text's bounds."""
+    """Each byte in the top of 64 bits, above ``order`` earlier ones; and each text's bounds."""
     streams = [
         _EDGE * _LONGEST_ORDER + b" ".join(text.lower().split()) + _EDGE
         for text in texts.cast(pa.large_binary()).to_pylist()

@@ -55,13 +55,15 @@ class JaccardJoin:
         rows = keyed(docs)
         members = self._members(rows).where(F.isnotnull("component"))
         keepers = members.groupBy("component").agg(F.min("document").alias("keeper"))
+        # Only a keeper's copies are counted, so every other member of a class has none.
         decisions = (
             lookup(members, keepers, ["component"])
             .groupBy("document")
             .agg(F.count_if(F.col("document") == F.col("keeper")).alias("copies"))
         )
         decided = joined_per_row(rows, precomputed(decisions, "keepers"))
-        return decided.where(~F.col("copies").eqNullSafe(0) & F.col("is_first_copy")).select("row.*")
+        is_kept = ~F.col("copies").eqNullSafe(0) & F.col("is_first_copy")
+        return decided.where(is_kept).select("row.*")
 
     def pairs(self, docs: DataFrame) -> DataFrame:
         """(doc_a, doc_b, similarity) for similar texts that differ, each by its lowest doc_id."""
@@ -96,7 +98,7 @@ class JaccardJoin:
         return hashes, np.searchsorted(starts, words.bounds)
 
     def _distinct_texts(self, rows: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-        """Each row's text ``id``; and (id, doc_id, copies, words, paths) for the texts with words."""
+        """Each row's text ``id``; and (id, doc_id, copies, words, paths) per text with words."""
 
         def sign(texts: pa.Array) -> Columns:
             hashes, bounds = self._shingles(texts)
@@ -145,11 +147,12 @@ class JaccardJoin:
 
     def _tiles(self, guests: DataFrame) -> DataFrame:
         """Deal each gathering into blocks, and seat every text once per block that it must meet."""
-        parts = F.ceil(F.greatest(F.count("*") / self.block_texts, F.sum("words") / self.block_words))
+        texts, words = F.count("*"), F.sum("words")
+        parts = F.ceil(F.greatest(texts / self.block_texts, words / self.block_words))
         sides = guests.withColumns(
             {"low": F.least("anchor", "other"), "high": F.greatest("anchor", "other")}
         )
-        sizes = sides.groupBy("low", "high").agg(F.least(parts, F.count("*")).alias("parts"))
+        sizes = sides.groupBy("low", "high").agg(F.least(parts, texts).alias("parts"))
         seats = lookup(sides, sizes, ["low", "high"]).withColumn(
             "other_part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
         )

@@ -103,7 +103,7 @@ def _digests(texts: pa.Array, unit: Unit, min_chars: int) -> Columns:
 def _word_places(
     texts: pa.Array, word_bounds: np.ndarray, unit: Unit
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's offset and that of the next one, and the numbers of the words that start units."""
+    """Each word's offset and that of the next one, and the words at which units start."""
     data, bounds = utf8(texts)
     in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
     continues = np.concatenate([[False], in_word[:-1] & in_word[1:], [False]])[: len(data) + 1]
@@ -142,10 +142,11 @@ def _removals(repeats: DataFrame) -> DataFrame:
     end = F.greatest("end", reach)
     opens = F.col("is_later") & F.coalesce(F.col("start") > reach, F.lit(True))
     closes = F.col("is_later") & F.coalesce(following > end, F.lit(True))
-    edges = spans.withColumns({"opens": F.when(opens, F.col("start")), "closes": F.when(closes, end)})
-    later = F.arrays_zip(*[F.sort_array(F.collect_list(edge)) for edge in ("opens", "closes")])
+    edges = {"opens": F.when(opens, F.col("start")), "closes": F.when(closes, end)}
+    later = F.arrays_zip(*[F.sort_array(F.collect_list(edge)) for edge in edges])
     return (
-        edges.groupBy("document")
+        spans.withColumns(edges)
+        .groupBy("document")
         .agg(
             F.max("copies").alias("copies"),
             later.cast(_SPANS).alias("later"),

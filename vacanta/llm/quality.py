@@ -35,7 +35,7 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 SYMBOLS = b"#*$%&|<>"
 
-CHARACTER_CLASSES = ("lower", "upper", "letter", "digit", "space", "stop", "mark", "symbol", "other")
+CHARACTER_CLASSES = "lower upper letter digit space stop mark symbol other".split()
 _CLASS_OF_CATEGORY = {
     "Ll": "lower",
     "Lu": "upper",
@@ -121,7 +121,9 @@ def build_references(
     return references
 
 
-def assess(references: Sequence[Reference], limits: Limits = Limits(), text: str = "text") -> Column:
+def assess(
+    references: Sequence[Reference], limits: Limits = Limits(), text: str = "text"
+) -> Column:
     """A struct of a text's base counts, the verdict ``kept``, and its nearest reference.
 
     The base rules fail a text of fewer than 50 words, null and empty ones included, and one with
