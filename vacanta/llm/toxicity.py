@@ -58,8 +58,9 @@ STEM_LENGTHS = range(4, 9)
 _DENSE_HITS, _DENSE_SHARE = 2, 0.004
 
 # A mined term is in this many toxic texts, this much more frequent there, with these G statistics.
+# Chance alone takes about one term in 100,000 over the lower one.
 _MIN_TOXIC_TEXTS, _MIN_LIFT = 3, 10
-_MINED_EVIDENCE = {"mined_sure": 25.0, "mined_likely": 12.0}
+_MINED_EVIDENCE = {"mined_sure": 30.0, "mined_likely": 18.0}
 
 _SAMPLE_PARTS = 16
 _WORD_FEATURES = 2**18
