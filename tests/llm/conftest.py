@@ -1,4 +1,4 @@
-"""Folders of awkward and of empty corpus tables."""
+"""Folders of awkward, blank and empty corpus tables."""
 
 import os
 from pathlib import Path
@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
-from tests.llm.corpora import odd_documents, write_corpus
+from tests.llm.corpora import numbered, odd_documents, write_corpus
 
 LABEL = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
 EMBEDDING = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
@@ -30,6 +30,12 @@ def empty_corpus_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_corpus(tmp_path_factory.mktemp("empty-corpus"), [], **others)
 
 
+@pytest.fixture(scope="session")
+def blank_corpus_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    labels = pa.table([[0, 1], [0, 1]], schema=LABEL)
+    return write_corpus(tmp_path_factory.mktemp("blank"), numbered([None, ""]), labels=labels)
+
+
 @pytest.fixture(scope="session")
 def tokenizer_dir() -> Path:
     return Path(os.environ["TOKENIZER_DIR"])

@@ -1,4 +1,4 @@
-"""The stages from documents to sequences, and every corpus query on empty tables."""
+"""The stages from documents to sequences, and every corpus query on empty and blank tables."""
 
 import inspect
 from collections import Counter
@@ -57,3 +57,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, odd_rows):
 @pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run])
 def test_empty_tables_give_no_rows(spark, empty_corpus_dir, query):
     assert query(spark, empty_corpus_dir).collect() == []
+
+
+@pytest.mark.parametrize("query", [one for one in QUERIES if one is not queries.nearest_neighbours])
+def test_a_corpus_without_a_single_word_gives_a_row_per_document(spark, blank_corpus_dir, query):
+    assert sorted(row.doc_id for row in query(spark, blank_corpus_dir).collect()) == [0, 1]

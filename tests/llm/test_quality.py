@@ -52,12 +52,13 @@ def test_junk_goes_and_prose_stays_although_a_third_of_the_corpus_is_one_junk_te
         " ".join(word for word in words if len(word) > 4),
         " ".join(str(random.randrange(10**6)) for _ in words),
     ]
-    langs = ["north", "east", None] * 20
-    rows = [document(0, prose(random, 200, lang or "south"), lang=lang) for lang in langs]
-    references = build_references(corpus(spark, rows + [document(1, junk[0])] * 30))
-    assert [reference.lang for reference in references] == [None, "east", "north"]
+    langs = ["north", "east"] * 20
+    rows = [document(0, prose(random, 200, lang), lang=lang) for lang in langs]
+    rows += [document(1, junk[0])] * 22 + [document(2, text, lang=None) for text in junk]
+    references = build_references(corpus(spark, rows))
+    assert [reference.lang for reference in references] == ["east", "north"]
 
-    clean = [prose(random, size, lang or "south") for lang in langs for size in (50, 900)]
+    clean = [prose(random, size, lang) for lang in langs for size in (50, 900)]
     docs = corpus(spark, numbered([*junk, prose(random, 49), *clean]))
     kept = assess(references)["kept"].alias("kept")
     verdicts = tuples(docs.select("doc_id", kept, assess([])["kept"]))

@@ -5,6 +5,7 @@ over the whole corpus, the earliest occurrence of each stays, and the others are
 original text, whose offsets are reported.
 """
 
+from codecs import BOM_UTF32_BE
 from enum import Enum
 
 import numpy as np
@@ -157,8 +158,16 @@ def _removals(repeats: DataFrame) -> DataFrame:
 
 
 def _without(text: Column, spans: Column) -> Column:
-    valid = F.make_valid_utf8(text)
     starts = F.concat(F.array(F.lit(0)), spans["end"])
-    ends = F.concat(spans["start"], F.array(F.length(valid)))
-    kept = F.zip_with(starts, ends, lambda start, end: F.substring(valid, start + 1, end - start))
-    return F.when(F.size(spans) > 0, F.array_join(kept, "")).otherwise(text)
+    ends = F.concat(spans["start"], F.array(F.length(text)))
+
+    def joined(points: Column) -> Column:
+        def piece(start: Column, end: Column) -> Column:
+            own = F.substring(points, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), own), "UTF-32")
+
+        return F.array_join(F.zip_with(starts, ends, piece), "")
+
+    # A string would be read from its start for every piece. Code points of fixed width are not.
+    shortened = F.transform(F.array(F.encode(F.make_valid_utf8(text), "UTF-32")), joined)[0]
+    return F.when(F.size(spans) > 0, shortened).otherwise(text)

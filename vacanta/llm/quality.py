@@ -73,10 +73,11 @@ class Limits:
 def build_references(
     docs: DataFrame, common_words: int = 12, min_documents: int = 3
 ) -> list[Reference]:
-    """A reference for each ``lang`` of ``docs`` (null is one) with ``min_documents`` usable texts.
+    """A reference for each ``lang`` of ``docs`` that has ``min_documents`` usable texts.
 
     All texts count that pass the base rules, each with the same weight whatever its length. Only a
-    text with very many copies is weighed down, so that it cannot pass for the language.
+    text with very many copies is weighed down, so that it cannot pass for the language. Texts
+    without a language are often junk, and form a reference only if there is no other.
     """
     texts = docs.select(F.col("lang").cast("string"), whole_text()).withColumn(
         "hash", F.xxhash64("text")
@@ -118,7 +119,7 @@ def build_references(
                     np.append(word_shares, max(0.0, 1 - word_shares.sum())),
                 )
             )
-    return references
+    return [reference for reference in references if reference.lang is not None] or references
 
 
 def assess(
