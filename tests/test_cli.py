@@ -53,7 +53,7 @@ def test_a_day_of_operation(run):
 
     status, (summary, *latest) = run("verify", "--warehouse", "--store", "--as-of", "2025-01-02")
     assert (status, summary["total_jobs"], summary["jobs_last_7d"]) == (0, 3, 2)
-    assert [len(summary[f"{name}_keys"]) for name in ("raw", "report", "log")] == [3, 1, 2]
+    assert [len(summary[f"{name}_keys"]) for name in ("raw", "report", "log")] == [3, 1, 3]
     assert latest[-1]["title"] == "Data Scientist"
 
 

@@ -39,6 +39,8 @@ log = logging.getLogger(__name__)
 
 Handler = Callable[[SparkSession, Namespace], int | None]
 
+MAX_PRINTED_ROWS = 100_000
+
 # Each streaming job with the tables that it follows.
 STREAMS = {
     "dedupe": (Dedupe, ["raw_postings"]),
@@ -345,5 +347,8 @@ def _as_json(rows: DataFrame) -> DataFrame:
 
 
 def _print_rows(rows: DataFrame) -> None:
-    for (line,) in _as_json(rows).toLocalIterator():
+    lines = _as_json(rows).take(MAX_PRINTED_ROWS + 1)
+    if len(lines) > MAX_PRINTED_ROWS:
+        raise ValueError(f"a result of over {MAX_PRINTED_ROWS} rows needs --output")
+    for (line,) in lines:
         print(line)

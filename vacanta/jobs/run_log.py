@@ -30,7 +30,7 @@ _JOB = "daily"
 def run_daily_with_log(
     landing: Landing, sources: Mapping[str, Source], store: Store, warehouse: Warehouse
 ) -> Outcome:
-    """Run the daily job, and add one log per landed run to the store, also if the job fails.
+    """Run the daily job, and store a log of each landed or requested run, also if it fails.
 
     Beside the fields of ``RUN_LOG``, a log has the start time, each failed source with its errors,
     and the error that ended the run. Runs that are handled together share their duration.
@@ -42,22 +42,22 @@ def run_daily_with_log(
         entry = {**head, "run_seconds": seconds, **dict.fromkeys(_COUNTS.names, 0), **facts}
         store.keep_log(_JOB, entry, run_date)
 
-    run_dates, quoted = set(), set()
+    run_dates, quoted = set(landing.run_dates or ()), set()
     try:
-        run_dates = _landed_days(landing)
+        run_dates |= _landed_days(landing)
         rates = landing.rates()
         quoted = _days(rates.readable_part()[0].quoted_days())
         outcome = run_daily(sources, rates, store, warehouse)
     except Exception as error:
         seconds = time.monotonic() - start
-        for day in run_dates or landing.run_dates or [None]:
+        for day in run_dates or [None]:
             keep(day, "failed", seconds, fallback_rates=day not in quoted, error=str(error))
         raise
 
     seconds, counts = time.monotonic() - start, _counts_by_day(outcome)
     failed_sources = errors_by_source(outcome.failures)
-    unexplained = landing.run_dates or [None] if failed_sources else []
-    for day in run_dates | set(counts) or unexplained:
+    # Sources may fail so wholly that no run is known. That is logged without a date.
+    for day in run_dates | set(counts) or [None] * bool(failed_sources):
         ending = "finished" if day in counts else "no_records"
         facts = {"fallback_rates": day not in quoted, "failed_sources": failed_sources}
         keep(day, ending, seconds, **counts.get(day, {}), **facts)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacanta.operators.joins import fits_broadcast, lookup
-from vacanta.scratch import materialize
+from vacanta.scratch import Scratch, materialize
 
 _ITERATIONS_PER_CHECKPOINT = 5
 
@@ -15,12 +15,17 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     Scores start equal, and every node passes its score on in proportion to its edges' weights.
     They are written out every few iterations, so a lost executor repeats only those.
     """
+    with Scratch() as scratch:
+        return materialize(_iterate(edges, iterations, damping, scratch), "scores")
+
+
+def _iterate(edges: DataFrame, iterations: int, damping: float, scratch: Scratch) -> DataFrame:
     both_ways = F.array(
         F.struct(F.col("a").alias("node"), F.col("b").alias("neighbour")),
         F.struct(F.col("b").alias("node"), F.col("a").alias("neighbour")),
     )
-    links = materialize(edges, "edges").select(F.inline(both_ways), "weight")
-    nodes = materialize(
+    links = scratch.table(edges, "edges").select(F.inline(both_ways), "weight")
+    nodes = scratch.table(
         links.groupBy("node").agg(
             F.count("*").alias("neighbours"), F.sum("weight").alias("strength")
         ),
@@ -37,10 +42,10 @@ def pagerank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         F.sum("weight").alias("strength"),
         ((1 - damping) * even_share + damping * received).alias("score"),
     ]
-    scores = nodes.withColumn("score", F.lit(even_share))
+    written, scores = nodes, nodes.withColumn("score", F.lit(even_share))
     for done in range(iterations):
         if done and done % _ITERATIONS_PER_CHECKPOINT == 0:
-            scores = materialize(scores, "scores")
+            written = scores = scratch.replace(written, scores, "scores")
         offers = scores.select(F.col("node").alias("neighbour"), offer).hint(strategy)
         scores = lookup(links, offers, ["neighbour"], "inner").groupBy("node").agg(*totals)
     return scores
