@@ -11,8 +11,10 @@ are tried against the others, so no link that would change a component is missed
 Lines and shingles are identified by 64-bit hashes. Characters are UTF-16 code units.
 """
 
-import hashlib
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+from random import Random
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +27,13 @@ from vacanta.scratch import Scratch
 _BLANKS = " \t\r\f\v"
 
 # Shingles hashed per generated row. Several share the cost of a row, but many compile slowly.
-_STRIDE = 4
+_STRIDE = 16
+
+# An empty bin tries this many others before it takes the lowest hash of the whole line.
+_DONORS = 6
+
+# A crowded bucket is searched in parts of this many lines, which different tasks can take.
+_LINES_PER_PART = 1024
 
 
 @dataclass(frozen=True)
@@ -45,7 +53,7 @@ class LineSimilarity:
 def remove_similar_lines(
     docs: DataFrame, similarity: LineSimilarity = LineSimilarity()
 ) -> DataFrame:
-    """``docs`` without their repeated lines, and the numbers of these (from 0) in ``removed_lines``.
+    """``docs`` without their repeated lines, whose numbers from 0 are in ``removed_lines``.
 
     Lines end at "\\n" and are compared without the blanks around them. Blank lines always stay, and
     a null text stays null. A line shorter than a shingle matches only its exact copies. Earliest
@@ -76,7 +84,11 @@ def remove_similar_lines(
 def _lines(rows: DataFrame) -> DataFrame:
     """(document, number, content, line) of every line that is not blank; ``line`` is its hash."""
     split = rows.select("document", F.posexplode(F.split("row.text", "\n")).alias("number", "raw"))
-    trimmed = split.select("document", "number", F.btrim("raw", F.lit(_BLANKS)).alias("content"))
+    raw = F.col("raw")
+    # Trimming reads a whole line, so it is left to those that need it.
+    is_padded = reduce(or_, [raw.startswith(blank) | raw.endswith(blank) for blank in _BLANKS])
+    content = F.when(is_padded, F.btrim(raw, F.lit(_BLANKS))).otherwise(raw)
+    trimmed = split.select("document", "number", content.alias("content"))
     return trimmed.where(F.col("content") != "").withColumn("line", F.xxhash64("content"))
 
 
@@ -90,7 +102,12 @@ def _last_start(units: str, shingle: int) -> Column:
 
 
 def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """(line, copies, buckets): each distinct line with one hash per band."""
+    """(line, copies, buckets): each distinct line with one hash per band.
+
+    This is one-permutation MinHash (Li, Owen and Zhang, 2012): each shingle is hashed once, and
+    the signature holds the lowest hash in each of several equal bins. A bin that a short line
+    leaves empty borrows from others in a fixed order (Shrivastava, 2017).
+    """
     last = _last_start("units", similarity.shingle)
     starts = F.sequence(F.lit(1), last, F.lit(2 * _STRIDE))
     hashes = {
@@ -102,27 +119,31 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     shingles = (
         lines.select("line", _units("content").alias("units"))
         .withColumn("start", F.explode(starts))
-        .withColumns({name: F.shiftright(value, 32) for name, value in hashes.items()})
-    )
-    minima = [
-        F.min(F.least(*[F.col(name).bitwiseXOR(mask) for name in hashes]))
-        for mask in _masks(similarity.bands * similarity.rows)
-    ]
-    buckets = [F.xxhash64(*minima[band :: similarity.bands]) for band in range(similarity.bands)]
-    return shingles.groupBy("line").agg(
-        F.count_if(F.col("start") == 1).alias("copies"), F.array(*buckets).alias("buckets")
+        .withColumns({name: F.shiftrightunsigned(value, 32) for name, value in hashes.items()})
     )
 
+    bins = range(similarity.bands * similarity.rows)
+    width = 2**32 >> bins[-1].bit_length()
 
-def _masks(count: int) -> list[int]:
-    """32-bit masks that each turn one hash into another random order of the shingles.
+    def lowest(number: int) -> Column:
+        # Few hashes get below the width, which makes these comparisons easy on the processor.
+        offsets = ", ".join(f"{name} ^ {number * width}L" for name in hashes)
+        return F.expr(f"min(least({width}L, {offsets})) AS bin_{number}")
 
-    Their leading bits are spread evenly, so that each order favours a different share of the
-    shingles, as in one-permutation hashing.
-    """
-    share = 2**32 // count
-    noise = (int.from_bytes(hashlib.sha256(b"%d" % index).digest()) for index in range(count))
-    return [index * share + bits % share - 2**31 for index, bits in enumerate(noise)]
+    def filled(number: int) -> Column:
+        donors = [number, *Random(number).sample(bins, min(_DONORS, len(bins)))]
+        return F.coalesce(*[f"bin_{donor}" for donor in donors], "lowest")
+
+    minima = {f"bin_{n}": F.expr(f"nullif(bin_{n}, {width}L) | {n * width}L") for n in bins}
+    binned = (
+        shingles.groupBy("line")
+        .agg(F.count_if(F.col("start") == 1).alias("copies"), *map(lowest, bins))
+        .withColumns(minima)
+        .withColumn("lowest", F.coalesce(*[f"bin_{number}" for number in bins]))
+    )
+    bands = range(similarity.bands)
+    buckets = [F.xxhash64(F.lit(band), *map(filled, bins[band :: len(bands)])) for band in bands]
+    return binned.select("line", "copies", F.array(*buckets).alias("buckets"))
 
 
 def _shared_buckets(signed: DataFrame, scratch: Scratch) -> DataFrame:
@@ -175,27 +196,31 @@ def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
 def _compare_with_pivots(
     others: DataFrame, texts: DataFrame, similarity: LineSimilarity
 ) -> DataFrame:
-    """(line, pivot, is_near, size, changes): ``changes`` are the shingles that only one side has."""
+    """(line, pivot, is_near, size, changes): ``changes`` are the shingles of only one side."""
     pairs = others.groupBy("line", "pivot").agg((F.max("lines") > 2).alias("has_company"))
     for side in ("line", "pivot"):
         pairs = lookup(pairs, texts.toDF(side, f"{side}_content"), [side])
     encoded = pairs.withColumns({"a": _units("line_content"), "b": _units("pivot_content")})
-    sets = encoded.withColumns({side: _shingle_set(side, similarity.shingle) for side in "ab"})
-    measured = sets.withColumns(
+    sets = encoded.withColumns(
         {
-            "size": F.size("a"),
-            "pivot_size": F.size("b"),
-            "changes": F.concat(F.array_except("a", "b"), F.array_except("b", "a")),
+            "a": F.array_distinct(_shingles("a", similarity.shingle)),
+            "b": _shingles("b", similarity.shingle),
         }
     )
-    is_near = _is_near(F.col("size") + F.col("pivot_size"), F.size("changes"), similarity)
-    changes = F.when(F.col("has_company"), F.col("changes"))
+    measured = sets.withColumns(
+        {"size": F.size("a"), "added": F.array_except("a", "b"), "lost": F.array_except("b", "a")}
+    )
+    shared, either = F.col("size") - F.size("added"), F.col("size") + F.size("lost")
     return measured.select(
-        "line", "pivot", is_near.alias("is_near"), "size", changes.alias("changes")
+        "line",
+        "pivot",
+        (shared / either >= similarity.threshold).alias("is_near"),
+        "size",
+        F.when(F.col("has_company"), F.concat("added", "lost")).alias("changes"),
     )
 
 
-def _shingle_set(units: str, shingle: int) -> Column:
+def _shingles(units: str, shingle: int) -> Column:
     # Each use of the bytes copies them, so shingles are cut from short blocks of the line.
     block = 32
     last = _last_start(units, shingle)
@@ -209,7 +234,7 @@ def _shingle_set(units: str, shingle: int) -> Column:
             *[F.xxhash64(F.substring(part, 2 * step + 1, 2 * shingle)) for step in range(block)]
         ),
     )
-    return F.array_distinct(F.slice(F.flatten(hashes), 1, F.shiftright(last + 1, 1)))
+    return F.slice(F.flatten(hashes), 1, F.shiftright(last + 1, 1))
 
 
 def _is_near(sizes: Column, changes: Column, similarity: LineSimilarity) -> Column:
@@ -236,11 +261,14 @@ def _remaining_links(
     unsettled = scratch.table(
         lookup(grouped, divided, ["bucket"], "inner")
         .join(compared, ["line", "pivot"])
-        .select("bucket", "group", "largest", "size", "changes"),
+        .select("bucket", "line", "lines", "group", "largest", "size", "changes"),
         "unsettled",
     )
+    parts = F.ceil(F.col("lines") / _LINES_PER_PART)
     outsiders = unsettled.where(F.col("group") != F.col("largest")).select(
-        "bucket", *[F.col(name).alias(f"own_{name}") for name in ("group", "size", "changes")]
+        "bucket",
+        F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"),
+        *[F.col(name).alias(f"own_{name}") for name in ("group", "size", "changes")],
     )
     # Two lines differ in exactly the shingles in which just one of them differs from the pivot.
     own, other = F.size("own_changes"), F.size("changes")
@@ -248,7 +276,7 @@ def _remaining_links(
     exactly = own + other - 2 * F.size(F.array_intersect("own_changes", "changes"))
     sizes = F.col("own_size") + F.col("size")
     return (
-        outsiders.join(unsettled, "bucket")
+        outsiders.join(unsettled.withColumn("part", F.pmod("line", parts)), ["bucket", "part"])
         .where((F.col("group") == F.col("largest")) | (F.col("group") < F.col("own_group")))
         .where(_is_near(sizes, at_least, similarity) & _is_near(sizes, exactly, similarity))
         .select(F.col("own_group").alias("a"), F.col("group").alias("b"))
