@@ -79,12 +79,14 @@ def train_language_model(docs: DataFrame, sample_size: int = 2000) -> LanguageMo
         F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")
     )
     sample = bounded_sample(labelled, "lang", sample_size).withColumn("key", F.xxhash64("text"))
-    schema = "lang string, key long, is_excerpt boolean, features array<float>"
+    schema = "lang string, key long, is_excerpt boolean, features binary"
     examples = map_chunks(sample, _examples, schema).toArrow()
-    examples = examples.sort_by([(name, "ascending") for name in ("lang", "key", "is_excerpt")])
+    order = pc.sort_indices(examples, [(name, "ascending") for name in examples.column_names[:3]])
+    features = np.empty((len(examples), 2**_FEATURE_BITS), np.float32)
+    for row, place in enumerate(order.to_pylist()):
+        features[row] = np.frombuffer(examples["features"][place].as_buffer(), np.float16)
 
-    languages, classes = np.unique(examples["lang"].to_numpy(), return_inverse=True)
-    features = pc.list_flatten(examples["features"]).to_numpy().reshape(-1, 2**_FEATURE_BITS)
+    languages, classes = np.unique(examples["lang"].take(order).to_numpy(), return_inverse=True)
     code = codewords(len(languages))
     bits = code[classes] > 0
     weights = fit_logistic(features, bits, penalty=0.05)
@@ -119,11 +121,12 @@ def _examples(chunk: pa.RecordBatch) -> Columns:
     for text, key in zip(texts, chunk["key"].to_pylist()):
         words = text.split()
         excerpts.append(" ".join(words[len(words) // 2 :][: 1 + key % 8]))
+    features = _ngram_features(pa.array(texts + excerpts)).astype(np.float16)
     return {
         "lang": pa.concat_arrays([chunk["lang"]] * 2),
         "key": pa.concat_arrays([chunk["key"]] * 2),
         "is_excerpt": np.repeat([False, True], len(texts)),
-        "features": list(_ngram_features(pa.array(texts + excerpts))),
+        "features": [row.tobytes() for row in features],
     }
 
 
