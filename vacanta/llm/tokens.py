@@ -1,11 +1,15 @@
 """Documents as pieces of token ids, by a ``tokenizers`` file."""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import pairwise
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -23,12 +27,15 @@ from vacanta.llm.texts import (
 )
 
 _ID_LISTS = pa.large_list(pa.uint32())
+_REMEMBERED_BYTES = 8 * 1024**2
 
-# Byte-level vocabularies spell these bytes as themselves, and the others as U+0100 and onwards.
-_PRINTABLE_BYTES = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-_BYTE_SPELLING = {
-    byte: 0x100 + place for place, byte in enumerate(sorted({*range(256)} - _PRINTABLE_BYTES))
-}
+# Byte-level vocabularies spell these bytes as U+0100 and onwards, and the others as themselves.
+_UNPRINTABLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = np.arange(256, dtype="<u2")
+_BYTE_SPELLING[_UNPRINTABLE_BYTES] = 0x100 + np.arange(len(_UNPRINTABLE_BYTES))
+
+# Latin, Greek or Cyrillic letters, which are one word to a tokenizer in every Unicode version.
+_PLAIN_WORD = r"^ ?[^\PL\x{530}-\x{10FFFF}]+$"
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -41,9 +48,8 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        encoder = _Encoder(definition.value)
-        # Large chunks repeat more of their words.
-        for chunk in chunks(batches, 8 * CHUNK_BYTES):
+        encoder = ChunkEncoder(definition.value)
+        for chunk in chunks(batches, 3 * CHUNK_BYTES):
             ids, bounds = encoder.encode(chunk["text"])
             ids = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
             sizes = np.diff(bounds) + 1
@@ -65,8 +71,8 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
     return map_partitions(texts, cut, schema)
 
 
-class _Encoder:
-    """Gives the ids of ``Tokenizer.encode``, but encodes each distinct word of a chunk only once.
+class ChunkEncoder:
+    """Gives the ids of ``Tokenizer.encode``, but remembers the words that it has encoded.
 
     That is possible where no token spans the start of a word, as in byte-level BPE. Any other
     tokenizer gets whole texts.
@@ -76,27 +82,50 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._model = self._tokenizer.model
-        self._splits_at_words = _splits_at_words(json.loads(definition))
+        settings = json.loads(definition)
+        self._splits_at_words = _splits_at_words(settings)
+        self._reserved = "".join(token["content"] for token in settings["added_tokens"]).encode()
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the bounds of each text among them."""
         data, bounds = utf8(texts)
-        cuts = _word_cuts(data, bounds) if self._splits_at_words else np.unique(bounds)
-        segments = byte_strings(data, cuts).dictionary_encode()
-        distinct = segments.dictionary.to_numpy(zero_copy_only=False)
-        ids = pa.array(map(self._ids, distinct), _ID_LISTS, size=len(distinct))
-        in_order = ids.take(segments.indices)
+        cuts = np.unique(bounds)
+        if self._splits_at_words:
+            cuts = _word_cuts(data, bounds, self._reserved)
+        segments = byte_strings(data, cuts).view(pa.large_string())
+        coded = pa.concat_arrays([self._seen, segments]).dictionary_encode()
+        known, self._seen = len(self._seen), coded.dictionary
+        self._ids = pa.concat_arrays([self._ids, self._of_segments(self._seen[known:])])
+        in_order = self._ids.take(coded.indices[known:])
+        if self._seen.nbytes > _REMEMBERED_BYTES:
+            self._forget()
         starts = in_order.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
         return in_order.flatten().to_numpy(), starts
 
-    def _ids(self, segment: bytes) -> list[int]:
-        text = segment.decode()
-        if self._splits_at_words and text.removeprefix(" ").isalpha() and max(text) < "԰":
-            # Latin, Greek or Cyrillic letters are one word in every Unicode version.
-            spelled = segment.decode("latin-1").translate(_BYTE_SPELLING)
-            return [token.id for token in self._model.tokenize(spelled)]
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+    def _forget(self) -> None:
+        self._seen, self._ids = pa.array([], pa.large_string()), pa.array([], _ID_LISTS)
+
+    def _of_segments(self, segments: pa.Array) -> pa.Array:
+        is_plain = np.array(pc.match_substring_regex(segments, _PLAIN_WORD)) & self._splits_at_words
+        others, plain = segments.filter(~is_plain), segments.filter(is_plain)
+        ids = pa.concat_arrays([self._of_texts(others), self._of_words(plain)])
+        return ids.take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    def _of_texts(self, texts: pa.Array) -> pa.Array:
+        encode = partial(self._tokenizer.encode, add_special_tokens=False)
+        return pa.array([encode(text).ids for text in texts.to_pylist()], _ID_LISTS)
+
+    def _of_words(self, words: pa.Array) -> pa.Array:
+        """Plain words need no splitting, and go straight to the tokenizer's model."""
+        data, bounds = utf8(words)
+        spelled = _BYTE_SPELLING[data].tobytes().decode("utf-16-le")
+        tokenize, ids, ends = self._tokenizer.model.tokenize, [], [0]
+        for start, end in pairwise(bounds.tolist()):
+            for token in tokenize(spelled[start:end]):
+                ids.append(token.id)
+            ends.append(len(ids))
+        return pa.LargeListArray.from_arrays(ends, pa.array(ids, _ID_LISTS.value_type))
 
 
 def _splits_at_words(definition: dict) -> bool:
@@ -110,23 +139,31 @@ def _splits_at_words(definition: dict) -> bool:
             token["lstrip"]
             or token["rstrip"]
             or token["content"].isalpha()
-            or set(token["content"]) & set(" .,")
+            or token["single_word"]
+            or any(map(str.isspace, token["content"]))
             for token in definition["added_tokens"]
         )
     )
 
 
-def _word_cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+def _word_cuts(data: np.ndarray, bounds: np.ndarray, reserved: bytes) -> np.ndarray:
     """Places that no byte-level token spans, whatever else the text holds.
 
-    They are a space beside a visible ASCII character, a full stop or comma after an ASCII letter,
-    and the ends of the texts.
+    All lie between ASCII characters: before a space next to a visible character, around a line
+    break in front of one, and after a run of letters unless a ``reserved`` character follows.
     """
-    is_visible = (data > 0x20) & (data < 0x7F)
-    is_letter = ((data | 0x20) >= ord("a")) & ((data | 0x20) <= ord("z"))
-    is_space, is_stop = data == ord(" "), (data == ord(".")) | (data == ord(","))
+
+    def among(characters: Iterable[int]) -> np.ndarray:
+        table = np.isin(np.arange(256), list(characters)).tobytes()
+        return np.frombuffer(text.translate(table), bool)
+
+    text, letters = data.tobytes(), ascii_letters.encode()
+    is_visible, is_space = (data > 0x20) & (data < 0x7F), data == ord(" ")
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[bounds] = True
-    is_cut[:-2] |= is_space[:-1] & is_visible[1:] & ~is_cut[1:-1]
-    is_cut[1:-1] |= (is_space[1:] & is_visible[:-1]) | (is_stop[1:] & is_letter[:-1])
+    before_visible = is_visible[1:] & ~is_cut[1:-1]
+    is_break = (data[:-1] == ord("\n")) & before_visible
+    is_cut[:-2] |= is_space[:-1] & before_visible | is_break
+    ends_letters = among(letters)[:-1] & among({*range(0x80)} - {*letters, *reserved})[1:]
+    is_cut[1:-1] |= is_space[1:] & is_visible[:-1] | is_break | ends_letters
     return np.flatnonzero(is_cut)
