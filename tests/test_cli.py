@@ -100,6 +100,11 @@ def test_input_is_transformed_quarantined_and_queried(spark, tmp_path, run):
     assert spark.read.parquet(str(tmp_path / "output")).count() == 3
 
 
+def test_a_large_result_is_not_printed(run, monkeypatch):
+    monkeypatch.setattr("vacanta.cli.MAX_PRINTED_ROWS", 2)
+    assert run("query", "role_categories", "--input") == (1, [])
+
+
 def test_an_inventory_stands_in_for_listing_the_store(tmp_path, run):
     listed = [{"object_key": "raw/feed/2025/01/01/jobs.json", "size_bytes": 1}]
     inventory = write_tables(tmp_path / "inventory", store_objects=listed)
