@@ -64,4 +64,5 @@ def test_unknown_insults_are_mined_from_training_labels_only(spark, tmp_path):
 def test_odd_documents_and_labels_each_get_a_score(spark, odd_rows, odd_corpus_dir):
     found = records(queries.toxicity_scores(spark, odd_corpus_dir))
     assert len(found) == len(odd_rows)
-    assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.5) for row in found)
+    assert all(0 <= row["score"] <= 1 for row in found)
+    assert all(row["predicted"] == (row["score"] >= 0.5) for row in found)
