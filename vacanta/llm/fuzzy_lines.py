@@ -23,14 +23,18 @@ from vacanta.llm.rows import joined_per_row, keyed
 from vacanta.operators.components import component_labels
 from vacanta.operators.joins import broadcast_if_small, lookup, precomputed
 from vacanta.scratch import Scratch
+from vacanta.session import overridden
 
 _BLANKS = " \t\r\f\v"
 
+# The JVM only interprets longer methods, so Spark had better split them.
+_COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 # Shingles hashed per generated row. Several share the cost of a row, but many compile slowly.
 _STRIDE = 16
 
-# An empty bin tries this many others before it takes the lowest hash of the whole line.
-_DONORS = 6
+# The parities of a line's changed shingles are kept in this many 64-bit words.
+_PARITY_WORDS = 16
 
 # A crowded bucket is searched in parts of this many lines, which different tasks can take.
 _LINES_PER_PART = 1024
@@ -64,7 +68,8 @@ def remove_similar_lines(
     rows = keyed(docs)
     lines = _lines(rows)
     with Scratch() as scratch:
-        signed = scratch.table(_signatures(lines, similarity), "signatures")
+        with overridden(docs.sparkSession, _COMPILABLE_METHODS):
+            signed = scratch.table(_signatures(lines, similarity), "signatures")
         members = _shared_buckets(signed, scratch)
         occurrences = _occurrences(lines, signed, members, scratch)
         scratch.free(signed)
@@ -111,7 +116,7 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     last = _last_start("units", similarity.shingle)
     starts = F.sequence(F.lit(1), last, F.lit(2 * _STRIDE))
     hashes = {
-        f"shingle_{step}": F.xxhash64(
+        f"shingle_{step}": F.hash(
             F.substring("units", F.least(F.col("start") + 2 * step, last), 2 * similarity.shingle)
         )
         for step in range(_STRIDE)
@@ -119,30 +124,31 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     shingles = (
         lines.select("line", _units("content").alias("units"))
         .withColumn("start", F.explode(starts))
-        .withColumns({name: F.shiftrightunsigned(value, 32) for name, value in hashes.items()})
+        .withColumns({name: F.shiftrightunsigned(value, 1) for name, value in hashes.items()})
     )
 
     bins = range(similarity.bands * similarity.rows)
-    width = 2**32 >> bins[-1].bit_length()
+    names = [f"bin_{number}" for number in bins]
+    width = 2**31 >> bins[-1].bit_length()
 
     def lowest(number: int) -> Column:
         # Few hashes get below the width, which makes these comparisons easy on the processor.
-        offsets = ", ".join(f"{name} ^ {number * width}L" for name in hashes)
-        return F.expr(f"min(least({width}L, {offsets})) AS bin_{number}")
-
-    def filled(number: int) -> Column:
-        donors = [number, *Random(number).sample(bins, min(_DONORS, len(bins)))]
-        return F.coalesce(*[f"bin_{donor}" for donor in donors], "lowest")
+        offsets = ", ".join(f"{name} ^ {number * width}" for name in hashes)
+        return F.expr(f"min(least({width}, {offsets})) AS bin_{number}")
 
-    minima = {f"bin_{n}": F.expr(f"nullif(bin_{n}, {width}L) | {n * width}L") for n in bins}
     binned = (
         shingles.groupBy("line")
         .agg(F.count_if(F.col("start") == 1).alias("copies"), *map(lowest, bins))
-        .withColumns(minima)
-        .withColumn("lowest", F.coalesce(*[f"bin_{number}" for number in bins]))
+        .withColumns({names[n]: F.expr(f"nullif(bin_{n}, {width}) | {n * width}") for n in bins})
+        .withColumn("lowest", F.coalesce(*names))
     )
+    # Two steps of two donors let an empty bin try eight others.
+    for random in map(Random, range(2)):
+        borrowed = {name: F.coalesce(name, *random.choices(names, k=2)) for name in names}
+        binned = binned.withColumns(borrowed)
+    values = [F.coalesce(name, "lowest") for name in names]
     bands = range(similarity.bands)
-    buckets = [F.xxhash64(F.lit(band), *map(filled, bins[band :: len(bands)])) for band in bands]
+    buckets = [F.xxhash64(F.lit(band), *values[band :: len(bands)]) for band in bands]
     return binned.select("line", "copies", F.array(*buckets).alias("buckets"))
 
 
@@ -174,7 +180,9 @@ def _similar_groups(
 ) -> DataFrame:
     """(line, group) for the lines in ``members``: the components of their verified links."""
     # Variants are usually nearer to the line that is copied most than to each other.
-    pivot = F.max_by("line", F.col("copies") + F.xxhash64("bucket", "line") / 2.0**64)
+    favourite = F.max_by("line", F.col("copies") + F.xxhash64("bucket", "line") / 2.0**64)
+    # A mere pair has the same pivot in all its buckets, and so is compared once.
+    pivot = F.when(F.count("*") == 2, F.max("line")).otherwise(favourite)
     pivots = members.groupBy("bucket").agg(pivot.alias("pivot"), F.count("*").alias("lines"))
     others = scratch.table(
         lookup(members, pivots, ["bucket"]).where(F.col("line") != F.col("pivot")), "others"
@@ -239,7 +247,8 @@ def _shingles(units: str, shingle: int) -> Column:
 
 def _is_near(sizes: Column, changes: Column, similarity: LineSimilarity) -> Column:
     """The Jaccard test, from two sets' summed sizes and the size of their symmetric difference."""
-    return (sizes - changes) / (sizes + changes) >= similarity.threshold
+    # A join computes ``changes`` anew for each use, so there is one. The slack is for rounding.
+    return changes <= sizes * ((1 - similarity.threshold) / (1 + similarity.threshold)) + 1e-6
 
 
 def _remaining_links(
@@ -258,22 +267,25 @@ def _remaining_links(
         .agg(F.max(F.struct("count", "group"))["group"].alias("largest"), F.count("*").alias("n"))
         .where(F.col("n") > 1)
     )
+    details = ("group", "size", "changes", "parity")
     unsettled = scratch.table(
         lookup(grouped, divided, ["bucket"], "inner")
         .join(compared, ["line", "pivot"])
-        .select("bucket", "line", "lines", "group", "largest", "size", "changes"),
+        .join(_parities(compared), ["line", "pivot"])
+        .select("bucket", "line", "lines", "largest", *details),
         "unsettled",
     )
     parts = F.ceil(F.col("lines") / _LINES_PER_PART)
     outsiders = unsettled.where(F.col("group") != F.col("largest")).select(
         "bucket",
         F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"),
-        *[F.col(name).alias(f"own_{name}") for name in ("group", "size", "changes")],
+        *[F.col(name).alias(f"own_{name}") for name in details],
     )
     # Two lines differ in exactly the shingles in which just one of them differs from the pivot.
-    own, other = F.size("own_changes"), F.size("changes")
-    at_least = F.greatest(F.abs(own - other), F.abs(F.col("own_size") - F.col("size")))
-    exactly = own + other - 2 * F.size(F.array_intersect("own_changes", "changes"))
+    common = F.size(F.array_intersect("own_changes", "changes"))
+    exactly = F.size("own_changes") + F.size("changes") - 2 * common
+    words = range(_PARITY_WORDS)
+    at_least = sum(F.expr(f"bit_count(own_parity[{word}] ^ parity[{word}])") for word in words)
     sizes = F.col("own_size") + F.col("size")
     return (
         outsiders.join(unsettled.withColumn("part", F.pmod("line", parts)), ["bucket", "part"])
@@ -284,6 +296,23 @@ def _remaining_links(
     )
 
 
+def _parities(compared: DataFrame) -> DataFrame:
+    """(line, pivot, parity): each changed shingle flips one bit.
+
+    Two lines differ in at least as many shingles as bits, which rules out most pairs at a glance.
+    """
+    words = [
+        F.expr(f"bit_xor(if(word = {word}, shiftleft(1L, int(change & 63)), 0))")
+        for word in range(_PARITY_WORDS)
+    ]
+    return (
+        compared.select("line", "pivot", F.explode_outer("changes").alias("change"))
+        .withColumn("word", F.shiftrightunsigned("change", 6) % _PARITY_WORDS)
+        .groupBy("line", "pivot")
+        .agg(F.array(*words).alias("parity"))
+    )
+
+
 def _removals(occurrences: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFrame:
     """(document, copies, later, repeated): the line numbers that its first row and others lose."""
     places = scratch.table(
