@@ -6,6 +6,7 @@ codeword with the least loss, counting each bit by how reliable it proved for th
 wrong bit is thereby outvoted, and a text that lies between two codewords is flagged.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacanta.llm.learning import bounded_sample, fit_logistic
-from vacanta.llm.texts import Columns, boxed, map_chunks, per_text, whole_text
+from vacanta.llm.texts import Columns, boxed, map_chunks, map_partitions, per_text, whole_text
 
 UNDETERMINED = "und"
 
@@ -73,28 +74,21 @@ def train_language_model(docs: DataFrame, sample_size: int = 2000) -> LanguageMo
     """Learn from at most ``sample_size`` of ``docs`` (doc_id, text, lang), evenly per language.
 
     Rows without a language or without a letter teach nothing. Each sampled text is used whole,
-    and again as an excerpt of a few words, so that short texts are judged well too.
+    and again as an excerpt of a few words, so that short texts are judged well too. The sample is
+    fitted in a task, and only the weights come back.
     """
     labelled = docs.select("doc_id", whole_text(), F.col("lang").cast("string")).where(
         F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")
     )
     sample = bounded_sample(labelled, "lang", sample_size).withColumn("key", F.xxhash64("text"))
     schema = "lang string, key long, is_excerpt boolean, features binary"
-    examples = map_chunks(sample, _examples, schema).toArrow()
-    order = pc.sort_indices(examples, [(name, "ascending") for name in examples.column_names[:3]])
-    features = np.empty((len(examples), 2**_FEATURE_BITS), np.float32)
-    for row, place in enumerate(order.to_pylist()):
-        features[row] = np.frombuffer(examples["features"][place].as_buffer(), np.float16)
-
-    languages, classes = np.unique(examples["lang"].take(order).to_numpy(), return_inverse=True)
+    examples = map_chunks(sample, _examples, schema).repartition(1)
+    learned = "languages array<string>, weights array<double>, reliability array<double>"
+    fitted = map_partitions(examples, _fit, learned).collect()
+    languages, weights, reliability = fitted[0] if fitted else ([], [], [])
     code = codewords(len(languages))
-    bits = code[classes] > 0
-    weights = fit_logistic(features, bits, penalty=0.05)
-
-    is_right = (features @ weights.astype(np.float32) > 0) == bits
-    successes = 1 + np.eye(len(languages))[classes].T @ is_right
-    reliability = successes / successes.sum(axis=1, keepdims=True)
-    return LanguageModel(tuple(languages), code, weights, reliability)
+    by_feature = np.reshape(weights, (2**_FEATURE_BITS, code.shape[1]))
+    return LanguageModel(tuple(languages), code, by_feature, np.reshape(reliability, code.shape))
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -130,6 +124,28 @@ def _examples(chunk: pa.RecordBatch) -> Columns:
     }
 
 
+def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """The classifier of every bit as one row, or no row if there are no examples."""
+    if not (parts := list(batches)):
+        return
+    examples = pa.Table.from_batches(parts)
+    order = pc.sort_indices(examples, [(name, "ascending") for name in examples.column_names[:3]])
+    features = np.empty((len(examples), 2**_FEATURE_BITS), np.float32)
+    for row, place in enumerate(order.to_pylist()):
+        features[row] = np.frombuffer(examples["features"][place].as_buffer(), np.float16)
+
+    languages, classes = np.unique(examples["lang"].take(order).to_numpy(), return_inverse=True)
+    bits = codewords(len(languages))[classes] > 0
+    weights = fit_logistic(features, bits, penalty=0.05)
+    is_right = (features @ weights.astype(np.float32) > 0) == bits
+    successes = 1 + np.eye(len(languages))[classes].T @ is_right
+    yield {
+        "languages": [list(languages)],
+        "weights": [weights.ravel()],
+        "reliability": [(successes / successes.sum(axis=1, keepdims=True)).ravel()],
+    }
+
+
 def _has_letter(texts: pa.Array) -> np.ndarray:
     return pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
 
