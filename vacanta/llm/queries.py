@@ -95,8 +95,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability by word counts and by context mixing, a seventh held out."""
     docs = _documents(spark, data_dir).withColumn("held_out", is_held_out(7, 2))
     training = docs.where(~F.col("held_out"))
-    mixed = docs.withColumn("mixed", train_context_model(training).score())
-    return with_unigram_score(mixed, count_tokens(training)).select("*", "mixed.*").drop("mixed")
+    mixed = train_context_model(training).score()
+    return with_unigram_score(docs, count_tokens(training), also=[mixed])
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,12 @@ corpus and stays a table. Its frequent part is sent to every task, and only the
 """
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacanta.llm.texts import (
@@ -34,11 +35,14 @@ def count_tokens(docs: DataFrame) -> DataFrame:
     return materialize(count_keys(docs, hashes, "token"), "vocabulary")
 
 
-def with_unigram_score(docs: DataFrame, counts: DataFrame, frequent: int = 2**20) -> DataFrame:
+def with_unigram_score(
+    docs: DataFrame, counts: DataFrame, frequent: int = 2**20, also: Sequence[Column] = ()
+) -> DataFrame:
     """Replace ``text`` by n_tokens, n_known, train_tokens and ``base_score``, a log10 probability.
 
     At most ``frequent`` tokens are broadcast, which does not change the result. A null or empty
-    text is the end token alone. Each row is scored on its own, and keeps its other columns.
+    text is the end token alone. Each row is scored on its own, and keeps its other columns. The
+    struct columns ``also`` are computed by the same Python worker, and their fields are added.
     """
     # N tokens have fewer than √(2N) different counts.
     spectrum = sorted(counts.groupBy("count").agg(F.count("*")).collect(), reverse=True)
@@ -47,18 +51,17 @@ def with_unigram_score(docs: DataFrame, counts: DataFrame, frequent: int = 2**20
     rare_count = max((c for (c, _), n in zip(spectrum, distinct[1:]) if n > frequent), default=0)
 
     head = counts.where(F.col("count") > rare_count).toArrow().sort_by("token")
-    shared = docs.sparkSession.sparkContext.broadcast([column.to_numpy() for column in head.columns])
+    shared = docs.sparkSession.sparkContext.broadcast(list(map(np.array, head.columns)))
     partial = per_text(
         lambda texts: _score_frequent(texts, *shared.value),
         "tokens long, known long, logs double, others array<long>",
         max_bytes=4 * CHUNK_BYTES,
     )
-    rows = materialize(
-        docs.select(F.struct("*").dropFields("text").alias("row"), partial.alias("partial")).select(
-            F.monotonically_increasing_id().alias("number"), "row", "partial.*"
-        ),
-        "scores",
-    )
+    others = F.struct("*").withField("n_tokens", F.lit(0)).dropFields("text").alias("row")
+    more = {f"also_{at}": column for at, column in enumerate(also)}
+    scored = docs.select(others, "text").withColumns({"partial": partial, **more})
+    number = F.monotonically_increasing_id().alias("number")
+    rows = materialize(scored.select(number, "row", "partial.*", *more), "scores")
     rest = (
         rows.select("number", F.explode("others").alias("token"))
         .join(counts.where(F.col("count") <= rare_count), "token")
@@ -73,7 +76,8 @@ def with_unigram_score(docs: DataFrame, counts: DataFrame, frequent: int = 2**20
         .withField("train_tokens", F.lit(total).cast("long"))
         .withField("base_score", logs - F.col("tokens") * math.log10(total + distinct[-1] + 1))
     )
-    return rows.join(rest, "number", "left").select(result.alias("row")).select("row.*")
+    completed = rows.join(rest, "number", "left").withColumn("row", result)
+    return completed.select(*[f"{name}.*" for name in ("row", *more)])
 
 
 def _tokens(texts: pa.Array) -> Words:
