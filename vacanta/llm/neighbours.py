@@ -27,6 +27,8 @@ from vacanta.llm.texts import bounds_of, owners_of
 from vacanta.operators.ranking import top_per
 from vacanta.scratch import Scratch, materialize
 
+BEAM = 384
+
 _NODES_PER_TASK = 4096
 _QUERIES_PER_TASK = 1024
 _NODES_PER_STEP = 8
@@ -53,7 +55,7 @@ class NeighbourIndex:
     shards: int
     k: int
 
-    def search(self, queries: DataFrame, beam: int = 256) -> DataFrame:
+    def search(self, queries: DataFrame, beam: int = BEAM) -> DataFrame:
         """(query_id, rank, vec_id, score): the ``k`` best found for each (vec_id, embedding).
 
         A query never finds its own id. Ties go to the lower id, and scores are computed in double
@@ -66,7 +68,7 @@ class NeighbourIndex:
         """Like ``search``, by scoring every vector."""
         return self._answer(queries, lambda graph, _: np.arange(len(graph.vectors)))
 
-    def recall(self, queries: DataFrame, beam: int = 256) -> float:
+    def recall(self, queries: DataFrame, beam: int = BEAM) -> float:
         """The share of the true neighbours that ``search`` finds; 1 if there are none."""
         found = self.search(queries, beam).select("query_id", "vec_id", F.lit(1).alias("hit"))
         truth = self.search_exactly(queries).join(found, ["query_id", "vec_id"], "left")
@@ -119,7 +121,9 @@ def build_index(embeddings: DataFrame, k: int, descent: Descent = Descent()) ->
             new = graph.select(F.inline("edges")).agg(F.avg(F.col("is_new").cast("int"))).first()[0]
             if (new or 0) < descent.settled:
                 break
-            graph = scratch.replace(graph, improved(_two_hops(graph, descent.degree)), "graph")
+            lists = scratch.table(_both_ways(graph, descent.degree), "neighbours")
+            graph = scratch.replace(graph, improved(_two_hops(graph, lists)), "graph")
+            scratch.free(lists)
 
         lists = _both_ways(graph, 3 * descent.degree).drop("new")
         index = nodes.drop("size").join(lists, ["shard", "node"], "left")
@@ -176,7 +180,7 @@ def _random_candidates(nodes: DataFrame, count: int) -> DataFrame:
 
 
 def _both_ways(graph: DataFrame, incoming: int) -> DataFrame:
-    """(shard, node, neighbours, new): a node's own edges, and the best of those that point at it."""
+    """(shard, node, neighbours, new): a node's own edges, and the best that point at it."""
     edges = graph.select("shard", "node", F.inline("edges"))
     backward = edges.select("shard", "other", "node", "score", "is_new").toDF(*edges.columns)
     strongest = top_per(backward, ["shard", "node"], [F.desc("score"), "other"], incoming)
@@ -190,12 +194,11 @@ def _both_ways(graph: DataFrame, incoming: int) -> DataFrame:
     )
 
 
-def _two_hops(graph: DataFrame, degree: int) -> DataFrame:
+def _two_hops(graph: DataFrame, lists: DataFrame) -> DataFrame:
     """(shard, node, others, is_held): lists of neighbours of neighbours, and the edges held now.
 
     A path of two old edges was tried in an earlier iteration, and is left out.
     """
-    lists = _both_ways(graph, degree)
     first = lists.withColumn("via", F.explode("neighbours")).select(
         "shard", "node", "via", F.array_contains("new", F.col("via")).alias("is_new")
     )
@@ -252,8 +255,9 @@ def _best_edges(lists: pa.Table, nodes: pa.Table, degree: int) -> pa.Table:
     columns = [np.concatenate(column) for column in zip(*edges)]
     values = pa.StructArray.from_arrays(columns, ["other", "score", "is_new"])
     offsets = np.cumsum([len(kept) for kept, _, _ in edges], dtype=np.int32)
+    by_node = pa.ListArray.from_arrays(offsets, values)
     shard = pa.repeat(nodes["shard"][0], len(own))
-    return pa.table({"shard": shard, "node": own, "edges": pa.ListArray.from_arrays(offsets, values)})
+    return pa.table({"shard": shard, "node": own, "edges": by_node})
 
 
 class _Graph:
@@ -298,8 +302,8 @@ def _search_shard(
     for query_id, query in zip(queries["vec_id"].to_numpy(), _matrix(queries["vector"], width)):
         found = find(graph, query)
         groups = graph.ids.take(found)
-        scores = np.repeat((graph.vectors[found] * query[:width]).sum(axis=1), groups.value_lengths())
-        ids = groups.flatten().to_numpy()
+        products = (graph.vectors[found] * query[:width]).sum(axis=1)
+        ids, scores = groups.flatten().to_numpy(), np.repeat(products, groups.value_lengths())
         order = np.lexsort([ids, -scores])
         order = order[np.sort(np.unique(ids[order], return_index=True)[1])]
         order = order[ids[order] != query_id][:k]
