@@ -50,14 +50,15 @@ def _with_job_name(rows: DataFrame) -> DataFrame:
     return rows.withColumns(names).withColumn("job", F.concat("title", F.lit("|"), "company"))
 
 
-def _named_jobs(rows: DataFrame) -> DataFrame:
+def named_jobs(rows: DataFrame) -> DataFrame:
+    """The rows with a title and a company, and ``job``, which is equal for copies of a job."""
     return where_computed(_with_job_name(rows), F.isnotnull("job"))
 
 
 def source_overlap(raw: DataFrame) -> DataFrame:
     """Per source: its jobs, those only it has, those also on the board, and those it had first."""
     carried = (
-        _named_jobs(raw.where(F.isnotnull("source")))
+        named_jobs(raw.where(F.isnotnull("source")))
         .groupBy("job", "source")
         .agg(F.min("run_date").alias("first_day"))
     )
@@ -113,7 +114,7 @@ def reworded_titles(raw: DataFrame, threshold: float = 0.75) -> DataFrame:
     Every match is exact, and all but a few in a thousand of the titles that have one get a row.
     """
     spellings = raw.select("company", "title").distinct()
-    titles = _named_jobs(spellings).select("company", "title").distinct()
+    titles = named_jobs(spellings).select("company", "title").distinct()
     word_sets = titles.toDF("group", "name").withColumn(
         "words", F.array_distinct(words(F.col("name")))
     )

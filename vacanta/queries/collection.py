@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vacanta.jobs.collect import collect
 from vacanta.jobs.reporting import quarantine_landing
-from vacanta.plans import intake
+from vacanta.plans import agreement, intake
 from vacanta.queries.sandbox import empty_store
 from vacanta.schemas import RAW_COLUMNS, STATED_SALARY_COLUMNS
 from vacanta.sources import board, channels, rates
@@ -69,6 +69,13 @@ def channel_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.channel_yield(_messages(spark, data_dir))
 
 
+def parser_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often salary, work mode and seniority read from a message equal the board's record."""
+    vacancies = board.vacancy_summaries(read_for_parsing(spark, data_dir, "search_pages"))
+    posts = channels.channel_postings(_messages(spark, data_dir))
+    return agreement.parser_agreement(posts, vacancies)
+
+
 def conform_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of added collectors' files in the one raw schema."""
     postings = Landing(spark, data_dir).feeds()

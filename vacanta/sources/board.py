@@ -94,13 +94,8 @@ def successful_details(details: DataFrame) -> DataFrame:
     return details.where(F.col("status") == HTTP_OK).withColumn("skills", F.col("key_skills.name"))
 
 
-def board_postings(pages: DataFrame, details: DataFrame) -> DataFrame:
-    """One raw posting per found item that has an id, with the run's last successful detail.
-
-    A vacancy without a detail is kept, with no skills, an empty description and no ``fetch_id``.
-    """
-    run_and_vacancy = ["run_date", "vacancy_id"]
-    latest = first_per(successful_details(details), run_and_vacancy, [F.desc("fetch_id")])
+def vacancy_summaries(pages: DataFrame) -> DataFrame:
+    """One row per found item that has an id, with all that the search page says of it."""
     stated = {
         "location": F.col("item.area.name"),
         "salary_from": F.col("item.salary.from"),
@@ -111,9 +106,18 @@ def board_postings(pages: DataFrame, details: DataFrame) -> DataFrame:
         "url": F.col("item.alternate_url"),
         "published_at": F.col("item.published_at"),
     }
-    summaries = with_id(search_items(pages)).withColumns(stated).drop("item")
+    return with_id(search_items(pages)).withColumns(stated).drop("item")
+
+
+def board_postings(pages: DataFrame, details: DataFrame) -> DataFrame:
+    """One raw posting per found item that has an id, with the run's last successful detail.
+
+    A vacancy without a detail is kept, with no skills, an empty description and no ``fetch_id``.
+    """
+    run_and_vacancy = ["run_date", "vacancy_id"]
+    latest = first_per(successful_details(details), run_and_vacancy, [F.desc("fetch_id")])
     fetched = latest.select(*run_and_vacancy, "fetch_id", "skills", "description")
-    return lookup(summaries, fetched, run_and_vacancy).withColumns(
+    return lookup(vacancy_summaries(pages), fetched, run_and_vacancy).withColumns(
         {
             "collector": F.lit(vocabulary.BOARD_COLLECTOR),
             "position": position(F.lit(""), *map(F.col, ITEM_KEY)),
