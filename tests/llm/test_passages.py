@@ -10,6 +10,7 @@ import pytest
 from tests.llm.corpora import CLASHING, corpus, numbered, prose, words_of
 from tests.support import records, tuples
 from vacanta.llm.passages import Unit, remove_repeated_passages
+from vacanta.session import overridden
 from vacanta.sources.tables import table_path
 
 UNIT_ENDS = {Unit.PARAGRAPH: r"\n\s*\n", Unit.LINE: r"\n", Unit.CLAUSE: r"\n|[.,;:!?]\s"}
@@ -61,6 +62,20 @@ def test_a_passage_inside_other_lines_is_found_and_clean_texts_stay(spark):
     assert all(len(passage) / 2 < lost <= len(passage) + 1 for lost in losses.values())
 
 
+def test_a_common_line_stays_once_however_partitions_and_batches_fall(spark):
+    rows = numbered(f"common line\nown line {number}" for number in range(50))
+    docs = corpus(spark, [*rows, rows[0], rows[0]]).repartition(5)
+    small_parts = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "3",
+        "spark.sql.execution.arrow.maxBytesPerBatch": "128",
+    }
+    with overridden(spark, small_parts):
+        found = tuples(remove_repeated_passages(docs), "doc_id", "text")
+    others = [(number, f"own line {number}") for number in range(1, 50)]
+    assert found == [(0, ""), (0, ""), (0, rows[0]["text"]), *others]
+
+
 def test_odd_documents_keep_their_rows_and_columns(spark, odd_rows, odd_corpus_dir):
     docs = spark.read.parquet(table_path(odd_corpus_dir, "documents"))
     result = records(remove_repeated_passages(docs, Unit.CLAUSE, 100))

@@ -3,9 +3,13 @@
 Units are normalised to their words in lower case and hashed to 64 bits. Equal digests are grouped
 over the whole corpus, the earliest occurrence of each stays, and the others are cut out of the
 original text, whose offsets are reported.
+
+Digests are shuffled once, at any size of corpus. Each partition first settles its own repeats, so
+that even a passage in a third of all documents reaches its task only once per partition.
 """
 
 from codecs import BOM_UTF32_BE
+from collections.abc import Iterator
 from enum import Enum
 
 import numpy as np
@@ -15,8 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacanta.llm.rows import joined_per_row, keyed
-from vacanta.llm.texts import Columns, bounds_of, per_text, split_words, utf8
-from vacanta.operators.joins import broadcast_if_small, lookup, precomputed
+from vacanta.llm.texts import Columns, bounds_of, map_partitions, per_text, split_words, utf8
+from vacanta.operators.joins import precomputed
 from vacanta.scratch import Scratch
 
 _SPANS = "array<struct<start: int, end: int>>"
@@ -54,11 +58,8 @@ def remove_repeated_passages(
         units = scratch.table(
             rows.select("document", hashed.alias("units")).select("document", "units.*"), "units"
         )
-        counts = units.select(F.explode("digest").alias("digest")).groupBy("digest").count()
-        shared = scratch.table(counts.where(F.col("count") > 1).select("digest"), "digests")
-        every = units.select("document", F.inline(F.arrays_zip("digest", "start", "end")))
-        repeats = every.join(broadcast_if_small(shared), "digest", "left_semi")
-        removals = precomputed(_removals(scratch.replace(units, repeats, "repeats")), "removals")
+        losses = _merged_spans(_later_units(units)).join(_repeated_rows(units), "document", "full")
+        removals = precomputed(losses, "removals")
 
     spans = F.when(F.col("is_first_copy"), F.col("later")).otherwise(F.col("whole"))
     marked = joined_per_row(rows, removals).select(
@@ -127,33 +128,56 @@ def _word_places(
     return points[firsts] - origins, points[nexts] - origins, np.flatnonzero(is_cut)
 
 
-def _removals(repeats: DataFrame) -> DataFrame:
-    """(document, copies, later, whole): the spans that its first row and its other rows lose."""
-    place = F.struct("document", "start")
-    earliest = repeats.groupBy("digest").agg(F.min(place).alias("earliest"))
-    spans = (
-        lookup(repeats, earliest, ["digest"])
-        .groupBy("document", "start", "end", (place != F.col("earliest")).alias("is_later"))
-        .agg(F.count("*").alias("copies"))
-    )
-    # Of overlapping spans only the first start and the last end remain.
-    in_order = Window.partitionBy("document").orderBy(F.desc("is_later"), "start", "end")
+def _later_units(units: DataFrame) -> DataFrame:
+    """(document, start, end) of every unit whose digest also stands at an earlier place."""
+    unit = F.inline(F.arrays_zip("digest", "start", "end"))
+    local = _marked_in_partitions(units.select("document", unit, F.lit(False).alias("is_later")))
+    # What is already settled need not meet its equals, and spreads out by document instead.
+    route = F.when(F.col("is_later"), F.xxhash64("document")).otherwise(F.col("digest"))
+    marked = _marked_in_partitions(local.repartition(route))
+    return marked.where("is_later").select("document", "start", "end")
+
+
+def _marked_in_partitions(units: DataFrame) -> DataFrame:
+    """Set ``is_later`` behind each digest's first place in a partition. Equal rows become one."""
+    ordered = units.sortWithinPartitions("digest", "document", "start")
+    placed = ordered.withColumn("place", F.xxhash64("document", "start"))
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in units.dtypes)
+    return map_partitions(placed, _mark_later, schema)
+
+
+def _mark_later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    last_digest = last_place = None
+    for batch in filter(len, batches):
+        digests, places = batch["digest"].to_numpy(), batch["place"].to_numpy()
+        follows = np.append(digests[0] == last_digest, digests[1:] == digests[:-1])
+        has_moved = np.append(places[0] != last_place, places[1:] != places[:-1])
+        last_digest, last_place = digests[-1], places[-1]
+        is_later = pc.or_(batch["is_later"], pa.array(follows))
+        marked = batch.drop_columns("is_later").append_column("is_later", is_later)
+        yield marked.filter(has_moved | ~follows)
+
+
+def _merged_spans(later: DataFrame) -> DataFrame:
+    """(document, later): its spans in order, with those that touch or overlap made one."""
+    in_order = Window.partitionBy("document").orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    following = F.lead(F.when(F.col("is_later"), F.col("start"))).over(in_order)
     end = F.greatest("end", reach)
-    opens = F.col("is_later") & F.coalesce(F.col("start") > reach, F.lit(True))
-    closes = F.col("is_later") & F.coalesce(following > end, F.lit(True))
+    opens = F.coalesce(F.col("start") > reach, F.lit(True))
+    closes = F.coalesce(F.lead("start").over(in_order) > end, F.lit(True))
     edges = {"opens": F.when(opens, F.col("start")), "closes": F.when(closes, end)}
-    later = F.arrays_zip(*[F.sort_array(F.collect_list(edge)) for edge in edges])
+    spans = F.arrays_zip(*[F.sort_array(F.collect_list(edge)) for edge in edges])
+    return later.withColumns(edges).groupBy("document").agg(spans.cast(_SPANS).alias("later"))
+
+
+def _repeated_rows(units: DataFrame) -> DataFrame:
+    """(document, copies, whole) where rows are equal in id and text: what all but one lose."""
+    whole = F.struct(F.min(F.array_min("start")), F.max(F.array_max("end")))
     return (
-        spans.withColumns(edges)
+        units.where(F.size("start") > 0)
         .groupBy("document")
-        .agg(
-            F.max("copies").alias("copies"),
-            later.cast(_SPANS).alias("later"),
-            F.array(F.struct(F.min("start"), F.max("end"))).cast(_SPANS).alias("whole"),
-        )
-        .where((F.size("later") > 0) | (F.col("copies") > 1))
+        .agg(F.count("*").alias("copies"), F.array(whole).cast(_SPANS).alias("whole"))
+        .where(F.col("copies") > 1)
     )
 
 
