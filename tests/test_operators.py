@@ -135,6 +135,20 @@ def test_crowds_of_long_sets_and_of_variants_keep_their_recall(spark):
     assert found.count() >= 0.98 * len(sets)
 
 
+@pytest.mark.parametrize(("stock", "own"), [(11, 2), (17, 3)])
+def test_every_templated_set_finds_its_only_partner_in_the_crowd(spark, monkeypatch, stock, own):
+    monkeypatch.setattr("vacanta.operators.similarity._SETS_PER_PART", 1)
+    template = [f"stock{number}" for number in range(stock)]
+    # A pair is just at the threshold. All other sets are below it, but crowd the same buckets.
+    rows = [
+        ("employer", name, [*template, f"pair{name // 2}", *(f"{name}-{n}" for n in range(own))])
+        for name in range(2001)
+    ]
+    found = tuples(similar_partner(frame(spark, rows, "group", "name", "words"), 0.75))
+    assert len(found) == 2000
+    assert found == [("employer", name, name ^ 1, 0.75) for name in range(2000)]
+
+
 @pytest.mark.parametrize("minutes", [1, 3])
 def test_range_max_agrees_with_a_range_join(spark, minutes):
     random = Random(5)

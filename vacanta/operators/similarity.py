@@ -1,9 +1,12 @@
-"""For each set of words, a similar set in the same group, with work linear in the sets.
+"""For each set of words, a similar set in the same group, whenever there is one.
 
-MinHash bands put similar sets into buckets. A set is compared only with the two smallest of each
+MinHash bands put similar sets into buckets. A set is first compared with the two smallest of each
 of its buckets, since of the sets that hold the same words the smallest is the likeliest partner.
-However crowded a bucket, it therefore costs two exact comparisons per set, and only ids pass
-through it. A pair of similarity 0.75 shares a band with probability 99.8%.
+That settles crowds of variants with work linear in the sets.
+
+The sets still without a partner are then searched exactly, by prefix filtering (Xiao et al., 2008):
+with the words in order of rarity, two similar sets share one of the first few of each. This takes
+quadratic work only where even the rarest words are common, and is then divided among tasks.
 """
 
 from pyspark.sql import DataFrame
@@ -16,28 +19,42 @@ from vacanta.scratch import materialize
 _BANDS, _ROWS = 32, 6
 _PIVOTS = 2
 
+# The sets that share a word are searched in parts of this many, which different tasks can take.
+_SETS_PER_PART = 1024
+
+# Keeps rounding from ruling out a pair that is exactly at the threshold.
+_SLACK = 1e-6
+
 
 def similar_partner(sets: DataFrame, threshold: float) -> DataFrame:
-    """(group, name, partner, similarity) for nearly every set with a partner at ``threshold``.
+    """(group, name, partner, similarity) for every set with a partner at ``threshold``.
 
     ``sets`` has one row per ``group`` and ``name``, with ``words``, an array without repeats.
-    Similarities are exact. Bands are sized for thresholds from 0.7 up; below, more is missed.
+    ``threshold`` is above 0. Similarities are exact, but a partner need not be the most similar.
     """
     numbered = sets.where(F.size("words") > 0).withColumn("id", F.xxhash64("group", "name"))
     sets = materialize(numbered, "word-sets")
-    partners = sets.select("id", "name", "words").toDF("pivot", "partner", "partner_words")
-    pairs = lookup(candidate_pairs(sets).join(sets, "id"), partners, ["pivot"], "inner")
+    found = materialize(_matches(candidate_pairs(sets), sets, threshold), "pivot-matches")
+    rest = _matches(_remaining_pairs(sets, found.select("id"), threshold), sets, threshold)
+    return first_per(found.union(rest), ["id"], [F.desc("similarity"), "partner"]).drop("id")
+
+
+def _matches(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """(group, id, name, partner, similarity): each set's best match among pairs of ids."""
+    partners = sets.select("id", "name", "words").toDF("other", "partner", "partner_words")
+    own = lookup(candidates.toDF("id", "other"), sets, ["id"], "inner")
+    pairs = lookup(own, partners, ["other"], "inner")
 
     shared = F.col("shared")
     similarity = shared / (F.size("words") + F.size("partner_words") - shared)
+    mirrored = {"id": "other", "name": "partner", "partner": "name"}
     both_ways = F.array(
-        F.struct("name", "partner"),
-        F.struct(F.col("partner").alias("name"), F.col("name").alias("partner")),
+        F.struct(*mirrored), F.struct(*[F.col(old).alias(new) for new, old in mirrored.items()])
     )
     matched = F.inline(F.when(similarity >= threshold, both_ways))
     compared = pairs.withColumn("shared", F.size(F.array_intersect("words", "partner_words")))
     matches = compared.select("group", matched, similarity.alias("similarity"))
-    return first_per(matches, ["group", "name"], [F.desc("similarity"), "partner"])
+    return first_per(matches, ["id"], [F.desc("similarity"), "partner"])
 
 
 def candidate_pairs(sets: DataFrame) -> DataFrame:
@@ -60,3 +77,56 @@ def candidate_pairs(sets: DataFrame) -> DataFrame:
     pivots = top_per(entries, ["bucket"], ["size", F.xxhash64("bucket", "id")], _PIVOTS)
     met = lookup(entries, pivots.select("bucket", F.col("id").alias("pivot")), ["bucket"], "inner")
     return met.where(F.col("id") != F.col("pivot")).select("id", "pivot").distinct()
+
+
+def _remaining_pairs(sets: DataFrame, settled: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of ids, among them every similar pair whose first set is not ``settled``."""
+    prefixes = materialize(_prefixes(sets, threshold), "word-prefixes")
+    crowds = prefixes.groupBy("word").count().where(F.col("count") > 1)
+    entries = lookup(prefixes, crowds, ["word"], "inner")
+    parts = F.ceil(F.col("count") / _SETS_PER_PART)
+    seekers = entries.join(settled, "id", "left_anti").select(
+        "word",
+        F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"),
+        *[F.col(name).alias(f"own_{name}") for name in ("id", "size", "left", "parity")],
+    )
+    # Few bytes make many pairs here, so Spark must not merge the tasks by their size.
+    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    members = entries.withColumn("part", F.pmod("id", parts)).repartition(tasks, "word", "part")
+
+    sizes = F.col("own_size") + F.col("size")
+    needed = sizes * (threshold / (1 + threshold)) - _SLACK
+    # Two sets differ in at least as many words as their parities do in bits.
+    at_most = (sizes - F.expr("bit_count(own_parity ^ parity)")) / 2
+    return (
+        seekers.join(members.hint("merge"), ["word", "part"])
+        .where((at_most >= needed) & (F.least("own_left", "left") >= needed))
+        .where(F.col("own_id") != F.col("id"))
+        .select("own_id", "id")
+        .distinct()
+    )
+
+
+def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
+    """(id, size, parity, word, left) for each word that can be the rarest that a match shares.
+
+    ``left`` counts the set's words from this one on. Each word flips one bit of ``parity``.
+    """
+    words = sets.select("id", "group", F.explode("words").alias("word")).select(
+        "id", F.xxhash64("group", "word").alias("word")
+    )
+    ordered = (
+        lookup(words, words.groupBy("word").count(), ["word"], "inner")
+        .groupBy("id")
+        .agg(
+            F.count("*").alias("size"),
+            F.expr("bit_xor(shiftleft(1L, int(word & 63)))").alias("parity"),
+            F.sort_array(F.collect_list(F.struct("count", "word")))["word"].alias("words"),
+        )
+    )
+    return (
+        ordered.select("id", "size", "parity", F.posexplode("words").alias("place", "word"))
+        .withColumn("left", F.col("size") - F.col("place"))
+        .where(F.col("left") >= F.col("size") * threshold - _SLACK)
+        .drop("place")
+    )

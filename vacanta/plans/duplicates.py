@@ -111,7 +111,7 @@ def reworded_titles(raw: DataFrame, threshold: float = 0.75) -> DataFrame:
     """(company, title, match_title, similarity) for each title that its employer also reworded.
 
     Two titles match if the words they share are at least ``threshold`` of the words in either.
-    Every match is exact, and all but a few in a thousand of the titles that have one get a row.
+    Every match is exact, and every title that has one gets a row.
     """
     spellings = raw.select("company", "title").distinct()
     titles = named_jobs(spellings).select("company", "title").distinct()
