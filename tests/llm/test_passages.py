@@ -7,9 +7,11 @@ from random import Random
 
 import pytest
 
-from tests.llm.corpora import CLASHING, corpus, numbered, prose, words_of
+from tests.llm.corpora import CLASHING, corpus, numbered, prose, words_of, write_corpus
 from tests.support import records, tuples
 from vacanta.llm.passages import Unit, remove_repeated_passages
+from vacanta.llm.queries import passages_deduplicated
+from vacanta.operators.joins import BROADCAST_LIMIT_SETTING
 from vacanta.session import overridden
 from vacanta.sources.tables import table_path
 
@@ -62,6 +64,44 @@ def test_a_passage_inside_other_lines_is_found_and_clean_texts_stay(spark):
     assert all(len(passage) / 2 < lost <= len(passage) + 1 for lost in losses.values())
 
 
+def test_passages_within_clauses_short_lines_and_short_copies_go_whole(spark, tmp_path):
+    words = [f"word{number}" + "," * (number in (20, 28)) for number in range(50)]
+    passage, shorter = " ".join(words), " ".join(words[:49])
+    cases = [
+        (f"one {passage} two\nShort line.", f"one {passage} two\nShort line."),
+        (f"three {passage} four", "three four"),
+        (f"five {shorter} six", f"five {shorter} six"),
+        ("seven\nshort  line.\neight. Short line.", "seven\neight. Short line."),
+        ("A tiny text", "A tiny text"),
+        ("A tiny text", ""),
+    ]
+    texts, expected = zip(*cases)
+    result = passages_deduplicated(spark, write_corpus(tmp_path, numbered(texts)))
+    assert tuples(result, "doc_id", "text") == list(enumerate(expected))
+
+
+@pytest.mark.parametrize("window", [1, 9])
+def test_exactly_the_repeated_windows_go_also_without_broadcasts(spark, window):
+    random = Random(7)
+    texts = ["again " * (window + 1), "tick tock " * window]
+    texts += ["".join(random.choices(["Да ", "да,\n", "ДА  ", "🐍 "], k=n % 40)) for n in range(120)]
+    seen, expected = set(), []
+    for number, text in enumerate(texts):
+        words, gone = re.findall(r"\S+\s*", text), set()
+        for at in range(len(words) - window + 1):
+            run = tuple(word.strip().lower() for word in words[at : at + window])
+            if run in seen:
+                gone.update(range(at, at + window))
+            seen.add(run)
+        expected.append((number, "".join(w for at, w in enumerate(words) if at not in gone)))
+
+    rows = numbered(texts)
+    docs = corpus(spark, [*rows, rows[-1]])
+    with overridden(spark, {BROADCAST_LIMIT_SETTING: "0"}):
+        result = remove_repeated_passages(docs, min_chars=1000, window=window)
+    assert tuples(result, "doc_id", "text") == sorted([*expected, (len(rows) - 1, "")])
+
+
 def test_a_common_line_stays_once_however_partitions_and_batches_fall(spark):
     rows = numbered(f"common line\nown line {number}" for number in range(50))
     docs = corpus(spark, [*rows, rows[0], rows[0]]).repartition(5)

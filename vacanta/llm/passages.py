@@ -6,6 +6,10 @@ original text, whose offsets are reported.
 
 Digests are shuffled once, at any size of corpus. Each partition first settles its own repeats, so
 that even a passage in a third of all documents reaches its task only once per partition.
+
+Passages that begin and end at any word are found through windows of words. Winnowing (Schleimer,
+Wilkerson and Aiken, 2003) gives equal windows the same anchor, so only the windows whose anchor
+repeats need a digest, and none that repeats is missed.
 """
 
 from codecs import BOM_UTF32_BE
@@ -19,11 +23,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vacanta.llm.rows import joined_per_row, keyed
-from vacanta.llm.texts import Columns, bounds_of, map_partitions, per_text, split_words, utf8
-from vacanta.operators.joins import precomputed
+from vacanta.llm.texts import (
+    Columns,
+    bounds_of,
+    map_chunks,
+    map_partitions,
+    owners_of,
+    per_text,
+    split_words,
+    utf8,
+    whole_text,
+)
+from vacanta.operators.joins import broadcast_if_small, lookup, precomputed
 from vacanta.scratch import Scratch
 
 _SPANS = "array<struct<start: int, end: int>>"
+_DIGESTS = "digest array<long>, start array<int>, end array<int>"
 _CLAUSE_ENDS = np.frombuffer(b".,;:!?", np.uint8)
 
 
@@ -36,12 +51,18 @@ class Unit(Enum):
 
 
 def remove_repeated_passages(
-    docs: DataFrame, unit: Unit = Unit.LINE, min_chars: int = 1
+    docs: DataFrame,
+    unit: Unit = Unit.LINE,
+    min_chars: int = 1,
+    short_lines: bool = False,
+    window: int | None = None,
 ) -> DataFrame:
     """``docs`` without repeated units, plus ``removed_spans`` and their total ``removed_chars``.
 
     A unit with fewer than ``min_chars`` characters in its words is hashed together with its
     neighbours. What goes is then every run of units, at least that long, that occurred before.
+    With ``short_lines``, a line that repeats an earlier line goes however short it is. With a
+    ``window``, so does every repeated run of that many words or more, wherever units are cut.
 
     Spans are (start, end) in code points of the original text, from 0 and without the end. They
     take the white space after a unit along. Null and blank texts stay as they are. Earliest means
@@ -50,15 +71,17 @@ def remove_repeated_passages(
     """
     rows = keyed(docs)
     hashed = per_text(
-        lambda texts: _digests(texts, unit, min_chars),
-        "digest array<long>, start array<int>, end array<int>",
+        lambda texts: _digests(texts, unit, min_chars, short_lines, window),
+        _DIGESTS,
         "row.text",
     )
     with Scratch() as scratch:
+        passages = _later_windows(rows, window, scratch) if window else None
         units = scratch.table(
             rows.select("document", hashed.alias("units")).select("document", "units.*"), "units"
         )
-        losses = _merged_spans(_later_units(units)).join(_repeated_rows(units), "document", "full")
+        later = _later_units(units).union(passages) if window else _later_units(units)
+        losses = _merged_spans(later).join(_repeated_rows(units), "document", "full")
         removals = precomputed(losses, "removals")
 
     spans = F.when(F.col("is_first_copy"), F.col("later")).otherwise(F.col("whole"))
@@ -75,12 +98,18 @@ def remove_repeated_passages(
     return marked.select(result.alias("row")).select("row.*")
 
 
-def _digests(texts: pa.Array, unit: Unit, min_chars: int) -> Columns:
-    """The shortest run of ``min_chars`` that starts, and that ends, with each unit."""
+def _digests(
+    texts: pa.Array, unit: Unit, min_chars: int, short_lines: bool, window: int | None
+) -> Columns:
+    """The shortest run of ``min_chars`` that starts, and that ends, with each unit.
+
+    Shorter lines are added if asked for, and shorter texts that fill a ``window``.
+    """
     words = split_words(pc.utf8_lower(texts))
-    starts, ends, cuts = _word_places(texts, words.bounds, unit)
+    starts, ends, cuts, lines = _word_places(texts, words.bounds, unit)
     lengths = pc.utf8_length(words.vocabulary).to_numpy()[words.codes]
-    chars = bounds_of(lengths)[cuts]
+    chars_before = bounds_of(lengths)
+    chars = chars_before[cuts]
 
     numbers = np.arange(len(cuts))
     ahead = np.searchsorted(chars, chars + min_chars)
@@ -89,6 +118,11 @@ def _digests(texts: pa.Array, unit: Unit, min_chars: int) -> Columns:
     backward = (behind >= 0) & (ahead[behind] != numbers)
     first = cuts[np.concatenate([numbers[forward], behind[backward]])]
     stop = cuts[np.concatenate([ahead[forward], numbers[backward]])]
+    for edges, min_words in ((lines, int(short_lines)), (words.bounds, window)):
+        if min_words:
+            is_added = (np.diff(chars_before[edges]) < min_chars) & (np.diff(edges) >= min_words)
+            first = np.append(first, edges[:-1][is_added])
+            stop = np.append(stop, edges[1:][is_added])
 
     in_one_text = stop <= words.bounds[np.searchsorted(words.bounds, first, "right")]
     order = np.flatnonzero(in_one_text)[np.argsort(first[in_one_text], kind="stable")]
@@ -99,13 +133,13 @@ def _digests(texts: pa.Array, unit: Unit, min_chars: int) -> Columns:
         "start": starts[first],
         "end": ends[stop - 1],
     }
-    return {name: pa.LargeListArray.from_arrays(bounds, value) for name, value in values.items()}
+    return _as_lists(values, bounds)
 
 
 def _word_places(
     texts: pa.Array, word_bounds: np.ndarray, unit: Unit
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each word's offset and that of the next one, and the words at which units start."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's offset and that of the next one, and the words that start units and lines."""
     data, bounds = utf8(texts)
     in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
     continues = np.concatenate([[False], in_word[:-1] & in_word[1:], [False]])[: len(data) + 1]
@@ -122,10 +156,90 @@ def _word_places(
     if unit is Unit.CLAUSE:
         is_cut[1:] |= np.isin(data[lasts], _CLAUSE_ENDS)
     is_cut[word_bounds] = True
+    cuts, lines = np.flatnonzero(is_cut), np.union1d(line_ends, word_bounds)
 
     points = bounds_of((data & 0xC0) != 0x80)
     origins = points[text_starts]
-    return points[firsts] - origins, points[nexts] - origins, np.flatnonzero(is_cut)
+    return points[firsts] - origins, points[nexts] - origins, cuts, lines
+
+
+def _later_windows(rows: DataFrame, width: int, scratch: Scratch) -> DataFrame:
+    """(document, start, end) of the text in runs of ``width`` words that occurred before."""
+    anchored = per_text(
+        lambda texts: _stretches(texts, width),
+        "anchor array<long>, first array<int>, windows array<int>",
+        "row.text",
+    )
+    listed = scratch.table(
+        rows.select("document", anchored.alias("all")).select("document", "all.*"), "stretches"
+    )
+    stretches = listed.select("document", F.inline(F.arrays_zip("anchor", "first", "windows")))
+    counts = stretches.groupBy("anchor").count()
+    shared = scratch.table(counts.where(F.col("count") > 1).select("anchor"), "anchors")
+    own = F.sort_array(F.collect_set(F.struct("first", "windows")))
+    suspects = scratch.table(
+        lookup(stretches, broadcast_if_small(shared), ["anchor"], "inner")
+        .groupBy("document")
+        .agg(own["first"].alias("first"), own["windows"].alias("windows")),
+        "suspects",
+    )
+    scratch.free(listed, shared)
+
+    texts = rows.select("document", whole_text("row.text"))
+    windows = map_chunks(
+        texts.join(broadcast_if_small(suspects), "document"),
+        lambda chunk: _window_digests(chunk, width),
+        f"document {dict(rows.dtypes)['document']}, {_DIGESTS}",
+    )
+    passages = scratch.table(_merged_spans(_later_units(windows)), "passages")
+    scratch.free(suspects)
+    return passages.select("document", F.inline("later"))
+
+
+def _stretches(texts: pa.Array, width: int) -> Columns:
+    """Each text's windows, in stretches of ``windows`` from the word ``first`` with one anchor.
+
+    A window's anchor is the lowest hash among its runs of half as many words. A stretch ends where
+    that run leaves the window, so equal windows are never in the same stretch.
+    """
+    words = split_words(pc.utf8_lower(texts))
+    places, owners = np.arange(len(words.codes)), owners_of(words.bounds)
+    text_ends, half = words.bounds[1:][owners], (width + 1) // 2
+    hashes = words.run_hashes(places, np.minimum(places + half, text_ends))
+    lowest, covered = hashes, 1
+    while step := min(covered, width - half + 1 - covered):
+        lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
+
+    firsts = places[places + width <= text_ends]
+    anchors, in_text = lowest[firsts], firsts - words.bounds[owners[firsts]]
+    opens = (in_text == 0) | (anchors != lowest[firsts - 1]) | (anchors == hashes[firsts - 1])
+    bounds = np.searchsorted(firsts[opens], words.bounds)
+    values = {
+        "anchor": anchors[opens].view(np.int64),
+        "first": in_text[opens],
+        "windows": np.diff(np.flatnonzero(opens), append=len(firsts)),
+    }
+    return _as_lists(values, bounds)
+
+
+def _window_digests(chunk: pa.RecordBatch, width: int) -> Columns:
+    """The digest and the place of every window in the stretches that come with each text."""
+    words = split_words(pc.utf8_lower(chunk["text"]))
+    starts, ends, *_ = _word_places(chunk["text"], words.bounds, Unit.LINE)
+    stretches = bounds_of(pc.list_value_length(chunk["first"]).to_numpy())
+    origins = chunk["first"].flatten().to_numpy() + words.bounds[owners_of(stretches)]
+    windows = bounds_of(chunk["windows"].flatten().to_numpy())
+    first = (origins - windows[:-1])[owners_of(windows)] + np.arange(windows[-1])
+    values = {
+        "digest": words.run_hashes(first, first + width).view(np.int64),
+        "start": starts[first],
+        "end": ends[first + width - 1],
+    }
+    return {"document": chunk["document"], **_as_lists(values, windows[stretches])}
+
+
+def _as_lists(values: Columns, bounds: np.ndarray) -> Columns:
+    return {name: pa.LargeListArray.from_arrays(bounds, flat) for name, flat in values.items()}
 
 
 def _later_units(units: DataFrame) -> DataFrame:

@@ -28,9 +28,12 @@ SOURCE_WEIGHTS = (1, 2, 3)
 NEIGHBOURS = 20
 QUERY_EVERY = 20
 
-# About twenty words. Shorter repeats are stock phrases, or lines for the line filter.
+# Repeated clauses shorter than this are stock phrases, unless they are a line of their own.
 SHORTEST_PASSAGE_CHARS = 100
 
+# A repeat of this many words goes whole, even if it begins and ends within clauses.
+PASSAGE_WORDS = 50
+
 
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each piece's place in a training sequence, with a checksum in place of its token ids."""
@@ -62,7 +65,9 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def passages_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that occurred before, and where these stood."""
     docs = _documents(spark, data_dir)
-    return remove_repeated_passages(docs, Unit.CLAUSE, SHORTEST_PASSAGE_CHARS)
+    return remove_repeated_passages(
+        docs, Unit.CLAUSE, SHORTEST_PASSAGE_CHARS, short_lines=True, window=PASSAGE_WORDS
+    )
 
 
 def similarity_classes(spark: SparkSession, data_dir: str) -> DataFrame:
