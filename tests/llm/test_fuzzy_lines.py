@@ -4,6 +4,9 @@ import re
 from collections import Counter
 from itertools import combinations
 from random import Random
+from string import ascii_letters
+
+import pytest
 
 from tests.llm.corpora import CLASHING, corpus, jaccard, numbered, prose, roots
 from tests.support import physical_plan, records, tuples
@@ -22,7 +25,11 @@ def edited(random, line):
     return line[:place] + random.choice("XYZ") + line[place + 1 :]
 
 
-def test_each_component_keeps_its_earliest_line_also_without_broadcasts(spark, monkeypatch):
+# Narrow bands crowd the buckets with lines that the pivot does not settle.
+@pytest.mark.parametrize("similarity", [LineSimilarity(), LineSimilarity(bands=16, rows=2)])
+def test_each_component_keeps_its_earliest_line_also_without_broadcasts(
+    spark, monkeypatch, similarity
+):
     monkeypatch.setattr("vacanta.llm.fuzzy_lines._LINES_PER_PART", 4)
     random, lines = Random(3), ["ab", "ab", "ab ", "abc", ""]
     for lang in ("north", "south", "east") * 2:
@@ -46,9 +53,8 @@ def test_each_component_keeps_its_earliest_line_also_without_broadcasts(spark, m
     ]
 
     docs = corpus(spark, numbered("\n".join(lines[at] for at in page) for page in pages))
-    # Narrow bands miss no link, and crowd the buckets with lines that the pivot does not settle.
     with overridden(spark, {BROADCAST_LIMIT_SETTING: "0"}):
-        result = remove_similar_lines(docs, LineSimilarity(bands=16, rows=2))
+        result = remove_similar_lines(docs, similarity)
     assert tuples(result, "doc_id", "text", "removed_lines") == expected
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", physical_plan(result))
 
@@ -63,6 +69,18 @@ def test_default_bands_find_pairs_just_above_the_threshold_and_none_below(spark)
     assert found <= near and len(found) >= 0.98 * len(near) > 500
 
 
+def test_short_lines_at_the_threshold_are_found_as_surely_as_long_ones(spark):
+    random, lengths = Random(5), [(11, 12), (15, 17), (87, 107)]
+    texts = []
+    for shorter, longer in lengths * 2000:
+        line = "".join(random.choices(ascii_letters, k=longer))
+        assert jaccard(shingles(line), shingles(line[:shorter])) == 0.8
+        texts.append(f"{line}\n{line[:shorter]}")
+    result = tuples(remove_similar_lines(corpus(spark, numbered(texts))), "doc_id", "removed_lines")
+    missed = Counter(lengths[number % 3] for number, removed in result if removed != [1])
+    assert len(result) == len(texts) and missed.total() <= len(texts) / 1000, missed
+
+
 def test_odd_documents_keep_their_rows_and_columns(spark, odd_rows, odd_corpus_dir):
     docs = spark.read.parquet(table_path(odd_corpus_dir, "documents"))
     result = records(remove_similar_lines(docs))

@@ -33,6 +33,9 @@ _COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 # Shingles hashed per generated row. Several share the cost of a row, but many compile slowly.
 _STRIDE = 16
 
+# An empty bin of a signature tries this many others before it looks through all of them.
+_DONORS = 8
+
 # The parities of a line's changed shingles are kept in this many 64-bit words.
 _PARITY_WORDS = 16
 
@@ -44,13 +47,13 @@ _LINES_PER_PART = 1024
 class LineSimilarity:
     """When lines are near, and how they are found.
 
-    A pair of similarity s shares a band with probability 1 - (1 - s^rows)^bands: by default 98.5%
-    at the threshold, 99.7% at 0.85 and 99.98% at 0.9.
+    A pair of similarity s shares a band with probability 1 - (1 - s^rows)^bands: by default 99.98%
+    at the threshold. Lines of a dozen characters reach 99.8%, as two shingles can share a bin.
     """
 
     shingle: int = 8
     threshold: float = 0.8
-    bands: int = 8
+    bands: int = 16
     rows: int = 4
 
 
@@ -111,7 +114,8 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
     This is one-permutation MinHash (Li, Owen and Zhang, 2012): each shingle is hashed once, and
     the signature holds the lowest hash in each of several equal bins. A bin that a short line
-    leaves empty borrows from others in a fixed order (Shrivastava, 2017).
+    leaves empty borrows from others in an order of its own (Shrivastava, 2017). If those are empty
+    too, it takes its own MinHash of the filled bins, so that the bands do not fail together.
     """
     last = _last_start("units", similarity.shingle)
     starts = F.sequence(F.lit(1), last, F.lit(2 * _STRIDE))
@@ -140,13 +144,15 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         shingles.groupBy("line")
         .agg(F.count_if(F.col("start") == 1).alias("copies"), *map(lowest, bins))
         .withColumns({names[n]: F.expr(f"nullif(bin_{n}, {width}) | {n * width}") for n in bins})
-        .withColumn("lowest", F.coalesce(*names))
+        .withColumn("filled", F.array_compact(F.array(*names)))
     )
-    # Two steps of two donors let an empty bin try eight others.
-    for random in map(Random, range(2)):
-        borrowed = {name: F.coalesce(name, *random.choices(names, k=2)) for name in names}
-        binned = binned.withColumns(borrowed)
-    values = [F.coalesce(name, "lowest") for name in names]
+
+    def value(number: int) -> Column:
+        donors = Random(number).choices(names, k=_DONORS)
+        rehashed = F.transform("filled", lambda other: F.hash(other, F.lit(number)))
+        return F.coalesce(names[number], *donors, F.array_min(rehashed))
+
+    values = [value(number) for number in bins]
     bands = range(similarity.bands)
     buckets = [F.xxhash64(F.lit(band), *values[band :: len(bands)]) for band in bands]
     return binned.select("line", "copies", F.array(*buckets).alias("buckets"))
