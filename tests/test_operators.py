@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import day, frame, moment, records, tuples
+from tests.support import day, frame, moment, physical_plan, records, tuples
+from vacanta import scratch
 from vacanta.operators import joins
 from vacanta.operators.calendar import carry_forward, with_every_day
 from vacanta.operators.components import link_by_key, with_component
@@ -149,6 +150,22 @@ def test_every_templated_set_finds_its_only_partner_in_the_crowd(spark, monkeypa
     assert found == [("employer", name, name ^ 1, 0.75) for name in range(2000)]
 
 
+def test_the_search_for_partners_broadcasts_nothing_unmeasured(spark, monkeypatch):
+    plans, write = [], scratch._written
+
+    def recording(rows, folder):
+        plans.append(physical_plan(rows))
+        return write(rows, folder)
+
+    monkeypatch.setattr(scratch, "_written", recording)
+    rows = [("employer", name, list(name)) for name in ("abc", "abcd", "xyz")]
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "10m", joins.BROADCAST_LIMIT_SETTING: "0"}
+    with overridden(spark, limits):
+        found = tuples(similar_partner(frame(spark, rows, "group", "name", "words"), 0.75))
+    assert found == [("employer", "abc", "abcd", 0.75), ("employer", "abcd", "abc", 0.75)]
+    assert plans and not any("Broadcast" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("minutes", [1, 3])
 def test_range_max_agrees_with_a_range_join(spark, minutes):
     random = Random(5)

@@ -7,14 +7,17 @@ That settles crowds of variants with work linear in the sets.
 The sets still without a partner are then searched exactly, by prefix filtering (Xiao et al., 2008):
 with the words in order of rarity, two similar sets share one of the first few of each. This takes
 quadratic work only where even the rarest words are common, and is then divided among tasks.
+
+Every join names its method. Spark takes exploded words and bands to be as small as the compressed
+file that they come from, and would gather tables of any size in memory to broadcast them.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vacanta.operators.joins import lookup
+from vacanta.operators.joins import broadcast_if_small, lookup
 from vacanta.operators.ranking import first_per, top_per
-from vacanta.scratch import materialize
+from vacanta.scratch import Scratch, materialize
 
 _BANDS, _ROWS = 32, 6
 _PIVOTS = 2
@@ -33,17 +36,25 @@ def similar_partner(sets: DataFrame, threshold: float) -> DataFrame:
     ``threshold`` is above 0. Similarities are exact, but a partner need not be the most similar.
     """
     numbered = sets.where(F.size("words") > 0).withColumn("id", F.xxhash64("group", "name"))
-    sets = materialize(numbered, "word-sets")
-    found = materialize(_matches(candidate_pairs(sets), sets, threshold), "pivot-matches")
-    rest = _matches(_remaining_pairs(sets, found.select("id"), threshold), sets, threshold)
+    with Scratch() as scratch:
+        sets = scratch.table(numbered, "word-sets")
+        candidates = candidate_pairs(sets, scratch)
+        found = materialize(_matches(candidates, sets, threshold), "pivot-matches")
+        remaining = _remaining_pairs(sets, found.select("id"), threshold, scratch)
+        rest = materialize(_matches(remaining, sets, threshold), "prefix-matches")
     return first_per(found.union(rest), ["id"], [F.desc("similarity"), "partner"]).drop("id")
 
 
+def _spread(rows: DataFrame, *keys: str) -> DataFrame:
+    # Few bytes make much work here, so Spark must not merge the tasks by their size.
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _matches(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """(group, id, name, partner, similarity): each set's best match among pairs of ids."""
     partners = sets.select("id", "name", "words").toDF("other", "partner", "partner_words")
-    own = lookup(candidates.toDF("id", "other"), sets, ["id"], "inner")
-    pairs = lookup(own, partners, ["other"], "inner")
+    own = lookup(candidates.toDF("id", "other"), sets.hint("merge"), ["id"], "inner")
+    pairs = lookup(own, partners.hint("merge"), ["other"], "inner")
 
     shared = F.col("shared")
     similarity = shared / (F.size("words") + F.size("partner_words") - shared)
@@ -57,42 +68,60 @@ def _matches(candidates: DataFrame, sets: DataFrame, threshold: float) -> DataFr
     return first_per(matches, ["id"], [F.desc("similarity"), "partner"])
 
 
-def candidate_pairs(sets: DataFrame) -> DataFrame:
+def candidate_pairs(sets: DataFrame, scratch: Scratch) -> DataFrame:
     """(id, pivot) for the ``sets`` (id, group, words) to compare: at most 64 rows per set."""
-    minima = [F.min(F.xxhash64("word", "band", F.lit(row))) for row in range(_ROWS)]
-    entries = (
-        sets.select(
+    signed = scratch.table(_signatures(sets), "signatures")
+    entries = signed.select(F.explode("buckets").alias("bucket"), "id", "size")
+    counts = entries.groupBy("bucket").count()
+    shared = scratch.table(counts.where(F.col("count") > 1).select("bucket"), "buckets")
+    in_company = lookup(entries, broadcast_if_small(shared), ["bucket"], "left_semi")
+    members = scratch.table(in_company, "members")
+    scratch.free(signed, shared)
+
+    # Each bucket settles ties in its own way, so that the bands try different pivots.
+    smallest = top_per(members, ["bucket"], ["size", F.xxhash64("bucket", "id")], _PIVOTS)
+    pivots = smallest.select("bucket", F.col("id").alias("pivot"))
+    met = lookup(members, pivots.hint("merge"), ["bucket"], "inner")
+    return met.where(F.col("id") != F.col("pivot")).select("id", "pivot").distinct()
+
+
+def _signatures(sets: DataFrame) -> DataFrame:
+    """(id, size, buckets): each set with one hash per band."""
+
+    def bucket(band: int) -> str:
+        minima = ", ".join(f"min(xxhash64(word, {band}, {row}))" for row in range(_ROWS))
+        return f"xxhash64(`group`, {minima})"
+
+    buckets = F.expr(f"array({', '.join(map(bucket, range(1, _BANDS + 1)))})")
+    return (
+        _spread(sets, "id")
+        .select(
             "id",
             F.xxhash64("group").alias("group"),
             F.size("words").alias("size"),
             F.explode("words").alias("word"),
         )
         .withColumn("word", F.xxhash64("word"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
-        .groupBy("id", "group", "size", "band")
-        .agg(F.xxhash64("group", *minima).alias("bucket"))
-        .select("bucket", "id", "size")
+        .groupBy("id", "group", "size")
+        .agg(buckets.alias("buckets"))
+        .drop("group")
     )
-    # Each bucket settles ties in its own way, so that the bands try different pivots.
-    pivots = top_per(entries, ["bucket"], ["size", F.xxhash64("bucket", "id")], _PIVOTS)
-    met = lookup(entries, pivots.select("bucket", F.col("id").alias("pivot")), ["bucket"], "inner")
-    return met.where(F.col("id") != F.col("pivot")).select("id", "pivot").distinct()
 
 
-def _remaining_pairs(sets: DataFrame, settled: DataFrame, threshold: float) -> DataFrame:
+def _remaining_pairs(
+    sets: DataFrame, settled: DataFrame, threshold: float, scratch: Scratch
+) -> DataFrame:
     """Pairs of ids, among them every similar pair whose first set is not ``settled``."""
-    prefixes = materialize(_prefixes(sets, threshold), "word-prefixes")
+    prefixes = scratch.table(_prefixes(sets, threshold), "word-prefixes")
     crowds = prefixes.groupBy("word").count().where(F.col("count") > 1)
-    entries = lookup(prefixes, crowds, ["word"], "inner")
+    entries = lookup(prefixes, crowds.hint("merge"), ["word"], "inner")
     parts = F.ceil(F.col("count") / _SETS_PER_PART)
-    seekers = entries.join(settled, "id", "left_anti").select(
+    seekers = entries.join(settled.hint("merge"), "id", "left_anti").select(
         "word",
         F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"),
         *[F.col(name).alias(f"own_{name}") for name in ("id", "size", "left", "parity")],
     )
-    # Few bytes make many pairs here, so Spark must not merge the tasks by their size.
-    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    members = entries.withColumn("part", F.pmod("id", parts)).repartition(tasks, "word", "part")
+    members = _spread(entries.withColumn("part", F.pmod("id", parts)), "word", "part")
 
     sizes = F.col("own_size") + F.col("size")
     needed = sizes * (threshold / (1 + threshold)) - _SLACK
@@ -116,7 +145,7 @@ def _prefixes(sets: DataFrame, threshold: float) -> DataFrame:
         "id", F.xxhash64("group", "word").alias("word")
     )
     ordered = (
-        lookup(words, words.groupBy("word").count(), ["word"], "inner")
+        lookup(words, words.groupBy("word").count().hint("merge"), ["word"], "inner")
         .groupBy("id")
         .agg(
             F.count("*").alias("size"),
