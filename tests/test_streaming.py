@@ -141,6 +141,14 @@ def test_an_older_version_never_brings_a_withdrawn_post_back(spark, folder, deli
     assert tuples(posts.result(), "message_id", "title") == [(2, "ETL edited")]
 
 
+def test_a_batch_writes_one_file_per_bucket_however_many_tasks_hold_state(spark, folder, deliver):
+    posts = ChannelPosts(spark, folder)
+    deliver(posts, channel_messages=[message(number, "ETL developer") for number in range(200)])
+    files = posts.result().inputFiles()
+    assert len(files) == len({Path(file).parent for file in files}) > 1
+    assert posts.result().count() == 200
+
+
 def test_a_skill_outside_the_ranking_keeps_its_count(spark, folder, deliver):
     def asking(*skills):
         return [job(0, published_at=moment(1), skills=[skill, skill]) for skill in skills]

@@ -11,6 +11,14 @@ from vacanta.session import overridden
 # What Spark calls the partition folder of a null or empty value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_REBALANCING = {
+    # A stream with state turns this off for its batches. Spark would then drop the hint to
+    # rebalance, and every task would write a file into every folder.
+    "spark.sql.adaptive.enabled": "true",
+    # Every folder costs requests to the store however few its bytes, so all cores take part.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+}
+
 
 class FileSystem:
     """The file system that holds ``root``: HDFS, an object store, or a local disk in tests."""
@@ -97,12 +105,10 @@ def write_partitioned(
 
     Rebalancing splits a large partition over many tasks and gives a small one a single file.
     """
-    # Every folder costs requests to the store however few its bytes, so all cores take part.
-    all_cores = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
-    arranged = rows.hint("rebalance", *partition_by)
-    if sort_by:
-        arranged = arranged.sortWithinPartitions(*partition_by, *sort_by)
-    with overridden(rows.sparkSession, all_cores if partition_by else {}):
+    with overridden(rows.sparkSession, _REBALANCING if partition_by else {}):
+        arranged = rows.hint("rebalance", *partition_by)
+        if sort_by:
+            arranged = arranged.sortWithinPartitions(*partition_by, *sort_by)
         arranged.write.save(
             path,
             format=file_format,
