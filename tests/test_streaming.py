@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import detail, job, message, page, posting
 from tests.support import assert_matches_sql, day, moment, stopping_at, table, tuples, write_tables
+from vacanta.plans import transform
 from vacanta.sources.landing import Landing
 from vacanta.sources.tables import read_table, stream_table, table_path
 from vacanta.storage.keyed_table import KeyedTable
@@ -208,3 +209,32 @@ def test_ingest_resumes_and_ignores_a_redelivered_run(spark, empty_dir, folder,
 
     with stopping_at(Ingest, "commit"):
         ingest.catch_up(store.raw.stream())
+
+
+def test_ingest_reads_the_description_of_a_job_once_however_many_runs_list_it(
+    spark, monkeypatch, empty_dir, folder, store, warehouse
+):
+    described, describe = [], transform.with_plain_description
+
+    def counting(postings):
+        described.append(postings.count())
+        return describe(postings)
+
+    monkeypatch.setattr(transform, "with_plain_description", counting)
+    rows = [posting(9 - run, "a", run, title="Analyst", salary_to=float(run)) for run in (1, 2, 3)]
+    # This one is a duplicate of the other in run 3, and first survives in run 4.
+    rows += [posting(9 + run, "b", run, title="Analyst", salary_to=float(run)) for run in (3, 4, 5)]
+    store.raw.append(table(spark, "raw_postings", rows))
+    ingest = Ingest(folder, warehouse, store.quarantine, Landing(spark, empty_dir).rates)
+    ingest.catch_up(store.raw.stream())
+    loaded = tuples(ingest.result(), "external_id", "loaded_on", "salary_to")
+    assert loaded == [("a", day(1), 1.0), ("b", day(4), 4.0)]
+    assert described == [2]
+
+
+def test_two_periods_are_read_without_copying_the_history(spark, tmp_path):
+    rows = [posting(run, "a", run) for run in range(1, 5)]
+    history = read_table(spark, write_tables(tmp_path, raw_postings=rows), "raw_postings")
+    parts = periods(history)
+    assert [tuples(part, "seq") for part in parts] == [[(1,), (2,)], [(3,), (4,)]]
+    assert all(part.inputFiles() == history.inputFiles() for part in parts)

@@ -1,5 +1,7 @@
 """From raw postings to cleaned, classified, deduplicated and fingerprinted ones."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,20 +18,27 @@ from vacanta.storage.archive import RUN_ORDER
 from vacanta.vocabulary import POSTING_SKILLS
 
 
-def transform(raw: DataFrame, rates: RateTable, order: Columns = ()) -> DataFrame:
+def transform(
+    raw: DataFrame,
+    rates: RateTable,
+    order: Columns = (),
+    wanted: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Clean each ``run_date`` as a batch of its own; ``order`` says which duplicate survives.
 
     By default that is the first by those of the columns in ``RUN_ORDER`` that the rows have.
     Rows without ``external_id`` or ``source`` are left out. Duplicates go first, as finding
     them needs only the short fields, so only the survivors' descriptions are ever scanned.
+    For the same reason a caller can pick the ``wanted`` survivors once they have a fingerprint.
     """
     order = order or [name for name in RUN_ORDER if name in raw.columns]
     survivors = deduplicate(with_clean_names(identifiable(raw)), order)
+    if wanted:
+        survivors = wanted(with_fingerprint(survivors))
     described = with_skills(with_plain_description(survivors))
     priced = with_usd_salaries(with_run_rate(with_instants(described), rates))
-    return with_fingerprint(with_labels(priced)).drop(
-        "title_skills", "description_skills", "per_usd"
-    )
+    labelled = with_labels(priced).drop("title_skills", "description_skills", "per_usd")
+    return labelled if wanted else with_fingerprint(labelled)
 
 
 def identifiable(raw: DataFrame) -> DataFrame:

@@ -28,14 +28,16 @@ def periods(history: DataFrame, clock: str = "run_date", count: int = 0) -> list
     """Cut all rows into ``count`` consecutive, equally long ranges of a column that is never null.
 
     The column holds dates, instants or whole numbers. By default a larger table gets more periods.
-    However many there are, the history is scanned twice: once for the range of its clock, and once
-    to write each period to a folder of its own.
+    One scan finds the range of the clock. Two periods are then read straight from the history,
+    which costs less than a copy. More are written to a folder each, in one further scan.
     """
     spark = history.sparkSession
     count = count or max(MIN_PERIODS, ceil(estimated_bytes(history) / PERIOD_BYTES))
     tick = _TICKS.get(history.schema[clock].dataType, F.col)(clock)
     first, last = history.agg(F.min(tick), F.max(tick)).fillna(0).first()
     period = floor_div(tick.cast("decimal(20)") - first, (last - first) // count + 1)
+    if count <= 2:
+        return [history.where(period == number) for number in range(count)]
 
     folder = scratch_folder(spark, "periods")
     write_partitioned(history.withColumn("period", period), folder, ["period"], mode="append")

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vacanta.operators.ranking import first_per
 from vacanta.plans.quality import rejected_postings
 from vacanta.plans.transform import transform
 from vacanta.sources.rates import RateTable
@@ -13,6 +14,8 @@ from vacanta.storage.quarantine import Quarantine
 from vacanta.storage.warehouse import Warehouse
 from vacanta.streaming.job import StreamingJob, cached
 
+_LOAD_ORDER = ("run_date", *RUN_ORDER)
+
 
 class Ingest(StreamingJob):
     """Applies the batch transform to ``RawArchive.stream()``, whose runs must arrive whole.
@@ -39,9 +42,15 @@ class Ingest(StreamingJob):
 
     def commit(self, batch: DataFrame, batch_id: int) -> None:
         self._quarantine.add(rejected_postings(batch))
-        with cached(transform(batch, self._rates(), RUN_ORDER).drop("description")) as clean:
-            self._warehouse.insert(clean, ["run_date", *RUN_ORDER])
+        jobs = transform(batch, self._rates(), RUN_ORDER, _earliest_per_job)
+        with cached(jobs.drop("description")) as clean:
+            self._warehouse.insert(clean, _LOAD_ORDER)
 
     def result(self) -> DataFrame:
         """The jobs that loads have inserted, as opposed to those imported at the start."""
         return self._warehouse.read().where(F.isnotnull("loaded_on"))
+
+
+def _earliest_per_job(survivors: DataFrame) -> DataFrame:
+    """A job survives in every run that lists it, but the warehouse takes only its earliest row."""
+    return first_per(survivors, ["fingerprint"], _LOAD_ORDER)
