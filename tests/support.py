@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from vacanta.queries.sql import statement
+from vacanta.session import overridden
 from vacanta.sources.tables import TABLES, table_path
 
 
@@ -93,6 +94,20 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute the rows, and count the records that all shuffles of their plan write."""
+
+    def written(node: object) -> int:
+        own, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(at)) for at in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    with overridden(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        fresh = rows.select("*")
+        fresh.collect()
+        return written(fresh._jdf.queryExecution().executedPlan())
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")

@@ -9,10 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import job
-from tests.support import day, moment, records, table, tuples
+from tests.support import day, frame, moment, records, shuffled_rows, table, tuples
 from vacanta.functions.dates import utc_day
 from vacanta.models import classifiers, forecast, salary, segments
+from vacanta.models.training import TRAIN, with_probabilities
+from vacanta.operators.joins import BROADCAST_LIMIT_SETTING
 from vacanta.queries import learning
+from vacanta.session import overridden
 from vacanta.sources.tables import read_table
 from vacanta.vocabulary import DATA_ROLES, SENIORITIES
 
@@ -147,6 +150,21 @@ def test_later_message_labels_change_no_score(spark, odd_dir):
     assert all(row["predicted"] == (0.5 <= row["score"] <= 1) for row in records(scored))
 
 
+def test_a_vocabulary_too_large_to_broadcast_shuffles_only_its_rare_tokens(spark):
+    common = [f"common{number}" for number in range(40)]
+    rows = [(at, TRAIN, at % 3 == 0, [*common[at % 3 :], f"rare{at // 2}"]) for at in range(400)]
+    odd = [None, [], [None], ["unseen"], ["rare1", "common0", "unseen"]]
+    rows += [(400 + at, "test", None, tokens) for at, tokens in enumerate(odd)]
+    examples = frame(spark, rows, "id", "fold", "label", "tokens")
+    expected = tuples(with_probabilities(examples, [False, True]))
+    with overridden(spark, {BROADCAST_LIMIT_SETTING: "0"}):
+        assert tuples(with_probabilities(examples, [False, True])) == expected
+    with overridden(spark, {BROADCAST_LIMIT_SETTING: "12000"}):
+        scored = with_probabilities(examples, [False, True])
+    assert tuples(scored) == expected and len(expected) == len(rows)
+    assert shuffled_rows(scored) < 5 * len(rows)
+
+
 def test_forecast_follows_the_week_and_ignores_later_and_misdated_jobs(spark):
     start = date(2025, 3, 3)
     mondays = [job(0, published_at=moment(6 + 7 * week)) for week in range(8) for _ in range(70)]

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacanta.functions.constants import text_array
-from vacanta.operators.joins import lookup, precomputed
+from vacanta.operators.joins import lookup_common_first
+from vacanta.scratch import materialize
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
@@ -59,7 +60,7 @@ def with_probabilities(examples: DataFrame, classes: Sequence) -> DataFrame:
     per_class = [F.count_if(F.col("label") == classes[at]).alias(f"n{at}") for at in numbers]
     rows = train.agg(*per_class).first()
     uses = train.select("label", F.explode(F.array_distinct("tokens")).alias("token"))
-    counts = precomputed(uses.dropna().groupBy("token").agg(*per_class), "token-counts")
+    counts = materialize(uses.dropna().groupBy("token").agg(*per_class), "token-counts")
     distinct, *totals = counts.agg(F.count("*"), *[F.sum(f"n{at}") for at in numbers]).first()
 
     def log_score(at: int) -> Column:
@@ -72,7 +73,7 @@ def with_probabilities(examples: DataFrame, classes: Sequence) -> DataFrame:
     identity = examples.drop("tokens").columns
     tokens = examples.select(*identity, F.explode_outer(F.array_distinct("tokens")).alias("token"))
     scored = (
-        lookup(tokens, counts, ["token"])
+        lookup_common_first(tokens, counts, ["token"], sum(F.col(f"n{at}") for at in numbers))
         .groupBy(*identity)
         .agg(F.array(*map(log_score, numbers)).alias("logs"))
     )

@@ -1,8 +1,9 @@
 """Joins that hold up when one key is hot or one side is much smaller than the other."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vacanta.scratch import materialize
@@ -29,10 +30,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table, with one pass over it, and say whether every executor can hold a copy."""
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-    size = table.agg(F.sum(row_bytes)).first()[0]
-    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return (size or 0) <= int(limit)
+    return (table.agg(F.sum(_row_bytes())).first()[0] or 0) <= _broadcast_limit(table)
+
+
+def _row_bytes() -> Column:
+    return F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -48,6 +54,30 @@ def precomputed(table: DataFrame, purpose: str) -> DataFrame:
     return broadcast_if_small(materialize(table, purpose))
 
 
+def lookup_common_first(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], uses: Column
+) -> DataFrame:
+    """A left ``lookup`` in a table of one row per key, whose ``uses`` say how common that key is.
+
+    If the table is too large to broadcast, its most common keys still are, and only the rows with
+    other keys are shuffled. Both sides are read more than once, so they should come from tables.
+    """
+    level = F.floor(F.log2(F.greatest(uses, F.lit(1))))
+    sized = table.select(level.alias("level"), _row_bytes().alias("bytes"))
+    sizes = dict(sorted(sized.groupBy("level").sum("bytes").collect(), reverse=True))
+    limit = _broadcast_limit(table)
+    if sum(sizes.values()) <= limit:
+        return lookup(rows, table.hint("broadcast"), keys)
+
+    # The common keys are broadcast for two joins, which share the limit.
+    fitting = [at for at, size in zip(sizes, accumulate(sizes.values())) if 2 * size <= limit]
+    is_common = level.isin(fitting)
+    common = table.where(is_common).withColumn("_found", F.lit(True)).hint("broadcast")
+    settled = lookup(rows, common, keys, "inner").drop("_found")
+    others = lookup(rows, common, keys, "left_anti")
+    return settled.union(lookup(others, table.where(~is_common).hint("merge"), keys))
+
+
 def with_keys_of(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Narrow a large ``stored`` table before joining it to a ``batch`` on ``keys``.
 
