@@ -8,8 +8,8 @@ from random import Random
 import pytest
 
 from tests.llm.corpora import CLASHING, corpus, numbered, prose, words_of, write_corpus
-from tests.support import records, tuples
-from vacanta.llm.passages import Unit, remove_repeated_passages
+from tests.support import physical_plan, records, tuples
+from vacanta.llm.passages import Unit, _later_units, remove_repeated_passages
 from vacanta.llm.queries import passages_deduplicated
 from vacanta.operators.joins import BROADCAST_LIMIT_SETTING
 from vacanta.session import overridden
@@ -54,6 +54,22 @@ def test_exactly_the_later_occurrences_go(spark, unit, min_chars):
         assert row["removed_chars"] == len(places)
 
 
+@pytest.mark.parametrize("block", [1, 7, 1000])
+def test_units_are_sorted_once_and_blocks_do_not_change_which_are_later(spark, monkeypatch, block):
+    monkeypatch.setattr("vacanta.llm.passages._UNITS_PER_BLOCK", block)
+    digests = {(3, 1): [7, 8, 9], (None, 5): [8, 6, 6], (3, -1): [9, 5], (-2, 0): [7], (4, 0): []}
+    rows = [
+        (document, own, [*range(len(own))], [*range(1, len(own) + 1)])
+        for document, own in digests.items()
+    ]
+    lists = "digest array<long>, start array<int>, end array<int>"
+    units = spark.createDataFrame(rows * 2, f"document struct<doc_id: long, hash: long>, {lists}")
+    later = _later_units(units.coalesce(1))
+    assert physical_plan(later).count("Sort [") == 1
+    found = set(tuples(later, "document.*", "start", "end"))
+    assert found == {(None, 5, 2, 3), (3, 1, 0, 1), (3, 1, 1, 2), (3, 1, 2, 3)}
+
+
 def test_a_passage_inside_other_lines_is_found_and_clean_texts_stay(spark):
     random = Random(6)
     passage = prose(random, 60)

@@ -4,8 +4,8 @@ Units are normalised to their words in lower case and hashed to 64 bits. Equal d
 over the whole corpus, the earliest occurrence of each stays, and the others are cut out of the
 original text, whose offsets are reported.
 
-Digests are shuffled once, at any size of corpus. Each partition first settles its own repeats, so
-that even a passage in a third of all documents reaches its task only once per partition.
+Digests are shuffled once, at any size of corpus. Each block of documents first settles its own
+repeats, so that even a passage in a third of all documents reaches its task only once per block.
 
 Passages that begin and end at any word are found through windows of words. Winnowing (Schleimer,
 Wilkerson and Aiken, 2003) gives equal windows the same anchor, so only the windows whose anchor
@@ -41,6 +41,9 @@ _SPANS = "array<struct<start: int, end: int>>"
 _DIGESTS = "digest array<long>, start array<int>, end array<int>"
 _CLAUSE_ENDS = np.frombuffer(b".,;:!?", np.uint8)
 
+# A block of documents ends once it has this many units, which bounds the memory of a task.
+_UNITS_PER_BLOCK = 2**18
+
 
 class Unit(Enum):
     """Where a text is cut. Clauses also find passages that begin or end within a line."""
@@ -244,32 +247,67 @@ def _as_lists(values: Columns, bounds: np.ndarray) -> Columns:
 
 def _later_units(units: DataFrame) -> DataFrame:
     """(document, start, end) of every unit whose digest also stands at an earlier place."""
-    unit = F.inline(F.arrays_zip("digest", "start", "end"))
-    local = _marked_in_partitions(units.select("document", unit, F.lit(False).alias("is_later")))
+    document = f"document {dict(units.dtypes)['document']}"
+    local = map_partitions(
+        units,
+        lambda batches: map(_mark_in_block, _blocks(batches, _UNITS_PER_BLOCK)),
+        f"{document}, {_DIGESTS}, is_later array<boolean>",
+    ).select("document", "start", "end", "is_later", F.posexplode("digest").alias("at", "digest"))
+    fields = [F.get(name, "at").alias(name) for name in ("start", "end", "is_later")]
     # What is already settled need not meet its equals, and spreads out by document instead.
-    route = F.when(F.col("is_later"), F.xxhash64("document")).otherwise(F.col("digest"))
-    marked = _marked_in_partitions(local.repartition(route))
-    return marked.where("is_later").select("document", "start", "end")
-
-
-def _marked_in_partitions(units: DataFrame) -> DataFrame:
-    """Set ``is_later`` behind each digest's first place in a partition. Equal rows become one."""
-    ordered = units.sortWithinPartitions("digest", "document", "start")
-    placed = ordered.withColumn("place", F.xxhash64("document", "start"))
-    schema = ", ".join(f"`{name}` {kind}" for name, kind in units.dtypes)
-    return map_partitions(placed, _mark_later, schema)
-
-
-def _mark_later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    route = F.when(F.col("is_later"), F.xxhash64("doc_id", "hash")).otherwise(F.col("digest"))
+    ordered = (
+        local.select("document.*", "digest", *fields)
+        .repartition(route)
+        .sortWithinPartitions("digest", "doc_id", "hash", "start")
+        .withColumn("place", F.xxhash64("doc_id", "hash", "start"))
+    )
+    later = map_partitions(ordered, _keep_later, "doc_id long, hash long, start int, end int")
+    return later.select(F.struct("doc_id", "hash").alias("document"), "start", "end")
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Whole documents with their lists of units, in blocks of about ``size`` units."""
+    held, room = [], size
+    for batch in batches:
+        while len(batch):
+            sizes = np.cumsum(pc.list_value_length(batch["digest"]).to_numpy() + 1)
+            taken = min(int(np.searchsorted(sizes, room)) + 1, len(batch))
+            held.append(batch[:taken])
+            batch, room = batch[taken:], room - sizes[taken - 1]
+            if room <= 0:
+                yield pa.concat_batches(held)
+                held, room = [], size
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _mark_in_block(block: pa.RecordBatch) -> Columns:
+    """Set ``is_later`` behind each digest's first place in a block. Equal documents become one."""
+    ids, hashes = (
+        pc.rank(key, null_placement="at_start", tiebreaker="dense").to_numpy()
+        for key in block["document"].flatten()
+    )
+    block = block.take(np.unique(ids << 32 | hashes, return_index=True)[1])
+    bounds = bounds_of(pc.list_value_length(block["digest"]).to_numpy())
+    places = owners_of(bounds) << 32 | block["start"].flatten().to_numpy()
+    digests = block["digest"].flatten().dictionary_encode()
+    codes = digests.indices.to_numpy()
+    earliest = np.full(len(digests.dictionary), np.iinfo(np.int64).max)
+    np.minimum.at(earliest, codes, places)
+    marks = _as_lists({"is_later": places > earliest[codes]}, bounds)
+    return {**dict(zip(block.schema.names, block.columns)), **marks}
+
+
+def _keep_later(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of units in order of digest and place, those marked or behind their digest's first place."""
     last_digest = last_place = None
     for batch in filter(len, batches):
         digests, places = batch["digest"].to_numpy(), batch["place"].to_numpy()
         follows = np.append(digests[0] == last_digest, digests[1:] == digests[:-1])
         has_moved = np.append(places[0] != last_place, places[1:] != places[:-1])
         last_digest, last_place = digests[-1], places[-1]
-        is_later = pc.or_(batch["is_later"], pa.array(follows))
-        marked = batch.drop_columns("is_later").append_column("is_later", is_later)
-        yield marked.filter(has_moved | ~follows)
+        yield batch.filter(pc.or_(batch["is_later"], pa.array(follows & has_moved)))
 
 
 def _merged_spans(later: DataFrame) -> DataFrame:
