@@ -9,8 +9,8 @@ from string import ascii_letters
 import pytest
 
 from tests.llm.corpora import CLASHING, corpus, jaccard, numbered, prose, roots
-from tests.support import physical_plan, records, tuples
-from vacanta.llm.fuzzy_lines import LineSimilarity, remove_similar_lines
+from tests.support import frame, physical_plan, records, tuples
+from vacanta.llm.fuzzy_lines import LineSimilarity, _signatures, remove_similar_lines
 from vacanta.operators.joins import BROADCAST_LIMIT_SETTING
 from vacanta.session import overridden
 from vacanta.sources.tables import table_path
@@ -81,6 +81,17 @@ def test_short_lines_at_the_threshold_are_found_as_surely_as_long_ones(spark):
     assert len(result) == len(texts) and missed.total() <= len(texts) / 1000, missed
 
 
+@pytest.mark.parametrize("bands", [16, 20])
+def test_signatures_skip_untouched_bins_and_depend_only_on_the_set_of_shingles(spark, bands):
+    # Each line goes twice round one ring of letters, so its shingles fall into other strides.
+    ring = "".join(Random(7).choices(ascii_letters, k=70))
+    rows = [(turn, (ring[turn:] + ring[:turn]) * 2) for turn in range(20)]
+    signed = _signatures(frame(spark, rows, "line", "content"), LineSimilarity(bands=bands))
+    assert "FILTER (WHERE" in physical_plan(signed)
+    (buckets,) = {tuple(row["buckets"]) for row in records(signed)}
+    assert len(set(buckets)) == bands
+
+
 def test_odd_documents_keep_their_rows_and_columns(spark, odd_rows, odd_corpus_dir):
     docs = spark.read.parquet(table_path(odd_corpus_dir, "documents"))
     result = records(remove_similar_lines(docs))

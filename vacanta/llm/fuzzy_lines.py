@@ -135,16 +135,24 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     names = [f"bin_{number}" for number in bins]
     width = 2**31 >> bins[-1].bit_length()
 
+    # A row has far fewer shingles than there are bins, so a bit per bin says which to look at.
+    # Shifts wrap around: bins 64 apart share a bit, and so a bin that is looked at can be empty.
+    bits = [f"shiftleft(1L, shiftright({name}, {width.bit_length() - 1}))" for name in hashes]
+
     def lowest(number: int) -> Column:
         # Few hashes get below the width, which makes these comparisons easy on the processor.
         offsets = ", ".join(f"{name} ^ {number * width}" for name in hashes)
-        return F.expr(f"min(least({width}, {offsets})) AS bin_{number}")
+        is_hit = f"(hit & shiftleft(1L, {number})) != 0"
+        return F.expr(f"min(least({width}, {offsets})) FILTER (WHERE {is_hit}) AS bin_{number}")
 
+    # Unlike ``array_compact``, this is compiled. No bin holds a negative value.
+    filled = F.array_remove(F.array(*[F.coalesce(name, F.lit(-1)) for name in names]), -1)
     binned = (
-        shingles.groupBy("line")
+        shingles.withColumn("hit", F.expr(" | ".join(bits)))
+        .groupBy("line")
         .agg(F.count_if(F.col("start") == 1).alias("copies"), *map(lowest, bins))
         .withColumns({names[n]: F.expr(f"nullif(bin_{n}, {width}) | {n * width}") for n in bins})
-        .withColumn("filled", F.array_compact(F.array(*names)))
+        .withColumn("filled", filled)
     )
 
     def value(number: int) -> Column:
