@@ -10,7 +10,7 @@ import pytest
 
 from tests.llm.corpora import CLASHING, corpus, jaccard, numbered, prose, roots
 from tests.support import frame, physical_plan, records, tuples
-from vacanta.llm.fuzzy_lines import LineSimilarity, _signatures, remove_similar_lines
+from vacanta.llm.fuzzy_lines import LineSimilarity, _pivots, _signatures, remove_similar_lines
 from vacanta.operators.joins import BROADCAST_LIMIT_SETTING
 from vacanta.session import overridden
 from vacanta.sources.tables import table_path
@@ -92,6 +92,33 @@ def test_signatures_skip_untouched_bins_and_depend_only_on_the_set_of_shingles(s
     assert len(set(buckets)) == bands
 
 
+def test_both_halves_of_the_signature_aggregation_are_short_enough_to_compile(spark, capsys):
+    lines = frame(spark, [(1, "a line of a few words")], "line", "content")
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        _signatures(lines.repartition(2), LineSimilarity()).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert len(sizes) >= 2 and max(map(int, sizes)) <= 8000, sizes
+
+
+def test_small_buckets_of_the_same_lines_are_searched_once_and_all_others_each(spark):
+    random = Random(8)
+    crowd = [random.getrandbits(63) for _ in range(40)]
+    buckets = [crowd[:3], crowd[:3], crowd[:2], crowd[:2], crowd[1:4], crowd, crowd]
+    rows = [(bucket, line, 1) for bucket, lines in enumerate(buckets) for line in lines]
+    pivots = records(_pivots(frame(spark, rows, "bucket", "line", "copies")))
+    assert sorted(row["bucket"] for row in pivots) == [0, 2, 4, 5, 6]
+    assert all(row["pivot"] in buckets[row["bucket"]] for row in pivots)
+    assert all(row["lines"] == len(buckets[row["bucket"]]) for row in pivots)
+
+
+def test_lines_with_broken_utf8_are_compared_like_any_other(spark):
+    # These corrupted bytes are made up for the test.
+    line = prose(Random(9), 30).encode() + b" \xff\xed\xa0\x80 end"
+    raw = spark.createDataFrame([(1, line), (2, line + b"s")], "doc_id long, text binary")
+    result = remove_similar_lines(raw.withColumn("text", raw["text"].cast("string")))
+    assert tuples(result, "doc_id", "removed_lines") == [(1, []), (2, [0])]
+
+
 def test_odd_documents_keep_their_rows_and_columns(spark, odd_rows, odd_corpus_dir):
     docs = spark.read.parquet(table_path(odd_corpus_dir, "documents"))
     result = records(remove_similar_lines(docs))

@@ -30,6 +30,12 @@ _BLANKS = " \t\r\f\v"
 # The JVM only interprets longer methods, so Spark had better split them.
 _COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
+# An aggregation first tries a small table of its earliest keys, in vain if few of them recur.
+_MOSTLY_DISTINCT_KEYS = {"spark.sql.codegen.aggregate.map.twolevel.enabled": "false"}
+
+# Parquet would build a dictionary for each column of hashes, only to throw it away.
+_TABLES_OF_HASHES = {"parquet.enable.dictionary": "false"}
+
 # Shingles hashed per generated row. Several share the cost of a row, but many compile slowly.
 _STRIDE = 16
 
@@ -39,6 +45,9 @@ _DONORS = 8
 # The parities of a line's changed shingles are kept in this many 64-bit words.
 _PARITY_WORDS = 16
 
+# Up to this many lines, it matters little to a bucket's cost which of them is its pivot.
+_SMALL_BUCKET_LINES = 32
+
 # A crowded bucket is searched in parts of this many lines, which different tasks can take.
 _LINES_PER_PART = 1024
 
@@ -70,7 +79,7 @@ def remove_similar_lines(
     """
     rows = keyed(docs)
     lines = _lines(rows)
-    with Scratch() as scratch:
+    with Scratch() as scratch, overridden(docs.sparkSession, _TABLES_OF_HASHES):
         with overridden(docs.sparkSession, _COMPILABLE_METHODS):
             signed = scratch.table(_signatures(lines, similarity), "signatures")
         members = _shared_buckets(signed, scratch)
@@ -102,7 +111,7 @@ def _lines(rows: DataFrame) -> DataFrame:
 
 def _units(content: str) -> Column:
     # Unlike a string, bytes of fixed width can be cut at any place without reading up to it.
-    return F.encode(F.make_valid_utf8(content), "UTF-16LE")
+    return F.encode(content, "UTF-16LE")
 
 
 def _last_start(units: str, shingle: int) -> Column:
@@ -136,29 +145,30 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     width = 2**31 >> bins[-1].bit_length()
 
     # A row has far fewer shingles than there are bins, so a bit per bin says which to look at.
-    # Shifts wrap around: bins 64 apart share a bit, and so a bin that is looked at can be empty.
-    bits = [f"shiftleft(1L, shiftright({name}, {width.bit_length() - 1}))" for name in hashes]
+    def hits(word: int) -> Column:
+        numbers = [f"shiftright({name}, {width.bit_length() - 1})" for name in hashes]
+        bits = ["1L" if len(bins) <= 64 else f"bigint({at} div 64 = {word})" for at in numbers]
+        return F.expr(" | ".join(f"shiftleft({bit}, {at})" for bit, at in zip(bits, numbers)))
 
     def lowest(number: int) -> Column:
         # Few hashes get below the width, which makes these comparisons easy on the processor.
         offsets = ", ".join(f"{name} ^ {number * width}" for name in hashes)
-        is_hit = f"(hit & shiftleft(1L, {number})) != 0"
-        return F.expr(f"min(least({width}, {offsets})) FILTER (WHERE {is_hit}) AS bin_{number}")
+        is_hit = f"(hits_{number // 64} & shiftleft(1L, {number})) != 0"
+        offset = f"min(least({width}, {offsets})) FILTER (WHERE {is_hit})"
+        return F.expr(f"{offset} | {number * width} AS bin_{number}")
 
-    # Unlike ``array_compact``, this is compiled. No bin holds a negative value.
-    filled = F.array_remove(F.array(*[F.coalesce(name, F.lit(-1)) for name in names]), -1)
+    # Spark runs ``array_compact`` apart from the aggregation, which keeps that compilable.
     binned = (
-        shingles.withColumn("hit", F.expr(" | ".join(bits)))
+        shingles.withColumns({f"hits_{first // 64}": hits(first // 64) for first in bins[::64]})
         .groupBy("line")
         .agg(F.count_if(F.col("start") == 1).alias("copies"), *map(lowest, bins))
-        .withColumns({names[n]: F.expr(f"nullif(bin_{n}, {width}) | {n * width}") for n in bins})
-        .withColumn("filled", filled)
+        .withColumn("filled", F.array_compact(F.array(*names)))
     )
 
     def value(number: int) -> Column:
-        donors = Random(number).choices(names, k=_DONORS)
-        rehashed = F.transform("filled", lambda other: F.hash(other, F.lit(number)))
-        return F.coalesce(names[number], *donors, F.array_min(rehashed))
+        donors = ", ".join(Random(number).choices(names, k=_DONORS))
+        rehashed = f"transform(filled, other -> hash(other, {number}))"
+        return F.expr(f"coalesce(bin_{number}, {donors}, array_min({rehashed}))")
 
     values = [value(number) for number in bins]
     bands = range(similarity.bands)
@@ -170,7 +180,8 @@ def _shared_buckets(signed: DataFrame, scratch: Scratch) -> DataFrame:
     """(bucket, line, copies) for the buckets that hold several lines."""
     entries = signed.select(F.explode("buckets").alias("bucket"), "line", "copies")
     counts = entries.groupBy("bucket").count()
-    shared = scratch.table(counts.where(F.col("count") > 1).select("bucket"), "buckets")
+    with overridden(signed.sparkSession, _MOSTLY_DISTINCT_KEYS):
+        shared = scratch.table(counts.where(F.col("count") > 1).select("bucket"), "buckets")
     return scratch.table(entries.join(broadcast_if_small(shared), "bucket", "left_semi"), "members")
 
 
@@ -193,14 +204,8 @@ def _similar_groups(
     members: DataFrame, texts: DataFrame, similarity: LineSimilarity, scratch: Scratch
 ) -> DataFrame:
     """(line, group) for the lines in ``members``: the components of their verified links."""
-    # Variants are usually nearer to the line that is copied most than to each other.
-    favourite = F.max_by("line", F.col("copies") + F.xxhash64("bucket", "line") / 2.0**64)
-    # A mere pair has the same pivot in all its buckets, and so is compared once.
-    pivot = F.when(F.count("*") == 2, F.max("line")).otherwise(favourite)
-    pivots = members.groupBy("bucket").agg(pivot.alias("pivot"), F.count("*").alias("lines"))
-    others = scratch.table(
-        lookup(members, pivots, ["bucket"]).where(F.col("line") != F.col("pivot")), "others"
-    )
+    pivoted = lookup(members, _pivots(members), ["bucket"], "inner")
+    others = scratch.table(pivoted.where(F.col("line") != F.col("pivot")), "others")
     compared = scratch.table(_compare_with_pivots(others, texts, similarity), "comparisons")
     spokes = compared.where("is_near").select(F.col("line").alias("a"), F.col("pivot").alias("b"))
     alone = texts.select("line", F.col("line").alias("group"))
@@ -208,6 +213,24 @@ def _similar_groups(
     return _merged(groups, _remaining_links(others, groups, compared, similarity, scratch))
 
 
+def _pivots(members: DataFrame) -> DataFrame:
+    """(pivot, lines, bucket) of each bucket. Of small buckets with the same lines one is enough."""
+
+    def favourite(*lots: str) -> Column:
+        # Variants are usually nearer to the line that is copied most than to each other.
+        return F.max_by("line", F.col("copies") + F.xxhash64(*lots) / 2.0**64)
+
+    # Small buckets agree on a pivot and share comparisons. Crowds gain more from different ones.
+    is_small = F.count("*") <= _SMALL_BUCKET_LINES
+    described = members.groupBy("bucket").agg(
+        F.when(is_small, favourite("line")).otherwise(favourite("bucket", "line")).alias("pivot"),
+        F.when(is_small, F.bit_xor("line")).otherwise(F.col("bucket")).alias("company"),
+        F.count("*").alias("lines"),
+    )
+    alike = described.groupBy("company", "pivot", "lines")
+    return alike.agg(F.min("bucket").alias("bucket")).drop("company")
+
+
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     labels = component_labels(links).toDF("group", "component")
     return lookup(groups, labels, ["group"]).select(
@@ -316,12 +339,13 @@ def _parities(compared: DataFrame) -> DataFrame:
     Two lines differ in at least as many shingles as bits, which rules out most pairs at a glance.
     """
     words = [
-        F.expr(f"bit_xor(if(word = {word}, shiftleft(1L, int(change & 63)), 0))")
+        F.expr(f"coalesce(bit_xor(bit) FILTER (WHERE word = {word}), 0)")
         for word in range(_PARITY_WORDS)
     ]
     return (
         compared.select("line", "pivot", F.explode_outer("changes").alias("change"))
         .withColumn("word", F.shiftrightunsigned("change", 6) % _PARITY_WORDS)
+        .withColumn("bit", F.expr("shiftleft(1L, int(change & 63))"))
         .groupBy("line", "pivot")
         .agg(F.array(*words).alias("parity"))
     )
