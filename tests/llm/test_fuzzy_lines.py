@@ -10,8 +10,16 @@ import pytest
 
 from tests.llm.corpora import CLASHING, corpus, jaccard, numbered, prose, roots
 from tests.support import frame, physical_plan, records, tuples
-from vacanta.llm.fuzzy_lines import LineSimilarity, _pivots, _signatures, remove_similar_lines
+from vacanta.llm.fuzzy_lines import (
+    LineSimilarity,
+    _compare_with_pivots,
+    _pivots,
+    _shared_buckets,
+    _signatures,
+    remove_similar_lines,
+)
 from vacanta.operators.joins import BROADCAST_LIMIT_SETTING
+from vacanta.scratch import Scratch
 from vacanta.session import overridden
 from vacanta.sources.tables import table_path
 
@@ -25,6 +33,16 @@ def edited(random, line):
     return line[:place] + random.choice("XYZ") + line[place + 1 :]
 
 
+def shuffled_rows(plan):
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(at)) for at in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
 # Narrow bands crowd the buckets with lines that the pivot does not settle.
 @pytest.mark.parametrize("similarity", [LineSimilarity(), LineSimilarity(bands=16, rows=2)])
 def test_each_component_keeps_its_earliest_line_also_without_broadcasts(
@@ -111,6 +129,48 @@ def test_small_buckets_of_the_same_lines_are_searched_once_and_all_others_each(s
     assert all(row["lines"] == len(buckets[row["bucket"]]) for row in pivots)
 
 
+def test_unrelated_lines_are_shuffled_about_once_and_not_once_per_band(spark, monkeypatch):
+    counts, write = [], Scratch.table
+
+    def counted(scratch, rows, purpose):
+        rows.collect()
+        counts.append(shuffled_rows(rows._jdf.queryExecution().executedPlan()))
+        return write(scratch, rows, purpose)
+
+    monkeypatch.setattr(Scratch, "table", counted)
+    random = Random(10)
+    lines = ["".join(random.choices(ascii_letters, k=60)) for _ in range(1000)]
+    result = remove_similar_lines(corpus(spark, numbered(lines)))
+    assert tuples(result, "doc_id", "text") == list(enumerate(lines))
+    assert len(lines) <= sum(counts) < 2 * len(lines)
+
+
+def test_every_shared_bucket_is_found_whether_or_not_its_lines_are_probed(spark):
+    # The bands hold one crowd, pairs, triples, and lines on their own.
+    rows = [(line, 1, -1, -2 - line // 2, line // 3, 1000 + line) for line in range(601)]
+    sizes = Counter(bucket for row in rows for bucket in row[2:])
+    expected = sorted((bucket, row[0]) for row in rows for bucket in row[2:] if sizes[bucket] > 1)
+    signed = frame(spark, rows, "line", "copies", *[f"band_{band}" for band in range(4)])
+    with Scratch() as scratch:
+        assert sorted(tuples(_shared_buckets(signed, scratch), "bucket", "line")) == expected
+
+
+def test_pivot_comparisons_count_each_distinct_shingle_once(spark):
+    lines = ["abcdefghij" * 3, "abcdefghij" * 2, "abcdefghij" * 3 + "k", "abcdefghi", "z" * 20, "a"]
+    pairs = [(a, b) for a in range(len(lines)) for b in range(len(lines)) if a != b]
+    others = frame(spark, [(a, b, 3) for a, b in pairs], "line", "pivot", "lines")
+    texts = frame(spark, list(enumerate(lines)), "line", "content")
+    found = {
+        (row["line"], row["pivot"]): (row["size"], len(row["changes"]), row["is_near"])
+        for row in records(_compare_with_pivots(others, texts, LineSimilarity()))
+    }
+    sets = list(map(shingles, lines))
+    assert found == {
+        (a, b): (len(sets[a]), len(sets[a] ^ sets[b]), jaccard(sets[a], sets[b]) >= 0.8)
+        for a, b in pairs
+    }
+
+
 def test_lines_with_broken_utf8_are_compared_like_any_other(spark):
     # These corrupted bytes are made up for the test.
     line = prose(Random(9), 30).encode() + b" \xff\xed\xa0\x80 end"

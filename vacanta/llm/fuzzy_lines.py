@@ -13,6 +13,7 @@ Lines and shingles are identified by 64-bit hashes. Characters are UTF-16 code u
 
 from dataclasses import dataclass
 from functools import reduce
+from math import ceil
 from operator import or_
 from random import Random
 
@@ -30,18 +31,34 @@ _BLANKS = " \t\r\f\v"
 # The JVM only interprets longer methods, so Spark had better split them.
 _COMPILABLE_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
-# An aggregation first tries a small table of its earliest keys, in vain if few of them recur.
-_MOSTLY_DISTINCT_KEYS = {"spark.sql.codegen.aggregate.map.twolevel.enabled": "false"}
+# Lists cannot be spilled, so the tasks that collect them get small shares of the input.
+_SMALL_FILES = {"spark.sql.files.maxRecordsPerFile": str(2**16)}
+_SMALL_LIST_TASKS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(2**17),
+}
 
 # Parquet would build a dictionary for each column of hashes, only to throw it away.
 _TABLES_OF_HASHES = {"parquet.enable.dictionary": "false"}
 
-# Shingles hashed per generated row. Several share the cost of a row, but many compile slowly.
-_STRIDE = 16
+# Shingles hashed per generated row, a power of two. Each bin that a row touches reads them all.
+_STRIDE = 8
+
+# What a bin without shingles holds, above any hash. With nulls the JVM would take half a minute to
+# compile each half of the aggregation, and other hot code would wait for it.
+_EMPTY = 2**31
 
 # An empty bin of a signature tries this many others before it looks through all of them.
 _DONORS = 8
 
+# Buckets are shuffled in lists of about this many, and a task sorts about this many lists.
+_BUCKETS_PER_LIST = 2**16
+_LISTS_PER_TASK = 16
+
+# Counting the buckets of one line in this many finds the crowds, which would overfill a list.
+_LINES_PER_PROBE = 256
+
 # The parities of a line's changed shingles are kept in this many 64-bit words.
 _PARITY_WORDS = 16
 
@@ -80,14 +97,14 @@ def remove_similar_lines(
     rows = keyed(docs)
     lines = _lines(rows)
     with Scratch() as scratch, overridden(docs.sparkSession, _TABLES_OF_HASHES):
-        with overridden(docs.sparkSession, _COMPILABLE_METHODS):
-            signed = scratch.table(_signatures(lines, similarity), "signatures")
+        with overridden(docs.sparkSession, _COMPILABLE_METHODS | _SMALL_FILES):
+            signed = scratch.table(_signature_columns(lines, similarity), "signatures")
         members = _shared_buckets(signed, scratch)
         occurrences = _occurrences(lines, signed, members, scratch)
         scratch.free(signed)
         texts = occurrences.where(F.isnotnull("content")).select("line", "content").distinct()
         groups = _similar_groups(members, scratch.table(texts, "lines"), similarity, scratch)
-        removals = precomputed(_removals(occurrences, groups, scratch), "removals")
+        removals = precomputed(_removals(occurrences, groups), "removals")
 
     removed = F.when(F.col("is_first_copy"), F.col("later")).otherwise(F.col("repeated"))
     marked = joined_per_row(rows, removals).select(
@@ -126,65 +143,95 @@ def _signatures(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     leaves empty borrows from others in an order of its own (Shrivastava, 2017). If those are empty
     too, it takes its own MinHash of the filled bins, so that the bands do not fail together.
     """
-    last = _last_start("units", similarity.shingle)
-    starts = F.sequence(F.lit(1), last, F.lit(2 * _STRIDE))
-    hashes = {
-        f"shingle_{step}": F.hash(
-            F.substring("units", F.least(F.col("start") + 2 * step, last), 2 * similarity.shingle)
-        )
-        for step in range(_STRIDE)
-    }
+    bins = range(similarity.bands * similarity.rows)
+    bin_bits = bins[-1].bit_length()
+
+    def hashed(step: int) -> Column:
+        start = F.least(F.col("start").bitwiseOR(2 * step), "last")
+        value = F.hash(F.substring("units", start, 2 * similarity.shingle))
+        return F.shiftleft(F.shiftrightunsigned(value, 1).cast("long"), bin_bits)
+
+    # Above its lowest 31 bits, each of these has the number of its bin.
+    hashes = {f"shingle_{step}": hashed(step) for step in range(_STRIDE)}
     shingles = (
         lines.select("line", _units("content").alias("units"))
-        .withColumn("start", F.explode(starts))
-        .withColumns({name: F.shiftrightunsigned(value, 1) for name, value in hashes.items()})
+        .withColumn("last", _last_start("units", similarity.shingle))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(2 * _STRIDE))))
+        .withColumns(hashes)
     )
 
-    bins = range(similarity.bands * similarity.rows)
-    names = [f"bin_{number}" for number in bins]
-    width = 2**31 >> bins[-1].bit_length()
-
     # A row has far fewer shingles than there are bins, so a bit per bin says which to look at.
+    # The first row of a line looks at all of them, so that none stays null.
     def hits(word: int) -> Column:
-        numbers = [f"shiftright({name}, {width.bit_length() - 1})" for name in hashes]
+        numbers = [f"int(shiftright({name}, 31))" for name in hashes]
         bits = ["1L" if len(bins) <= 64 else f"bigint({at} div 64 = {word})" for at in numbers]
-        return F.expr(" | ".join(f"shiftleft({bit}, {at})" for bit, at in zip(bits, numbers)))
+        touched = " | ".join(f"shiftleft({bit}, {at})" for bit, at in zip(bits, numbers))
+        return F.expr(f"if(start = 1, -1L, {touched})")
 
     def lowest(number: int) -> Column:
-        # Few hashes get below the width, which makes these comparisons easy on the processor.
-        offsets = ", ".join(f"{name} ^ {number * width}" for name in hashes)
+        # This moves the bin's number to the low end of its own hashes. Others stay too high.
+        rotated = ", ".join(f"{name} ^ {number << 31 | number}L" for name in hashes)
         is_hit = f"(hits_{number // 64} & shiftleft(1L, {number})) != 0"
-        offset = f"min(least({width}, {offsets})) FILTER (WHERE {is_hit})"
-        return F.expr(f"{offset} | {number * width} AS bin_{number}")
+        return F.expr(f"min(least({_EMPTY}, {rotated})) FILTER (WHERE {is_hit})")
 
-    # Spark runs ``array_compact`` apart from the aggregation, which keeps that compilable.
+    minima = F.array(*map(lowest, bins)).alias("minima")
     binned = (
         shingles.withColumns({f"hits_{first // 64}": hits(first // 64) for first in bins[::64]})
         .groupBy("line")
-        .agg(F.count_if(F.col("start") == 1).alias("copies"), *map(lowest, bins))
-        .withColumn("filled", F.array_compact(F.array(*names)))
+        .agg(F.expr("count(*) FILTER (WHERE start = 1)").alias("copies"), minima)
+        .withColumn("filled", F.array_remove("minima", _EMPTY))
     )
 
-    def value(number: int) -> Column:
-        donors = ", ".join(Random(number).choices(names, k=_DONORS))
-        rehashed = f"transform(filled, other -> hash(other, {number}))"
-        return F.expr(f"coalesce(bin_{number}, {donors}, array_min({rehashed}))")
+    # Every task generates the code of this step anew, so one expression serves all bins.
+    donors = zip(*[Random(number).choices(bins, k=_DONORS) for number in bins])
+    sources = ["own", *[f"minima[array({', '.join(map(str, turn))})[bin]]" for turn in donors]]
+    choices = " ".join(f"WHEN {source} < {_EMPTY} THEN {source}" for source in sources)
+    unrotated = f"int(shiftright(shiftleft(other, 31) | other, {bin_bits}) & {_EMPTY - 1})"
+    value = f"CASE {choices} ELSE array_min(transform(filled, other -> hash({unrotated}, bin))) END"
+    dense = binned.withColumn("signature", F.expr(f"transform(minima, (own, bin) -> {value})"))
 
-    values = [value(number) for number in bins]
+    values = [F.get("signature", number) for number in bins]
     bands = range(similarity.bands)
     buckets = [F.xxhash64(F.lit(band), *values[band :: len(bands)]) for band in bands]
-    return binned.select("line", "copies", F.array(*buckets).alias("buckets"))
+    return dense.select("line", "copies", F.array(*buckets).alias("buckets"))
+
+
+def _signature_columns(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """(line, copies) and a column per band, which Parquet writes and reads faster than an array."""
+    bands = {f"band_{band}": F.col("buckets")[band] for band in range(similarity.bands)}
+    return _signatures(lines, similarity).withColumns(bands).drop("buckets")
 
 
 def _shared_buckets(signed: DataFrame, scratch: Scratch) -> DataFrame:
-    """(bucket, line, copies) for the buckets that hold several lines."""
-    entries = signed.select(F.explode("buckets").alias("bucket"), "line", "copies")
-    counts = entries.groupBy("bucket").count()
-    with overridden(signed.sparkSession, _MOSTLY_DISTINCT_KEYS):
-        shared = scratch.table(counts.where(F.col("count") > 1).select("bucket"), "buckets")
+    """(bucket, line, copies) for the buckets that hold several lines.
+
+    The probe only decides in which of two ways a bucket is found to be shared. None is missed.
+    """
+    bands = signed.drop("line", "copies").columns
+    entries = signed.select(F.explode(F.array(*bands)).alias("bucket"), "line", "copies")
+    probed = entries.where(F.col("line") % _LINES_PER_PROBE == 0).groupBy("bucket").count()
+    crowds = scratch.table(probed.where(F.col("count") > 1).select("bucket"), "crowds")
+    rest = entries.join(broadcast_if_small(crowds), "bucket", "left_anti")
+
+    spark = signed.sparkSession
+    needed = ceil(signed.count() * len(bands) / (_BUCKETS_PER_LIST * _LISTS_PER_TASK))
+    tasks = max(needed, spark.sparkContext.defaultParallelism)
+    with overridden(spark, _SMALL_LIST_TASKS | {"spark.sql.shuffle.partitions": str(tasks)}):
+        repeated = _repeated_buckets(rest, tasks * _LISTS_PER_TASK)
+        shared = scratch.table(crowds.union(repeated), "buckets")
     return scratch.table(entries.join(broadcast_if_small(shared), "bucket", "left_semi"), "members")
 
 
+def _repeated_buckets(entries: DataFrame, lists: int) -> DataFrame:
+    """The buckets with several entries. Few have, so counting would shuffle a row per entry."""
+    listed = entries.groupBy(F.pmod("bucket", F.lit(lists))).agg(
+        F.sort_array(F.collect_list("bucket")).alias("bucket")
+    )
+    following = F.slice("bucket", 2, F.size("bucket")).alias("following")
+    neighbours = listed.select(F.inline(F.arrays_zip("bucket", following)))
+    return neighbours.where(F.col("bucket") == F.col("following")).select("bucket").distinct()
+
+
 def _occurrences(
     lines: DataFrame, signed: DataFrame, members: DataFrame, scratch: Scratch
 ) -> DataFrame:
@@ -351,25 +398,29 @@ def _parities(compared: DataFrame) -> DataFrame:
     )
 
 
-def _removals(occurrences: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFrame:
+def _removals(occurrences: DataFrame, groups: DataFrame) -> DataFrame:
     """(document, copies, later, repeated): the line numbers that its first row and others lose."""
-    places = scratch.table(
-        lookup(occurrences.drop("content"), groups, ["line"]).select(
-            F.coalesce("group", "line").alias("group"), "document", "number"
-        ),
-        "places",
+    places = occurrences.select("document.*", "number", "line")
+    earliest = (
+        lookup(places, groups, ["line"])
+        .groupBy(F.coalesce("group", "line"))
+        .agg(F.min(F.struct("doc_id", "hash", F.col("number").alias("kept"))).alias("place"))
     )
-    place = F.struct("document", "number")
-    earliest = places.groupBy("group").agg(F.min(place).alias("earliest"))
-    later = F.collect_set(F.when(place != F.col("earliest"), F.col("number")))
+    # This aggregation sorts its keys, which is quicker for numbers than for a struct.
     per_document = (
-        lookup(places, earliest, ["group"])
-        .groupBy("document")
-        .agg(later.alias("later"), F.collect_set("number").alias("all"), F.count("*").alias("n"))
+        places.drop("line")
+        .unionByName(earliest.select("place.*"), allowMissingColumns=True)
+        .groupBy("doc_id", "hash")
+        .agg(
+            F.collect_set("number").alias("all"),
+            F.collect_list("kept").alias("kept"),
+            F.count("number").alias("n"),
+        )
+        .withColumn("later", F.array_except("all", "kept"))
     )
     copies = (F.col("n") / F.size("all")).cast("long")
     return per_document.where((F.size("later") > 0) | (copies > 1)).select(
-        "document",
+        F.struct("doc_id", "hash").alias("document"),
         copies.alias("copies"),
         F.sort_array("later").alias("later"),
         F.when(copies > 1, F.sort_array("all")).alias("repeated"),
