@@ -2,8 +2,11 @@
 
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
-from itertools import pairwise
+from concurrent.futures import ProcessPoolExecutor
+from itertools import islice, pairwise, product
+from multiprocessing import get_context
 from random import Random
+from string import ascii_lowercase
 from zlib import crc32
 
 import numpy as np
@@ -11,12 +14,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import corpus, numbered, prose
 from tests.support import frame, records, tuples
 from vacanta.llm import queries
 from vacanta.llm.packing import pack, packed_sequences
+from vacanta.llm.texts import CHUNK_BYTES, map_partitions
 from vacanta.llm.tokens import ChunkEncoder, cut_pieces
 
 FRAGMENTS = [*" \t\n\r\x85\u00a0\u2003\x1c.,'1²_éя漢🐍", "  ", "the", "s", "ll", "<|endoftext|>"]
@@ -40,6 +45,15 @@ def best_fit_decreasing(lengths, capacity):
     return len(gaps)
 
 
+def working_and_kept_bytes(definition):
+    """Arrow's memory for an encoder that meets 400,000 made-up words, 10,000 at a time."""
+    encoder, words = ChunkEncoder(definition), map("".join, product(ascii_lowercase, repeat=4))
+    for _ in range(40):
+        encoder.encode(pa.array([" ".join(islice(words, 10_000))]))
+    pool = pa.default_memory_pool()
+    return pool.max_memory() - pool.bytes_allocated(), pool.bytes_allocated()
+
+
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
 def encoders(request, tokenizer_dir):
     definition = (tokenizer_dir / request.param).read_text("utf-8")
@@ -55,6 +69,28 @@ def test_encoding_by_distinct_words_gives_the_tokenizers_own_ids(encoders, texts
     assert [ids[a:b].tolist() for a, b in pairwise(bounds)] == expected
 
 
+def test_encoding_a_chunk_does_not_copy_the_remembered_words(tokenizer_dir):
+    definition = (tokenizer_dir / queries.TOKENIZER_FILE).read_text("utf-8")
+    # Arrow's peak cannot be reset, so it is read in a new process.
+    with ProcessPoolExecutor(1, get_context("spawn")) as process:
+        working, kept = process.submit(working_and_kept_bytes, definition).result()
+    assert working < kept / 2
+
+
+@pytest.mark.parametrize("packer", [pack, packed_sequences])
+def test_texts_are_cut_in_small_batches_and_the_session_keeps_its_settings(spark, packer):
+    def cut(batches):
+        for batch in batches:
+            assert batch.nbytes < 5 * CHUNK_BYTES
+            yield {"doc_id": [0], "start": [0], "length": [len(batch)], "token_ids": [b""]}
+
+    texts = spark.range(120, numPartitions=1).select(F.lpad("id", 100_000, "x").alias("text"))
+    pieces = map_partitions(texts, cut, "doc_id long, start long, length long, token_ids binary")
+    before = spark.conf.getAll
+    assert packer(pieces, 120).select("sequence_id").distinct().count() == 1
+    assert spark.conf.getAll == before
+
+
 @pytest.mark.parametrize(("shortest", "longest"), [(1, 100), (1, 12), (26, 55)])
 def test_packing_is_as_tight_as_sequential_best_fit(spark, shortest, longest):
     random = Random(longest)

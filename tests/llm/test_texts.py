@@ -1,7 +1,9 @@
 """The array forms of texts, and running totals."""
 
+import os
 from collections import Counter
 from itertools import accumulate, pairwise
+from subprocess import check_output
 
 import pyarrow as pa
 from hypothesis import given, settings
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import corpus, numbered, words_of
 from tests.support import tuples
 from vacanta.llm.prefix_sums import with_position, with_sum_before
-from vacanta.llm.texts import chunks, count_keys, hash_strings, split_words
+from vacanta.llm.texts import chunks, count_keys, hash_strings, map_partitions, split_words
 from vacanta.session import overridden
 
 TEXTS = st.lists(st.text("ab \t\n\v\u00a0\x1cé🐍", max_size=20), min_size=1, max_size=6)
@@ -44,6 +46,19 @@ def test_counts_are_the_same_however_often_a_task_hands_them_on(spark):
     assert Counter(count for _, count in tuples(counted)) == {3000: 1, 6000: 2}
 
 
+def test_a_worker_gives_its_memory_back_after_a_task(spark):
+    def resident_mb(process):
+        return int(check_output(["ps", "-o", "rss=", "-p", str(process)])) // 1024
+
+    def work(batches):
+        held = [pa.repeat(1, 2**17) for batch in batches for _ in range(len(batch))]
+        yield {"worker": [os.getpid()], "busy_mb": [resident_mb(os.getpid())], "mb": [len(held)]}
+
+    rows = spark.range(200, numPartitions=1)
+    [task] = map_partitions(rows, work, "worker long, busy_mb long, mb long").collect()
+    assert task.busy_mb - resident_mb(task.worker) > 0.75 * task.mb
+
+
 def test_running_totals_cross_the_ranges_of_a_hot_group(spark):
     group = F.when(F.col("id") % 3 > 0, F.col("id") % 7).alias("group")
     rows = spark.range(3000).select(group, F.xxhash64("id").alias("key"), "id")

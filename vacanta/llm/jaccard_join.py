@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 from vacanta.llm.lsh_forest import Forest
 from vacanta.llm.rows import joined_per_row, keyed
-from vacanta.llm.texts import Columns, owners_of, per_text, split_words, whole_text
+from vacanta.llm.texts import SMALL_BATCHES, Columns, owners_of, per_text, split_words, whole_text
 from vacanta.operators.components import with_component
 from vacanta.operators.joins import broadcast_if_small, lookup, precomputed
 from vacanta.scratch import Scratch, materialize
+from vacanta.session import overridden
 
 _SLAB_SHINGLES = 1024
 
@@ -105,12 +106,13 @@ class JaccardJoin:
             return {"words": np.diff(bounds), "paths": self.forest.paths(hashes, bounds)}
 
         sketch = per_text(sign, "words long, paths array<binary>", "row.text")
-        signed = scratch.table(
-            rows.select("document", sketch.alias("sketch")).select(
-                "document", F.col("document.hash").alias("id"), "sketch.*"
-            ),
-            "signatures",
-        )
+        with overridden(rows.sparkSession, SMALL_BATCHES):
+            signed = scratch.table(
+                rows.select("document", sketch.alias("sketch")).select(
+                    "document", F.col("document.hash").alias("id"), "sketch.*"
+                ),
+                "signatures",
+            )
         texts = (
             signed.where(F.col("words") > 0)
             .groupBy("id")

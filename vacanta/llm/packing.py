@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vacanta.llm.prefix_sums import with_sum_before
+from vacanta.llm.texts import SMALL_BATCHES
 from vacanta.scratch import Scratch, materialize
+from vacanta.session import overridden
 
 
 class _Gaps(NamedTuple):
@@ -50,7 +52,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     own = pieces.drop("sequence_id", "offset")
     with Scratch() as scratch:
-        rows = scratch.table(own.select(F.struct("*").alias("row"), "length"), "pieces")
+        with overridden(pieces.sparkSession, SMALL_BATCHES):
+            rows = scratch.table(own.select(F.struct("*").alias("row"), "length"), "pieces")
         waiting = _run_lengths(rows, "length", capacity)
         order = [F.xxhash64(F.to_json("row")), F.to_json("row")]
         ranked = scratch.replace(
@@ -82,7 +85,9 @@ def packed_sequences(pieces: DataFrame, capacity: int) -> DataFrame:
     ``pieces`` lists the offset, length, doc_id and start of what a sequence holds. Only lengths
     take part in the packing; the ids join their places afterwards.
     """
-    numbered = materialize(pieces.withColumn("number", F.monotonically_increasing_id()), "tokens")
+    with overridden(pieces.sparkSession, SMALL_BATCHES):
+        number = F.monotonically_increasing_id()
+        numbered = materialize(pieces.withColumn("number", number), "tokens")
     places = pack(numbered.select("number", "length"), capacity).drop("length")
     part = F.struct("offset", "length", "doc_id", "start", "token_ids")
     sequences = (

@@ -4,6 +4,8 @@ Tasks work through a batch in chunks of about a megabyte, which bounds their mem
 never cut: one that is longer than a chunk is a chunk of its own.
 """
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import Any, NamedTuple
 
@@ -20,6 +22,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 CHUNK_BYTES = 1024**2
 CHUNK_ROWS = 1024
 
+# A batch is held several times over, outside the heap and in Python, and may be 64 MB by default.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * CHUNK_BYTES)}
+
 Columns = Mapping[str, Any]
 
 # The multipliers of the SplitMix64 generator.
@@ -56,6 +61,7 @@ def per_text(
     def apply(texts: pa.Array) -> pa.Array:
         results = (measure(texts[rows]) for rows in _chunk_rows(texts, max_bytes))
         parts = [_as_batch(columns, arrow_schema) for columns in results]
+        _release_memory()
         return pa.Table.from_batches(parts, arrow_schema).to_struct_array().combine_chunks()
 
     # The mark only keeps the optimizer from repeating the call in every filter on its result.
@@ -67,9 +73,12 @@ def map_partitions(
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields its columns by name."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return rows.mapInArrow(
-        lambda batches: (_as_batch(columns, arrow_schema) for columns in work(batches)), schema
-    )
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_as_batch(columns, arrow_schema) for columns in work(batches))
+        _release_memory()
+
+    return rows.mapInArrow(apply, schema)
 
 
 def map_chunks(
@@ -105,6 +114,13 @@ def _as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([columns[name] for name in schema.names], schema=schema)
 
 
+def _release_memory() -> None:
+    """Give freed memory back to the system. A worker would keep it through all later jobs."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from vacanta.llm.texts import (
-    CHUNK_BYTES,
     Columns,
     bounds_of,
     byte_strings,
@@ -49,7 +48,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         encoder = ChunkEncoder(definition.value)
-        for chunk in chunks(batches, 3 * CHUNK_BYTES):
+        for chunk in chunks(batches):
             ids, bounds = encoder.encode(chunk["text"])
             ids = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
             sizes = np.diff(bounds) + 1
@@ -93,18 +92,30 @@ class ChunkEncoder:
         cuts = np.unique(bounds)
         if self._splits_at_words:
             cuts = _word_cuts(data, bounds, self._reserved)
-        segments = byte_strings(data, cuts).view(pa.large_string())
-        coded = pa.concat_arrays([self._seen, segments]).dictionary_encode()
-        known, self._seen = len(self._seen), coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._of_segments(self._seen[known:])])
-        in_order = self._ids.take(coded.indices[known:])
-        if self._seen.nbytes > _REMEMBERED_BYTES:
-            self._forget()
+        coded = byte_strings(data, cuts).view(pa.large_string()).dictionary_encode()
+        in_order = self._recalled_or_encoded(coded.dictionary).take(coded.indices)
         starts = in_order.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
         return in_order.flatten().to_numpy(), starts
 
+    def _recalled_or_encoded(self, segments: pa.Array) -> pa.Array:
+        """The ids of distinct segments, of which the new ones are remembered."""
+        # The lookup runs this way round so that only the chunk's segments need a hash table.
+        places = pc.index_in(self._seen, value_set=segments)
+        recalled = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(segments)), recalled)
+        unseen = segments.take(new)
+        encoded = self._of_segments(unseen)
+        ids = pa.concat_arrays([*self._ids.filter(places.is_valid()).chunks, encoded])
+        if len(unseen):
+            self._seen = pa.chunked_array([*self._seen.chunks, unseen])
+            self._ids = pa.chunked_array([*self._ids.chunks, encoded])
+        if self._seen.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        return ids.take(np.argsort(np.concatenate([recalled, new])))
+
     def _forget(self) -> None:
-        self._seen, self._ids = pa.array([], pa.large_string()), pa.array([], _ID_LISTS)
+        self._seen = pa.chunked_array([], pa.large_string())
+        self._ids = pa.chunked_array([], _ID_LISTS)
 
     def _of_segments(self, segments: pa.Array) -> pa.Array:
         is_plain = np.array(pc.match_substring_regex(segments, _PLAIN_WORD)) & self._splits_at_words
